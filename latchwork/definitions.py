@@ -1,0 +1,16 @@
+"""Plain SQL statements of what the queries return.
+
+Each package keeps them in its ``sql`` folder, one file per query that SQL can express. They are
+written for DuckDB, in the most direct way rather than the fastest, and the tests hold the Spark
+queries to them.
+"""
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def sql_definition(query: Callable) -> str | None:
+    """The SQL that states the result of a function from a ``queries`` module, if there is any."""
+    package = query.__module__.rpartition(".")[0]
+    file = files(package) / "sql" / f"{query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None

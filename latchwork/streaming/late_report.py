@@ -1,0 +1,66 @@
+"""A stored account of what a stream's watermark dropped."""
+
+import json
+import threading
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import listener
+
+from latchwork.schemas import LONG, TIMESTAMP, layout
+from latchwork.sources.files import Folder
+from latchwork.sources.tables import read_events
+from latchwork.streaming.job import StreamJob
+
+REPORT = layout(batch_id=LONG, watermark=TIMESTAMP, input_rows=LONG, dropped=LONG)
+
+_FLUSH_SECONDS = 30
+
+
+class LateReport(listener.StreamingQueryListener):
+    """Writes one JSON line per batch of a stage to ``late_report`` in the job's output.
+
+    Create it before starting the stage. An aggregation combines a batch's rows before it looks
+    at the watermark, so there ``dropped`` counts the groups that lost rows.
+    """
+
+    def __init__(self, job: StreamJob, stage: str):
+        self._job = job
+        self._stage = stage
+        self._folder = Folder(job.spark, f"{job.output}/late_report")
+        self._folder.make()
+        self._run_id = None
+        self._ended = threading.Event()
+        job.spark.streams.addListener(self)
+        job.resources.callback(self._close)
+
+    def read(self) -> DataFrame:
+        """The report so far."""
+        return read_events(self._job.spark, self._folder.path, REPORT, file_format="json")
+
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        """Recognize the stage among the session's queries."""
+        if event.name == self._job.checkpoint_of(self._stage):
+            self._run_id = event.runId
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        """Record a finished batch."""
+        progress = event.progress
+        if progress.runId != self._run_id or "addBatch" not in progress.durationMs:
+            return
+        line = {
+            "batch_id": progress.batchId,
+            "watermark": progress.eventTime.get("watermark"),
+            "input_rows": progress.numInputRows,
+            "dropped": sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+        }
+        self._folder.write_text(f"{progress.batchId}.json", json.dumps(line) + "\n")
+
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        """Note that no more batches will be reported."""
+        if event.runId == self._run_id:
+            self._ended.set()
+
+    def _close(self) -> None:
+        if self._stage in self._job.stages:
+            self._ended.wait(_FLUSH_SECONDS)
+        self._job.spark.streams.removeListener(self)

@@ -1,0 +1,46 @@
+"""The service's topics, and the schemas that this library reads and writes them with."""
+
+from latchwork.functions.avro import Field, RecordSchema
+from latchwork.schemas import LOGIN_FIELDS, STRING, USER_FIELDS
+
+LOGIN_TOPIC = "login-events"
+USER_TOPIC = "user-events"
+RISK_TOPIC = "country-risk-events"
+ALERT_TOPIC = "fraud-alerts"
+
+# Topics that hold plain text rather than Avro.
+TEXT_TOPICS = (ALERT_TOPIC, "fraud_alerts")
+
+LOGIN_RECORD = RecordSchema.of(LOGIN_FIELDS)
+RISK_RECORD = RecordSchema.of({"country": STRING, "risk_level": STRING})
+
+USER_SCHEMA_ID = 4
+USER_RECORD = RecordSchema.of(USER_FIELDS)
+
+NEWEST_LOGIN_SCHEMA_ID = 6
+NEWEST_LOGIN_RECORD = RecordSchema(
+    (
+        Field("login_id", "string"),
+        Field("user_id", "string"),
+        Field("login_status", "string"),
+        Field("device", "string"),
+        Field("client_note", "string", has_default=True, default=""),
+        Field("ip", "string"),
+        Field("login_time", "long"),
+    )
+)
+
+NEWEST_USER_RECORD = RecordSchema(
+    (
+        Field("user_id", "string"),
+        Field("full_name", "string", aliases=("name",)),
+        Field("email", "string"),
+        Field("country", "string"),
+        Field("department_id", "string"),
+        Field("salary", "double"),
+        Field("status", "string"),
+        Field("created_timestamp", "long"),
+        Field("locale", "string", has_default=True, default="und"),
+        Field("bonus", "double", has_default=True, default=0.0),
+    )
+)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latchwork.enrichment import activity, live, profiles, raw_topics
-from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
 
@@ -102,13 +101,6 @@ def stream_lookup_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def raw_topic_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the high-risk enrichment on the encoded topics; returns its output topic, decoded."""
-    tables = Tables(spark, sf_dir)
     with StreamJob.in_scratch(spark, "raw-enrichment") as job:
-        outputs = raw_topics.start_raw_enrichment(
-            job,
-            tables.stream("topic_messages"),
-            lambda: tables.read("topic_messages"),
-            Registry.load(tables.read("schema_versions")),
-            lateness=None,
-        )
+        outputs = raw_topics.start_raw_enrichment(job, Tables(spark, sf_dir), lateness=None)
     return raw_topics.read_output(outputs.topic.read())

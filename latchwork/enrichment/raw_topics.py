@@ -1,6 +1,5 @@
 """The high-risk enrichment from encoded topics to an encoded topic."""
 
-from collections.abc import Callable
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -16,8 +15,9 @@ from latchwork.rules import DEFAULT_LATENESS, SALARY_LIMIT
 from latchwork.schemas import BINARY, INT, LONG, STRING, TIMESTAMP, layout
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.registry import Registry
+from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob, cached, with_lateness
-from latchwork.topics.catalog import LOGIN_TOPIC, RISK_RECORD, RISK_TOPIC, USER_TOPIC
+from latchwork.topics.formats import LOGIN_TOPIC, RISK_RECORD, RISK_TOPIC, USER_TOPIC
 from latchwork.topics.decoding import decode
 from latchwork.topics.messages import COORDINATES, in_topics
 from latchwork.topics.publishing import to_messages
@@ -44,17 +44,17 @@ class RawEnrichment(NamedTuple):
 
 def start_raw_enrichment(
     job: StreamJob,
-    messages: DataFrame,
-    read_history: Callable[[], DataFrame],
-    registry: Registry,
+    tables: Tables,
     lateness: timedelta | None = DEFAULT_LATENESS,
     salary_limit: float = SALARY_LIMIT,
     output_schema_id: int = OUTPUT_SCHEMA_ID,
 ) -> RawEnrichment:
-    """Decode a stream of ``messages``, pair logins with users, and publish the high-risk pairs.
+    """Decode the stream of messages, pair logins with users, and publish the high-risk pairs.
 
-    ``read_history`` gives the topics as a table; the risk table is taken from it for each batch.
+    The risk topic is read anew for each batch; the schemas are those registered at the start.
     """
+    messages = tables.stream("topic_messages")
+    registry = Registry.load(tables.read("schema_versions"))
     candidates, quarantine = _start_decoding(job, messages, registry, lateness, salary_limit)
     job.after_earlier_stages()
     records = with_lateness(candidates.stream(), lateness)
@@ -65,7 +65,7 @@ def start_raw_enrichment(
     topic = BatchLog(job.spark, f"{job.output}/{OUTPUT_TOPIC}", OUTPUT)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rated = lookup(batch, risk_table(read_history(), registry), "country")
+        rated = lookup(batch, risk_table(tables.read("topic_messages"), registry), "country")
         high_risk = rated.where(activity.is_high_risk(salary_limit))
         encoded = to_messages(high_risk, OUTPUT_TOPIC, "country", output_schema_id, OUTPUT_RECORD)
         topic.append(encoded, batch_id)

@@ -68,19 +68,19 @@ def start_counts(
     return table
 
 
-def start_counts_with_grace(
+def start_reported_counts(
     job: StreamJob,
     logins: DataFrame,
     window: timedelta = DEFAULT_BURST.window,
-    grace: timedelta = timedelta(0),
+    lateness: timedelta | None = timedelta(0),
 ) -> tuple[KeyedTable, LateReport]:
-    """Count with little or no grace, and report what that drops.
+    """Like ``start_counts``, by default with no grace at all, and with a report of what is dropped.
 
     Spark moves the watermark between batches, so a window closes a batch or two after the row
     that ends it. ``fraud.raw_detector`` applies the rule row by row.
     """
     report = LateReport(job, _COUNTS_STAGE)
-    return start_counts(job, logins, window, grace), report
+    return start_counts(job, logins, window, lateness), report
 
 
 def open_windows(spark: SparkSession, progress: str) -> DataFrame:

@@ -73,7 +73,7 @@ def stream_drop_late(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     with StreamJob.in_scratch(spark, "no-grace", every=timedelta(0)) as job:
         with default_settings(spark, _NO_EMPTY_BATCHES):
-            counts, _ = live.start_counts_with_grace(job, days.stream())
+            counts, _ = live.start_reported_counts(job, days.stream())
         for day in days.periods:
             days.deliver(day)
             job.catch_up()

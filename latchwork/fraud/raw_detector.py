@@ -12,7 +12,7 @@ from latchwork.rules import DEFAULT_BURST, FAILED, BurstRule
 from latchwork.schemas import INT, LONG, STRING, TIMESTAMP, layout
 from latchwork.sources.keyed_table import KeyedTable
 from latchwork.streaming.job import StreamJob, cached
-from latchwork.topics.catalog import ALERT_TOPIC, LOGIN_TOPIC
+from latchwork.topics.formats import ALERT_TOPIC, LOGIN_TOPIC
 from latchwork.topics.messages import in_topics, once_each, payload_contains
 
 _KEYS = ["record_key", "window_start"]

@@ -37,10 +37,10 @@ def behaviour(logins: DataFrame) -> DataFrame:
 def segment_users(logins: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """``behaviour`` with a ``segment`` from k-means on its four standardized measures."""
     users = materialize(behaviour(logins), "behaviour")
-    count = users.count()
-    if count == 0:
-        return users.withColumn("segment", F.lit(0))
     measures = _standardized(users)
+    if not measures:
+        return users.withColumn("segment", F.lit(0))
+    count = users.count()
     points = users.withColumn("features", array_to_vector(F.array(*measures)))
     # The start is sampled by position, so positions must follow from the data, not the cluster.
     tasks = 1 + count // _USERS_PER_TASK
@@ -50,7 +50,7 @@ def segment_users(logins: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 
 def _standardized(users: DataFrame) -> list[Column]:
-    """The measures scaled to mean 0 and variance 1, or 0 where all users are the same."""
+    """The measures in which users differ at all, scaled to mean 0 and variance 1."""
     measures = [
         F.log1p("logins"),
         F.log1p("addresses"),
@@ -58,10 +58,11 @@ def _standardized(users: DataFrame) -> list[Column]:
         F.col("corporate_share"),
     ]
     moments = users.select([F.array(F.avg(m), F.stddev_pop(m)) for m in measures]).first()
-    rounded = ([round(value, _SCALE_DECIMALS) for value in pair] for pair in moments)
+    rounded = ([round(value or 0.0, _SCALE_DECIMALS) for value in pair] for pair in moments)
     return [
-        (measure - mean) / spread if spread else F.lit(0.0)
+        (measure - mean) / spread
         for measure, (mean, spread) in zip(measures, rounded, strict=True)
+        if spread
     ]
 
 

@@ -21,7 +21,8 @@ MAX_BROADCAST_VERSIONS = 1_000
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Add to each row the columns of the ``table`` row that has its key."""
-    return rows.join(broadcast_if_small(table), key, how)
+    joined = rows.join(broadcast_if_small(table), key, how)
+    return joined.select(*rows.columns, *(name for name in table.columns if name != key))
 
 
 def interval_join(

@@ -93,7 +93,7 @@ class Timeline:
         if not self._hot:
             return self._window(rows, self.keys, folds)
         if SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, self._hot.slice_number())
+            rows = self._hot.with_slice(rows, SLICE)
         group = [*self.keys, SLICE]
         # One row per slice of a hot key, so hot_keys.MAX_SLICES bounds this broadcast.
         carried = F.broadcast(self._carried(rows, group, folds))

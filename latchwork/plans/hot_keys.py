@@ -37,19 +37,22 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """True for the rows of hot keys."""
-        return F.array_contains(_constant(list(self._fences), "array<bigint>"), self._key)
+        return self._key.isin(list(self._fences))
 
-    def slice_number(self) -> Column:
-        """0 for ordinary keys; for a hot key, a number that never falls along its order."""
-        ordered = sorted(fence for fences in self._fences.values() for fence in fences)
-        fences = _constant(ordered, "array<array<bigint>>")
-        strides = [1 << bit for bit in reversed(range(len(ordered).bit_length()))]
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that is 0 for ordinary keys, and never falls along a hot key's order.
 
-        def bisect(passed: Column, stride: Column) -> Column:
-            reached = F.get(fences, passed + stride - 1) <= self._position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.when(self.is_hot(), F.aggregate(F.lit(strides), F.lit(0), bisect)).otherwise(0)
+        The number is how many fences lie at or before the row. It is found by a binary search
+        with one projection per level, which unlike a lambda stays in generated code.
+        """
+        fences = sorted(fence for own in self._fences.values() for fence in own)
+        node = F.col(name)
+        rows = rows.withColumns({"_position": F.when(self.is_hot(), self._position), name: F.lit(0)})
+        for bit in reversed(range(len(fences).bit_length())):
+            level = _constant(fences[(1 << bit) - 1 :: 2 << bit], "array<array<bigint>>")
+            passed = F.when(F.col("_position") >= F.get(level, node), 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * node + passed)
+        return rows.drop("_position")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
         """Join ``rows`` to a ``lookup`` with few rows per key, salting only the hot keys.

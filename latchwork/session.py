@@ -12,6 +12,8 @@ def start_session(name: str) -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Recording the call site of every column costs a dozen JVM calls, in every micro-batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

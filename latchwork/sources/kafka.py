@@ -1,24 +1,23 @@
 """Kafka as the source and target of topic messages. Needs Spark's Kafka connector package."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KAFKA_SCHEME = "kafka://"
+
+
+def source_options(location: str) -> dict[str, str]:
+    """The connector's options for ``kafka://host:port,.../topic,...``, from the earliest offsets."""
+    servers, _, topics = location.removeprefix(KAFKA_SCHEME).partition("/")
+    if not (servers and topics):
+        raise ValueError(f"{location!r} is not of the form {KAFKA_SCHEME}SERVERS/TOPICS")
+    return {"kafka.bootstrap.servers": servers, "subscribe": topics, "startingOffsets": "earliest"}
 
-def read_kafka(
-    spark: SparkSession, servers: str, topics: Sequence[str], streaming: bool = False
-) -> DataFrame:
-    """Read topics from their earliest offsets, in the layout of ``topic_messages``."""
+
+def read_kafka(spark: SparkSession, location: str, streaming: bool = False) -> DataFrame:
+    """Read the topics at a ``kafka://`` location in the layout of ``topic_messages``."""
     reader = spark.readStream if streaming else spark.read
-    records = (
-        reader.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", ",".join(topics))
-        .option("startingOffsets", "earliest")
-        .load()
-    )
-    return from_kafka_records(records)
+    return from_kafka_records(reader.format("kafka").options(**source_options(location)).load())
 
 
 def write_kafka(messages: DataFrame, servers: str) -> None:

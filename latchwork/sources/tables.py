@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from latchwork.schemas import TABLES
 from latchwork.sources.files import Folder
+from latchwork.sources.kafka import KAFKA_SCHEME, read_kafka
 
 
 def read_events(
@@ -37,8 +38,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Tables:
     """The service's tables, each a file or a folder named ``<folder>/<table>.<file_format>``.
 
-    ``locations`` gives the path of any table that lies elsewhere. ``stream_options`` go to the
-    streaming file source, for example ``maxFilesPerTrigger`` to bound the size of a batch.
+    ``locations`` gives the path of any table that lies elsewhere; that of ``topic_messages`` may
+    be ``kafka://SERVERS/TOPICS``. ``stream_options`` go to the streaming file source, for example
+    ``maxFilesPerTrigger`` to bound the size of a batch.
     """
 
     spark: SparkSession
@@ -53,20 +55,19 @@ class Tables:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The rows that the table holds now."""
-        return read_events(
-            self.spark, self.path(name), schema or TABLES[name], file_format=self.file_format
-        )
+        return self._scan(name, schema, streaming=False, options={})
 
     def stream(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The table's rows from its earliest file on, and those of files added later."""
-        return read_events(
-            self.spark,
-            self.path(name),
-            schema or TABLES[name],
-            streaming=True,
-            file_format=self.file_format,
-            options=self.stream_options,
-        )
+        """The table's rows from the earliest on, and those that are added later."""
+        return self._scan(name, schema, streaming=True, options=self.stream_options)
+
+    def _scan(
+        self, name: str, schema: StructType | None, streaming: bool, options: Mapping[str, str]
+    ) -> DataFrame:
+        path, schema = self.path(name), schema or TABLES[name]
+        if path.startswith(KAFKA_SCHEME):
+            return read_kafka(self.spark, path, streaming).select(schema.names)
+        return read_events(self.spark, path, schema, streaming, self.file_format, options)
 
 
 def _pattern_for(path: str) -> str:

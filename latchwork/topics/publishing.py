@@ -7,7 +7,7 @@ from latchwork.functions.avro import RecordSchema, encode_record
 from latchwork.operators.validation import missing_fields
 from latchwork.sources.registry import Registry
 from latchwork.sources.routed_output import write_routed
-from latchwork.topics.catalog import TEXT_TOPICS
+from latchwork.topics.formats import TEXT_TOPICS
 from latchwork.topics.decoding import as_json, decode_evolved
 from latchwork.topics.messages import COORDINATES, in_topics, once_each
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from latchwork.plans.scratch import scratch_folder
 from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
-from latchwork.topics import catalog, compatibility, decoding, messages, publishing
+from latchwork.topics import compatibility, decoding, formats, messages, publishing
 
 _PLACE = ("topic_partition", "topic_offset")
 
@@ -14,7 +14,7 @@ _PLACE = ("topic_partition", "topic_offset")
 def read_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The plain-text alert topic as keys and texts, without any schema."""
     topics = Tables(spark, sf_dir).read("topic_messages")
-    return messages.as_text(messages.in_topics(topics, *catalog.TEXT_TOPICS))
+    return messages.as_text(messages.in_topics(topics, *formats.TEXT_TOPICS))
 
 
 def first_n(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,15 +38,15 @@ def topic_health(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def decode_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The login topic as a typed table, in which damaged messages stay with their reason."""
-    logins, registry = _topic(spark, sf_dir, catalog.LOGIN_TOPIC)
-    decoded = decoding.decode(logins, registry, catalog.LOGIN_RECORD)
+    logins, registry = _topic(spark, sf_dir, formats.LOGIN_TOPIC)
+    decoded = decoding.decode(logins, registry, formats.LOGIN_RECORD)
     return decoded.select(*_PLACE, "event_time", "record_key", "schema_id", "record.*", "error")
 
 
 def read_evolved(spark: SparkSession, sf_dir: str) -> DataFrame:
     """User messages of every schema version as one table in the newest shape."""
-    users, registry = _topic(spark, sf_dir, catalog.USER_TOPIC)
-    decoded = decoding.decode_evolved(users, registry, catalog.NEWEST_USER_RECORD)
+    users, registry = _topic(spark, sf_dir, formats.USER_TOPIC)
+    decoded = decoding.decode_evolved(users, registry, formats.NEWEST_USER_RECORD)
     return decoded.select(*_PLACE, "record.*", "error")
 
 
@@ -70,11 +70,11 @@ def publish_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the complete user records as Avro messages keyed by user; returns the topic."""
     published, _ = publishing.publish(
         Tables(spark, sf_dir).read("user_events").drop("ingest_time"),
-        catalog.USER_TOPIC,
+        formats.USER_TOPIC,
         "user_id",
-        catalog.USER_SCHEMA_ID,
-        catalog.USER_RECORD,
-        f"{scratch_folder(spark, 'publish')}/{catalog.USER_TOPIC}",
+        formats.USER_SCHEMA_ID,
+        formats.USER_RECORD,
+        f"{scratch_folder(spark, 'publish')}/{formats.USER_TOPIC}",
     )
     return published.select("seq", "event_time", "topic", "record_key", _payload_hex())
 
@@ -83,10 +83,10 @@ def migrate_topic_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rewrite the login topic under its newest schema; returns the new topic."""
     migrated, _ = publishing.migrate(
         *_messages_and_registry(spark, sf_dir),
-        catalog.LOGIN_TOPIC,
-        catalog.NEWEST_LOGIN_SCHEMA_ID,
-        catalog.NEWEST_LOGIN_RECORD,
-        f"{scratch_folder(spark, 'migrate')}/{catalog.LOGIN_TOPIC}",
+        formats.LOGIN_TOPIC,
+        formats.NEWEST_LOGIN_SCHEMA_ID,
+        formats.NEWEST_LOGIN_RECORD,
+        f"{scratch_folder(spark, 'migrate')}/{formats.LOGIN_TOPIC}",
     )
     return migrated.select(*_PLACE, "event_time", "record_key", _payload_hex())
 

@@ -13,7 +13,7 @@ from latchwork.schemas import BINARY, LOG_POSITION, STRING, USER_ACCOUNTS, USER_
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.keyed_table import KeyedTable
 from latchwork.streaming.job import StreamJob, cached
-from latchwork.topics.catalog import USER_RECORD, USER_SCHEMA_ID, USER_TOPIC
+from latchwork.topics.formats import USER_RECORD, USER_SCHEMA_ID, USER_TOPIC
 from latchwork.topics.publishing import to_messages
 from latchwork.users.commands import (
     CHANGE_EVENT,

@@ -28,7 +28,7 @@ def start_push_query(
     query, limit = _split_limit(text, default_limit)
     statement = Statement(job.spark, query)
     changes = statement.over({**_streams(job, tables, statement), **current_tables(tables)})
-    log = BatchLog(job.spark, f"{job.output}/changes", changes.schema)
+    log = job.log("changes", changes.schema)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         room = limit - log.read(before=batch_id).count()

@@ -38,13 +38,10 @@ class Statement:
         return re.search(rf"\b{re.escape(name)}\b", self.text, re.IGNORECASE) is not None
 
     def over(self, frames: Mapping[str, DataFrame]) -> DataFrame:
-        """Resolve the query with ``frames`` as views, which exist only while it is resolved."""
-        created = []
-        try:
-            for name, rows in frames.items():
-                rows.createTempView(name)
-                created.append(name)
+        """Resolve the query with ``frames`` under their names, leaving the session's views alone."""
+        used = {name: rows for name, rows in frames.items() if self.mentions(name)}
+        if not used:
             return self._spark.sql(self.text)
-        finally:
-            for name in created:
-                self._spark.catalog.dropTempView(name)
+        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
+        query = self.text.replace("{", "{{").replace("}", "}}")
+        return self._spark.sql(f"WITH {names} ({query}\n)", **used)

@@ -20,7 +20,7 @@ from latchwork.sources.tables import Tables, read_events
 from latchwork.synthetic import population
 from latchwork.synthetic.workload import write_workload
 from latchwork.topics import formats, publishing
-from latchwork.users import bulk, service
+from latchwork.users import bulk, replica, service
 
 
 def query(spark: SparkSession, name: str, folder: str) -> DataFrame:
@@ -77,6 +77,11 @@ def bulk_change(tables: Tables, op: str, output: str) -> None:
     change(tables.read("user_accounts"), tables.read("user_commands")).store(output)
 
 
+def store_users(tables: Tables, target: str) -> None:
+    """Replace the user table in a database or a folder."""
+    replica.store_users(tables.read("user_accounts"), replica.user_table_at(target))
+
+
 def publish_changes(tables: Tables, output: str) -> None:
     """Apply the commands that are new, and publish their change events."""
     service.publish_changes(tables.read("user_accounts"), tables.read("user_commands"), output)
@@ -135,6 +140,7 @@ COMMANDS = (
     archive,
     export_logins,
     bulk_change,
+    store_users,
     publish_changes,
     publish_users,
     migrate_topic,

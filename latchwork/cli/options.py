@@ -63,6 +63,8 @@ OPTIONS = {
         "help": "salaries above this are high (default: %(default)s)",
     },
     "shared_accounts": {"nargs": "*", "default": [], "help": "users too busy for one task"},
+    "send_to": {"metavar": "SERVERS", "help": "Kafka servers to send the alerts on to"},
+    "target": {"required": True, "help": "a folder, or the JDBC URL of a database"},
     "statement": {"required": True, "help": "a SELECT in Spark SQL"},
     "name": {
         "required": True,

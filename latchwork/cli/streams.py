@@ -13,8 +13,11 @@ from latchwork.logins import feeds, traffic
 from latchwork.logins.daily_totals import start_daily_totals
 from latchwork.logins.sessions import start_sessions
 from latchwork.rules import BurstRule
+from latchwork.sources.kafka import write_kafka
+from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
+from latchwork.topics.ingest import start_ingest
 from latchwork.users.feeds import start_lifecycle, start_merged_users
 from latchwork.users.replica import start_replica
 from latchwork.users.service import start_user_table
@@ -22,6 +25,12 @@ from latchwork.users.service import start_user_table
 Lateness = timedelta | None
 
 
+def stream_ingest(job: StreamJob, tables: Tables) -> None:
+    """Decode the record topics into a folder of tables for the other commands."""
+    registry = Registry.load(tables.read("schema_versions"))
+    start_ingest(job, tables.stream("topic_messages"), registry)
+
+
 def stream_departments(job: StreamJob, tables: Tables) -> None:
     """Enrich user records with their department."""
     enrichment.start_departments(job, tables)
@@ -69,9 +78,16 @@ def stream_alert_steps(job: StreamJob, tables: Tables, window: timedelta, thresh
     fraud.start_alert_steps(job, tables.stream("login_events"), BurstRule(window, threshold))
 
 
-def stream_raw_alerts(job: StreamJob, tables: Tables, window: timedelta, threshold: int) -> None:
+def stream_raw_alerts(
+    job: StreamJob, tables: Tables, window: timedelta, threshold: int, send_to: str | None
+) -> None:
     """Alert on bursts in the undecoded login topic, with no grace."""
-    start_raw_detector(job, tables.stream("topic_messages"), BurstRule(window, threshold))
+    rule = BurstRule(window, threshold)
+    detector = start_raw_detector(job, tables.stream("topic_messages"), rule)
+    if send_to:
+        job.after_earlier_stages()
+        alerts = detector.alert_messages()
+        job.each_batch("send", alerts, lambda batch, _: write_kafka(batch, send_to))
 
 
 def stream_counts(job: StreamJob, tables: Tables, window: timedelta, lateness: Lateness) -> None:
@@ -146,6 +162,7 @@ def stream_select(job: StreamJob, tables: Tables, statement: str) -> None:
 
 
 COMMANDS = (
+    stream_ingest,
     stream_departments,
     stream_activity,
     stream_enrichment,

@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame
 
 from latchwork.enrichment import activity, profiles
 from latchwork.rules import DEFAULT_LATENESS, SALARY_LIMIT
-from latchwork.schemas import DOUBLE, LOG_POSITION, LONG, STRING, USER_STREAM, layout
+from latchwork.schemas import LOG_POSITION, USER_STREAM
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob, with_lateness
 
 USER_COLUMNS = ("seq", "event_time", "department_id", "user_id", "name", "salary")
-_DEPARTMENT = {"department_name": STRING, "department_budget": DOUBLE}
-USER_RISK = layout(**LOG_POSITION, user_id=STRING, country=STRING, risk_seq=LONG, risk_level=STRING)
 
 
 class EnrichmentStreams(NamedTuple):
@@ -37,14 +35,11 @@ def start_departments(job: StreamJob, tables: Tables, users: DataFrame | None =
     """
     if users is None:
         users = tables.stream("user_events", USER_STREAM).select(*USER_COLUMNS)
-    schema = layout(**{column.name: column.dataType for column in users.schema}, **_DEPARTMENT)
-    log = BatchLog(job.spark, f"{job.output}/user_department_stream", schema)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        log.append(profiles.with_department(batch, tables.read("department_events")), batch_id)
+    def add_department(batch: DataFrame) -> DataFrame:
+        return profiles.with_department(batch, tables.read("department_events"))
 
-    job.each_batch("departments", users, store)
-    return log
+    return job.store_stream("user_department_stream", users, add_department)
 
 
 def start_activity(
@@ -65,21 +60,20 @@ def start_activity(
         with_lateness(users, lateness),
         shared_accounts=shared_accounts,
     )
-    log = BatchLog(job.spark, f"{job.output}/user_activity_stream", activity.ACTIVITY)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        log.append(profiles.with_risk(batch, tables.read("country_risk_events")), batch_id)
+    def add_risk(batch: DataFrame) -> DataFrame:
+        rated = profiles.with_risk(batch, tables.read("country_risk_events"))
+        return rated.select(activity.ACTIVITY.names)
 
-    job.each_batch("activity", pairs, store)
-    return log
+    return job.store_stream("user_activity_stream", pairs, add_risk)
 
 
-def start_high_risk(job: StreamJob, stored: BatchLog, salary_limit: float = SALARY_LIMIT) -> BatchLog:
+def start_high_risk(
+    job: StreamJob, stored_activity: BatchLog, salary_limit: float = SALARY_LIMIT
+) -> BatchLog:
     """Follow a stored activity stream and store its high-risk rows."""
-    log = BatchLog(job.spark, f"{job.output}/filtered_user_activity", activity.ACTIVITY)
-    rows = stored.stream().where(activity.is_high_risk(salary_limit))
-    job.each_batch("high_risk", rows, log.append)
-    return log
+    rows = stored_activity.stream().where(activity.is_high_risk(salary_limit))
+    return job.store_stream("filtered_user_activity", rows)
 
 
 def start_enrichment(
@@ -102,10 +96,8 @@ def start_risk_as_of(job: StreamJob, tables: Tables) -> BatchLog:
     A risk change has to arrive no later than the records that it applies to.
     """
     users = tables.stream("user_events", USER_STREAM).select(*LOG_POSITION, "user_id", "country")
-    log = BatchLog(job.spark, f"{job.output}/user_risk_stream", USER_RISK)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        log.append(profiles.with_risk_as_of(batch, tables.read("country_risk_events")), batch_id)
+    def add_risk(batch: DataFrame) -> DataFrame:
+        return profiles.with_risk_as_of(batch, tables.read("country_risk_events"))
 
-    job.each_batch("risk_as_of", users, store)
-    return log
+    return job.store_stream("user_risk_stream", users, add_risk)

@@ -13,6 +13,11 @@ from latchwork.streaming.job import StreamJob
 ACTIVITY_INPUTS = ("login_events", "user_events", "country_risk_events")
 
 
+def user_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All activity in the history: a backfill of the activity stream that needs no join state."""
+    return activity.user_activity(*map(Tables(spark, sf_dir).read, ACTIVITY_INPUTS))
+
+
 def filtered_user_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Failed logins of well-paid users in high-risk countries from non-corporate devices."""
     return activity.high_risk_activity(*map(Tables(spark, sf_dir).read, ACTIVITY_INPUTS))
@@ -42,6 +47,13 @@ def interval_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def user_department(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every user record in the history with its current department, or with nulls."""
+    tables = Tables(spark, sf_dir)
+    users = tables.read("user_events").select(*live.USER_COLUMNS)
+    return profiles.with_department(users, tables.read("department_events"))
+
+
 def user_department_inner(spark: SparkSession, sf_dir: str) -> DataFrame:
     """User records of known departments, with the department's name and budget."""
     tables = Tables(spark, sf_dir)

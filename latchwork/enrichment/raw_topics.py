@@ -18,7 +18,7 @@ from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob, cached, with_lateness
 from latchwork.topics.formats import LOGIN_TOPIC, RISK_RECORD, RISK_TOPIC, USER_TOPIC
-from latchwork.topics.decoding import decode
+from latchwork.topics.decoding import QUARANTINED, decode
 from latchwork.topics.messages import COORDINATES, in_topics
 from latchwork.topics.publishing import to_messages
 
@@ -62,7 +62,7 @@ def start_raw_enrichment(
         _side(records, LOGIN_TOPIC, "login", "login_id", "login_status", "device"),
         _side(records, USER_TOPIC, "user", "country", "salary"),
     )
-    topic = BatchLog(job.spark, f"{job.output}/{OUTPUT_TOPIC}", OUTPUT)
+    topic = job.log(OUTPUT_TOPIC, OUTPUT)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rated = lookup(batch, risk_table(tables.read("topic_messages"), registry), "country")
@@ -116,13 +116,8 @@ def _start_decoding(
         F.col("topic") == USER_TOPIC, is_above("salary", salary_limit)
     )
     kept = with_lateness(records.where(is_damaged | is_candidate), lateness)
-
-    def log(name: str, *columns: str) -> BatchLog:
-        schema = records.select(*envelope, *columns).schema
-        return BatchLog(job.spark, f"{job.output}/{name}", schema)
-
-    candidates = log("candidates", *_INPUT_RECORD.names)
-    quarantine = log("quarantine", "record_key", "payload", "error")
+    candidates = job.log("candidates", records.select(*envelope, *_INPUT_RECORD.names).schema)
+    quarantine = job.log("quarantine", QUARANTINED)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

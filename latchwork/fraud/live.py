@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from latchwork.errors import NotReadyError
 from latchwork.fraud import bursts
-from latchwork.functions.time import window_start
+from latchwork.functions.time import TICK, window_start
 from latchwork.rules import DEFAULT_BURST, DEFAULT_LATENESS, BurstRule
 from latchwork.schemas import LONG, STRING, TIMESTAMP, layout
 from latchwork.sources.batch_log import BatchLog
@@ -25,17 +25,17 @@ COUNT = layout(**_WINDOW, window_end=TIMESTAMP, failed_count=LONG)
 ALERT = layout(**_WINDOW, window_end=TIMESTAMP, failed_count=LONG, alert=STRING)
 ALERT_STEP = layout(seq=LONG, **_WINDOW, failed_count=LONG, alert=STRING)
 
-_COUNTS_STAGE = "counts"
+_ALERTS, _COUNTS = "alerts", "counts"
 
 
 def alert_table(spark: SparkSession, output: str) -> KeyedTable:
     """The last alert of each user and window, as ``start_alerts`` stores it under ``output``."""
-    return KeyedTable(spark, f"{output}/alerts", ALERT, list(_WINDOW))
+    return KeyedTable(spark, f"{output}/{_ALERTS}", ALERT, list(_WINDOW))
 
 
 def count_table(spark: SparkSession, output: str) -> KeyedTable:
     """The count of each user and window, as ``start_counts`` stores it under ``output``."""
-    return KeyedTable(spark, f"{output}/counts", COUNT, list(_WINDOW))
+    return KeyedTable(spark, f"{output}/{_COUNTS}", COUNT, list(_WINDOW))
 
 
 def start_alerts(
@@ -45,10 +45,8 @@ def start_alerts(
     lateness: timedelta | None = DEFAULT_LATENESS,
 ) -> KeyedTable:
     """Store an alert whenever a batch leaves a user's window above the threshold."""
-    table = alert_table(job.spark, job.output)
     alerts = bursts.alerts(with_lateness(bursts.failures(logins), lateness), rule)
-    job.each_batch("alerts", alerts, table.upsert, mode="update")
-    return table
+    return job.store_table(_ALERTS, alerts, list(_WINDOW))
 
 
 def start_counts(
@@ -62,10 +60,8 @@ def start_counts(
     A window closes once a failure is seen that lies ``lateness`` past its end. The job then
     forgets it and drops its late rows; the stored table keeps its last count.
     """
-    table = count_table(job.spark, job.output)
     counts = bursts.failure_counts(with_lateness(bursts.failures(logins), lateness), window)
-    job.each_batch(_COUNTS_STAGE, counts, table.upsert, mode="update")
-    return table
+    return job.store_table(_COUNTS, counts, list(_WINDOW))
 
 
 def start_reported_counts(
@@ -79,7 +75,7 @@ def start_reported_counts(
     Spark moves the watermark between batches, so a window closes a batch or two after the row
     that ends it. ``fraud.raw_detector`` applies the rule row by row.
     """
-    report = LateReport(job, _COUNTS_STAGE)
+    report = LateReport(job, _COUNTS)
     return start_counts(job, logins, window, lateness), report
 
 
@@ -88,7 +84,7 @@ def open_windows(spark: SparkSession, progress: str) -> DataFrame:
 
     They are read from its checkpoint, which does not disturb the job if it is running.
     """
-    checkpoint = Folder(spark, f"{progress}/{_COUNTS_STAGE}")
+    checkpoint = Folder(spark, f"{progress}/{_COUNTS}")
     finished = [int(name) for name in (checkpoint / "commits").names() if name.isdigit()]
     if not finished:
         raise NotReadyError(f"the job in {progress} has not counted a batch yet")
@@ -96,20 +92,25 @@ def open_windows(spark: SparkSession, progress: str) -> DataFrame:
     return state.select("key.user_id", "key.window.*", "value.*").toDF(*COUNT.names)
 
 
-def failure_totals(counts: KeyedTable, users: DataFrame) -> DataFrame:
+def failure_totals(
+    counts: KeyedTable, users: DataFrame, retention: timedelta | None = None
+) -> DataFrame:
     """Answer, for each distinct ``user_id`` of ``users``, from the stored counts alone.
 
-    ``total_failed_logins`` covers all the user's windows, and ``current_failed_logins`` the
-    newest window in which anyone failed.
+    ``current_failed_logins`` covers the newest window in which anyone failed.
+    ``total_failed_logins`` covers all windows, or those that start less than ``retention``
+    before that one.
     """
     if not counts.is_ready():
         raise NotReadyError("no failed-login counts are stored yet; start the counting job first")
     stored = counts.read()
-    newest = stored.select(F.max("window_start")).scalar()
-    per_window = stored.withColumn("is_current", F.col("window_start") == newest)
-    totals = per_window.groupBy("user_id").agg(
+    start = F.unix_micros("window_start")
+    aged = stored.withColumn("age", stored.select(F.max(start)).scalar() - start)
+    if retention is not None:
+        aged = aged.where(F.col("age") < retention // TICK)
+    totals = aged.groupBy("user_id").agg(
         F.sum("failed_count").alias("total_failed_logins"),
-        F.sum(F.when(F.col("is_current"), F.col("failed_count"))).alias("current_failed_logins"),
+        F.sum(F.when(F.col("age") == 0, F.col("failed_count"))).alias("current_failed_logins"),
     )
     return users.select("user_id").distinct().join(totals, "user_id", "left").fillna(0)
 
@@ -121,8 +122,8 @@ def start_alert_steps(
 
     Failures are numbered in ``seq`` order, in which they must arrive. None is ever too late.
     """
-    counts = RunningCount(job.spark, f"{job.output}/step_counts", layout(**_WINDOW))
-    log = BatchLog(job.spark, f"{job.output}/alert_steps", ALERT_STEP)
+    counts = RunningCount(job.spark, f"{job.output}/step_counts", layout(**_WINDOW), "window_start")
+    log = job.log("alert_steps", ALERT_STEP)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -23,7 +23,7 @@ def start_new_device_alerts(job: StreamJob, logins: DataFrame) -> BatchLog:
     keys = ["user_id", "device"]
     successes = logins.where(is_success() & all_present(keys)).select(*_LOGIN)
     known = RunningCount(job.spark, f"{job.output}/known_devices", layout(user_id=STRING))
-    log = BatchLog(job.spark, f"{job.output}/new_devices", NEW_DEVICE)
+    log = job.log("new_devices", NEW_DEVICE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

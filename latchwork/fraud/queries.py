@@ -159,6 +159,11 @@ def grace_period_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tuning.grace_losses(Tables(spark, sf_dir).read("login_events"))
 
 
+def retry_inflated_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The alerts that retries have inflated, and which of them are false because of it."""
+    return tuning.retry_inflation(Tables(spark, sf_dir).read("login_events"))
+
+
 def fraud_rings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attacked accounts grouped into campaigns."""
     return networks.rings(Tables(spark, sf_dir).read("login_events"))

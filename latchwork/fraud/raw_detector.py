@@ -5,24 +5,19 @@ from pyspark.sql import functions as F
 
 from latchwork.fraud.bursts import raise_alerts
 from latchwork.functions.time import window_end
-from latchwork.operators.joins import lookup
 from latchwork.operators.timeline import Timeline, running_max
 from latchwork.operators.windows import tumbling_count
 from latchwork.rules import DEFAULT_BURST, FAILED, BurstRule
-from latchwork.schemas import INT, LONG, STRING, TIMESTAMP, layout
+from latchwork.schemas import INT, LONG, STRING, TIMESTAMP, extended, layout
 from latchwork.sources.keyed_table import KeyedTable
 from latchwork.streaming.job import StreamJob, cached
 from latchwork.topics.formats import ALERT_TOPIC, LOGIN_TOPIC
-from latchwork.topics.messages import in_topics, once_each, payload_contains
+from latchwork.topics.messages import PARTITION, in_topics, not_yet_seen, once_each, payload_contains
 
 _KEYS = ["record_key", "window_start"]
-_COUNT = {
-    "record_key": STRING,
-    "window_start": TIMESTAMP,
-    "window_end": TIMESTAMP,
-    "failed_count": LONG,
-}
-_POSITION = layout(topic_partition=INT, last_offset=LONG, stream_time=TIMESTAMP)
+_COUNT = layout(record_key=STRING, window_start=TIMESTAMP, window_end=TIMESTAMP, failed_count=LONG)
+_ALERT = extended(_COUNT, alert=STRING)
+_POSITION = layout(topic=STRING, topic_partition=INT, last_offset=LONG, stream_time=TIMESTAMP)
 
 
 class RawDetector:
@@ -38,16 +33,16 @@ class RawDetector:
 
     def __init__(self, spark: SparkSession, output: str, rule: BurstRule = DEFAULT_BURST):
         self.rule = rule
-        self.counts = KeyedTable(spark, f"{output}/counts", layout(**_COUNT), _KEYS)
-        self.alerts = KeyedTable(spark, f"{output}/alerts", layout(**_COUNT, alert=STRING), _KEYS)
-        self._positions = KeyedTable(spark, f"{output}/positions", _POSITION, ["topic_partition"])
+        self.counts = KeyedTable(spark, f"{output}/counts", _COUNT, _KEYS, time="window_start")
+        self.alerts = KeyedTable(spark, f"{output}/alerts", _ALERT, _KEYS)
+        self._positions = KeyedTable(spark, f"{output}/positions", _POSITION, PARTITION)
 
     def start(self, job: StreamJob, messages: DataFrame) -> None:
         """Follow a stream of topic messages in which each partition arrives in offset order."""
         failures = (
             in_topics(messages, LOGIN_TOPIC)
             .where(F.col("record_key").isNotNull() & payload_contains(FAILED))
-            .select("topic_partition", "topic_offset", "event_time", "record_key")
+            .select(*PARTITION, "topic_offset", "event_time", "record_key")
         )
         job.each_batch("detector", failures, self._take_in)
 
@@ -68,11 +63,9 @@ class RawDetector:
 
     def _on_time(self, batch: DataFrame, positions: DataFrame) -> DataFrame:
         """The batch's failures that are neither redelivered nor too late for their window."""
-        fresh = lookup(once_each(batch), positions, "topic_partition", "left").where(
-            F.col("last_offset").isNull() | (F.col("topic_offset") > F.col("last_offset"))
-        )
+        fresh = not_yet_seen(once_each(batch), positions)
         clock = running_max(F.greatest("event_time", "stream_time"))
-        timed = Timeline(batch, ["topic_partition"], ["topic_offset"]).scan(fresh, clock=clock)
+        timed = Timeline(batch, PARTITION, ["topic_offset"]).scan(fresh, clock=clock)
         return timed.where(F.col("clock") < window_end("event_time", self.rule.window))
 
     def _count(self, failures: DataFrame, batch_id: int) -> None:
@@ -86,8 +79,7 @@ class RawDetector:
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         names = {"topic_offset": "last_offset", "event_time": "stream_time"}
         furthest = [F.max(name).alias(name) for name in names.values()]
-        reached = batch.withColumnsRenamed(names).groupBy("topic_partition").agg(*furthest)
-        self._positions.merge(reached, batch_id, furthest)
+        self._positions.merge(batch.withColumnsRenamed(names), batch_id, furthest)
 
 
 def start_raw_detector(

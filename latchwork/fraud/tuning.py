@@ -10,6 +10,7 @@ from latchwork.fraud import bursts
 from latchwork.functions.logins import is_failure
 from latchwork.functions.time import shifted, window_end, window_start
 from latchwork.operators.timeline import Timeline, running_max
+from latchwork.operators.windows import aggregate_windows
 from latchwork.plans.scratch import materialize
 from latchwork.rules import DEFAULT_BURST, BurstRule
 
@@ -82,6 +83,21 @@ def grace_losses(
     return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def retry_inflation(logins: DataFrame, rule: BurstRule = DEFAULT_BURST) -> DataFrame:
+    """The alerts that count producers' retries, and whether they would stand without them.
+
+    ``attempts`` counts each ``login_id`` once per window, and every row that has none.
+    """
+    attempts = F.count_distinct("login_id") + F.count_if(F.col("login_id").isNull())
+    figures = [F.count("*").alias("failed_count"), attempts.alias("attempts")]
+    counts = aggregate_windows(bursts.failures(logins), ["user_id"], figures, rule.window)
+    return (
+        counts.where(F.col("failed_count") > F.greatest("attempts", F.lit(rule.threshold)))
+        .withColumn("is_false_alert", F.col("attempts") <= rule.threshold)
+        .drop("window_end")
+    )
+
+
 def _peaks(
     counts: DataFrame, logins: DataFrame, reviews: DataFrame, window: timedelta
 ) -> DataFrame:

@@ -71,11 +71,21 @@ class RecordSchema:
             raise SchemaError(f"not the Avro schema of a record: {text!r}") from error
 
     @classmethod
-    def of(cls, columns: Mapping[str, DataType], optional: bool = False) -> RecordSchema:
+    def of(
+        cls,
+        columns: Mapping[str, DataType],
+        optional: bool = False,
+        aliases: Mapping[str, tuple[str, ...]] | None = None,
+    ) -> RecordSchema:
         """The record with these Spark columns, all required or all optional."""
         kinds = {spark_type: kind for kind, spark_type in _SPARK_TYPES.items()}
         extra = {"has_default": True, "null_branch": 0} if optional else {}
-        return cls(tuple(Field(name, kinds[kind], **extra) for name, kind in columns.items()))
+        return cls(
+            tuple(
+                Field(name, kinds[kind], (aliases or {}).get(name, ()), **extra)
+                for name, kind in columns.items()
+            )
+        )
 
     @property
     def names(self) -> list[str]:

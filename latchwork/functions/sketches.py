@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quantile estimate is off by at most 1 / QUANTILE_ACCURACY in rank.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4_000
 
 
 def distinct_sketch(name: str, precision: int = 12) -> Column:

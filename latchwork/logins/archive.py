@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from latchwork.functions.time import utc_date
 from latchwork.operators.validation import missing_fields
-from latchwork.schemas import DATE, LOGIN_EVENTS, LOGIN_FIELDS, STRING, layout
+from latchwork.schemas import DATE, LOGIN_EVENTS, LOGIN_FIELDS, STRING, extended
 from latchwork.sources.dated_table import DatedTable
 from latchwork.sources.routed_output import ACCEPTED, QUARANTINE, route
 
-_STORED = StructType([*LOGIN_EVENTS, *layout(missing_fields=STRING, event_date=DATE, route=STRING)])
+_STORED = extended(LOGIN_EVENTS, missing_fields=STRING, event_date=DATE, route=STRING)
 
 
 class LoginArchive:

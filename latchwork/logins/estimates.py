@@ -1,5 +1,8 @@
 """Service-wide figures from summaries whose size does not grow with the traffic."""
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ _DAILY_PRECISION = 14
 
 # The kinds of heavy hitter, and the column that each is read from.
 _HITTERS = {"user": "user_id", "ip": "ip"}
+_SKETCH_ROWS, _SKETCH_WIDTH = 3, 16_384
 
 
 class ActiveUsers:
@@ -57,28 +61,27 @@ class ActiveUsers:
         )
 
 
-def heavy_hitters(logins: DataFrame, share: float = 0.002) -> DataFrame:
+def heavy_hitters(logins: DataFrame, share: Fraction = Fraction(1, 500)) -> DataFrame:
     """The users and addresses behind at least ``share`` of all failures, with exact counts.
 
-    A Misra-Gries summary of ``2 / share`` counters per kind finds candidates, and cannot miss
-    such an item. A second pass counts only the candidates.
+    The first pass builds a count-min sketch as an aggregate over a fixed number of cells. A heavy
+    item makes its cell heavy in every row of the sketch, which few other items manage, and the
+    second pass counts only those that do.
     """
-    failed = logins.where(is_failure()).select(*_HITTERS.values())
-    candidates = failed.freqItems(failed.columns, support=share / 2).first()
-    items = [
-        F.when(F.col(name).isin([item for item in found if item is not None]), F.col(name))
-        for name, found in zip(failed.columns, candidates, strict=True)
+    failed = logins.where(is_failure()).select(*_HITTERS.values()).toDF(*_HITTERS)
+    needed = max(1, math.ceil(failed.count() * share))
+    items = failed.unpivot([], list(_HITTERS), "kind", "item").where(F.col("item").isNotNull())
+    cells = [
+        row * _SKETCH_WIDTH + F.pmod(F.xxhash64(F.lit(row), "kind", "item"), F.lit(_SKETCH_WIDTH))
+        for row in range(_SKETCH_ROWS)
     ]
-    needed = failed.select(F.count("*") * F.lit(share).cast("decimal(12, 10)")).scalar()
-    return (
-        failed.select(items)
-        .toDF(*_HITTERS)
-        .unpivot([], list(_HITTERS), "kind", "item")
-        .where(F.col("item").isNotNull())
-        .groupBy("kind", "item")
-        .agg(F.count("*").alias("failed_count"))
-        .where(F.col("failed_count") >= needed)
-    )
+    sketch = items.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell").count()
+    # Each row of the sketch has at most 1 / share heavy cells for each kind.
+    heavy = [row.cell for row in sketch.where(F.col("count") >= needed).collect()]
+    for cell in cells:
+        items = items.where(cell.isin(heavy))
+    counts = items.groupBy("kind", "item").agg(F.count("*").alias("failed_count"))
+    return counts.where(F.col("failed_count") >= needed)
 
 
 def arrival_delays(**logs: DataFrame) -> DataFrame:

@@ -15,9 +15,7 @@ FAILED_LOGIN = without(LOGIN, "login_status", "login_time")
 
 def start_failure_feed(job: StreamJob, logins: DataFrame) -> BatchLog:
     """Store the failed logins, with or without a user."""
-    log = BatchLog(job.spark, f"{job.output}/failed_logins", FAILED_LOGIN)
-    job.each_batch("failures", logins.where(is_failure()).select(FAILED_LOGIN.names), log.append)
-    return log
+    return job.store_stream("failed_logins", logins.where(is_failure()).select(FAILED_LOGIN.names))
 
 
 def start_unique_feed(job: StreamJob, logins: DataFrame) -> BatchLog:
@@ -26,7 +24,7 @@ def start_unique_feed(job: StreamJob, logins: DataFrame) -> BatchLog:
     Logins must arrive in ``seq`` order. Rows without an id cannot be told from retries, so all
     of them are kept.
     """
-    log = BatchLog(job.spark, f"{job.output}/unique_logins", LOGIN)
+    log = job.log("unique_logins", LOGIN)
     own_group = F.when(F.col("login_id").isNull(), F.col("seq")).alias("unnamed_seq")
     unique = first_occurrences(logins.select(LOGIN.names), ["login_id", own_group])
     job.each_batch("unique", unique, log.append, mode="update")

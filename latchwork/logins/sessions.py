@@ -31,7 +31,8 @@ def start_sessions(job: StreamJob, logins: DataFrame, gap: timedelta = SESSION_G
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = _fragments(batch, gap)
-        stored = _within_reach(table.read(before=batch_id), arrived, gap)
+        theirs = table.rows_for(batch.select("user_id"), before=batch_id)
+        stored = _within_reach(theirs, arrived, gap)
         table.upsert(_joined_up(arrived, stored, gap), batch_id)
 
     attempts = logins.where(has_user()).select("user_id", "event_time", "login_status")

@@ -47,7 +47,7 @@ def start_hopping_stats(
 ) -> KeyedTable:
     """Keep ``hopping_stats`` current; each batch stores the windows that it changed."""
     stats = hopping_stats(with_lateness(logins, lateness))
-    return _keep_current(job, "hopping_stats", stats, ["user_id", "window_start"])
+    return job.store_table("hopping_stats", stats, ["user_id", "window_start"])
 
 
 def start_attack_breadth(
@@ -55,10 +55,4 @@ def start_attack_breadth(
 ) -> KeyedTable:
     """Keep ``attack_breadth`` current; each batch stores the windows that it changed."""
     breadth = attack_breadth(with_lateness(logins, lateness))
-    return _keep_current(job, "attack_breadth", breadth, ["window_start"])
-
-
-def _keep_current(job: StreamJob, name: str, aggregate: DataFrame, keys: list[str]) -> KeyedTable:
-    table = KeyedTable(job.spark, f"{job.output}/{name}", aggregate.schema, keys)
-    job.each_batch(name, aggregate, table.upsert, mode="update")
-    return table
+    return job.store_table("attack_breadth", breadth, ["window_start"])

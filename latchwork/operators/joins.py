@@ -19,10 +19,12 @@ HOT_KEY_LANES = 32
 MAX_BROADCAST_VERSIONS = 1_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Add to each row the columns of the ``table`` row that has its key."""
-    joined = rows.join(broadcast_if_small(table), key, how)
-    return joined.select(*rows.columns, *(name for name in table.columns if name != key))
+    joined = rows.join(broadcast_if_small(table), keys, how)
+    return joined.select(*rows.columns, *(n for n in table.columns if n not in rows.columns))
 
 
 def interval_join(

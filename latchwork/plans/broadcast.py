@@ -7,11 +7,15 @@ BROADCAST_BYTES_SETTING = "spark.latchwork.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a result's size, which it derives from the sizes of the files read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether Spark's size estimate, which it takes from the files read, is within the limit."""
+    """Whether a table is within the limit for broadcasting."""
     limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= int(limit)
+    return estimated_bytes(table) <= int(limit)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

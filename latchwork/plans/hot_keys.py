@@ -18,6 +18,9 @@ DEFAULT_SLICE_ROWS = 25_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 8
 
+# These tasks each cut the sample down to that limit, so the last one reads a bounded amount.
+_THINNING_TASKS = 16
+
 
 class HotKeys:
     """The oversized keys of ``rows``, each with the positions that cut it into even slices.
@@ -47,7 +50,8 @@ class HotKeys:
         """
         fences = sorted(fence for own in self._fences.values() for fence in own)
         node = F.col(name)
-        rows = rows.withColumns({"_position": F.when(self.is_hot(), self._position), name: F.lit(0)})
+        position = F.when(self.is_hot(), self._position)
+        rows = rows.withColumns({"_position": position, name: F.lit(0)})
         for bit in reversed(range(len(fences).bit_length())):
             level = _constant(fences[(1 << bit) - 1 :: 2 << bit], "array<array<bigint>>")
             passed = F.when(F.col("_position") >= F.get(level, node), 1).otherwise(0)
@@ -66,7 +70,7 @@ class HotKeys:
             _constant(list(self._fences), "array<bigint>"),
             _constant([len(fences) + 1 for fences in self._fences.values()], "array<bigint>"),
         )
-        salts = F.coalesce(F.try_element_at(counts, self._key), F.lit(1))
+        salts = F.when(self.is_hot(), counts[self._key]).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
@@ -76,6 +80,7 @@ class HotKeys:
         sample = (
             rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
             .select(self._position.alias("position"), F.rand(seed=1 << 32).alias("draw"))
+            .repartition(_THINNING_TASKS, "draw")
             .orderBy("draw")
             .limit(MAX_SLICES * SAMPLES_PER_SLICE)
         )

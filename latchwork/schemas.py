@@ -17,6 +17,11 @@ def layout(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """Return ``schema`` with further columns at its end."""
+    return T.StructType([*schema, *layout(**columns)])
+
+
 def without(schema: T.StructType, *names: str) -> T.StructType:
     """Return ``schema`` less the named columns."""
     return T.StructType([field for field in schema if field.name not in names])
@@ -40,6 +45,12 @@ LOGIN_FIELDS = {
     "ip": STRING,
     "login_time": LONG,
 }
+DEPARTMENT_FIELDS = {
+    "department_id": STRING,
+    "department_name": STRING,
+    "department_budget": DOUBLE,
+}
+RISK_FIELDS = {"country": STRING, "risk_level": STRING}
 
 # ``seq`` is a row's place in its log; ``event_time`` is what windows and joins go by.
 LOG_POSITION = {"seq": LONG, "event_time": TIMESTAMP}
@@ -62,16 +73,8 @@ TOPIC_MESSAGES = layout(
 TABLES = {
     "login_events": LOGIN_EVENTS,
     "user_events": USER_EVENTS,
-    "department_events": layout(
-        **LOG_POSITION,
-        department_id=STRING,
-        department_name=STRING,
-        department_budget=DOUBLE,
-        tombstone=BOOLEAN,
-    ),
-    "country_risk_events": layout(
-        **LOG_POSITION, country=STRING, risk_level=STRING, tombstone=BOOLEAN
-    ),
+    "department_events": layout(**LOG_POSITION, **DEPARTMENT_FIELDS, tombstone=BOOLEAN),
+    "country_risk_events": layout(**LOG_POSITION, **RISK_FIELDS, tombstone=BOOLEAN),
     "user_accounts": USER_ACCOUNTS,
     "user_commands": USER_COMMANDS,
     "user_lookups": layout(

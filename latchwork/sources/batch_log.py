@@ -3,13 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from latchwork.schemas import LONG
+from latchwork.schemas import LONG, extended
 from latchwork.sources.files import Folder
-from latchwork.sources.tables import no_rows, read_events
-
-BATCH = "batch"
+from latchwork.sources.tables import BATCH, no_rows, read_events
 
 
 class BatchLog:
@@ -59,7 +57,7 @@ class BatchLog:
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, with their number in the column ``batch``."""
-        schema = StructType([*self.schema, StructField(BATCH, LONG)])
+        schema = extended(self.schema, **{BATCH: LONG})
         if not batches:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
@@ -68,7 +66,4 @@ class BatchLog:
     def stream(self) -> DataFrame:
         """The log as the input of another job, from its first batch on."""
         self.folder.make()
-        options = {"recursiveFileLookup": "true"}
-        return read_events(
-            self.spark, self.folder.path, self.schema, streaming=True, options=options
-        )
+        return read_events(self.spark, self.folder.path, self.schema, streaming=True)

@@ -1,25 +1,36 @@
 """A table with a primary key that micro-batches keep current."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from latchwork.operators.changelog import latest_by_key
-from latchwork.schemas import BOOLEAN
+from latchwork.plans.broadcast import estimated_bytes
+from latchwork.schemas import BOOLEAN, extended
 from latchwork.sources.batch_log import BATCH, BatchLog
 from latchwork.sources.tables import no_rows
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 _SEED = -1
 
+# A snapshot is due once the changes since the last one are this large a share of it, so that
+# rewriting the table costs a constant factor of the changes. Too many small batches force one too.
+_SNAPSHOT_AT_SHARE = 0.25
+_MAX_PENDING_BATCHES = 512
+
 
 class KeyedTable:
     """A snapshot plus the changelog written since.
 
-    A batch writes only the keys it changed, and one in ``snapshot_every`` also writes a new
+    A batch writes only the keys it changed; at most one in ``snapshot_every`` also writes a new
     snapshot. Every read shows the table after some whole batch. A job computes batch ``n``
     from ``read(before=n)``, so repeating a batch after a failure gives the same result.
+
+    If one of the keys is a time, naming it as ``time`` lets lookups skip files of older rows.
     """
 
     def __init__(
@@ -28,14 +39,15 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        time: str | None = None,
         snapshot_every: int = 16,
     ):
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
+        self.time = time
         self.snapshot_every = snapshot_every
-        change = StructType([*schema, StructField("tombstone", BOOLEAN)])
-        self.changes = BatchLog(spark, f"{path}/changes", change)
+        self.changes = BatchLog(spark, f"{path}/changes", extended(schema, tombstone=BOOLEAN))
         self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
 
     def is_ready(self) -> bool:
@@ -47,40 +59,62 @@ class KeyedTable:
         if not self.is_ready():
             self.snapshots.append(rows, _SEED)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before batch ``before``."""
+    def read(self, before: int | None = None, keep: Narrowing = lambda rows: rows) -> DataFrame:
+        """The table now, or as it was before batch ``before``.
+
+        ``keep`` selects rows by their key. It is applied before the versions of a key are compared.
+        """
         snapshot, changed = self._layers(before)
         if snapshot is not None:
-            base = self.snapshots.read_batch(snapshot)
+            base = keep(self.snapshots.read_batch(snapshot))
         elif changed:
-            base = self._live(self.changes.read_batch(changed.pop(0)))
+            base = keep(self._live(self.changes.read_batch(changed.pop(0))))
         else:
-            base = no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         if not changed:
             return base
-        changes = self.changes.read_numbered(changed)
+        changes = keep(self.changes.read_numbered(changed))
         latest = changes if len(changed) == 1 else latest_by_key(changes, self.keys, [BATCH])
         return self._live(latest).unionByName(base.join(changes, self.keys, "left_anti"))
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows of the keys that occur in ``keys``."""
-        return self.read(before).join(keys.select(self.keys).distinct(), self.keys, "left_semi")
+        """The stored rows that agree with some row of ``keys`` in the key columns that it has."""
+        given = [name for name in self.keys if name in keys.columns]
+        wanted = keys.select(given).distinct()
+
+        @cache
+        def is_recent() -> Column:
+            if self.time not in given:
+                return F.lit(True)
+            (oldest,) = keys.select(F.unix_micros(F.min(self.time))).first()
+            return F.col(self.time) >= F.timestamp_micros(F.lit(oldest).cast("long"))
+
+        return self.read(before, lambda rows: rows.where(is_recent()).join(wanted, given, "semi"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one row per changed key; a true ``tombstone`` column deletes the key."""
         if "tombstone" not in rows.columns:
             rows = rows.withColumn("tombstone", F.lit(False))
         self.changes.append(rows, batch_id)
-        _, pending = self._layers(batch_id + 1)
-        if len(pending) >= self.snapshot_every:
-            self.snapshots.append(self.read(before=batch_id + 1), batch_id)
+        if self._is_snapshot_due(batch_id):
+            table = self.read(before=batch_id + 1)
+            self.snapshots.append(table.orderBy(self.time) if self.time else table, batch_id)
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Sequence[Column]) -> None:
-        """Upsert ``rows`` after folding in the stored rows of their keys with ``combine``."""
+        """Aggregate ``rows`` and the stored rows of their keys with ``combine``, and upsert that."""
         stored = self.rows_for(rows, before=batch_id)
         merged = rows.select(self.schema.names).unionByName(stored).groupBy(self.keys).agg(*combine)
         self.upsert(merged, batch_id)
 
+    def _is_snapshot_due(self, batch_id: int) -> bool:
+        snapshot, pending = self._layers(batch_id + 1)
+        if not pending or len(pending) % self.snapshot_every:
+            return False
+        if snapshot is None or len(pending) >= _MAX_PENDING_BATCHES:
+            return True
+        size = estimated_bytes(self.snapshots.read_batch(snapshot))
+        return estimated_bytes(self.changes.read_numbered(pending)) >= _SNAPSHOT_AT_SHARE * size
+
     def _layers(self, before: int | None) -> tuple[int | None, list[int]]:
         """The newest snapshot below ``before``, and the batches of changes that follow it."""
 

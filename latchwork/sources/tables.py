@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latchwork.schemas import TABLES
+from latchwork.schemas import LONG, TABLES, extended
 from latchwork.sources.files import Folder
 from latchwork.sources.kafka import KAFKA_SCHEME, read_kafka
 
+# The name of the numbered sub-folders in which jobs store their output.
+BATCH = "batch"
+
 
 def read_events(
     spark: SparkSession,
@@ -25,7 +28,10 @@ def read_events(
     if streaming and Folder(spark, path).is_file():
         path = _pattern_for(path)
     reader = spark.readStream if streaming else spark.read
-    return reader.format(file_format).schema(schema).options(**(options or {})).load(path)
+    # A stream's columns are fixed at its start, when a stored log may not have any batch yet.
+    declared = extended(schema, **{BATCH: LONG}) if streaming else schema
+    rows = reader.format(file_format).schema(declared).options(**(options or {})).load(path)
+    return rows.select(schema.names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

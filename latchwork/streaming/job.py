@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from latchwork.functions.time import duration_text
 from latchwork.plans.scratch import scratch_folder
 from latchwork.session import default_settings
+from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.files import Folder
+from latchwork.sources.keyed_table import KeyedTable
+from latchwork.sources.tables import no_rows
 
 # State lives in RocksDB, off the heap, and each batch uploads only what it changed.
 STATE_SETTINGS = {
@@ -71,6 +75,27 @@ class StreamJob:
             self.stages[stage] = self._paced(writer).start(checkpointLocation=checkpoint)
         return self.stages[stage]
 
+    def log(self, name: str, schema: StructType) -> BatchLog:
+        """A stored stream in the job's output."""
+        return BatchLog(self.spark, f"{self.output}/{name}", schema)
+
+    def store_stream(
+        self, name: str, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda b: b
+    ) -> BatchLog:
+        """Start a stage that keeps ``rows`` as a stored stream, for other jobs to follow.
+
+        ``enrich`` is called anew for each batch, so the tables that it reads are always current.
+        """
+        log = self.log(name, enrich(no_rows(self.spark, rows.schema)).schema)
+        self.each_batch(name, rows, lambda batch, batch_id: log.append(enrich(batch), batch_id))
+        return log
+
+    def store_table(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> KeyedTable:
+        """Start a stage that keeps a streaming aggregate as a table; batches write what changed."""
+        table = KeyedTable(self.spark, f"{self.output}/{name}", aggregate.schema, keys)
+        self.each_batch(name, aggregate, table.upsert, mode="update")
+        return table
+
     def checkpoint_of(self, stage: str) -> str:
         """The checkpoint folder of a stage, which is also the name of its query."""
         return f"{self.progress}/{stage}"

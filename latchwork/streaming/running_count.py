@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from latchwork.operators.timeline import Timeline, running_sum
-from latchwork.schemas import LONG
+from latchwork.schemas import LONG, extended
 from latchwork.sources.keyed_table import KeyedTable
 
 
@@ -13,13 +13,12 @@ class RunningCount:
     """A stored count per key, from which each batch goes on numbering.
 
     Per-key state functions hand all rows of a key to one task. This does not, so it keeps up
-    with a key that holds a large share of the traffic.
+    with a key that holds a large share of the traffic. ``time`` is as for a ``KeyedTable``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: StructType):
+    def __init__(self, spark: SparkSession, path: str, keys: StructType, time: str | None = None):
         self._keys = keys.names
-        schema = StructType([*keys, StructField("number", LONG)])
-        self._counts = KeyedTable(spark, path, schema, self._keys)
+        self._counts = KeyedTable(spark, path, extended(keys, number=LONG), self._keys, time)
 
     def number(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Count a batch, and return it with each row's ``number`` in its key, from 1 by ``seq``.

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from latchwork.plans.scratch import scratch_folder
 from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
-from latchwork.topics import compatibility, decoding, formats, messages, publishing
+from latchwork.streaming.job import StreamJob
+from latchwork.topics import compatibility, decoding, formats, ingest, messages, publishing
 
 _PLACE = ("topic_partition", "topic_offset")
 
@@ -91,6 +92,15 @@ def migrate_topic_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     return migrated.select(*_PLACE, "event_time", "record_key", _payload_hex())
 
 
+def ingest_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Decode the record topics into typed logs; returns what became of each topic's messages."""
+    tables = Tables(spark, sf_dir)
+    registry = Registry.load(tables.read("schema_versions"))
+    with StreamJob.in_scratch(spark, "ingest") as job:
+        ingested = ingest.start_ingest(job, tables.stream("topic_messages"), registry)
+    return ingested.summary()
+
+
 def _messages_and_registry(spark: SparkSession, folder: str) -> tuple[DataFrame, Registry]:
     tables = Tables(spark, folder)
     return tables.read("topic_messages"), Registry.load(tables.read("schema_versions"))

@@ -4,14 +4,12 @@ from pyspark.sql import functions as F
 
 from latchwork.enrichment.live import start_departments
 from latchwork.operators.union import union_tagged
-from latchwork.schemas import STRING, TIMESTAMP, USER_FIELDS, layout
+from latchwork.schemas import USER_FIELDS
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
 from latchwork.users.service import UserStore, start_user_table
 
-MERGED_USERS = layout(producer=STRING, event_time=TIMESTAMP, **USER_FIELDS)
-
 
 def start_merged_users(job: StreamJob, tables: Tables) -> BatchLog:
     """Feed one stored stream from the log of user records and from the republished table."""
@@ -21,9 +19,7 @@ def start_merged_users(job: StreamJob, tables: Tables) -> BatchLog:
         events=tables.stream("user_events").select("event_time", *USER_FIELDS),
         accounts=tables.stream("user_accounts").select(created, *USER_FIELDS),
     )
-    log = BatchLog(job.spark, f"{job.output}/user_stream", MERGED_USERS)
-    job.each_batch("merge", merged, log.append)
-    return log
+    return job.store_stream("user_stream", merged)
 
 
 def start_lifecycle(job: StreamJob, tables: Tables) -> tuple[UserStore, BatchLog]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from latchwork.operators.changelog import latest_by_key
 from latchwork.schemas import LOG_POSITION, USER_FIELDS, layout
 from latchwork.sources.keyed_table import KeyedTable
-from latchwork.sources.relational import TableTarget
+from latchwork.sources.relational import DatabaseTable, FolderTable, TableTarget
 from latchwork.streaming.job import StreamJob
 from latchwork.users.records import is_deleted
 
@@ -58,6 +58,13 @@ def start_replica(job: StreamJob, accounts: DataFrame, user_events: DataFrame) -
     return replica
 
 
+def user_table_at(location: str) -> TableTarget:
+    """The table ``users`` of the database at a JDBC URL, or else a folder."""
+    if location.startswith("jdbc:"):
+        return DatabaseTable(location, "users", split_by=SERVICE_NAMES["created_timestamp"])
+    return FolderTable(location)
+
+
 def store_users(accounts: DataFrame, target: TableTarget) -> None:
     """Replace the content of a database table or folder, under the service's own field names."""
     target.replace(accounts.select(*USER_FIELDS).withColumnsRenamed(SERVICE_NAMES))

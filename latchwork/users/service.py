@@ -6,10 +6,17 @@ topic do when they are written one after the other.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from latchwork.operators.validation import split_incomplete
-from latchwork.schemas import BINARY, LOG_POSITION, STRING, USER_ACCOUNTS, USER_COMMANDS, layout
+from latchwork.schemas import (
+    BINARY,
+    LOG_POSITION,
+    STRING,
+    USER_ACCOUNTS,
+    USER_COMMANDS,
+    extended,
+    layout,
+)
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.keyed_table import KeyedTable
 from latchwork.streaming.job import StreamJob, cached
@@ -24,8 +31,8 @@ from latchwork.users.commands import (
     with_create_defaults,
 )
 
-REJECTED = StructType([*USER_COMMANDS, StructField("outcome", STRING)])
-UNPUBLISHED = StructType([*CHANGE_EVENT, StructField("missing_fields", STRING)])
+REJECTED = extended(USER_COMMANDS, outcome=STRING)
+UNPUBLISHED = extended(CHANGE_EVENT, missing_fields=STRING)
 MESSAGE = layout(**LOG_POSITION, topic=STRING, record_key=STRING, payload=BINARY)
 
 

@@ -11,7 +11,7 @@ from latchwork.catalog import all_queries, sql_definition
 from latchwork.errors import StatementError
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
-from tests.support.compare import assert_matches_sql, rows_of, run_sql
+from tests.support.compare import assert_matches_sql, rows_of, run_sql, table_rows
 from tests.support.tables import at, login, write_tables
 
 STATEMENTS = {
@@ -58,7 +58,17 @@ def test_a_statement_gives_the_same_rows_once_and_continuously(spark, awkward, n
 )
 def test_a_limit_of_five_is_added_only_where_there_is_none(spark, awkward, statement, rows):
     assert select(Tables(spark, awkward), statement).count() == rows
-    assert not spark.catalog.dropTempView("login_stream")
+
+
+def test_a_statement_keeps_its_order_and_braces_and_leaves_views_alone(spark, awkward):
+    spark.range(1).createTempView("login_stream")
+    try:
+        statement = "SELECT seq, '{a}' FROM login_stream ORDER BY seq DESC"
+        newest = sorted(row["seq"] for row in table_rows(awkward, "login_events"))[:-6:-1]
+        assert select(Tables(spark, awkward), statement).collect() == [(n, "{a}") for n in newest]
+        assert spark.table("login_stream").count() == 1
+    finally:
+        spark.catalog.dropTempView("login_stream")
 
 
 @pytest.mark.parametrize(

@@ -106,6 +106,16 @@ def test_counts_are_not_ready_before_the_first_batch(spark, site):
         fraud.open_windows(spark, job.progress)
 
 
+def test_totals_cover_all_windows_or_those_within_the_retention(spark, site):
+    site.add(login_events=[login("a", at(clock)) for clock in ["00:09:59.999", "00:10"] * 3])
+    with site.job() as job:
+        counts = fraud.start_counts(job, site.logins())
+    users = frame(spark, "user_id string", [("a",), ("A",)])
+    assert sorted(fraud.failure_totals(counts, users).collect()) == [("A", 0, 0), ("a", 6, 3)]
+    recent = fraud.failure_totals(counts, users, retention=timedelta(minutes=10))
+    assert sorted(recent.collect()) == [("A", 0, 0), ("a", 3, 3)]
+
+
 def test_the_raw_detector_judges_lateness_per_partition(site):
     def messages(partition, *clocks):
         message = {"topic": "login-events", "topic_partition": partition, "record_key": "a"}
@@ -144,7 +154,7 @@ def test_running_enrichment_sees_table_changes_and_lets_go_of_old_rows(spark, si
     assert [row.login_id for row in streams.high_risk.read().collect()] == ["after the change"]
     for side, kept in (("left", "c"), ("right", "b")):
         reader = spark.read.format("statestore").option("joinSide", side)
-        state = reader.load(running.checkpoint_of("activity"))
+        state = reader.load(running.checkpoint_of("user_activity_stream"))
         assert {row.value.user_id for row in state.collect()} == {kept}
 
 

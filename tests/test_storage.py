@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from latchwork.errors import NotReadyError
 from latchwork.logins.archive import LoginArchive
 from latchwork.plans.scratch import scratch_folder
-from latchwork.schemas import LONG, STRING, TOPIC_MESSAGES, layout
+from latchwork.schemas import LONG, STRING, TIMESTAMP, TOPIC_MESSAGES, layout
 from latchwork.sources import kafka
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.keyed_table import KeyedTable
@@ -55,6 +55,26 @@ def test_a_keyed_table_shows_each_version_across_snapshots(spark, tmp_path):
         assert sorted(table.read(before=batch_id).collect()) == sorted(version.items())
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every=1)
+    table.seed(spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS value"))
+    table.upsert(pairs(spark, a=1), 0)
+    assert table.snapshots.batches() == [-1]
+    assert table.rows_for(pairs(spark, a=0, b=0)).collect() == [("a", 1)]
+
+
+def test_a_lookup_by_time_skips_older_files(spark, tmp_path, capsys):
+    schema = layout(time=TIMESTAMP, value=LONG)
+    table = KeyedTable(spark, str(tmp_path), schema, ["time"], time="time", snapshot_every=2)
+    for batch_id, clock in enumerate(["01:00", "02:00", "02:00"]):
+        rows = frame(spark, "time timestamp, value long", [(at(clock), 1)])
+        table.merge(rows, batch_id, [F.sum("value").alias("value")])
+    found = table.rows_for(rows)
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(time," in capsys.readouterr().out
+    assert rows_of(found) == [{"time": at("02:00"), "value": 2}]
+
+
 def test_archiving_again_replaces_only_the_days_covered(spark, tmp_path):
     archive = LoginArchive(spark, str(tmp_path))
     first = [login("a", at("23:59:59.999")), login("b", at("00:00", 2), device=None, ip=None)]

@@ -8,13 +8,14 @@ from latchwork.adhoc.select import current_tables
 from latchwork.adhoc.statements import DEFAULT_LIMIT, Statement
 from latchwork.enrichment import live
 from latchwork.enrichment.activity import is_high_risk
+from latchwork.plans.scratch import cached
 from latchwork.schemas import USER_STREAM
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.tables import Tables
-from latchwork.streaming.job import StreamJob, cached
+from latchwork.streaming.job import StreamJob
 
-# The optional ending of a continuous query: EMIT CHANGES, then LIMIT and a number or ALL.
-_ENDING = re.compile(r"(?:\s+EMIT\s+CHANGES)?(?:\s+LIMIT\s+(\d+|ALL))?[\s;]*\Z", re.IGNORECASE)
+# Spark cannot limit an updating stream, so the limit is taken off and applied to the output.
+_LIMIT = re.compile(r"\sLIMIT\s+(\d+|ALL)\Z", re.IGNORECASE)
 
 
 def start_push_query(
@@ -25,7 +26,7 @@ def start_push_query(
     An aggregate emits a group again in each batch that changes it. The limit counts emitted rows
     over the life of the job, which finishes on reaching it; ``LIMIT ALL`` never does.
     """
-    query, limit = _split_limit(text, default_limit)
+    query, limit = _split_limit(Statement(job.spark, text), default_limit)
     statement = Statement(job.spark, query)
     changes = statement.over({**_streams(job, tables, statement), **current_tables(tables)})
     log = job.log("changes", changes.schema)
@@ -48,10 +49,13 @@ def start_push_query(
     return log
 
 
-def _split_limit(text: str, default_limit: int) -> tuple[str, int | None]:
-    ending = _ENDING.search(text)
-    limit = (ending[1] or str(default_limit)).upper()
-    return text[: ending.start()], None if limit == "ALL" else int(limit)
+def _split_limit(statement: Statement, default_limit: int) -> tuple[str, int | None]:
+    if not statement.has_limit():
+        return statement.text, default_limit
+    ending = _LIMIT.search(statement.text)
+    if not ending:
+        raise StatementError("the limit of a continuous query must be a final number or ALL")
+    return statement.text[: ending.start()], int(ending[1]) if ending[1].isdigit() else None
 
 
 def _streams(job: StreamJob, tables: Tables, statement: Statement) -> dict[str, DataFrame]:

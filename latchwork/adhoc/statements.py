@@ -10,6 +10,9 @@ from latchwork.errors import StatementError
 
 DEFAULT_LIMIT = 5
 
+# Whether a query keeps running is decided by how it is started, so these words only read well.
+_EMIT_CHANGES = re.compile(r"\s+EMIT\s+CHANGES(?=(\s+LIMIT\s+\w+)?\Z)", re.IGNORECASE)
+
 
 class Statement:
     """One query in Spark SQL. Anything else is refused here, because Spark runs commands at once.
@@ -20,7 +23,7 @@ class Statement:
 
     def __init__(self, spark: SparkSession, text: str):
         self._spark = spark
-        self.text = text.rstrip("; \t\r\n")
+        self.text = _EMIT_CHANGES.sub("\n", text.rstrip("; \t\r\n"))
         try:
             self._plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(self.text)
         except ParseException as error:
@@ -38,7 +41,7 @@ class Statement:
         return re.search(rf"\b{re.escape(name)}\b", self.text, re.IGNORECASE) is not None
 
     def over(self, frames: Mapping[str, DataFrame]) -> DataFrame:
-        """Resolve the query with ``frames`` under their names, leaving the session's views alone."""
+        """Resolve the query with ``frames`` under their names; the session's views stay as is."""
         used = {name: rows for name, rows in frames.items() if self.mentions(name)}
         if not used:
             return self._spark.sql(self.text)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from latchwork.enrichment.profiles import with_risk, with_risk_as_of
 from latchwork.functions.logins import has_user, is_failure
-from latchwork.functions.time import TICK, shifted
+from latchwork.functions.time import TICK, beginning_of_time, shifted
 from latchwork.functions.values import is_above
 from latchwork.operators.joins import Span, count_covering, interval_join
 from latchwork.rules import CORPORATE_DEVICE, HIGH_RISK, PAIRING_RANGE, SALARY_LIMIT
@@ -29,8 +29,6 @@ ACTIVITY_FIELDS = {
 }
 ACTIVITY = layout(login_seq=LONG, user_seq=LONG, event_time=TIMESTAMP, **ACTIVITY_FIELDS)
 
-_BEGINNING_OF_TIME = -(2**62)
-
 
 def is_suspect_login() -> Column:
     """The login's half of the high-risk rule: it failed, on a known, non-corporate device."""
@@ -118,7 +116,7 @@ def logins_without_activity(
     """The logins that appear in no activity, with the first ``reason`` that applies."""
     rated = risk_events.withColumn("is_rated", F.lit(True))
     spans = {
-        "records": Span(F.timestamp_micros(F.lit(_BEGINNING_OF_TIME))),
+        "records": Span(beginning_of_time()),
         "partners": _reach(),
         "rated_partners": _reach(only=F.col("is_rated")),
     }

@@ -11,14 +11,15 @@ from latchwork.functions.avro import RecordSchema, decode_record, header_schema_
 from latchwork.functions.values import is_above
 from latchwork.operators.changelog import latest_by_key
 from latchwork.operators.joins import lookup
+from latchwork.plans.scratch import cached
 from latchwork.rules import DEFAULT_LATENESS, SALARY_LIMIT
 from latchwork.schemas import BINARY, INT, LONG, STRING, TIMESTAMP, layout
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
-from latchwork.streaming.job import StreamJob, cached, with_lateness
-from latchwork.topics.formats import LOGIN_TOPIC, RISK_RECORD, RISK_TOPIC, USER_TOPIC
+from latchwork.streaming.job import StreamJob, with_lateness
 from latchwork.topics.decoding import QUARANTINED, decode
+from latchwork.topics.formats import LOGIN_TOPIC, RISK_RECORD, RISK_TOPIC, USER_TOPIC
 from latchwork.topics.messages import COORDINATES, in_topics
 from latchwork.topics.publishing import to_messages
 

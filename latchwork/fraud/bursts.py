@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.functions.logins import has_user, is_failure, is_success
-from latchwork.functions.time import TICK, duration_text, shifted, window_end, window_start
+from latchwork.functions.time import TICK, duration_text, shifted, window_start
 from latchwork.operators.joins import Span, count_covering
 from latchwork.operators.windows import aggregate_windows, tumbling_count
 from latchwork.plans.scratch import materialize
@@ -38,6 +38,14 @@ def alerts(logins: DataFrame, rule: BurstRule = DEFAULT_BURST) -> DataFrame:
     return raise_alerts(failure_counts(logins, rule.window), rule)
 
 
+def alerted_windows(logins: DataFrame, rule: BurstRule = DEFAULT_BURST) -> DataFrame:
+    """The ``user_id`` and ``window_start`` of each alert, ready to be joined back to logins.
+
+    They are written out first. Spark splits a skewed join, but not one directly on an aggregate.
+    """
+    return materialize(alerts(logins, rule).select("user_id", "window_start"), "alerts")
+
+
 def episodes(logins: DataFrame, rule: BurstRule = DEFAULT_BURST) -> DataFrame:
     """Merge a user's back-to-back alerts into one incident."""
     episode = F.session_window("window_start", duration_text(rule.window)).alias("episode")
@@ -65,16 +73,14 @@ def sliding_bursts(logins: DataFrame, rule: BurstRule = DEFAULT_BURST) -> DataFr
     ``missed`` marks those whose own fixed window raises no alert.
     """
     failed = failures(logins).select("seq", "user_id", "event_time")
-    time = F.col("event_time")
-    spans = {
-        "trailing_count": Span(time, shifted(time, rule.window)),
-        "fixed_count": Span(window_start(time, rule.window), window_end(time, rule.window)),
-    }
+    trailing = Span(F.col("event_time"), shifted("event_time", rule.window))
+    counted = count_covering(failed, failed, ["user_id"], {"trailing_count": trailing})
+    caught = alerted_windows(logins, rule).withColumn("missed", F.lit(False))
     return (
-        count_covering(failed, failed, ["user_id"], spans)
-        .where(F.col("trailing_count") > rule.threshold)
-        .withColumn("missed", F.col("fixed_count") <= rule.threshold)
-        .drop("fixed_count")
+        counted.where(F.col("trailing_count") > rule.threshold)
+        .withColumn("window_start", window_start("event_time", rule.window))
+        .join(caught, ["user_id", "window_start"], "left")
+        .select(*counted.columns, F.col("missed").isNull().alias("missed"))
     )
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from latchwork.errors import NotReadyError
 from latchwork.fraud import bursts
 from latchwork.functions.time import TICK, window_start
+from latchwork.plans.scratch import cached
 from latchwork.rules import DEFAULT_BURST, DEFAULT_LATENESS, BurstRule
 from latchwork.schemas import LONG, STRING, TIMESTAMP, layout
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.files import Folder
 from latchwork.sources.keyed_table import KeyedTable
-from latchwork.streaming.job import StreamJob, cached, with_lateness
+from latchwork.streaming.job import StreamJob, with_lateness
 from latchwork.streaming.late_report import LateReport
 from latchwork.streaming.running_count import RunningCount
 

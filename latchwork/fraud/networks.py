@@ -21,12 +21,10 @@ def rings(logins: DataFrame, rule: BurstRule = DEFAULT_BURST) -> DataFrame:
 
     A ring is named after its smallest user id.
     """
-    window = ["user_id", "window_start"]
-    alerts = materialize(bursts.alerts(logins, rule).select(window), "alerts")
     attacks = (
         bursts.failures(logins)
         .withColumn("window_start", window_start("event_time", rule.window))
-        .join(alerts, window, "left_semi")
+        .join(bursts.alerted_windows(logins, rule), ["user_id", "window_start"], "left_semi")
     )
     labels = connected_components(materialize(_links(attacks), "links"))
     user_id = F.when(_is_user(), _node_text()).alias("user_id")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from latchwork.functions.logins import is_success
 from latchwork.functions.values import all_present
+from latchwork.plans.scratch import cached
 from latchwork.schemas import LOG_POSITION, LONG, STRING, layout
 from latchwork.sources.batch_log import BatchLog
 from latchwork.streaming.first_seen import first_occurrences
-from latchwork.streaming.job import StreamJob, cached
+from latchwork.streaming.job import StreamJob
 from latchwork.streaming.running_count import RunningCount
 
 _LOGIN = {**LOG_POSITION, "user_id": STRING, "device": STRING, "ip": STRING}

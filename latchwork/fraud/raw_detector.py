@@ -7,12 +7,19 @@ from latchwork.fraud.bursts import raise_alerts
 from latchwork.functions.time import window_end
 from latchwork.operators.timeline import Timeline, running_max
 from latchwork.operators.windows import tumbling_count
+from latchwork.plans.scratch import cached
 from latchwork.rules import DEFAULT_BURST, FAILED, BurstRule
 from latchwork.schemas import INT, LONG, STRING, TIMESTAMP, extended, layout
 from latchwork.sources.keyed_table import KeyedTable
-from latchwork.streaming.job import StreamJob, cached
+from latchwork.streaming.job import StreamJob
 from latchwork.topics.formats import ALERT_TOPIC, LOGIN_TOPIC
-from latchwork.topics.messages import PARTITION, in_topics, not_yet_seen, once_each, payload_contains
+from latchwork.topics.messages import (
+    PARTITION,
+    in_topics,
+    not_yet_seen,
+    once_each,
+    payload_contains,
+)
 
 _KEYS = ["record_key", "window_start"]
 _COUNT = layout(record_key=STRING, window_start=TIMESTAMP, window_end=TIMESTAMP, failed_count=LONG)

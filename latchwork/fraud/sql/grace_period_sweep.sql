@@ -14,7 +14,10 @@ timed AS (
     FROM failures
 ),
 windows AS (
-    SELECT grace_seconds, count(*) AS total, count(*) FILTER (overdue < grace_seconds * 1000) AS kept
+    SELECT
+        grace_seconds,
+        count(*) AS total,
+        count(*) FILTER (overdue < grace_seconds * 1000) AS kept
     FROM (SELECT *, unnest((SELECT list(grace_seconds) FROM graces)) AS grace_seconds FROM timed)
     GROUP BY grace_seconds, user_id, window_start
 )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The smallest step between two timestamps; it turns "after" into "at or after".
@@ -14,6 +14,11 @@ def duration_text(duration: timedelta) -> str:
     return f"{duration // TICK} microseconds"
 
 
+def beginning_of_time() -> Column:
+    """An instant before any that a record can carry."""
+    return F.timestamp_micros(F.lit(-(2**62)))
+
+
 def shifted(time: Column | str, by: timedelta) -> Column:
     """Move an instant by elapsed time, whatever daylight saving does in between."""
     return F.timestamp_micros(F.unix_micros(time) + by // TICK)
@@ -38,3 +43,9 @@ def utc_date(time: Column | str) -> Column:
 def utc_hour(time: Column | str) -> Column:
     """The hour of the day of an instant in UTC, from 0 to 23."""
     return F.floor(F.pmod(F.unix_seconds(time), F.lit(86_400)) / 3_600).cast("int")
+
+
+def earliest(rows: DataFrame, time: str) -> Column:
+    """Compute the least ``time`` in ``rows`` now, as a constant that a scan can skip files by."""
+    (instant,) = rows.select(F.unix_micros(F.min(time))).first()
+    return F.timestamp_micros(F.lit(instant).cast("long"))

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.functions.logins import is_failure, is_success
-from latchwork.functions.time import TICK, shifted, utc_hour
+from latchwork.functions.time import TICK, beginning_of_time, utc_hour
 from latchwork.functions.values import all_present
-from latchwork.operators.joins import Span, count_covering
+from latchwork.operators.timeline import Timeline, running_sum
 from latchwork.rules import CORPORATE_DEVICE, DEFAULT_BURST, UNKNOWN_DEVICE
 
 PARTIES = {"user": ("user_id",), "address": ("ip",), "pair": ("user_id", "ip")}
@@ -30,16 +30,26 @@ def by_party(logins: DataFrame) -> DataFrame:
     return rows.where(F.col("party").isNotNull())
 
 
-def party_tallies(logins: DataFrame, history: DataFrame) -> DataFrame:
-    """For each login and party, the party's earlier successes and its failures so far."""
-    time = F.col("event_time")
-    spans = {
-        "successes": Span(F.when(is_success(), shifted(time, TICK))),
-        "failures": Span(F.when(is_failure(), time)),
-        "recent_failures": Span(F.when(is_failure(), time), shifted(time, RECENT)),
-    }
-    asking = by_party(logins).select("seq", "event_time", "role", "party")
-    return count_covering(asking, by_party(history), ["party"], spans)
+def party_tallies(logins: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+    """For each login and party, the party's earlier successes and its failures so far.
+
+    Logins are tallied in order of time, then ``seq``. ``opening`` gives the ``successes`` and
+    ``failures`` that a ``party`` had before all of them.
+    """
+    steps = _steps(logins)
+    timeline = Timeline(steps, ["party"], ["at", "sign", "seq"])
+    if opening is not None:
+        first = {"at": F.unix_micros(beginning_of_time()), "sign": F.lit(0), "seq": F.lit(0)}
+        steps = steps.unionByName(opening.withColumns(first), allowMissingColumns=True)
+    sign, failures = F.col("sign"), F.col("failures")
+    tallied = timeline.scan(
+        steps.withColumn("own_success", F.col("successes")),
+        successes=running_sum(F.col("successes")),
+        failures=running_sum(F.when(sign >= 0, failures).otherwise(0)),
+        recent_failures=running_sum(sign * failures),
+    )
+    earlier = tallied.withColumn("successes", F.col("successes") - F.col("own_success"))
+    return earlier.where(sign == 1).select("seq", "role", *TALLIES)
 
 
 def with_tallies(logins: DataFrame, tallies: DataFrame) -> DataFrame:
@@ -72,3 +82,22 @@ def feature_columns() -> dict[str, Column]:
     features["address_failure_weight"] = address_share**4 * F.log1p("address_failures")
     features["address_trust"] = F.log1p("address_successes")
     return features
+
+
+def _steps(logins: DataFrame) -> DataFrame:
+    """Each party's logins with ``sign`` 1, and its failures again with -1 when they grow old."""
+    signs = F.when(is_failure(), F.lit([1, -1])).otherwise(F.lit([1]))
+    delay = F.when(F.col("sign") == 1, 0).otherwise(RECENT // TICK)
+    return (
+        by_party(logins)
+        .withColumn("sign", F.explode(signs))
+        .select(
+            "party",
+            (F.unix_micros("event_time") + delay).alias("at"),
+            "sign",
+            "seq",
+            "role",
+            F.when(is_success(), 1).otherwise(0).alias("successes"),
+            F.when(is_failure(), 1).otherwise(0).alias("failures"),
+        )
+    )

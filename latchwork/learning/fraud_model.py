@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from latchwork.learning.features import feature_columns, party_tallies, with_tallies
 from latchwork.operators.changelog import earliest_by_key
-from latchwork.plans.scratch import materialize
+from latchwork.plans.scratch import cached, materialize
 from latchwork.sources.files import Folder
 
 TEST_FROM = datetime(2024, 3, 8, tzinfo=UTC)
 LOGIN_COLUMNS = ("seq", "event_time", "login_id", "user_id", "login_status", "device", "ip")
 
 _REGULARIZATION = 0.01
+_TOLERANCE = 1e-5
 
 # Weights are rounded so that the order in which tasks add up gradients cannot show in a score.
 _WEIGHT_DECIMALS = 4
@@ -42,14 +43,13 @@ class FraudModel:
         """
         features = feature_columns()
         verdict = F.col("is_fraud")
-        fraud, harmless = examples.agg(F.count_if(verdict), F.count_if(~verdict)).first()
-        if not (fraud and harmless):
-            return cls(math.log((fraud + 1) / (harmless + 1)), {})
-        data = examples.select(
-            array_to_vector(F.array(*features.values())).alias("features"),
-            verdict.cast("double").alias("label"),
-        )
-        fitted = LogisticRegression(regParam=_REGULARIZATION, tol=1e-5).fit(data)
+        with cached(examples.select(F.array(*features.values()).alias("inputs"), verdict)) as rows:
+            fraud, harmless = rows.agg(F.count_if(verdict), F.count_if(~verdict)).first()
+            if not (fraud and harmless):
+                return cls(math.log((fraud + 1) / (harmless + 1)), {})
+            data = rows.select(array_to_vector("inputs"), verdict.cast("double"))
+            regression = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE)
+            fitted = regression.fit(data.toDF("features", "label"))
         weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
         intercept = round(fitted.intercept, _WEIGHT_DECIMALS)
         return cls(intercept, dict(zip(features, weights, strict=True)))
@@ -97,7 +97,7 @@ def train_and_score(
         F.when(F.col("reviewed_at") < test_from, "train").otherwise("test").alias("split"),
     )
     firsts = earliest_by_key(named, ["login_id"], ["seq"]).join(verdicts, "login_id", "left")
-    described = materialize(with_tallies(firsts, party_tallies(named, logins)), "features")
+    described = materialize(with_tallies(firsts, party_tallies(logins)), "features")
 
     models = ModelStore(spark, f"{path}/models")
     models.save(FraudModel.train(described.where(F.col("split") == "train")), version=0)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latchwork.functions.logins import is_failure, is_success
-from latchwork.functions.time import shifted
+from latchwork.functions.time import earliest, shifted
 from latchwork.learning import features
 from latchwork.learning.fraud_model import LOGIN_COLUMNS, FraudModel, ModelStore
 from latchwork.operators.changelog import earliest_by_key
-from latchwork.plans.hot_keys import HotKeys
+from latchwork.plans.scratch import cached
 from latchwork.schemas import DOUBLE, INT, LOGIN_EVENTS, LONG, TABLES, layout
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.keyed_table import KeyedTable
-from latchwork.streaming.job import StreamJob, cached
+from latchwork.streaming.job import StreamJob
 
 # Version 0, used until verdicts arrive: the burst rule, as even odds at five to six failures.
 STARTER_MODEL = FraudModel(intercept=-3.75, weights={"user_recent": 2.0})
@@ -50,39 +50,29 @@ class LiveScorer:
     def _score(self, batch: DataFrame, batch_id: int) -> None:
         version = self.models.newest_version()
         scoring = {"model_version": F.lit(version), "score": self.models.load(version).score()}
-        with cached(batch):
-            described = features.with_tallies(batch, self._tallies(batch, batch_id))
+        with cached(self._totals.rows_for(features.by_party(batch), before=batch_id)) as known:
+            described = features.with_tallies(batch, self._tallies(batch, batch_id, known))
             self.scores.append(described.withColumns(scoring), batch_id)
-            sums = [F.sum(name).alias(name) for name in _TOTALS]
-            self._totals.merge(_party_totals(batch), batch_id, sums)
+            parties = _party_totals(batch).unionByName(known).groupBy("party")
+            self._totals.upsert(parties.agg(*(F.sum(n).alias(n) for n in _TOTALS)), batch_id)
 
-    def _tallies(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _tallies(self, batch: DataFrame, batch_id: int, known: DataFrame) -> DataFrame:
         """The batch's tallies, continued from earlier batches without reading all their logins.
 
         Failures that are still recent are counted row by row, with the batch. Everything else
-        comes from each party's stored totals, less those failures.
+        comes from the parties' ``known`` totals, less those failures.
         """
-        horizon = batch.select(F.unix_micros(shifted(F.min("event_time"), -features.RECENT)))
-        is_recent = F.col("event_time") > F.timestamp_micros(F.lit(horizon.first()[0]).cast("long"))
+        is_recent = F.col("event_time") > shifted(earliest(batch, "event_time"), -features.RECENT)
         recent = self.scores.read(before=batch_id).where(is_failure() & is_recent)
         counted_again = _party_totals(recent).withColumn("failures", -F.col("failures"))
-        earlier = (
-            self._totals.rows_for(features.by_party(batch), before=batch_id)
-            .unionByName(counted_again)
-            .groupBy("party")
-            .agg(*(F.sum(name).alias(f"earlier_{name}") for name in _TOTALS))
-        )
-        tallies = features.party_tallies(batch, batch.unionByName(recent.select(batch.columns)))
-        busy = HotKeys(features.by_party(batch), ["party"])
-        return busy.join(tallies, earlier, "left", spread_by="seq").withColumns(
-            {name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in _TOTALS}
+        return features.party_tallies(
+            batch.unionByName(recent.select(batch.columns)), known.unionByName(counted_again)
         )
 
     def _retrain(self, batch: DataFrame, batch_id: int) -> None:
         self._verdicts.append(batch, batch_id)
         judged = self.scores.read().join(self._verdicts.read(), "login_id")
-        with cached(earliest_by_key(judged, ["login_id"], ["seq"])) as examples:
-            model = FraudModel.train(examples)
+        model = FraudModel.train(earliest_by_key(judged, ["login_id"], ["seq"]))
         if model.weights:
             self.models.save(model, version=batch_id + 1)
 

@@ -13,6 +13,7 @@ from latchwork.operators.union import union_all
 from latchwork.plans.hot_keys import HotKeys
 from latchwork.plans.scratch import materialize
 
+_ENDS = ("node", "neighbour")
 _RANK_PASSES_PER_WRITE = 5
 
 
@@ -59,14 +60,11 @@ def personalized_rank(
     Returns each ``node`` with its ``score``. Scores add up to 1, or are all 0 if no source is in
     the graph.
     """
-    edges = _both_ways(materialize(edges, "edges"))
-    marked = sources.select("node", F.lit(True).alias("is_source")).distinct()
-    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    nodes = materialize(degrees.join(marked, "node", "left"), "nodes")
+    nodes, edges = _numbered(materialize(edges, "edges"), sources)
     base = F.when(F.col("is_source"), 1 / max(nodes.where("is_source").count(), 1)).otherwise(0.0)
-    restart = nodes.select("node", ((1 - damping) * base).alias("score"), "degree")
+    scores = nodes.select("node", base.alias("score"), "degree")
+    restart = scores.withColumn("score", (1 - damping) * F.col("score"))
     hubs = HotKeys(edges, ["node"])
-    scores = nodes.withColumn("score", base)
     for done in range(iterations):
         if done and done % _RANK_PASSES_PER_WRITE == 0:
             scores = materialize(scores, "scores")
@@ -79,7 +77,16 @@ def personalized_rank(
             .groupBy("node")
             .agg(F.sum("score").alias("score"), F.max("degree").alias("degree"))
         )
-    return scores.select("node", "score")
+    return scores.join(nodes, "node").select(F.col("name").alias("node"), "score")
+
+
+def _numbered(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes and the edges in both directions, with integers, which are cheaper to shuffle."""
+    marked = sources.select("node", F.lit(True).alias("is_source")).distinct()
+    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"))
+    named = degrees.join(marked, "node", "left").withColumnRenamed("node", "name")
+    nodes = materialize(named.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    return nodes, _both_ways(materialize(_relabel(edges, nodes.select("name", "node")), "edges"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -91,15 +98,19 @@ def _ranked(name: str) -> Column:
     return F.struct(F.xxhash64(name).alias("rank"), F.col(name).alias("id"))
 
 
+def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace both ends of every edge; the two columns of ``labels`` are the old and the new."""
+    for end in _ENDS:
+        edges = edges.join(labels.toDF(end, "new"), end).drop(end).withColumnRenamed("new", end)
+    return edges
+
+
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    """Replace both ends of every edge by what they merged into; loops and repeats vanish."""
-    ends = ("node", "neighbour")
-    for end in ends:
-        relabelled = edges.join(merges.withColumnRenamed("node", end), end)
-        edges = relabelled.drop(end).withColumnRenamed("component", end)
+    """The edges between merged nodes, without loops and repeats."""
     return (
-        edges.where(F.col("node") != F.col("neighbour"))
-        .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
+        _relabel(edges, merges)
+        .where(F.col("node") != F.col("neighbour"))
+        .select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("neighbour"))
         .distinct()
     )
 

@@ -1,11 +1,14 @@
-"""Working folders on the cluster's shared storage."""
+"""Keeping intermediate rows: on the cluster's shared storage, or in its cache."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from latchwork.sources.files import Folder
+from latchwork.sources.tables import read_events, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,8 +27,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    write_parquet(rows, path)
+    return read_events(spark, path, rows.schema)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a block reads more than once; lost partitions are simply recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -5,17 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Streaming jobs build their plans anew for each batch. These keep that cheap: no JVM calls to
+    # record where each column was written, and generated code that is compiled only once.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def start_session(name: str) -> SparkSession:
     """Get a session; the master, memory and partition count come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Recording the call site of every column costs a dozen JVM calls, in every micro-batch.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 @contextmanager

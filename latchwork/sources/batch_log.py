@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from latchwork.schemas import LONG, extended
 from latchwork.sources.files import Folder
-from latchwork.sources.tables import BATCH, no_rows, read_events
+from latchwork.sources.tables import BATCH, in_layout, no_rows, read_events, write_parquet
 
 
 class BatchLog:
@@ -43,7 +43,7 @@ class BatchLog:
             rows.write.format("noop").mode("append").save()
             return
         staged = self.folder.staging()
-        rows.select(self.schema.names).write.parquet(staged.path)
+        write_parquet(in_layout(rows, self.schema), staged.path)
         staged.publish_as(target)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from latchwork.sources.files import Folder
-from latchwork.sources.tables import no_rows
+from latchwork.sources.tables import no_rows, write_parquet
 
 DAY = "event_date"
 VERSION = "version"
@@ -59,7 +59,7 @@ class DatedTable:
         staged = self.folder.staging()
         folders = [DAY, *self.split_by]
         balanced = rows.select(self.schema.names).hint("rebalance", *folders)
-        balanced.write.partitionBy(folders).parquet(staged.path)
+        write_parquet(balanced, staged.path, folders)
         for day in staged.partition_values(DAY):
             target = self._version(day, version)
             if not target.exists():

@@ -7,7 +7,7 @@ KAFKA_SCHEME = "kafka://"
 
 
 def source_options(location: str) -> dict[str, str]:
-    """The connector's options for ``kafka://host:port,.../topic,...``, from the earliest offsets."""
+    """The options that read ``kafka://host:port,.../topic,...`` from the earliest offsets."""
     servers, _, topics = location.removeprefix(KAFKA_SCHEME).partition("/")
     if not (servers and topics):
         raise ValueError(f"{location!r} is not of the form {KAFKA_SCHEME}SERVERS/TOPICS")

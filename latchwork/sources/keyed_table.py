@@ -1,19 +1,17 @@
 """A table with a primary key that micro-batches keep current."""
 
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from latchwork.functions.time import earliest
 from latchwork.operators.changelog import latest_by_key
 from latchwork.plans.broadcast import estimated_bytes
 from latchwork.schemas import BOOLEAN, extended
-from latchwork.sources.batch_log import BATCH, BatchLog
-from latchwork.sources.tables import no_rows
-
-Narrowing = Callable[[DataFrame], DataFrame]
+from latchwork.sources.batch_log import BatchLog
+from latchwork.sources.tables import BATCH, no_rows
 
 _SEED = -1
 
@@ -59,37 +57,30 @@ class KeyedTable:
         if not self.is_ready():
             self.snapshots.append(rows, _SEED)
 
-    def read(self, before: int | None = None, keep: Narrowing = lambda rows: rows) -> DataFrame:
-        """The table now, or as it was before batch ``before``.
-
-        ``keep`` selects rows by their key. It is applied before the versions of a key are compared.
-        """
-        snapshot, changed = self._layers(before)
-        if snapshot is not None:
-            base = keep(self.snapshots.read_batch(snapshot))
-        elif changed:
-            base = keep(self._live(self.changes.read_batch(changed.pop(0))))
-        else:
-            return no_rows(self.spark, self.schema)
-        if not changed:
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before batch ``before``."""
+        base, changes = self._base_and_changes(before)
+        if changes is None:
             return base
-        changes = keep(self.changes.read_numbered(changed))
-        latest = changes if len(changed) == 1 else latest_by_key(changes, self.keys, [BATCH])
-        return self._live(latest).unionByName(base.join(changes, self.keys, "left_anti"))
+        latest = self._live(latest_by_key(changes, self.keys, [BATCH]))
+        return latest.unionByName(base.join(changes, self.keys, "left_anti"))
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows that agree with some row of ``keys`` in the key columns that it has."""
-        given = [name for name in self.keys if name in keys.columns]
-        wanted = keys.select(given).distinct()
+        """The stored rows that agree with some row of ``keys`` in the key columns that it has.
 
-        @cache
-        def is_recent() -> Column:
-            if self.time not in given:
-                return F.lit(True)
-            (oldest,) = keys.select(F.unix_micros(F.min(self.time))).first()
-            return F.col(self.time) >= F.timestamp_micros(F.lit(oldest).cast("long"))
-
-        return self.read(before, lambda rows: rows.where(is_recent()).join(wanted, given, "semi"))
+        Rows are narrowed down to those keys first, and only then are their versions compared.
+        """
+        if self._layers(before) == (None, []):
+            return no_rows(self.spark, self.schema)
+        given = [name for name in self.keys if name in keys.columns]
+        rows, changes = self._base_and_changes(before)
+        if changes is not None:
+            oldest = {"tombstone": F.lit(False), BATCH: F.lit(_SEED)}
+            rows = changes.unionByName(rows.withColumns(oldest))
+        if self.time in given:
+            rows = rows.where(F.col(self.time) >= earliest(keys, self.time))
+        rows = rows.join(keys.select(given).distinct(), given, "left_semi")
+        return rows if changes is None else self._live(latest_by_key(rows, self.keys, [BATCH]))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one row per changed key; a true ``tombstone`` column deletes the key."""
@@ -101,7 +92,7 @@ class KeyedTable:
             self.snapshots.append(table.orderBy(self.time) if self.time else table, batch_id)
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Sequence[Column]) -> None:
-        """Aggregate ``rows`` and the stored rows of their keys with ``combine``, and upsert that."""
+        """Upsert the aggregate, by ``combine``, of ``rows`` and the stored rows of their keys."""
         stored = self.rows_for(rows, before=batch_id)
         merged = rows.select(self.schema.names).unionByName(stored).groupBy(self.keys).agg(*combine)
         self.upsert(merged, batch_id)
@@ -115,6 +106,17 @@ class KeyedTable:
         size = estimated_bytes(self.snapshots.read_batch(snapshot))
         return estimated_bytes(self.changes.read_numbered(pending)) >= _SNAPSHOT_AT_SHARE * size
 
+    def _base_and_changes(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the snapshot, or failing that of the first batch, and any later changes."""
+        snapshot, changed = self._layers(before)
+        if snapshot is not None:
+            base = self.snapshots.read_batch(snapshot)
+        elif changed:
+            base = self._live(self.changes.read_batch(changed.pop(0)))
+        else:
+            base = no_rows(self.spark, self.schema)
+        return base, self.changes.read_numbered(changed) if changed else None
+
     def _layers(self, before: int | None) -> tuple[int | None, list[int]]:
         """The newest snapshot below ``before``, and the batches of changes that follow it."""
 

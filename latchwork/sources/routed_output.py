@@ -1,10 +1,10 @@
 """Good and rejected rows written side by side in a single pass."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.sources.tables import read_events, write_parquet
+
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
@@ -14,17 +14,15 @@ def route(is_rejected: Column) -> Column:
     return F.when(is_rejected, QUARANTINE).otherwise(ACCEPTED).alias("route")
 
 
-def write_routed(
-    rows: DataFrame, is_rejected: Column, path: str, split_by: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
+def write_routed(rows: DataFrame, is_rejected: Column, path: str) -> tuple[DataFrame, DataFrame]:
     """Write rows to ``route=accepted`` or ``route=quarantine`` under the new folder ``path``.
 
     The input is computed once and both parts are committed together. Returns the accepted and
     the quarantined rows as they were stored.
     """
     routed = rows.select("*", route(is_rejected))
-    routed.write.partitionBy("route", *split_by).parquet(path)
-    stored = rows.sparkSession.read.schema(routed.schema).parquet(path)
+    write_parquet(routed, path, ["route"])
+    stored = read_events(rows.sparkSession, path, routed.schema)
     return (
         stored.where(F.col("route") == ACCEPTED).select(rows.columns),
         stored.where(F.col("route") == QUARANTINE).select(rows.columns),

@@ -1,7 +1,7 @@
 """Typed scans of the input tables, as history or as streams."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latchwork.schemas import LONG, TABLES, extended
+from latchwork.session import default_settings
 from latchwork.sources.files import Folder
 from latchwork.sources.kafka import KAFKA_SCHEME, read_kafka
 
 # The name of the numbered sub-folders in which jobs store their output.
 BATCH = "batch"
 
+# Spark's default encoding of timestamps has no statistics, so no scan could skip files by time.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def read_events(
     spark: SparkSession,
@@ -31,7 +35,18 @@ def read_events(
     # A stream's columns are fixed at its start, when a stored log may not have any batch yet.
     declared = extended(schema, **{BATCH: LONG}) if streaming else schema
     rows = reader.format(file_format).schema(declared).options(**(options or {})).load(path)
-    return rows.select(schema.names)
+    return in_layout(rows, schema)
+
+
+def in_layout(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of ``schema``, whatever characters their names hold."""
+    return rows.select([f"`{name.replace('`', '``')}`" for name in schema.names])
+
+
+def write_parquet(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
+    """Write rows to a new folder, with one level of sub-folders per column in ``split_by``."""
+    with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+        rows.write.partitionBy(*split_by).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

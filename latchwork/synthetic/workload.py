@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latchwork.enrichment.profiles import with_listed_risk
 from latchwork.schemas import TABLES
-from latchwork.sources.tables import Tables
+from latchwork.sources.tables import Tables, write_parquet
 from latchwork.synthetic.population import COUNTRIES, DEPARTMENTS, START_MS, make_logins, make_users
 
 # Every department is named after its id and has the same budget.
@@ -31,7 +31,7 @@ def write_workload(spark: SparkSession, folder: str, users: int, seed: int = 0)
     }
     tables = Tables(spark, folder)
     for name, rows in contents.items():
-        rows.to(TABLES[name]).write.parquet(tables.path(name))
+        write_parquet(rows.to(TABLES[name]), tables.path(name))
     return tables
 
 

@@ -32,8 +32,8 @@ def upgrade_impact(messages: DataFrame, registry: Registry) -> DataFrame:
         F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name)
         for name, holds in conditions.items()
     ]
-    readers = _readers(messages.sparkSession, registry)
-    return readers.join(written, "subject", "left").groupBy("subject", "schema_version").agg(*totals)
+    readers = _readers(messages.sparkSession, registry).join(written, "subject", "left")
+    return readers.groupBy("subject", "schema_version").agg(*totals)
 
 
 def _readers(spark: SparkSession, registry: Registry) -> DataFrame:

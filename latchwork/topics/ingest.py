@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from latchwork.functions.avro import RecordSchema
 from latchwork.operators.union import union_tagged
+from latchwork.plans.scratch import cached
 from latchwork.schemas import (
     DEPARTMENT_FIELDS,
     INT,
@@ -22,7 +23,7 @@ from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.keyed_table import KeyedTable
 from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
-from latchwork.streaming.job import StreamJob, cached
+from latchwork.streaming.job import StreamJob
 from latchwork.topics.decoding import QUARANTINED, decode
 from latchwork.topics.formats import DEPARTMENT_TOPIC, LOGIN_TOPIC, RISK_TOPIC, USER_TOPIC
 from latchwork.topics.messages import PARTITION, in_topics, not_yet_seen, once_each
@@ -53,16 +54,12 @@ class Ingested(NamedTuple):
 
     def summary(self) -> DataFrame:
         """Per topic and ``outcome``, the number of messages and the time that they span."""
-        loaded = union_tagged(
-            "topic",
-            **{
-                topic: self.tables.read(table).select(F.lit("loaded").alias("outcome"), "event_time")
-                for topic, (table, _) in TARGETS.items()
-            },
-        )
-        refused = self.quarantine.read().select("topic", "error", "event_time")
+        logs = {topic: self.tables.read(name) for topic, (name, _) in TARGETS.items()}
+        loaded = union_tagged("topic", **{t: log.select("event_time") for t, log in logs.items()})
+        refused = self.quarantine.read().select("topic", "event_time", "error")
         return (
-            loaded.union(refused)
+            loaded.withColumn("outcome", F.lit("loaded"))
+            .union(refused)
             .groupBy("topic", "outcome")
             .agg(
                 F.count("*").alias("messages"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latchwork.operators.validation import split_incomplete
+from latchwork.plans.scratch import cached
 from latchwork.schemas import (
     BINARY,
     LOG_POSITION,
@@ -19,7 +20,7 @@ from latchwork.schemas import (
 )
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.keyed_table import KeyedTable
-from latchwork.streaming.job import StreamJob, cached
+from latchwork.streaming.job import StreamJob
 from latchwork.topics.formats import USER_RECORD, USER_SCHEMA_ID, USER_TOPIC
 from latchwork.topics.publishing import to_messages
 from latchwork.users.commands import (

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from latchwork.plans.broadcast import BROADCAST_BYTES_SETTING
 from latchwork.plans.hot_keys import SLICE_ROWS_SETTING
+from latchwork.session import SESSION_SETTINGS
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -20,8 +21,7 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("FATAL")

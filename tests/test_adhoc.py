@@ -51,6 +51,7 @@ def test_a_statement_gives_the_same_rows_once_and_continuously(spark, awkward, n
     [
         ("select * from login_stream;", 5),
         ("SELECT * FROM login_stream limit 8", 8),
+        ("SELECT * FROM USER_STREAM EMIT CHANGES LIMIT 2;", 2),
         ("/* first */ SELECT 'LIMIT 9' FROM login_stream -- LIMIT 9", 5),
         ("SELECT * FROM (SELECT * FROM user_activity_stream LIMIT 20)", 5),
         ("WITH l AS (SELECT * FROM login_stream) SELECT * FROM l LIMIT 3 + 4 OFFSET 1", 7),
@@ -109,6 +110,14 @@ def test_a_running_query_emits_changes_and_ends_at_its_limit(spark, tmp_path):
     assert len(emitted) == 3
 
 
+def test_a_continuous_query_stores_unnamed_columns_under_the_default_limit(spark, awkward):
+    with StreamJob.in_scratch(spark, "test") as job:
+        statement = "SELECT seq * 1.5, '`' FROM login_stream -- LIMIT 9"
+        changes = start_push_query(job, Tables(spark, awkward), statement)
+    assert changes.read().columns == ["(seq * 1.5)", "`"]
+    assert len(changes.read().collect()) == 5
+
+
 def test_the_burst_watch_emits_ten_true_bursts(spark, sample):
     sql = f"SELECT user_id, window_start, failed_count FROM ({definition('fraud_alerts')})"
     alerts = run_sql(sample, sql).to_pylist()

@@ -79,7 +79,7 @@ def test_suspicion_is_ten_steps_of_personalized_rank(spark, folder, logins):
             node: 0.15 * base[node] + 0.85 * sum(scores[n] / len(linked[n]) for n in around)
             for node, around in linked.items()
         }
-    wanted = [{"node_type": kind, "node_id": text, "score": s} for (kind, text), s in scores.items()]
+    wanted = [{"node_type": n[0], "node_id": n[1], "score": score} for n, score in scores.items()]
     assert_same_rows(queries.suspicion_rank(spark, folder), wanted)
 
 

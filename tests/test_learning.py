@@ -30,7 +30,7 @@ def auc(scored: list[dict], folder: str) -> float:
 
 
 def tallied(logins):
-    return features.with_tallies(logins, features.party_tallies(logins, logins))
+    return features.with_tallies(logins, features.party_tallies(logins))
 
 
 @pytest.fixture(scope="module")

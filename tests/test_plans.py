@@ -17,9 +17,11 @@ def plan_of(spark, awkward, capsys, configure):
 
 
 def test_the_high_risk_rule_reaches_the_scans(plan_of):
-    scans = "".join(line for line in plan_of("filtered_user_activity").split("\n") if "Scan" in line)
-    for test in ("EqualTo(login_status,FAILED)", "GreaterThan(salary,100000.0)", "CORPORATE_DEVICE"):
-        assert test in scans
+    lines = plan_of("filtered_user_activity").split("\n")
+    scans = "".join(line for line in lines if "FileScan" in line)
+    assert "EqualTo(login_status,FAILED)" in scans
+    assert "Not(EqualTo(device,CORPORATE_DEVICE))" in scans
+    assert "GreaterThan(salary,100000.0)" in scans
     assert "email" not in scans
     assert "ingest_time" not in scans
 

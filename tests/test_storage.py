@@ -4,6 +4,7 @@ import json
 from datetime import date
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -72,6 +73,8 @@ def test_a_lookup_by_time_skips_older_files(spark, tmp_path, capsys):
     found = table.rows_for(rows)
     found.explain("formatted")
     assert "GreaterThanOrEqual(time," in capsys.readouterr().out
+    snapshot = pq.read_metadata(next(tmp_path.glob("snapshots/*/*.parquet")))
+    assert snapshot.row_group(0).column(0).statistics.has_min_max
     assert rows_of(found) == [{"time": at("02:00"), "value": 2}]
 
 

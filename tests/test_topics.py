@@ -101,8 +101,8 @@ def test_upgrade_impact_counts_what_each_reader_can_read(spark, folder):
 def test_json_dump_has_each_record_in_its_own_shape(spark, folder):
     def spelled(record: dict | None) -> str:
         """JSON has no number for NaN, so it is written as text."""
-        values = (record or {}).items()
-        return repr([(n, "NaN" if isinstance(v, float) and math.isnan(v) else v) for n, v in values])
+        items = (record or {}).items()
+        return repr([(n, "NaN" if isinstance(v, float) and math.isnan(v) else v) for n, v in items])
 
     wanted = [
         {

@@ -13,6 +13,7 @@ from latchwork.learning.fraud_model import train_and_score
 from latchwork.logins.archive import LoginArchive
 from latchwork.logins.estimates import ActiveUsers
 from latchwork.logins.json_lines import write_export
+from latchwork.operators.validation import store_checked
 from latchwork.rules import BurstRule
 from latchwork.schemas import USER_ACCOUNTS
 from latchwork.sources.registry import Registry
@@ -71,6 +72,11 @@ def export_logins(tables: Tables, output: str) -> None:
     write_export(tables.read("login_events"), output)
 
 
+def validate_users(tables: Tables, output: str) -> None:
+    """Store complete and incomplete user records apart."""
+    store_checked(tables.read("user_events"), USER_ACCOUNTS.names, output)
+
+
 def bulk_change(tables: Tables, op: str, output: str) -> None:
     """Apply all commands of one kind to the user table."""
     change = {"insert": bulk.insert, "patch": bulk.patch, "delete": bulk.delete}[op]
@@ -139,6 +145,7 @@ COMMANDS = (
     active_users,
     archive,
     export_logins,
+    validate_users,
     bulk_change,
     store_users,
     publish_changes,

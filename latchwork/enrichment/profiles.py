@@ -12,12 +12,12 @@ from latchwork.rules import HIGH_RISK, HIGH_RISK_COUNTRIES, LOW_RISK
 
 def with_department(rows: DataFrame, department_events: DataFrame, how: str = "left") -> DataFrame:
     """Add the current ``department_name`` and ``department_budget``."""
-    return lookup(rows, current_table(department_events, "department_id"), "department_id", how)
+    return lookup(rows, current_table(department_events, "department_id"), ["department_id"], how)
 
 
 def with_risk(rows: DataFrame, risk_events: DataFrame, how: str = "inner") -> DataFrame:
     """Add the current ``risk_level``; by default rows of unknown countries are left out."""
-    return lookup(rows, current_table(risk_events, "country"), "country", how)
+    return lookup(rows, current_table(risk_events, "country"), ["country"], how)
 
 
 def with_department_as_of(users: DataFrame, department_events: DataFrame) -> DataFrame:

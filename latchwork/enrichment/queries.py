@@ -114,5 +114,5 @@ def stream_lookup_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_topic_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the high-risk enrichment on the encoded topics; returns its output topic, decoded."""
     with StreamJob.in_scratch(spark, "raw-enrichment") as job:
-        outputs = raw_topics.start_raw_enrichment(job, Tables(spark, sf_dir), lateness=None)
-    return raw_topics.read_output(outputs.topic.read())
+        enriched = raw_topics.start_raw_enrichment(job, Tables(spark, sf_dir), lateness=None)
+    return enriched.read()

@@ -1,46 +1,122 @@
 """The high-risk enrichment from encoded topics to an encoded topic."""
 
 from datetime import timedelta
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.enrichment import activity
 from latchwork.functions.avro import RecordSchema, decode_record, header_schema_id
 from latchwork.functions.values import is_above
-from latchwork.operators.changelog import latest_by_key
 from latchwork.operators.joins import lookup
 from latchwork.plans.scratch import cached
 from latchwork.rules import DEFAULT_LATENESS, SALARY_LIMIT
-from latchwork.schemas import BINARY, INT, LONG, STRING, TIMESTAMP, layout
-from latchwork.sources.batch_log import BatchLog
+from latchwork.schemas import BINARY, BOOLEAN, INT, LONG, RISK_FIELDS, STRING, TIMESTAMP, layout
+from latchwork.sources.keyed_table import KeyedTable
 from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob, with_lateness
 from latchwork.topics.decoding import QUARANTINED, decode
-from latchwork.topics.formats import LOGIN_TOPIC, RISK_RECORD, RISK_TOPIC, USER_TOPIC
+from latchwork.topics.formats import LOGIN_TOPIC, RISK_TOPIC, USER_TOPIC
 from latchwork.topics.messages import COORDINATES, in_topics
+from latchwork.topics.offsets import ConsumedOffsets
 from latchwork.topics.publishing import to_messages
 
+INPUT_TOPICS = (LOGIN_TOPIC, USER_TOPIC, RISK_TOPIC)
 OUTPUT_TOPIC = "filtered-user-activity"
 OUTPUT_SCHEMA_ID = 1_000
-OUTPUT_RECORD = RecordSchema.of(activity.ACTIVITY_FIELDS, optional=True)
+
+# The record that is published. The input topics are read with it too: each fills some fields.
+ACTIVITY_RECORD = RecordSchema.of(activity.ACTIVITY_FIELDS, optional=True)
+
+_PLACE = {"topic_partition": INT, "topic_offset": LONG}
+_CANDIDATE = layout(topic=STRING, **_PLACE, event_time=TIMESTAMP, **activity.ACTIVITY_FIELDS)
+_RISK = layout(**RISK_FIELDS, **_PLACE, is_deleted=BOOLEAN)
 
 # Beside each output message stand the places of the two messages that it was made from.
 _ORIGIN = {"login_partition": INT, "login_offset": LONG, "user_partition": INT, "user_offset": LONG}
-OUTPUT = layout(**_ORIGIN, topic=STRING, event_time=TIMESTAMP, record_key=STRING, payload=BINARY)
+_OUTPUT = layout(**_ORIGIN, topic=STRING, event_time=TIMESTAMP, record_key=STRING, payload=BINARY)
 
-_INPUT_RECORD = RecordSchema.of(
-    {name: kind for name, kind in activity.ACTIVITY_FIELDS.items() if name != "risk_level"}
-)
 
+class RawEnrichment:
+    """Two stages: one decodes each message once, and the other pairs what it lets through.
 
-class RawEnrichment(NamedTuple):
-    """The output topic, and the damaged input messages with the reason for each."""
+    The high-risk rule is applied to each side as early as possible, so that the join holds no
+    state for the bulk of the traffic. ``topic`` is the output, and ``quarantine`` has the damaged
+    input messages with the reason for each.
+    """
 
-    topic: BatchLog
-    quarantine: BatchLog
+    def __init__(
+        self,
+        job: StreamJob,
+        lateness: timedelta | None = DEFAULT_LATENESS,
+        salary_limit: float = SALARY_LIMIT,
+        output_schema_id: int = OUTPUT_SCHEMA_ID,
+    ):
+        self._job = job
+        self._lateness = lateness
+        self._salary_limit = salary_limit
+        self._schema_id = output_schema_id
+        self._offsets = ConsumedOffsets(job.spark, job.output)
+        self._candidates = job.log("candidates", _CANDIDATE)
+        self._risk = KeyedTable(job.spark, f"{job.output}/risk", _RISK, ["country"])
+        self.quarantine = job.log("quarantine", QUARANTINED)
+        self.topic = job.log(OUTPUT_TOPIC, _OUTPUT)
+
+    def start(self, messages: DataFrame, registry: Registry) -> None:
+        """Follow a stream of topic messages in which each partition arrives in offset order."""
+        self._job.each_batch("decoding", self._of_interest(messages, registry), self._sort_out)
+        self._job.after_earlier_stages()
+        records = with_lateness(self._candidates.stream(), self._lateness)
+        pairs = activity.pair_logins(
+            _side(records, LOGIN_TOPIC, "login", "login_id", "login_status", "device"),
+            _side(records, USER_TOPIC, "user", "country", "salary"),
+        )
+        self._job.each_batch("pairing", pairs, self._publish)
+
+    def read(self) -> DataFrame:
+        """The output topic, decoded as its consumers do it."""
+        payload = F.col("payload")
+        writers = {self._schema_id: ACTIVITY_RECORD}
+        record = decode_record(payload, header_schema_id(payload), writers, ACTIVITY_RECORD)
+        decoded = self.topic.read().withColumn("record", record)
+        return decoded.select(*_ORIGIN, "event_time", "record.*")
+
+    def _of_interest(self, messages: DataFrame, registry: Registry) -> DataFrame:
+        """Damaged messages, risk changes, and the logins and users that can be high-risk."""
+        inputs = in_topics(messages, *INPUT_TOPICS)
+        records = decode(inputs, registry.for_topics(*INPUT_TOPICS), ACTIVITY_RECORD).select(
+            *COORDINATES,
+            "event_time",
+            "record_key",
+            F.when(_is_damaged(), F.col("payload")).alias("payload"),
+            "error",
+            "record.*",
+        )
+        topic = F.col("topic")
+        is_wanted = (
+            F.when(topic == LOGIN_TOPIC, activity.is_suspect_login())
+            .when(topic == USER_TOPIC, is_above("salary", self._salary_limit))
+            .otherwise(F.col("record_key").isNotNull())
+        )
+        return records.where(_is_damaged() | is_wanted)
+
+    def _sort_out(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self._offsets.unseen(batch, batch_id)) as fresh:
+            sound = fresh.where(~_is_damaged())
+            changes = in_topics(sound, RISK_TOPIC).withColumns(
+                {"country": F.col("record_key"), "is_deleted": F.col("error").isNotNull()}
+            )
+            self._risk.keep_latest(changes, batch_id, ["topic_offset", "topic_partition"])
+            self._candidates.append(in_topics(sound, LOGIN_TOPIC, USER_TOPIC), batch_id)
+            self.quarantine.append(fresh.where(_is_damaged()), batch_id)
+            self._offsets.advance(fresh, batch_id)
+
+    def _publish(self, pairs: DataFrame, batch_id: int) -> None:
+        risk = self._risk.read().where(~F.col("is_deleted")).select(*RISK_FIELDS)
+        risky = lookup(pairs, risk, ["country"]).where(activity.is_high_risk(self._salary_limit))
+        messages = to_messages(risky, OUTPUT_TOPIC, "country", self._schema_id, ACTIVITY_RECORD)
+        self.topic.append(messages, batch_id)
 
 
 def start_raw_enrichment(
@@ -48,85 +124,16 @@ def start_raw_enrichment(
     tables: Tables,
     lateness: timedelta | None = DEFAULT_LATENESS,
     salary_limit: float = SALARY_LIMIT,
-    output_schema_id: int = OUTPUT_SCHEMA_ID,
 ) -> RawEnrichment:
-    """Decode the stream of messages, pair logins with users, and publish the high-risk pairs.
-
-    The risk topic is read anew for each batch; the schemas are those registered at the start.
-    """
-    messages = tables.stream("topic_messages")
-    registry = Registry.load(tables.read("schema_versions"))
-    candidates, quarantine = _start_decoding(job, messages, registry, lateness, salary_limit)
-    job.after_earlier_stages()
-    records = with_lateness(candidates.stream(), lateness)
-    pairs = activity.pair_logins(
-        _side(records, LOGIN_TOPIC, "login", "login_id", "login_status", "device"),
-        _side(records, USER_TOPIC, "user", "country", "salary"),
-    )
-    topic = job.log(OUTPUT_TOPIC, OUTPUT)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        rated = lookup(batch, risk_table(tables.read("topic_messages"), registry), "country")
-        high_risk = rated.where(activity.is_high_risk(salary_limit))
-        encoded = to_messages(high_risk, OUTPUT_TOPIC, "country", output_schema_id, OUTPUT_RECORD)
-        topic.append(encoded, batch_id)
-
-    job.each_batch("pairing", pairs, publish)
-    return RawEnrichment(topic, quarantine)
-
-
-def risk_table(messages: DataFrame, registry: Registry) -> DataFrame:
-    """Each country's risk by the last sound message with its key; a null payload deletes it."""
-    keyed = in_topics(messages, RISK_TOPIC).where(F.col("record_key").isNotNull())
-    changes = (
-        decode(keyed, registry.for_topics(RISK_TOPIC), RISK_RECORD)
-        .where(F.col("error").isNull() | F.col("payload").isNull())
-        .select(F.col("record_key").alias("country"), "topic_offset", "topic_partition", "record")
-    )
-    latest = latest_by_key(changes, ["country"], ["topic_offset", "topic_partition"])
-    return latest.where(F.col("record").isNotNull()).select("country", "record.risk_level")
-
-
-def read_output(messages: DataFrame, output_schema_id: int = OUTPUT_SCHEMA_ID) -> DataFrame:
-    """Decode the output topic, as its consumers do."""
-    payload = F.col("payload")
-    writers = {output_schema_id: OUTPUT_RECORD}
-    record = decode_record(payload, header_schema_id(payload), writers, OUTPUT_RECORD)
-    return messages.withColumn("record", record).select(*_ORIGIN, "event_time", "record.*")
-
-
-def _start_decoding(
-    job: StreamJob,
-    messages: DataFrame,
-    registry: Registry,
-    lateness: timedelta | None,
-    salary_limit: float,
-) -> tuple[BatchLog, BatchLog]:
-    """Decode each message once, and keep only the damaged ones and those that can be high-risk.
-
-    Filtering comes first so that neither the check for redeliveries nor the join holds state
-    for the bulk of the traffic.
-    """
-    topics = (LOGIN_TOPIC, USER_TOPIC, RISK_TOPIC)
-    decoded = decode(in_topics(messages, *topics), registry.for_topics(*topics), _INPUT_RECORD)
-    damaged_bytes = F.when(F.col("error").isNotNull(), F.col("payload")).alias("payload")
-    envelope = [*COORDINATES, "event_time"]
-    records = decoded.select(*envelope, "record_key", damaged_bytes, "error", "record.*")
-    is_damaged = F.col("payload").isNotNull()
-    is_candidate = F.when(F.col("topic") == LOGIN_TOPIC, activity.is_suspect_login()).when(
-        F.col("topic") == USER_TOPIC, is_above("salary", salary_limit)
-    )
-    kept = with_lateness(records.where(is_damaged | is_candidate), lateness)
-    candidates = job.log("candidates", records.select(*envelope, *_INPUT_RECORD.names).schema)
-    quarantine = job.log("quarantine", QUARANTINED)
+    """Start on a folder's messages, with the schemas that are registered now."""
+    enrichment = RawEnrichment(job, lateness, salary_limit)
+    enrichment.start(tables.stream("topic_messages"), Registry.load(tables.read("schema_versions")))
+    return enrichment
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            quarantine.append(batch.where(is_damaged), batch_id)
-            candidates.append(batch.where(~is_damaged), batch_id)
 
-    job.each_batch("decoding", kept.dropDuplicates(envelope), store)
-    return candidates, quarantine
+def _is_damaged() -> Column:
+    """A null payload is a delete, not damage."""
+    return F.col("error").isNotNull() & F.col("payload").isNotNull()
 
 
 def _side(records: DataFrame, topic: str, prefix: str, *columns: str) -> DataFrame:

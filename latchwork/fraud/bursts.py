@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latchwork.functions.logins import has_user, is_failure, is_success
 from latchwork.functions.time import TICK, duration_text, shifted, window_start
-from latchwork.operators.joins import Span, count_covering
+from latchwork.operators.joins import Span, count_covering, lookup
 from latchwork.operators.windows import aggregate_windows, tumbling_count
 from latchwork.plans.scratch import materialize
 from latchwork.rules import ALERT_PREFIX, DEFAULT_BURST, BurstRule
@@ -94,7 +94,7 @@ def takeovers(logins: DataFrame, rule: BurstRule = DEFAULT_BURST) -> DataFrame:
     counted = count_covering(successes, failed, ["user_id"], {"prior_failures": aftermath})
     suspects = materialize(counted.where(F.col("prior_failures") > rule.threshold), "takeovers")
     keys = ["user_id", "ip"]
-    related = failed.join(suspects, keys, "left_semi")
+    related = lookup(failed, suspects.select(keys).distinct(), keys, "left_semi", spread_by="seq")
     return count_covering(suspects, related, keys, {"same_ip_failures": aftermath})
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from latchwork.enrichment.activity import high_risk_logins
 from latchwork.enrichment.profiles import with_department, with_risk, with_risk_as_of
 from latchwork.fraud import bursts
-from latchwork.functions.logins import has_user, is_failure
+from latchwork.functions.logins import is_failure
 from latchwork.functions.time import TICK, shifted, utc_date, window_end, window_start
-from latchwork.operators.joins import Span, as_of_join, count_covering
+from latchwork.operators.joins import Span, as_of_join, count_covering, lookup
 from latchwork.rules import DEFAULT_BURST, DELETED, BurstRule
 
 UNKNOWN = "UNKNOWN"
@@ -72,7 +72,8 @@ def counts_at_request(
 def on_deleted_accounts(logins: DataFrame, users: DataFrame) -> DataFrame:
     """The login attempts made while their account was deleted, with ``deleted_at``."""
     is_deleted = F.col("status") == DELETED
-    attempts = logins.where(has_user()).join(users.where(is_deleted), "user_id", "left_semi")
+    ever_deleted = users.where(is_deleted).select("user_id").distinct()
+    attempts = lookup(logins, ever_deleted, ["user_id"], "left_semi", spread_by="seq")
     columns = ["seq", "login_id", "user_id", "login_status", "event_time"]
     state = ["status", F.col("event_time").alias("deleted_at")]
     dated = as_of_join(attempts.select(columns), users, "user_id", state, "inner")

@@ -8,6 +8,7 @@ from latchwork.functions.logins import is_success
 from latchwork.functions.time import window_start
 from latchwork.functions.values import all_present
 from latchwork.operators.graph import connected_components, personalized_rank, shared_hub_distances
+from latchwork.operators.joins import lookup
 from latchwork.plans.hot_keys import HotKeys
 from latchwork.plans.scratch import materialize
 from latchwork.rules import CORPORATE_DEVICE, DEFAULT_BURST, BurstRule
@@ -21,10 +22,13 @@ def rings(logins: DataFrame, rule: BurstRule = DEFAULT_BURST) -> DataFrame:
 
     A ring is named after its smallest user id.
     """
-    attacks = (
-        bursts.failures(logins)
-        .withColumn("window_start", window_start("event_time", rule.window))
-        .join(bursts.alerted_windows(logins, rule), ["user_id", "window_start"], "left_semi")
+    window = window_start("event_time", rule.window)
+    attacks = lookup(
+        bursts.failures(logins).withColumn("window_start", window),
+        bursts.alerted_windows(logins, rule),
+        ["user_id", "window_start"],
+        "left_semi",
+        spread_by="seq",
     )
     labels = connected_components(materialize(_links(attacks), "links"))
     user_id = F.when(_is_user(), _node_text()).alias("user_id")

@@ -9,22 +9,16 @@ from latchwork.operators.timeline import Timeline, running_max
 from latchwork.operators.windows import tumbling_count
 from latchwork.plans.scratch import cached
 from latchwork.rules import DEFAULT_BURST, FAILED, BurstRule
-from latchwork.schemas import INT, LONG, STRING, TIMESTAMP, extended, layout
+from latchwork.schemas import LONG, STRING, TIMESTAMP, extended, layout
 from latchwork.sources.keyed_table import KeyedTable
 from latchwork.streaming.job import StreamJob
 from latchwork.topics.formats import ALERT_TOPIC, LOGIN_TOPIC
-from latchwork.topics.messages import (
-    PARTITION,
-    in_topics,
-    not_yet_seen,
-    once_each,
-    payload_contains,
-)
+from latchwork.topics.messages import COORDINATES, in_topics, payload_contains
+from latchwork.topics.offsets import ConsumedOffsets
 
 _KEYS = ["record_key", "window_start"]
 _COUNT = layout(record_key=STRING, window_start=TIMESTAMP, window_end=TIMESTAMP, failed_count=LONG)
 _ALERT = extended(_COUNT, alert=STRING)
-_POSITION = layout(topic=STRING, topic_partition=INT, last_offset=LONG, stream_time=TIMESTAMP)
 
 
 class RawDetector:
@@ -42,14 +36,14 @@ class RawDetector:
         self.rule = rule
         self.counts = KeyedTable(spark, f"{output}/counts", _COUNT, _KEYS, time="window_start")
         self.alerts = KeyedTable(spark, f"{output}/alerts", _ALERT, _KEYS)
-        self._positions = KeyedTable(spark, f"{output}/positions", _POSITION, PARTITION)
+        self._offsets = ConsumedOffsets(spark, output)
 
     def start(self, job: StreamJob, messages: DataFrame) -> None:
         """Follow a stream of topic messages in which each partition arrives in offset order."""
         failures = (
             in_topics(messages, LOGIN_TOPIC)
             .where(F.col("record_key").isNotNull() & payload_contains(FAILED))
-            .select(*PARTITION, "topic_offset", "event_time", "record_key")
+            .select(*COORDINATES, "event_time", "record_key")
         )
         job.each_batch("detector", failures, self._take_in)
 
@@ -63,16 +57,17 @@ class RawDetector:
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self._count(self._on_time(batch, self._positions.read(before=batch_id)), batch_id)
+            self._count(self._on_time(batch, batch_id), batch_id)
             changed = self.counts.changes.read_batch(batch_id)
             self.alerts.upsert(raise_alerts(changed, self.rule), batch_id)
-            self._advance(batch, batch_id)
+            self._offsets.advance(batch, batch_id)
 
-    def _on_time(self, batch: DataFrame, positions: DataFrame) -> DataFrame:
+    def _on_time(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's failures that are neither redelivered nor too late for their window."""
-        fresh = not_yet_seen(once_each(batch), positions)
-        clock = running_max(F.greatest("event_time", "stream_time"))
-        timed = Timeline(batch, PARTITION, ["topic_offset"]).scan(fresh, clock=clock)
+        timed = Timeline(batch, ["topic_partition"], ["topic_offset"]).scan(
+            self._offsets.unseen(batch, batch_id),
+            clock=running_max(F.greatest("event_time", "stream_time")),
+        )
         return timed.where(F.col("clock") < window_end("event_time", self.rule.window))
 
     def _count(self, failures: DataFrame, batch_id: int) -> None:
@@ -83,11 +78,6 @@ class RawDetector:
         ]
         self.counts.merge(added, batch_id, combine)
 
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        names = {"topic_offset": "last_offset", "event_time": "stream_time"}
-        furthest = [F.max(name).alias(name) for name in names.values()]
-        self._positions.merge(batch.withColumnsRenamed(names), batch_id, furthest)
-
 
 def start_raw_detector(
     job: StreamJob, messages: DataFrame, rule: BurstRule = DEFAULT_BURST

@@ -64,11 +64,14 @@ class RecordSchema:
 
     @classmethod
     def from_json(cls, text: str) -> RecordSchema:
-        """Read an Avro schema document."""
+        """Read an Avro schema document. One that is no record gives an unsupported schema."""
         try:
-            return cls(tuple(map(Field.from_avro, json.loads(text)["fields"])))
+            document = json.loads(text)
+            if not (isinstance(document, dict) and "fields" in document):
+                return cls((Field("", json.dumps(document, sort_keys=True)),))
+            return cls(tuple(map(Field.from_avro, document["fields"])))
         except (ValueError, KeyError, TypeError) as error:
-            raise SchemaError(f"not the Avro schema of a record: {text!r}") from error
+            raise SchemaError(f"not an Avro schema: {text!r}") from error
 
     @classmethod
     def of(

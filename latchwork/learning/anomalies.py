@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from latchwork.functions.logins import has_user, is_success
 from latchwork.functions.time import utc_hour
 from latchwork.operators.joins import lookup
+from latchwork.plans.hot_keys import HotKeys
 from latchwork.plans.scratch import materialize
 from latchwork.users.records import latest_records
 
@@ -32,15 +33,17 @@ def anomaly_scores(logins: DataFrame, user_events: DataFrame) -> DataFrame:
         *_habit_values(),
     )
     profiles = materialize(_learn_habits(attempts, user_events), "habits")
+    scored = attempts
     for habit in HABITS:
         known = profiles.where(F.col("habit") == habit).withColumnRenamed("value", habit)
         others = F.col("uses") - F.col("own") + PEER_WEIGHT * F.col("peer_share")
         chance = others / (F.col("user_total") - F.col("own") + PEER_WEIGHT)
-        attempts = attempts.join(known, ["user_id", habit]).select(
-            *attempts.columns, F.log2(1 / chance).alias(f"{habit}_surprise")
+        busy = HotKeys(attempts, ["user_id", habit])
+        scored = busy.join(scored, known, "inner", spread_by="seq").select(
+            *scored.columns, F.log2(1 / chance).alias(f"{habit}_surprise")
         )
     surprises = [F.col(f"{habit}_surprise") for habit in HABITS]
-    return attempts.select(
+    return scored.select(
         "seq", "login_id", "user_id", "event_time", *surprises, sum(surprises).alias("score")
     )
 
@@ -77,6 +80,6 @@ def _learn_habits(attempts: DataFrame, user_events: DataFrame) -> DataFrame:
     peers = materialize(located.groupBy(peer_keys).agg(F.sum("uses").alias("peer_uses")), "peers")
     countries = users.groupBy("country").agg(F.sum("user_total").alias("peer_total"))
     peer_share = (F.col("peer_uses") + 0.5) / (F.col("peer_total") + 1)
-    return lookup(located.join(peers, peer_keys), countries, "country").select(
+    return lookup(located.join(peers, peer_keys), countries, ["country"]).select(
         "user_id", "habit", "value", "uses", "user_total", peer_share.alias("peer_share")
     )

@@ -22,6 +22,7 @@ LOGIN_COLUMNS = ("seq", "event_time", "login_id", "user_id", "login_status", "de
 
 _REGULARIZATION = 0.01
 _TOLERANCE = 1e-5
+_EXAMPLES_PER_TASK = 100_000
 
 # Weights are rounded so that the order in which tasks add up gradients cannot show in a score.
 _WEIGHT_DECIMALS = 4
@@ -49,7 +50,8 @@ class FraudModel:
                 return cls(math.log((fraud + 1) / (harmless + 1)), {})
             data = rows.select(array_to_vector("inputs"), verdict.cast("double"))
             regression = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE)
-            fitted = regression.fit(data.toDF("features", "label"))
+            tasks = 1 + (fraud + harmless) // _EXAMPLES_PER_TASK
+            fitted = regression.fit(data.toDF("features", "label").coalesce(tasks))
         weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
         intercept = round(fitted.intercept, _WEIGHT_DECIMALS)
         return cls(intercept, dict(zip(features, weights, strict=True)))

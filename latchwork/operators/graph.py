@@ -40,11 +40,12 @@ def shared_hub_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
     steps through the hubs, so the pairs of nodes that share one are never formed.
     """
     links = materialize(links, "links")
-    busy_hubs = HotKeys(links, ["hub"])
+    busy_nodes, busy_hubs = HotKeys(links, ["node"]), HotKeys(links, ["hub"])
     nearest = F.min("origin").alias("origin")
     levels = [materialize(origins.withColumn("origin", F.col("node")), "level")]
     while not levels[-1].isEmpty():
-        hubs = links.join(levels[-1], "node").groupBy("hub").agg(nearest)
+        outward = busy_nodes.join(links, levels[-1], "inner", spread_by="hub")
+        hubs = outward.groupBy("hub").agg(nearest)
         reached = busy_hubs.join(links, hubs, "inner", spread_by="node").groupBy("node")
         # In an undirected graph, one step cannot lead further back than the level before.
         unseen = reached.agg(nearest).join(union_all(levels[-2:]), "node", "left_anti")

@@ -11,6 +11,8 @@ from latchwork.functions.time import TICK, shifted, window_start
 from latchwork.functions.values import all_present
 from latchwork.operators.timeline import Timeline, last_known, running_sum
 from latchwork.plans.broadcast import broadcast_if_small, is_small
+from latchwork.plans.hot_keys import HotKeys
+from latchwork.plans.scratch import materialize
 
 # The number of tasks that share each key a caller names as hot in a range join.
 HOT_KEY_LANES = 32
@@ -20,11 +22,25 @@ MAX_BROADCAST_VERSIONS = 1_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Add to each row the columns of the ``table`` row that has its key."""
-    joined = rows.join(broadcast_if_small(table), keys, how)
-    return joined.select(*rows.columns, *(n for n in table.columns if n not in rows.columns))
+    """Join ``rows``, among which a key may be hot, to a ``table`` with one row per key.
+
+    A small table is broadcast. Otherwise hot keys are salted by the column ``spread_by``. Finding
+    them takes an extra pass over ``rows``; where that is too dear, leave ``spread_by`` out. The
+    table is then written out, which shows its true size and lets Spark split skewed partitions.
+    """
+    if is_small(table):
+        joined = rows.join(F.broadcast(table), list(keys), how)
+    elif spread_by:
+        joined = HotKeys(rows, keys).join(rows, table, how, spread_by)
+    else:
+        joined = rows.join(broadcast_if_small(materialize(table, "lookup")), list(keys), how)
+    return joined.select(*rows.columns, *(n for n in joined.columns if n not in rows.columns))
 
 
 def interval_join(

@@ -1,20 +1,37 @@
 """Checking records for required fields."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.functions.values import names_where
+from latchwork.functions.values import all_present, names_where
+from latchwork.sources.tables import read_events, write_parquet
 
 
-def missing_fields(required: Iterable[str]) -> Column:
+def missing_fields(required: Collection[str]) -> Column:
     """The required fields that are null, joined by commas. Empty text and NaN are present."""
     return names_where({name: F.col(name).isNull() for name in required})
 
 
-def split_incomplete(rows: DataFrame, required: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+def split_incomplete(rows: DataFrame, required: Collection[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows into the complete ones, unchanged, and the others with ``missing_fields``."""
-    checked = rows.withColumn("missing_fields", missing_fields(required))
-    is_complete = F.col("missing_fields") == ""
-    return checked.where(is_complete).select(rows.columns), checked.where(~is_complete)
+    is_complete = all_present(required)
+    incomplete = rows.where(~is_complete).withColumn("missing_fields", missing_fields(required))
+    return rows.where(is_complete), incomplete
+
+
+def store_checked(
+    rows: DataFrame, required: Collection[str], path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write the parts of ``split_incomplete`` to ``valid`` and ``quarantine`` under ``path``.
+
+    Returns both as they were stored.
+    """
+
+    def store(part: DataFrame, name: str) -> DataFrame:
+        write_parquet(part, f"{path}/{name}")
+        return read_events(rows.sparkSession, f"{path}/{name}", part.schema)
+
+    complete, incomplete = split_incomplete(rows, required)
+    return store(complete, "valid"), store(incomplete, "quarantine")

@@ -39,8 +39,7 @@ class BatchLog:
         """Store ``rows`` as a batch, unless that batch is already there."""
         target = Folder(self.spark, self.path_of(batch_id))
         if target.exists():
-            # A stateful stream saves its state only as its rows are read, so read them anyway.
-            rows.write.format("noop").mode("append").save()
+            read_through(rows)
             return
         staged = self.folder.staging()
         write_parquet(in_layout(rows, self.schema), staged.path)
@@ -67,3 +66,8 @@ class BatchLog:
         """The log as the input of another job, from its first batch on."""
         self.folder.make()
         return read_events(self.spark, self.folder.path, self.schema, streaming=True)
+
+
+def read_through(rows: DataFrame) -> None:
+    """Compute rows without storing them. A stream saves its state only as its batch is read."""
+    rows.write.format("noop").mode("append").save()

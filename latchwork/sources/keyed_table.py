@@ -97,6 +97,11 @@ class KeyedTable:
         merged = rows.select(self.schema.names).unionByName(stored).groupBy(self.keys).agg(*combine)
         self.upsert(merged, batch_id)
 
+    def keep_latest(self, rows: DataFrame, batch_id: int, order: Sequence[str]) -> None:
+        """Upsert, for each key of ``rows``, the last by ``order`` of its stored and new rows."""
+        known = rows.select(self.schema.names).unionByName(self.rows_for(rows, before=batch_id))
+        self.upsert(latest_by_key(known, self.keys, order), batch_id)
+
     def _is_snapshot_due(self, batch_id: int) -> bool:
         snapshot, pending = self._layers(batch_id + 1)
         if not pending or len(pending) % self.snapshot_every:

@@ -12,9 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from latchwork.functions.time import duration_text
+from latchwork.plans.broadcast import estimated_bytes
 from latchwork.plans.scratch import scratch_folder
 from latchwork.session import default_settings
-from latchwork.sources.batch_log import BatchLog
+from latchwork.sources.batch_log import BatchLog, read_through
 from latchwork.sources.files import Folder
 from latchwork.sources.keyed_table import KeyedTable
 from latchwork.sources.tables import no_rows
@@ -87,7 +88,15 @@ class StreamJob:
         ``enrich`` is called anew for each batch, so the tables that it reads are always current.
         """
         log = self.log(name, enrich(no_rows(self.spark, rows.schema)).schema)
-        self.each_batch(name, rows, lambda batch, batch_id: log.append(enrich(batch), batch_id))
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            enriched = enrich(batch)
+            # Spark does not run a plan that it can prove empty.
+            if estimated_bytes(enriched) == 0:
+                read_through(batch)
+            log.append(enriched, batch_id)
+
+        self.each_batch(name, rows, store)
         return log
 
     def store_table(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> KeyedTable:

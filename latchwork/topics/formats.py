@@ -1,7 +1,7 @@
 """The service's topics, and the schemas that this library reads and writes them with."""
 
 from latchwork.functions.avro import Field, RecordSchema
-from latchwork.schemas import LOGIN_FIELDS, RISK_FIELDS, USER_FIELDS
+from latchwork.schemas import LOGIN_FIELDS, USER_FIELDS
 
 LOGIN_TOPIC = "login-events"
 USER_TOPIC = "user-events"
@@ -13,7 +13,6 @@ ALERT_TOPIC = "fraud-alerts"
 TEXT_TOPICS = (ALERT_TOPIC, "fraud_alerts")
 
 LOGIN_RECORD = RecordSchema.of(LOGIN_FIELDS)
-RISK_RECORD = RecordSchema.of(RISK_FIELDS)
 
 USER_SCHEMA_ID = 4
 USER_RECORD = RecordSchema.of(USER_FIELDS)

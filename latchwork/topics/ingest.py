@@ -8,25 +8,15 @@ from pyspark.sql import functions as F
 from latchwork.functions.avro import RecordSchema
 from latchwork.operators.union import union_tagged
 from latchwork.plans.scratch import cached
-from latchwork.schemas import (
-    DEPARTMENT_FIELDS,
-    INT,
-    LOGIN_FIELDS,
-    LONG,
-    RISK_FIELDS,
-    STRING,
-    TABLES,
-    USER_FIELDS,
-    layout,
-)
+from latchwork.schemas import DEPARTMENT_FIELDS, LOGIN_FIELDS, RISK_FIELDS, TABLES, USER_FIELDS
 from latchwork.sources.batch_log import BatchLog
-from latchwork.sources.keyed_table import KeyedTable
 from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
 from latchwork.topics.decoding import QUARANTINED, decode
 from latchwork.topics.formats import DEPARTMENT_TOPIC, LOGIN_TOPIC, RISK_TOPIC, USER_TOPIC
-from latchwork.topics.messages import PARTITION, in_topics, not_yet_seen, once_each
+from latchwork.topics.messages import in_topics
+from latchwork.topics.offsets import ConsumedOffsets
 
 # The table that each topic feeds, and for the changelogs, the column that the message key fills.
 # Changelogs come first, so that a job following the logs finds the changes that arrived with them.
@@ -43,7 +33,6 @@ MAX_PARTITIONS = 4_096
 _ANY_RECORD = RecordSchema.of(
     LOGIN_FIELDS | USER_FIELDS | DEPARTMENT_FIELDS | RISK_FIELDS, aliases={"name": ("full_name",)}
 )
-_POSITION = layout(topic=STRING, topic_partition=INT, last_offset=LONG)
 
 
 class Ingested(NamedTuple):
@@ -72,24 +61,24 @@ class Ingested(NamedTuple):
 def start_ingest(job: StreamJob, messages: DataFrame, registry: Registry) -> Ingested:
     """Decode the four record topics into ``job.output``, which other jobs can follow as tables.
 
-    Each partition must arrive in offset order. Redeliveries are then recognized by one stored
-    offset per partition, so the job's state does not grow with the traffic.
+    Each partition must arrive in offset order. Redeliveries are dropped, and a field that a
+    message's schema lacks, or has with another type, is null.
     """
     spark = job.spark
     tables = Tables(spark, job.output)
     logs = {name: BatchLog(spark, tables.path(name), TABLES[name]) for name, _ in TARGETS.values()}
     quarantine = job.log("quarantine", QUARANTINED)
-    positions = KeyedTable(spark, f"{job.output}/positions", _POSITION, PARTITION)
-    furthest = F.max("last_offset").alias("last_offset")
+    offsets = ConsumedOffsets(spark, job.output)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        fresh = not_yet_seen(batch, positions.read(before=batch_id))
-        with cached(_decode(once_each(fresh), registry)) as decoded:
+        with cached(_decode(offsets.unseen(batch, batch_id), registry)) as decoded:
             for topic, (name, key) in TARGETS.items():
-                logs[name].append(_as_rows(in_topics(decoded, topic), key), batch_id)
+                rows = _as_rows(in_topics(decoded, topic), key)
+                # Changelogs are read whole for every lookup, so they get no empty batches.
+                if not (key and rows.isEmpty()):
+                    logs[name].append(rows, batch_id)
             quarantine.append(decoded.where(F.col("error").isNotNull()), batch_id)
-            reached = decoded.withColumn("last_offset", F.col("topic_offset"))
-            positions.merge(reached, batch_id, [furthest])
+            offsets.advance(decoded, batch_id)
 
     for log in logs.values():
         log.folder.make()
@@ -98,32 +87,26 @@ def start_ingest(job: StreamJob, messages: DataFrame, registry: Registry) -> Ing
 
 
 def _decode(messages: DataFrame, registry: Registry) -> DataFrame:
-    """Decode all topics at once. A changelog's null payload is a delete, and so no error."""
+    """Decode and number all topics at once. A changelog's null payload is a delete, no error."""
     changelogs = [topic for topic, (_, key) in TARGETS.items() if key]
     is_delete = F.col("topic").isin(changelogs) & F.col("payload").isNull()
-    return decode(messages, registry.for_topics(*TARGETS), _ANY_RECORD).withColumns(
-        {
-            "tombstone": is_delete,
-            "error": F.when(~is_delete, F.col("error")),
-            "payload": F.when(F.col("error").isNotNull(), F.col("payload")),
-        }
+    error = F.when(_seq().isNull(), "bad_position").when(~is_delete, F.col("error"))
+    return (
+        decode(messages, registry.for_topics(*TARGETS), _ANY_RECORD)
+        .withColumns({"seq": _seq(), "tombstone": is_delete, "error": error})
+        .withColumn("payload", F.when(F.col("error").isNotNull(), F.col("payload")))
     )
 
 
 def _as_rows(decoded: DataFrame, key: str | None) -> DataFrame:
-    rows = decoded.where(F.col("error").isNull()).select(
-        _seq().alias("seq"),
-        "event_time",
-        F.current_timestamp().alias("ingest_time"),
-        "record_key",
-        "tombstone",
-        "record.*",
-    )
+    arrival = F.current_timestamp().alias("ingest_time")
+    sound = decoded.where(F.col("error").isNull())
+    rows = sound.select("seq", "event_time", arrival, "record_key", "tombstone", "record.*")
     return rows.withColumn(key, F.col("record_key")) if key else rows
 
 
 def _seq() -> Column:
+    """Null where the partition or the offset is too large for this numbering."""
     partition = F.col("topic_partition")
-    return F.when(
-        partition.between(0, MAX_PARTITIONS - 1), F.col("topic_offset") * MAX_PARTITIONS + partition
-    ).otherwise(F.raise_error(f"a topic has more than {MAX_PARTITIONS} partitions"))
+    number = F.try_add(F.try_multiply("topic_offset", F.lit(MAX_PARTITIONS)), partition)
+    return F.when(partition.between(0, MAX_PARTITIONS - 1), number)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.operators.changelog import earliest_by_key
+from latchwork.operators.joins import lookup
 from latchwork.schemas import USER_FIELDS
 from latchwork.sources.relational import FolderTable
 from latchwork.users.commands import (
@@ -81,8 +82,8 @@ def delete(accounts: DataFrame, commands: DataFrame) -> BulkResult:
 def fetch(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """Add to each request ``is_found`` and the fields of the user it asks for."""
     marked = accounts.select(F.lit(True).alias("is_found"), *accounts.columns)
-    answered = requests.join(marked, "user_id", "left").fillna({"is_found": False})
-    return answered.select(*requests.columns, *marked.drop("user_id").columns)
+    answered = lookup(requests, marked, ["user_id"], "left", spread_by="request_id")
+    return answered.fillna({"is_found": False})
 
 
 def _last_set(value: Column) -> Column:
@@ -90,5 +91,6 @@ def _last_set(value: Column) -> Column:
 
 
 def _not_found(accounts: DataFrame, commands: DataFrame) -> DataFrame:
-    unknown = commands.join(accounts, "user_id", "left_anti")
-    return unknown.select(*commands.columns, F.lit(NOT_FOUND).alias("outcome"))
+    known = accounts.select("user_id")
+    unknown = lookup(commands, known, ["user_id"], "left_anti", spread_by="seq")
+    return unknown.withColumn("outcome", F.lit(NOT_FOUND))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latchwork.operators.validation import missing_fields
+from latchwork.operators.validation import store_checked
 from latchwork.plans.scratch import scratch_folder
 from latchwork.schemas import USER_FIELDS
 from latchwork.sources.relational import FolderTable
-from latchwork.sources.routed_output import write_routed
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
 from latchwork.users import bulk, commands, feeds, records, replica, service
@@ -101,14 +100,12 @@ def store_user_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store complete and incomplete user records apart; returns the verdict on each."""
     user_events = Tables(spark, sf_dir).read("user_events")
-    is_valid = F.col("missing_fields") == ""
-    valid, rejected = write_routed(
-        user_events.withColumn("missing_fields", missing_fields(USER_FIELDS)),
-        ~is_valid,
-        f"{scratch_folder(spark, 'validation')}/user_events",
-    )
-    return valid.unionByName(rejected).select(
-        "seq", "user_id", is_valid.alias("is_valid"), "missing_fields"
+    valid, rejected = store_checked(user_events, USER_FIELDS, scratch_folder(spark, "validation"))
+    return valid.unionByName(rejected, allowMissingColumns=True).select(
+        "seq",
+        "user_id",
+        F.col("missing_fields").isNull().alias("is_valid"),
+        F.coalesce("missing_fields", F.lit("")).alias("missing_fields"),
     )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latchwork.operators.changelog import latest_by_key
 from latchwork.schemas import LOG_POSITION, USER_FIELDS, layout
 from latchwork.sources.keyed_table import KeyedTable
 from latchwork.sources.relational import DatabaseTable, FolderTable, TableTarget
@@ -39,9 +38,7 @@ class UserReplica:
 
     def merge(self, records: DataFrame, batch_id: int) -> None:
         """Keep, for each user in the batch, the newer of the stored and the arriving record."""
-        stored = self._table.rows_for(records, before=batch_id)
-        newest = latest_by_key(records.unionByName(stored), ["user_id"], ["event_time", "seq"])
-        self._table.upsert(newest, batch_id)
+        self._table.keep_latest(records, batch_id, ["event_time", "seq"])
 
     def read(self) -> DataFrame:
         """The existing users; ``last_seq`` is the record that each comes from, if any."""

@@ -118,6 +118,12 @@ def test_a_continuous_query_stores_unnamed_columns_under_the_default_limit(spark
     assert len(changes.read().collect()) == 5
 
 
+def test_a_continuous_query_refuses_a_computed_limit(spark, awkward):
+    job = StreamJob.in_scratch(spark, "test")
+    with pytest.raises(StatementError, match="final number or ALL"):
+        start_push_query(job, Tables(spark, awkward), "SELECT * FROM login_stream LIMIT 1 + 1")
+
+
 def test_the_burst_watch_emits_ten_true_bursts(spark, sample):
     sql = f"SELECT user_id, window_start, failed_count FROM ({definition('fraud_alerts')})"
     alerts = run_sql(sample, sql).to_pylist()

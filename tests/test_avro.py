@@ -110,7 +110,8 @@ def test_nulls_nan_and_negative_zero_survive_the_trip_through_spark(spark):
 
 def test_schemas_that_cannot_be_used_are_refused():
     nested = {"fields": [{"name": "tags", "type": {"type": "array", "items": "string"}}]}
-    with pytest.raises(SchemaError, match="only string, long and double"):
-        encode_record(1, RecordSchema.from_json(json.dumps(nested)))
-    with pytest.raises(SchemaError, match="not the Avro schema"):
-        RecordSchema.from_json('"string"')
+    for document in (nested, "string"):
+        with pytest.raises(SchemaError, match="only string, long and double"):
+            encode_record(1, RecordSchema.from_json(json.dumps(document)))
+    with pytest.raises(SchemaError, match="not an Avro schema"):
+        RecordSchema.from_json('{"fields": [{"name": "untyped"}]}')

@@ -5,7 +5,8 @@ import pytest
 from latchwork.cli import streams
 from latchwork.cli.main import main
 from latchwork.fraud.live import alert_table
-from tests.support.compare import assert_same_rows, rows_of
+from latchwork.users.replica import load_users, user_table_at
+from tests.support.compare import assert_same_rows, rows_of, table_rows
 
 pytestmark = pytest.mark.usefixtures("spark", "few_partitions")
 
@@ -57,12 +58,20 @@ def test_made_up_tables_feed_the_other_commands(spark, tmp_path, capsys):
     assert "ENG Department" in capsys.readouterr().out
 
 
+def test_storing_the_users_twice_leaves_each_once(spark, awkward, tmp_path):
+    for _ in range(2):
+        run("store-users", "--tables", awkward, "--target", tmp_path)
+    stored = load_users(spark, user_table_at(str(tmp_path)))
+    assert stored.count() == len(table_rows(awkward, "user_accounts"))
+
+
 @pytest.mark.parametrize(
     "command",
     [
         "active-users",
         "archive",
         "export-logins",
+        "validate-users",
         "bulk-change --op patch",
         "publish-changes",
         "publish-users",

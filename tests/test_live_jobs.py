@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from latchwork.enrichment import live as enrichment
+from latchwork.enrichment.raw_topics import start_raw_enrichment
 from latchwork.errors import NotReadyError
 from latchwork.fraud import live as fraud
 from latchwork.fraud.queries import stream_drop_late
@@ -15,6 +16,7 @@ from latchwork.logins.feeds import start_failure_feed
 from latchwork.logins.sessions import start_sessions
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import STATE_SETTINGS, StreamJob
+from tests.support.avro import framed
 from tests.support.compare import rows_of, table_rows
 from tests.support.tables import at, frame, logged, login, profile, risk, write_tables
 
@@ -158,6 +160,31 @@ def test_running_enrichment_sees_table_changes_and_lets_go_of_old_rows(spark, si
         assert {row.value.user_id for row in state.collect()} == {kept}
 
 
+def test_join_state_survives_a_batch_that_finds_the_risk_table_empty(spark, site, sample):
+    def message(topic, key, schema_id, values):
+        row = logged(at("12:00"), topic=topic, record_key=key, payload=framed(schema_id, values))
+        return row | {"topic_partition": 0, "topic_offset": row["seq"]}
+
+    site.add(schema_versions=table_rows(sample, "schema_versions"))
+    user = message("user-events", "a", 4, list(profile("a").values()))
+    rating = message("country-risk-events", "RU", 1, ["RU", "HIGH"])
+    failure = message("login-events", "a", 3, ["l1", "a", "FAILED", "TABLET", "10.0.0.1", 0])
+    for delivery in ([user], [rating, failure]):
+        site.add(topic_messages=delivery)
+        with site.job() as job:
+            enriched = start_raw_enrichment(job, site.tables)
+    assert [row.login_id for row in enriched.read().collect()] == ["l1"]
+
+
+def test_state_is_saved_even_if_a_batch_turns_out_to_need_no_rows(site):
+    for arriving, enrich in (("a", lambda rows: rows.limit(0)), ("ab", lambda rows: rows)):
+        site.add(login_events=[login(user, at("00:00")) for user in arriving])
+        with site.job() as job:
+            users = site.logins().select("user_id").dropDuplicates()
+            stored = job.store_stream("users", users, enrich)
+    assert stored.read().collect() == [("b",)]
+
+
 def test_risk_changes_apply_from_their_time_and_rewrite_nothing(site, running):
     stream = enrichment.start_risk_as_of(running, site.tables)
     for hour, level in (("01", "LOW"), ("02", "HIGH"), ("03", None)):

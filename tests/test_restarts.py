@@ -139,7 +139,7 @@ def test_enrichment(interrupted, assert_is):
 
 def test_raw_enrichment(awkward, interrupted):
     outputs = interrupted(lambda job, tables: raw_topics.start_raw_enrichment(job, tables, None))
-    assert_same_rows(raw_topics.read_output(outputs.topic.read()), expected.raw_activity(awkward))
+    assert_same_rows(outputs.read(), expected.raw_activity(awkward))
     inputs = decoded_messages(awkward, "login-events", "user-events", "country-risk-events")
     damaged = [
         {**message, "error": error}

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from latchwork.enrichment import activity, profiles
+from latchwork.plans.hot_keys import hottest_values
 from latchwork.rules import DEFAULT_LATENESS, SALARY_LIMIT
 from latchwork.schemas import LOG_POSITION, USER_STREAM
 from latchwork.sources.batch_log import BatchLog
@@ -50,15 +51,18 @@ def start_activity(
 ) -> BatchLog:
     """Join the login and user streams within an hour, add country risk, and store the pairs.
 
-    The join holds each row for the hour plus ``lateness``. ``shared_accounts`` names users with
-    too much traffic for one task; it must stay the same for the life of the job.
+    The join holds each row for the hour plus ``lateness``. Users with too much traffic for one
+    task are spread over several. Who they are is settled at the first start: those who stand out
+    in the logins so far, and any ``shared_accounts``.
     """
+    busy = job.decide_once(
+        "busy_accounts",
+        lambda: [*shared_accounts, *hottest_values(tables.read("login_events"), "user_id")],
+    )
     logins = activity.login_side(tables.stream("login_events"))
     users = activity.user_side(tables.stream("user_events", USER_STREAM))
     pairs = activity.pair_logins(
-        with_lateness(logins, lateness),
-        with_lateness(users, lateness),
-        shared_accounts=shared_accounts,
+        with_lateness(logins, lateness), with_lateness(users, lateness), shared_accounts=busy
     )
 
     def add_risk(batch: DataFrame) -> DataFrame:

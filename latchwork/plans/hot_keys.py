@@ -76,9 +76,8 @@ class HotKeys:
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
     def _sample_fences(self, rows: DataFrame) -> dict[int, list[list[int]]]:
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         sample = (
-            rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
+            _thin_sample(rows)
             .select(self._position.alias("position"), F.rand(seed=1 << 32).alias("draw"))
             .repartition(_THINNING_TASKS, "draw")
             .orderBy("draw")
@@ -94,6 +93,18 @@ class HotKeys:
         return {row.key: row.positions[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE] for row in hot}
 
 
+def hottest_values(rows: DataFrame, key: str, most: int = 64) -> list:
+    """Up to ``most`` of the non-null values of ``key`` that hold more than a slice of rows."""
+    counts = _thin_sample(rows).where(F.col(key).isNotNull()).groupBy(key).count()
+    hot = counts.where(F.col("count") > SAMPLES_PER_SLICE).orderBy(F.desc("count"))
+    return [row[key] for row in hot.take(most)]
+
+
+def _thin_sample(rows: DataFrame) -> DataFrame:
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
+
+
 def _constant(values: list, kind: str) -> Column:
     """A literal array, sent as one string because ``lit`` makes a JVM call per element."""
     return F.from_json(F.lit(json.dumps(values)), kind)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from latchwork.functions.time import duration_text
 from latchwork.plans.broadcast import estimated_bytes
 from latchwork.plans.scratch import scratch_folder
-from latchwork.session import default_settings
+from latchwork.session import default_settings, is_local
 from latchwork.sources.batch_log import BatchLog, read_through
 from latchwork.sources.files import Folder
 from latchwork.sources.keyed_table import KeyedTable
@@ -72,7 +73,7 @@ class StreamJob:
         """Start a stage that calls ``handle`` with each batch, again if the batch was cut short."""
         checkpoint = self.checkpoint_of(stage)
         writer = rows.writeStream.queryName(checkpoint).outputMode(mode).foreachBatch(handle)
-        with default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, self._settings()):
             self.stages[stage] = self._paced(writer).start(checkpointLocation=checkpoint)
         return self.stages[stage]
 
@@ -105,6 +106,13 @@ class StreamJob:
         self.each_batch(name, aggregate, table.upsert, mode="update")
         return table
 
+    def decide_once(self, name: str, decide: Callable[[], list]) -> list:
+        """A choice that shapes the job's state: made at the first start, and recalled after."""
+        progress, file = Folder(self.spark, self.progress), f"{name}.json"
+        if not (progress / file).exists():
+            progress.write_text(file, json.dumps(decide()))
+        return json.loads(progress.read_text(file))
+
     def checkpoint_of(self, stage: str) -> str:
         """The checkpoint folder of a stage, which is also the name of its query."""
         return f"{self.progress}/{stage}"
@@ -149,6 +157,13 @@ class StreamJob:
         finally:
             self.stop()
 
+    def _settings(self) -> dict[str, str]:
+        """Stateful batches are never coalesced, and one machine has no use for 200 state stores."""
+        if not is_local(self.spark):
+            return STATE_SETTINGS
+        cores = self.spark.sparkContext.defaultParallelism
+        return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+
     def _paced(self, writer: DataStreamWriter) -> DataStreamWriter:
         if self.every is None:
             return writer.trigger(availableNow=True)

@@ -14,6 +14,7 @@ from latchwork.fraud.raw_detector import start_raw_detector
 from latchwork.logins.daily_totals import start_daily_totals
 from latchwork.logins.feeds import start_failure_feed
 from latchwork.logins.sessions import start_sessions
+from latchwork.plans.hot_keys import SLICE_ROWS_SETTING
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import STATE_SETTINGS, StreamJob
 from tests.support.avro import framed
@@ -160,6 +161,28 @@ def test_running_enrichment_sees_table_changes_and_lets_go_of_old_rows(spark, si
         assert {row.value.user_id for row in state.collect()} == {kept}
 
 
+def test_the_join_spreads_a_busy_account_and_keeps_to_that_choice(spark, site, configure):
+    configure({SLICE_ROWS_SETTING: "8"})
+    deliveries = [
+        {"login_events": [login(user, at("12:00")) for user in "a" * 40 + "b"]},
+        {
+            "login_events": [login("b", at("12:00")) for _ in range(40)],
+            "user_events": [logged(at("12:00"), **profile("a"))],
+        },
+    ]
+    site.add(country_risk_events=[risk("RU", "HIGH", at("00:00"))])
+    site.add(user_events=[logged(at("12:00"), **profile("b"))])
+    for delivery in deliveries:
+        site.add(**delivery)
+        with site.job() as job:
+            activity = enrichment.start_activity(job, site.tables)
+    assert dict(activity.read().groupBy("user_id").count().collect()) == {"a": 40, "b": 41}
+    reader = spark.read.format("statestore").option("joinSide", "left")
+    state = reader.load(job.checkpoint_of("user_activity_stream"))
+    places = state.select("value.user_id", "partition_id").distinct().collect()
+    assert Counter(user_id for user_id, _ in places) == {"a": 2, "b": 1}
+
+
 def test_join_state_survives_a_batch_that_finds_the_risk_table_empty(spark, site, sample):
     def message(topic, key, schema_id, values):
         row = logged(at("12:00"), topic=topic, record_key=key, payload=framed(schema_id, values))

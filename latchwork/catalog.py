@@ -31,5 +31,7 @@ def all_queries() -> dict[str, Query]:
 def sql_definition(query: Query) -> str | None:
     """The SQL that states a query's result, if there is any."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -1,5 +1,6 @@
 """Small expressions over numbers, identifiers and field names."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
@@ -31,3 +32,8 @@ def uuid_from(text: Column) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in order and joined by commas; empty text if none does."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+
+
+def constant(values: list, kind: str) -> Column:
+    """A literal array, sent as one string because ``lit`` makes a JVM call per element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)

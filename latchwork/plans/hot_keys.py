@@ -4,12 +4,14 @@ A thin random sample of the rows decides only *how* the work is divided. Results
 on it, and keys that it does not single out are processed whole, in the ordinary way.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.functions.values import constant
+from latchwork.plans.broadcast import is_small
+
 SLICE_ROWS_SETTING = "spark.latchwork.sliceRows"
 DEFAULT_SLICE_ROWS = 25_000
 
@@ -53,7 +55,7 @@ class HotKeys:
         position = F.when(self.is_hot(), self._position)
         rows = rows.withColumns({"_position": position, name: F.lit(0)})
         for bit in reversed(range(len(fences).bit_length())):
-            level = _constant(fences[(1 << bit) - 1 :: 2 << bit], "array<array<bigint>>")
+            level = constant(fences[(1 << bit) - 1 :: 2 << bit], "array<array<bigint>>")
             passed = F.when(F.col("_position") >= F.get(level, node), 1).otherwise(0)
             rows = rows.withColumn(name, 2 * node + passed)
         return rows.drop("_position")
@@ -67,8 +69,8 @@ class HotKeys:
         if not self:
             return rows.join(lookup, self.keys, how)
         counts = F.map_from_arrays(
-            _constant(list(self._fences), "array<bigint>"),
-            _constant([len(fences) + 1 for fences in self._fences.values()], "array<bigint>"),
+            constant(list(self._fences), "array<bigint>"),
+            constant([len(fences) + 1 for fences in self._fences.values()], "array<bigint>"),
         )
         salts = F.when(self.is_hot(), counts[self._key]).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
@@ -93,6 +95,18 @@ class HotKeys:
         return {row.key: row.positions[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE] for row in hot}
 
 
+def skewed_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
+    """Join ``rows``, in which some keys may be hot, to a ``lookup`` with few rows per key.
+
+    A small lookup is broadcast; otherwise the join is salted as in ``HotKeys.join``.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return HotKeys(rows, keys).join(rows, lookup, how, spread_by)
+
+
 def hottest_values(rows: DataFrame, key: str, most: int = 64) -> list:
     """Up to ``most`` of the non-null values of ``key`` that hold more than a slice of rows."""
     counts = _thin_sample(rows).where(F.col(key).isNotNull()).groupBy(key).count()
@@ -103,8 +117,3 @@ def hottest_values(rows: DataFrame, key: str, most: int = 64) -> list:
 def _thin_sample(rows: DataFrame) -> DataFrame:
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
-
-
-def _constant(values: list, kind: str) -> Column:
-    """A literal array, sent as one string because ``lit`` makes a JVM call per element."""
-    return F.from_json(F.lit(json.dumps(values)), kind)

@@ -21,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._system.exists(self._path)
@@ -49,13 +54,17 @@ class Folder:
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
     def write_text(self, name: str, text: str) -> None:
+        """Add a small text file to the folder, unless it has one of that name."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file to the folder, unless it has one of that name."""
         target = self / name
         if target.exists():
             return
         staged = self.staging()
         with closing(self._system.create(staged._path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         staged.publish_as(target)
 
     def read_text(self, name: str) -> str:

@@ -7,6 +7,7 @@ found next to a long advert or comment, and sentences of the template are left o
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import takewhile
 
 from latchwork.llm.html_tree import ROOT, TEXT, Node
 from latchwork.llm.wrappers import GROUPS, PROSE, Term, all_terms
@@ -43,9 +44,13 @@ class _Page:
         self._parent: dict[Term, Term] = {}
         self._weight: dict[Term, float] = {}
         self._in_page: set[Term] = set()
-        self._varying: set[Term] = set()
         self._headed: set[Term] = set()
-        for term in reversed(all_terms(wrapper)):
+        terms = all_terms(wrapper)
+        prose = (term for term in terms if term.label == PROSE)
+        longest = max(prose, key=lambda term: term.characters - term.linked, default=wrapper)
+        # A site may have one page, or only copies of one. Then fixed text is no sign of a template.
+        self._has_many_articles = wrapper.digest is None and longest.digest is None
+        for term in reversed(terms):
             self._sum_up(term)
 
     def article(self) -> list[Node]:
@@ -58,28 +63,27 @@ class _Page:
         return sorted(blocks, key=lambda block: block.place)
 
     def _sum_up(self, term: Term) -> None:
-        weight = 0.0
-        if term.label == TEXT:
-            is_fixed = term.digest is not None and term.matches > 2
-            weight = (term.characters - term.linked) * (_FIXED_TEXT_WEIGHT if is_fixed else 1.0)
-            if term.blocks:
-                self._in_page.add(term)
-            if term.digest is None:
-                self._varying.add(term)
-        for child in term.children:
-            self._parent[child] = term
-            weight += self._weight[child]
-            for marked in (self._in_page, self._varying, self._headed):
-                if child in marked:
-                    marked.add(term)
-        if term.tag == "h1" and (term in self._varying or self._root.matches <= 2):
+        unlinked = term.characters - term.linked
+        if _is_fixed(term):
+            self._weight[term] = _FIXED_TEXT_WEIGHT * unlinked
+        elif term.label == TEXT:
+            self._weight[term] = unlinked
+        else:
+            self._weight[term] = sum(map(self._weight.get, term.children))
+        if term.blocks or not self._in_page.isdisjoint(term.children):
+            self._in_page.add(term)
+        is_headline = term.tag == "h1" and not (self._has_many_articles and _is_fixed(term))
+        if is_headline or not self._headed.isdisjoint(term.children):
             self._headed.add(term)
-        self._weight[term] = weight
+        self._parent.update(dict.fromkeys(term.children, term))
 
     def _is_furniture(self, term: Term) -> bool:
         """A name is not believed of the element that holds the headline and most of the text."""
-        holds_article = term in self._headed and 2 * self._weight[term] > self._weight[self._root]
-        return _is_named_furniture(term.label) and not holds_article
+        if not _is_named_furniture(term.label):
+            return False
+        has_most_weight = 2 * self._weight[term] > self._weight[self._root]
+        has_most_text = has_most_weight or 2 * term.characters > self._root.characters
+        return not (term in self._headed and has_most_text)
 
     def _parts(self, term: Term) -> Iterator[Term]:
         """The groups of running text and the elements directly inside an element."""
@@ -110,7 +114,7 @@ class _Page:
         yield term, bonus * amount / term.matches
 
     def _follows_headline(self, term: Term) -> bool:
-        """Whether the element holds the headline, or comes right after a part that is little else."""
+        """Whether the element holds the headline, or closely follows a box that does."""
         if term is self._root or term in self._headed:
             return term in self._headed
         siblings = self._parent[term].children
@@ -143,26 +147,21 @@ class _Page:
                 yield from self._content(part, region)
 
     def _is_clutter(self, term: Term, region: Term) -> bool:
-        """Fixed sentences, boxes of links, and lists of records that trail the running text."""
-        if term.label == TEXT:
-            often = term.matches >= max(_FIXED_EVIDENCE, region.matches / 2)
-            is_minor = 4 * term.characters < region.characters and region in self._varying
-            return term.digest is not None and often and is_minor and self._container(term).tag != "h1"
-        if term.tag not in ("div", "section", "ul", "ol"):
+        """Sentences of the template, boxes of links, and lists of records after the text."""
+        if self._has_many_articles and _is_fixed(term):
+            return 2 * term.matches >= region.matches and 4 * term.characters < region.characters
+        if term.tag not in ("div", "section", "ul", "ol") or term in self._headed:
             return False
         return 2 * term.linked > term.characters or self._is_appendix(term)
 
     def _is_appendix(self, term: Term) -> bool:
         """Readers' comments: repeated boxes that follow the paragraphs of the article proper."""
-        if term.tag not in ("div", "section"):
-            return False
-        siblings = self._parent[term].children
-        prose = [place for place, other in enumerate(siblings) if _has_paragraphs(other)]
-        if not prose or siblings.index(term) < prose[-1]:
+        boxes = (part for part in self._parts(term) if part.tag in ("div", "article"))
+        if term.tag not in ("div", "section") or not any(map(self._is_section, boxes)):
             return False
-        boxes = [part for part in self._parts(term) if part.tag in ("div", "article")]
-        is_lesser = self._weight[term] < 4 * sum(self._weight[siblings[place]] for place in prose)
-        return is_lesser and any(self._is_section(box) for box in boxes)
+        before = list(takewhile(lambda part: part is not term, self._parts(self._container(term))))
+        paragraphs = sum(self._weight[part] for part in before if _has_paragraphs(part))
+        return self._weight[term] < 4 * paragraphs
 
     def _headline(self, region: Term, first_place: int) -> list[Node]:
         """The nearest top-level heading before the text, if it stands in a box of its own."""
@@ -179,6 +178,10 @@ class _Page:
         return sorted(found, key=lambda block: block.place)[-1:]
 
 
+def _is_fixed(term: Term) -> bool:
+    return term.digest is not None and term.matches >= _FIXED_EVIDENCE
+
+
 def _has_paragraphs(term: Term) -> bool:
     return term.label == PROSE and any(member.tag == "p" for member in term.children)
 

@@ -34,8 +34,8 @@ _MAX_ALIGNMENT_CELLS = 10_000
 class Term:
     """A text, an element or a group in a wrapper, with statistics of all that it has matched.
 
-    A text has the ``digest`` of its content while that has been the same everywhere; with None it
-    is a slot. ``blocks`` are the texts that it matched in a page that is being extracted.
+    A term has the ``digest`` of its texts while those have been the same in every match, and a text
+    without one is a slot. ``blocks`` is what a text matched in a page that is being extracted.
     """
 
     label: str
@@ -80,20 +80,23 @@ def describe(node: Node, keep_blocks: bool = False) -> Term:
     if node.tag == TEXT:
         digest = xxhash.xxh3_64_intdigest(node.text.encode())
         blocks = [node] if keep_blocks else []
-        return Term(TEXT, [], False, False, 1, len(node.text), node.linked, digest, blocks)
+        size = len(node.text)
+        return Term(TEXT, characters=size, linked=node.linked, digest=digest, blocks=blocks)
     terms: list[Term] = []
-    characters = linked = 0
+    characters = linked = digest = 0
     for child in node.children:
         term = describe(child, keep_blocks)
+        digest = hash((digest, term.digest))
         characters += term.characters
         linked += term.linked
         if child.tag not in _PROSE_TAGS:
             terms.append(term)
             continue
         if not terms or terms[-1].label != PROSE:
-            terms.append(Term(PROSE, repeated=True))
+            terms.append(Term(PROSE, repeated=True, digest=0))
+        terms[-1].digest = hash((terms[-1].digest, term.digest))
         _add_member(terms[-1], term)
-    return Term(node.label, _fold_lists(terms), characters=characters, linked=linked)
+    return Term(node.label, _fold_lists(terms), characters=characters, linked=linked, digest=digest)
 
 
 def generalize(wrapper: Term, other: Term) -> Term:
@@ -101,15 +104,14 @@ def generalize(wrapper: Term, other: Term) -> Term:
     wrapper.optional |= other.optional
     wrapper.repeated |= other.repeated
     wrapper.matches += other.matches
+    if wrapper.digest != other.digest:
+        wrapper.digest = None
     if wrapper.label in GROUPS:
         return reduce(_add_member, other.children, wrapper)
     wrapper.characters += other.characters
     wrapper.linked += other.linked
-    if wrapper.label == TEXT:
-        wrapper.blocks += other.blocks
-        if wrapper.digest != other.digest:
-            wrapper.digest = None
-    else:
+    wrapper.blocks += other.blocks
+    if wrapper.label != TEXT:
         wrapper.children = _align(wrapper.children, other.children)
     return wrapper
 

@@ -1,12 +1,14 @@
 """A table of each user's logins per day, kept current as rows arrive, however late."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latchwork.functions.logins import has_user, is_failure, is_success
 from latchwork.functions.time import utc_date
 from latchwork.schemas import DATE, LONG, STRING, TIMESTAMP, layout
-from latchwork.sources.dated_table import DatedTable
+from latchwork.sources.dated_table import DatedFolders
 from latchwork.streaming.job import StreamJob
 
 DAILY_TOTAL = layout(
@@ -20,20 +22,43 @@ DAILY_TOTAL = layout(
 )
 
 
-def totals_table(spark: SparkSession, output: str) -> DatedTable:
-    """The table that ``start_daily_totals`` keeps under ``output``."""
-    return DatedTable(spark, f"{output}/daily_totals", DAILY_TOTAL)
+class DailyTotals:
+    """The table under ``output``. Totals add up, so a batch stores its own and reads nothing.
+
+    A day is its last merged version plus the additions since. It is merged anew once it has
+    ``merge_after`` of those, so the odd late row does not rewrite a finished day.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, merge_after: int = 64):
+        self.merged = DatedFolders(spark, f"{output}/daily_totals/merged", DAILY_TOTAL)
+        self.additions = DatedFolders(spark, f"{output}/daily_totals/additions", DAILY_TOTAL)
+        self._merge_after = merge_after
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """One row per day and user, optionally of some ISO dates."""
+        days = self.additions.days() if days is None else days
+        merged = {day: self.merged.versions_of(day)[-1:] for day in days}
+        pending = {day: self._added_after(day, merged[day]) for day in days}
+        return _add_up(self.merged.read(merged).unionByName(self.additions.read(pending)))
 
+    def add(self, totals: DataFrame, batch_id: int) -> None:
+        """Add a batch's partial totals to their days; adding a batch again changes nothing."""
+        days = self.additions.write(_add_up(totals), batch_id)
+        due = [
+            day
+            for day in days
+            if len(self._added_after(day, self.merged.versions_of(day))) >= self._merge_after
+        ]
+        if due:
+            self.merged.write(self.read(due), batch_id)
 
-def start_daily_totals(job: StreamJob, logins: DataFrame) -> DatedTable:
-    """Merge each batch into the days that it touches; other days are neither read nor written."""
-    table = totals_table(job.spark, job.output)
+    def _added_after(self, day: str, merged: list[int]) -> list[int]:
+        return [n for n in self.additions.versions_of(day) if n > max(merged, default=-1)]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("event_date").distinct().collect()
-        stored = table.read([day.isoformat() for (day,) in touched], before=batch_id)
-        table.replace_days(_add_up(batch.unionByName(stored)), version=batch_id)
 
+def start_daily_totals(job: StreamJob, logins: DataFrame) -> DailyTotals:
+    """Add each batch to the days that it touches; other days are neither read nor written."""
+    table = DailyTotals(job.spark, job.output)
     single_logins = logins.where(has_user()).select(
         utc_date("event_time").alias("event_date"),
         "user_id",
@@ -43,7 +68,7 @@ def start_daily_totals(job: StreamJob, logins: DataFrame) -> DatedTable:
         F.col("event_time").alias("first_login"),
         F.col("event_time").alias("last_login"),
     )
-    job.each_batch("daily_totals", single_logins, merge)
+    job.each_batch("daily_totals", single_logins, table.add)
     return table
 
 

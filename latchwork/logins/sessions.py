@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latchwork.functions.logins import has_user, is_failure, is_success
-from latchwork.functions.time import shifted, window_start
+from latchwork.functions.time import earliest, shifted, window_start
 from latchwork.operators.union import union_tagged
 from latchwork.schemas import LONG, STRING, TIMESTAMP, layout
 from latchwork.sources.keyed_table import KeyedTable
@@ -27,11 +27,13 @@ SESSION = layout(
 
 def start_sessions(job: StreamJob, logins: DataFrame, gap: timedelta = SESSION_GAP) -> KeyedTable:
     """Keep a table of sessions. A gap of more than ``gap`` starts a new one."""
-    table = KeyedTable(job.spark, f"{job.output}/sessions", SESSION, ["user_id", "session_start"])
+    path, keys = f"{job.output}/sessions", ["user_id", "session_start"]
+    table = KeyedTable(job.spark, path, SESSION, keys, time="session_end", bucket_by=["user_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = _fragments(batch, gap)
-        theirs = table.rows_for(batch.select("user_id"), before=batch_id)
+        since = shifted(earliest(batch, "event_time"), -gap)
+        theirs = table.rows_for(batch.select("user_id"), before=batch_id, since=since)
         stored = _within_reach(theirs, arrived, gap)
         table.upsert(_joined_up(arrived, stored, gap), batch_id)
 
@@ -57,9 +59,9 @@ def _fragments(logins: DataFrame, gap: timedelta) -> DataFrame:
 
 def _within_reach(sessions: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
     """The stored sessions that end late enough for the arriving rows to touch them."""
-    earliest = arrived.groupBy("user_id").agg(F.min("session_start").alias("earliest"))
+    firsts = arrived.groupBy("user_id").agg(F.min("session_start").alias("earliest"))
     near = shifted("session_end", gap) >= F.col("earliest")
-    return sessions.join(earliest, "user_id").where(near).drop("earliest")
+    return sessions.join(firsts, "user_id").where(near).drop("earliest")
 
 
 def _joined_up(arrived: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +17,24 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Without this, Spark neither merges small partitions nor splits skewed ones in a cached plan.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_lifetime: ContextVar[ExitStack | None] = ContextVar("scratch_lifetime", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the application ends, or an enclosing ``short_lived_scratch`` does.
+    """
     root = Folder(spark, _shared_root(spark))
-    return root.make_temporary_child(f"{label}-{uuid.uuid4().hex}").path
+    return root.make_temporary_child(f"{label}-{uuid.uuid4().hex}", _lifetime.get()).path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, as a stream's batch must."""
+    with ExitStack() as lifetime:
+        lifetime.callback(_lifetime.reset, _lifetime.set(lifetime))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A stored stream: a Parquet folder that grows by whole, numbered batches."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,13 +15,16 @@ class BatchLog:
 
     A batch appears by one rename, and writing it again does nothing. That turns the
     at-least-once calls of ``foreachBatch`` into exactly-once output, and any Parquet reader
-    can use the folder as it is.
+    can use the folder as it is. ``split_by`` names columns that divide a batch into sub-folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, split_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
+        self.split_by = list(split_by)
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, in order."""
@@ -35,16 +38,31 @@ class BatchLog:
         """The folder of one batch."""
         return f"{self.folder.path}/{BATCH}={batch_id}"
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as a batch, unless that batch is already there."""
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is stored."""
+        return Folder(self.spark, self.path_of(batch_id)).exists()
+
+    def append(
+        self, rows: DataFrame, batch_id: int, notes: Mapping[str, str] | None = None
+    ) -> None:
+        """Store ``rows`` as a batch, unless that batch is already there.
+
+        ``notes`` are small files that appear with it; their names start with an underscore.
+        """
         target = Folder(self.spark, self.path_of(batch_id))
         if target.exists():
             read_through(rows)
             return
         staged = self.folder.staging()
-        write_parquet(in_layout(rows, self.schema), staged.path)
+        write_parquet(in_layout(rows, self.schema), staged.path, self.split_by)
+        for name, text in (notes or {}).items():
+            staged.write_text(name, text)
         staged.publish_as(target)
 
+    def note(self, batch_id: int, name: str) -> str:
+        """One of the notes that a batch was stored with."""
+        return Folder(self.spark, self.path_of(batch_id)).read_text(name)
+
     def read(self, before: int | None = None) -> DataFrame:
         """All stored rows, or those of the batches numbered below ``before``."""
         batches = [number for number in self.batches() if before is None or number < before]
@@ -54,13 +72,20 @@ class BatchLog:
         """The rows of one stored batch."""
         return read_events(self.spark, self.path_of(batch_id), self.schema)
 
-    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of some batches, with their number in the column ``batch``."""
+    def read_numbered(self, batches: Sequence[int], parts: Collection | None = None) -> DataFrame:
+        """The rows of some batches, with their number in the column ``batch``.
+
+        With ``parts``, only those values of the first ``split_by`` column are listed and read.
+        """
         schema = extended(self.schema, **{BATCH: LONG})
-        if not batches:
+        paths = list(map(self.path_of, batches))
+        if parts is not None:
+            wanted = {f"{self.split_by[0]}={part}" for part in parts}
+            found = {path: wanted.intersection(Folder(self.spark, path).names()) for path in paths}
+            paths = [f"{path}/{name}" for path, names in found.items() for name in names]
+        if not paths:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self.path_of, batches))
+        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
     def stream(self) -> DataFrame:
         """The log as the input of another job, from its first batch on."""

@@ -1,6 +1,7 @@
-"""A table laid out by day, in which whole days are replaced."""
+"""Tables that are laid out by day, in numbered versions."""
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,11 +13,14 @@ DAY = "event_date"
 VERSION = "version"
 
 
-class DatedTable:
-    """Rows under ``path/event_date=<day>/version=<n>``; a day's highest version is its content.
+def write_manifest(table: Folder, version: int, current: Sequence[str]) -> None:
+    """Tell outside readers which sub-folders make up a table; the last manifest by name holds."""
+    (table / "_manifests").write_text(f"{version:012d}.json", json.dumps(sorted(current)))
+
+
+class DatedFolders:
+    """Rows under ``path/event_date=<day>/version=<n>``. Each such folder appears by one rename.
 
-    Replacing a day adds a version by one rename, so a reader never finds a day missing or half
-    written, and a failed run loses nothing. Older versions are left to the storage's retention.
     ``split_by`` names columns that divide a version into further folders.
     """
 
@@ -28,42 +32,67 @@ class DatedTable:
         self.schema = schema
         self.split_by = list(split_by)
 
-    def versions(
-        self, days: Collection[str] | None = None, before: int | None = None
-    ) -> dict[str, int]:
-        """The highest version of each stored day, optionally of some days and below a limit."""
-        found = {}
-        for day in self.folder.partition_values(DAY) if days is None else days:
-            numbers = map(int, (self.folder / f"{DAY}={day}").partition_values(VERSION))
-            visible = [number for number in numbers if before is None or number < before]
-            if visible:
-                found[day] = max(visible)
-        return found
-
-    def read(self, days: Collection[str] | None = None, before: int | None = None) -> DataFrame:
-        """The table's rows, optionally of some ISO dates and as they were before a version."""
-        paths = [self._version(day, n).path for day, n in self.versions(days, before).items()]
+    def days(self) -> list[str]:
+        """The ISO dates that have any version."""
+        return self.folder.partition_values(DAY)
+
+    def versions_of(self, day: str) -> list[int]:
+        """A day's versions, in order."""
+        return sorted(map(int, (self.folder / f"{DAY}={day}").partition_values(VERSION)))
+
+    def read(self, versions: Mapping[str, Sequence[int]]) -> DataFrame:
+        """The rows of the given versions of each day."""
+        root = self.folder.path
+        paths = [f"{root}/{_name(day, n)}" for day, numbers in versions.items() for n in numbers]
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
         return reader.parquet(*paths).select(self.schema.names)
 
-    def replace_days(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the content of the days they cover, and leave all other days alone.
-
-        A streaming job passes its batch number as ``version``; days that already have that
-        version are then skipped, so a repeated batch changes nothing.
-        """
-        if version is None:
-            version = max(self.versions().values(), default=-1) + 1
+    def write(self, rows: DataFrame, version: int) -> list[str]:
+        """Store rows as a version of their days, unless a day has it; returns those days."""
         staged = self.folder.staging()
         folders = [DAY, *self.split_by]
         balanced = rows.select(self.schema.names).hint("rebalance", *folders)
         write_parquet(balanced, staged.path, folders)
-        for day in staged.partition_values(DAY):
-            target = self._version(day, version)
+        days = staged.partition_values(DAY)
+        for day in days:
+            target = self.folder / _name(day, version)
             if not target.exists():
                 (staged / f"{DAY}={day}").publish_as(target)
+        return days
+
+
+class DatedTable:
+    """Dated folders in which a day's highest version is its content.
+
+    Replacing a day adds a version, so a reader never finds a day missing or half written, and a
+    failed run loses nothing. Older versions are left to the storage's retention. Readers that do
+    not use this class take the current folders from the last file in ``_manifests``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, split_by: Sequence[str] = ()
+    ):
+        self._folders = DatedFolders(spark, path, schema, split_by)
+
+    def versions(self, days: Collection[str] | None = None) -> dict[str, int]:
+        """The highest version of each stored day, optionally of some days."""
+        wanted = self._folders.days() if days is None else days
+        return {day: stored[-1] for day in wanted if (stored := self._folders.versions_of(day))}
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, optionally of some ISO dates."""
+        return self._folders.read({day: [number] for day, number in self.versions(days).items()})
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the days they cover, and leave all other days alone."""
+        current = self.versions()
+        version = max(current.values(), default=-1) + 1
+        if days := self._folders.write(rows, version):
+            current |= dict.fromkeys(days, version)
+            write_manifest(self._folders.folder, version, [_name(*day) for day in current.items()])
+
 
-    def _version(self, day: str, version: int) -> Folder:
-        return self.folder / f"{DAY}={day}/{VERSION}={version}"
+def _name(day: str, version: int) -> str:
+    return f"{DAY}={day}/{VERSION}={version}"

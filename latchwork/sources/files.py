@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from contextlib import ExitStack, closing
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
@@ -72,13 +72,19 @@ class Folder:
         with closing(self._system.open((self / name)._path)) as stream:
             return stream.readAllBytes().decode()
 
-    def make_temporary_child(self, name: str) -> Folder:
-        """Create a sub-folder that does not exist yet, to be removed when the application ends."""
+    def make_temporary_child(self, name: str, until: ExitStack | None = None) -> Folder:
+        """Create a sub-folder that does not exist yet.
+
+        It is removed when ``until`` closes, or else when the application ends.
+        """
         child = self / name
         if child.exists():
             raise FileExistsError(child.path)
         child.make()
-        self._system.deleteOnExit(child._path)
+        if until is None:
+            self._system.deleteOnExit(child._path)
+        else:
+            until.callback(self._system.delete, child._path, True)
         return child
 
     def staging(self) -> Folder:

@@ -1,6 +1,8 @@
 """A table with a primary key that micro-batches keep current."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,26 +11,48 @@ from pyspark.sql.types import StructType
 from latchwork.functions.time import earliest
 from latchwork.operators.changelog import latest_by_key
 from latchwork.plans.broadcast import estimated_bytes
-from latchwork.schemas import BOOLEAN, extended
+from latchwork.schemas import BOOLEAN, INT, extended
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.tables import BATCH, no_rows
 
+BUCKET_BYTES_SETTING = "spark.latchwork.bucketBytes"
+DEFAULT_BUCKET_BYTES = 32 * 1024 * 1024
+
+# Beyond this many buckets they grow instead. It bounds the list that a lookup collects.
+MAX_BUCKETS = 16_384
+
+BUCKET = "bucket"
 _SEED = -1
+_BUCKET_COUNT = "_buckets"
 
 # A snapshot is due once the changes since the last one are this large a share of it, so that
 # rewriting the table costs a constant factor of the changes. Too many small batches force one too.
 _SNAPSHOT_AT_SHARE = 0.25
-_MAX_PENDING_BATCHES = 512
+_MAX_PENDING_BATCHES = 256
+
+
+class _Layers(NamedTuple):
+    """A snapshot if there is one, the batches of changes since, and how both are bucketed."""
+
+    snapshot: int | None
+    changed: list[int]
+    buckets: int
+
+    def __bool__(self) -> bool:
+        return self.snapshot is not None or bool(self.changed)
 
 
 class KeyedTable:
-    """A snapshot plus the changelog written since.
+    """A snapshot plus the changelog written since, as Parquet that is partitioned by bucket.
 
     A batch writes only the keys it changed; at most one in ``snapshot_every`` also writes a new
-    snapshot. Every read shows the table after some whole batch. A job computes batch ``n``
-    from ``read(before=n)``, so repeating a batch after a failure gives the same result.
+    snapshot, with as many buckets as the table's size then calls for. Every read shows the table
+    after some whole batch. A job computes batch ``n`` from ``read(before=n)``, so repeating a
+    batch after a failure gives the same result.
 
-    If one of the keys is a time, naming it as ``time`` lets lookups skip files of older rows.
+    The bucket is a hash of ``bucket_by``, by default all keys, and a lookup reads only the buckets
+    that it needs. Files are sorted by ``time``, a column that never falls for a key, so that a
+    lookup can also skip older rows.
     """
 
     def __init__(
@@ -38,58 +62,66 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         time: str | None = None,
+        bucket_by: Sequence[str] | None = None,
         snapshot_every: int = 16,
     ):
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
         self.time = time
+        self.bucket_by = list(bucket_by or ([time] if time in keys else keys))
         self.snapshot_every = snapshot_every
-        self.changes = BatchLog(spark, f"{path}/changes", extended(schema, tombstone=BOOLEAN))
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        stored = extended(schema, tombstone=BOOLEAN, **{BUCKET: INT})
+        self.changes = BatchLog(spark, f"{path}/changes", stored, split_by=[BUCKET])
+        self.snapshots = BatchLog(spark, f"{path}/snapshots", stored, split_by=[BUCKET])
+        self._written: tuple[int, _Layers] | None = None
 
     def is_ready(self) -> bool:
         """Whether anything has been stored yet, even an empty batch."""
-        return bool(self.changes.batches() or self.snapshots.batches())
+        return bool(self._layers(None))
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its starting rows; a table in use is left as it is."""
         if not self.is_ready():
-            self.snapshots.append(rows, _SEED)
+            self._write_snapshot(rows, _SEED, estimated_bytes(rows))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before batch ``before``."""
-        base, changes = self._base_and_changes(before)
+        base, changes = self._base_and_changes(self._layers(before))
         if changes is None:
-            return base
+            return self._live(base)
         latest = self._live(latest_by_key(changes, self.keys, [BATCH]))
-        return latest.unionByName(base.join(changes, self.keys, "left_anti"))
+        return latest.unionByName(self._live(base).join(changes, self.keys, "left_anti"))
 
-    def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+    def rows_for(
+        self, keys: DataFrame, before: int | None = None, since: Column | None = None
+    ) -> DataFrame:
         """The stored rows that agree with some row of ``keys`` in the key columns that it has.
 
-        Rows are narrowed down to those keys first, and only then are their versions compared.
+        Those must include ``bucket_by``. Rows whose ``time`` is below the constant ``since`` are
+        left out. Rows are narrowed down first, and only then are their versions compared.
         """
-        if self._layers(before) == (None, []):
+        layers = self._layers(before)
+        if not layers:
             return no_rows(self.spark, self.schema)
         given = [name for name in self.keys if name in keys.columns]
-        rows, changes = self._base_and_changes(before)
+        rows, changes = self._base_and_changes(layers, self._buckets_of(keys, layers.buckets))
         if changes is not None:
-            oldest = {"tombstone": F.lit(False), BATCH: F.lit(_SEED)}
-            rows = changes.unionByName(rows.withColumns(oldest))
-        if self.time in given:
-            rows = rows.where(F.col(self.time) >= earliest(keys, self.time))
+            rows = rows.unionByName(changes)
+        if since is None and self.time in given:
+            since = earliest(keys, self.time)
+        if since is not None:
+            rows = rows.where(F.col(self.time) >= since)
         rows = rows.join(keys.select(given).distinct(), given, "left_semi")
-        return rows if changes is None else self._live(latest_by_key(rows, self.keys, [BATCH]))
+        return self._live(rows if changes is None else latest_by_key(rows, self.keys, [BATCH]))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one row per changed key; a true ``tombstone`` column deletes the key."""
-        if "tombstone" not in rows.columns:
-            rows = rows.withColumn("tombstone", F.lit(False))
-        self.changes.append(rows, batch_id)
-        if self._is_snapshot_due(batch_id):
-            table = self.read(before=batch_id + 1)
-            self.snapshots.append(table.orderBy(self.time) if self.time else table, batch_id)
+        snapshot, changed, buckets = self._layers(batch_id)
+        self.changes.append(self._laid_out(rows, buckets), batch_id)
+        self._written = batch_id, _Layers(snapshot, [*changed, batch_id], buckets)
+        if snapshot is None or (len(changed) + 1) % self.snapshot_every == 0:
+            self._snapshot_if_due(batch_id)
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Sequence[Column]) -> None:
         """Upsert the aggregate, by ``combine``, of ``rows`` and the stored rows of their keys."""
@@ -102,35 +134,69 @@ class KeyedTable:
         known = rows.select(self.schema.names).unionByName(self.rows_for(rows, before=batch_id))
         self.upsert(latest_by_key(known, self.keys, order), batch_id)
 
-    def _is_snapshot_due(self, batch_id: int) -> bool:
-        snapshot, pending = self._layers(batch_id + 1)
-        if not pending or len(pending) % self.snapshot_every:
-            return False
-        if snapshot is None or len(pending) >= _MAX_PENDING_BATCHES:
-            return True
-        size = estimated_bytes(self.snapshots.read_batch(snapshot))
-        return estimated_bytes(self.changes.read_numbered(pending)) >= _SNAPSHOT_AT_SHARE * size
+    def _snapshot_if_due(self, batch_id: int) -> None:
+        snapshot, changed, _ = self._layers(batch_id + 1)
+        added = estimated_bytes(self.changes.read_numbered(changed))
+        if snapshot is None:
+            size, is_due = 0, len(changed) >= self.snapshot_every or added > self._bucket_bytes()
+        else:
+            size = estimated_bytes(self.snapshots.read_batch(snapshot))
+            is_due = len(changed) >= _MAX_PENDING_BATCHES or added >= _SNAPSHOT_AT_SHARE * size
+        if is_due:
+            self._write_snapshot(self.read(before=batch_id + 1), batch_id, size + added)
+
+    def _write_snapshot(self, rows: DataFrame, batch_id: int, size: int) -> None:
+        buckets = min(max(math.ceil(size / self._bucket_bytes()), 1), MAX_BUCKETS)
+        notes = {_BUCKET_COUNT: str(buckets)}
+        self.snapshots.append(self._laid_out(rows, buckets), batch_id, notes)
+        self._written = batch_id, _Layers(batch_id, [], self._bucket_count(batch_id))
+
+    def _laid_out(self, rows: DataFrame, buckets: int) -> DataFrame:
+        if "tombstone" not in rows.columns:
+            rows = rows.withColumn("tombstone", F.lit(False))
+        rows = rows.select(*self.schema.names, "tombstone", self._bucket(buckets))
+        if buckets > 1:
+            rows = rows.hint("rebalance", BUCKET)
+        return rows.sortWithinPartitions(BUCKET, self.time) if self.time else rows
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)).cast("int").alias(BUCKET)
+
+    def _buckets_of(self, keys: DataFrame, buckets: int) -> list[int] | None:
+        if buckets == 1:
+            return None
+        return [bucket for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()]
+
+    def _bucket_bytes(self) -> int:
+        return int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+
+    def _bucket_count(self, snapshot: int | None) -> int:
+        return 1 if snapshot is None else int(self.snapshots.note(snapshot, _BUCKET_COUNT))
 
-    def _base_and_changes(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+    def _base_and_changes(
+        self, layers: _Layers, buckets: Collection[int] | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the snapshot, or failing that of the first batch, and any later changes."""
-        snapshot, changed = self._layers(before)
-        if snapshot is not None:
-            base = self.snapshots.read_batch(snapshot)
-        elif changed:
-            base = self._live(self.changes.read_batch(changed.pop(0)))
+        if layers.snapshot is None:
+            base, later = self.changes.read_numbered(layers.changed[:1]), layers.changed[1:]
         else:
-            base = no_rows(self.spark, self.schema)
-        return base, self.changes.read_numbered(changed) if changed else None
+            base, later = self.snapshots.read_numbered([layers.snapshot], buckets), layers.changed
+        return base, self.changes.read_numbered(later, buckets) if later else None
 
-    def _layers(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The newest snapshot below ``before``, and the batches of changes that follow it."""
+    def _layers(self, before: int | None) -> _Layers:
+        """What makes up the table below ``before``. Its writer knows without listing anything."""
+        if self._written:
+            last, layers = self._written
+            if before == last + 1 or (before is None and not self.changes.has(last + 1)):
+                return layers
 
         def visible(log: BatchLog) -> list[int]:
             return [number for number in log.batches() if before is None or number < before]
 
-        snapshot = max(visible(self.snapshots), default=None)
-        floor = _SEED if snapshot is None else snapshot
-        return snapshot, [number for number in visible(self.changes) if number > floor]
+        # Changes are listed first, so none of them follows a snapshot that is missed here.
+        changed, snapshot = visible(self.changes), max(visible(self.snapshots), default=None)
+        later = [number for number in changed if snapshot is None or number > snapshot]
+        return _Layers(snapshot, later, self._bucket_count(snapshot))
 
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("tombstone")).select(self.schema.names)

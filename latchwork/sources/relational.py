@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from latchwork.errors import NotReadyError
 from latchwork.sources.batch_log import BatchLog
+from latchwork.sources.dated_table import write_manifest
+from latchwork.sources.tables import BATCH
 
 
 class TableTarget(Protocol):
@@ -27,6 +29,7 @@ class FolderTable:
     """Numbered Parquet snapshots, of which the newest is the table.
 
     A table can be replaced by something computed from itself, and a failed write harms nothing.
+    The last file in ``_manifests`` names the newest snapshot for outside readers.
     """
 
     path: str
@@ -34,7 +37,9 @@ class FolderTable:
     def replace(self, rows: DataFrame) -> None:
         """Add a snapshot."""
         snapshots = BatchLog(rows.sparkSession, self.path, rows.schema)
-        snapshots.append(rows, snapshots.next_batch())
+        number = snapshots.next_batch()
+        snapshots.append(rows, number)
+        write_manifest(snapshots.folder, number, [f"{BATCH}={number}"])
 
     def load(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Read the newest snapshot."""

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from latchwork.errors import NotReadyError
 from latchwork.logins.archive import LoginArchive
-from latchwork.plans.scratch import scratch_folder
+from latchwork.plans.scratch import scratch_folder, short_lived_scratch
 from latchwork.schemas import LONG, STRING, TIMESTAMP, TOPIC_MESSAGES, layout
 from latchwork.sources import kafka
 from latchwork.sources.batch_log import BatchLog
-from latchwork.sources.keyed_table import KeyedTable
+from latchwork.sources.files import Folder
+from latchwork.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable
 from latchwork.sources.relational import DatabaseTable, FolderTable
 from latchwork.sources.tables import Tables
 from tests.support.compare import rows_of
@@ -64,6 +65,32 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     assert table.rows_for(pairs(spark, a=0, b=0)).collect() == [("a", 1)]
 
 
+def test_a_small_batch_costs_only_its_own_buckets(spark, tmp_path, configure, monkeypatch):
+    configure({BUCKET_BYTES_SETTING: "12000"})
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
+    table.seed(spark.range(20_000).selectExpr("concat('k', id) AS key", "id AS value"))
+    assert len(list(tmp_path.glob("snapshots/batch=*/bucket=*"))) > 20
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchLog, "batches", lambda log: pytest.fail("past batches were listed"))
+        for batch_id in range(2):
+            batch = pairs(spark, k7=1, k8=1)
+            files = table.rows_for(batch, before=batch_id).inputFiles()
+            assert len(files) <= 2 * (batch_id + 1)
+            table.merge(batch, batch_id, [F.sum("value").alias("value")])
+            assert table.changes.read_batch(batch_id).count() == 2
+    reader = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
+    assert sorted(reader.rows_for(pairs(spark, k7=0, k9=0)).collect()) == [("k7", 9), ("k9", 9)]
+    assert reader.read().count() == 20_000
+
+
+def test_scratch_folders_of_a_batch_go_with_it(spark):
+    with short_lived_scratch():
+        inner = Folder(spark, scratch_folder(spark, "test"))
+        assert inner.exists()
+    assert not inner.exists()
+    assert Folder(spark, scratch_folder(spark, "test")).exists()
+
+
 def test_a_lookup_by_time_skips_older_files(spark, tmp_path, capsys):
     schema = layout(time=TIMESTAMP, value=LONG)
     table = KeyedTable(spark, str(tmp_path), schema, ["time"], time="time", snapshot_every=2)
@@ -73,7 +100,7 @@ def test_a_lookup_by_time_skips_older_files(spark, tmp_path, capsys):
     found = table.rows_for(rows)
     found.explain("formatted")
     assert "GreaterThanOrEqual(time," in capsys.readouterr().out
-    snapshot = pq.read_metadata(next(tmp_path.glob("snapshots/*/*.parquet")))
+    snapshot = pq.read_metadata(next(tmp_path.glob("snapshots/batch=*/*/*.parquet")))
     assert snapshot.row_group(0).column(0).statistics.has_min_max
     assert rows_of(found) == [{"time": at("02:00"), "value": 2}]
 
@@ -91,6 +118,8 @@ def test_archiving_again_replaces_only_the_days_covered(spark, tmp_path):
         (date(2024, 1, 2), "b"),
     ]
     assert len(list(tmp_path.glob("event_date=2024-01-01/version=*"))) == 1
+    current = json.loads(max(tmp_path.glob("_manifests/*.json")).read_text())
+    assert sum(spark.read.parquet(str(tmp_path / folder)).count() for folder in current) == 2
 
 
 def test_a_folder_table_can_be_replaced_by_rows_computed_from_it(spark, tmp_path):

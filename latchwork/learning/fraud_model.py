@@ -9,11 +9,12 @@ from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latchwork.learning.features import feature_columns, party_tallies, with_tallies
 from latchwork.operators.changelog import earliest_by_key
+from latchwork.operators.timeline import Timeline, running_sum
 from latchwork.plans.scratch import cached, materialize
 from latchwork.sources.files import Folder
 
@@ -26,7 +27,6 @@ _EXAMPLES_PER_TASK = 100_000
 
 # Weights are rounded so that the order in which tasks add up gradients cannot show in a score.
 _WEIGHT_DECIMALS = 4
-_SCORE_BINS = 10_000
 
 
 @dataclass(frozen=True)
@@ -119,15 +119,21 @@ def train_and_score(
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row: the verdicts of each kind, and ``auc``, how often fraud outscores the harmless.
 
-    Scores from 0 to 1 are first put in a fixed number of bins; ties within a bin count half.
+    Equal scores count half. The figure is exact: scores from 0 to 1 are ranked by all their bits.
     """
-    verdict = F.col("is_fraud")
-    bins = scored.groupBy(F.floor(F.col("score") * _SCORE_BINS).alias("bin")).agg(
+    verdict, score = F.col("is_fraud"), F.col("score")
+    # An exponent that never falls as the score rises, and the exact digits at that exponent.
+    exponent = F.floor(F.log2(F.greatest(score, F.lit(2.0**-960))))
+    digits = (score * F.pow(F.lit(2.0), 60 - exponent)).cast("long")
+    ranked = scored.select(exponent.alias("exponent"), digits.alias("digits"), verdict)
+    levels = ranked.groupBy("exponent", "digits").agg(
         F.count_if(verdict).alias("fraud"), F.count_if(~verdict).alias("harmless")
     )
-    beaten = F.sum("harmless").over(Window.orderBy("bin")) - F.col("harmless") / 2
+    timeline = Timeline(ranked, [], ["exponent", "digits"])
+    levels = timeline.scan(levels, reached=running_sum(F.col("harmless")))
+    beaten = F.col("reached") - F.col("harmless") / 2
     pairs = F.sum("fraud").cast("double") * F.sum("harmless")
-    return bins.withColumn("wins", F.col("fraud") * beaten).agg(
+    return levels.withColumn("wins", F.col("fraud") * beaten).agg(
         F.zeroifnull(F.sum("fraud")).alias("fraud"),
         F.zeroifnull(F.sum("harmless")).alias("harmless"),
         F.try_divide(F.sum("wins"), pairs).alias("auc"),

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins.
 
 Passes are written to shared storage. That bounds the lineage, survives lost executors, and
-gives joins two plain scans, which adaptive execution can broadcast or split on skew.
+gives joins two sides of known size, to be broadcast or else salted at hubs and giant components.
 """
 
 from functools import reduce
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.operators.union import union_all
-from latchwork.plans.hot_keys import HotKeys
+from latchwork.plans.broadcast import is_small
+from latchwork.plans.hot_keys import HotKeys, skewed_lookup
 from latchwork.plans.scratch import materialize
 
 _ENDS = ("node", "neighbour")
@@ -101,9 +102,15 @@ def _ranked(name: str) -> Column:
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of every edge; the two columns of ``labels`` are the old and the new."""
+    relabelled = edges.withColumn("edge", F.xxhash64(*_ENDS))
     for end in _ENDS:
-        edges = edges.join(labels.toDF(end, "new"), end).drop(end).withColumnRenamed("new", end)
-    return edges
+        lookup = labels.toDF(end, "new")
+        if is_small(lookup):
+            joined = relabelled.join(F.broadcast(lookup), end)
+        else:
+            joined = HotKeys(edges, [end]).join(relabelled, lookup, "inner", spread_by="edge")
+        relabelled = joined.drop(end).withColumnRenamed("new", end)
+    return relabelled.drop("edge")
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
@@ -119,6 +126,6 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Extend the labels of a later pass to the nodes of the pass before it."""
     final = later.toDF("component", "final")
-    return earlier.join(final, "component", "left").select(
-        "node", F.coalesce("final", "component").alias("component")
-    )
+    labels = skewed_lookup(earlier, final, ["component"], "left", spread_by="node")
+    followed = labels.select("node", F.coalesce("final", "component").alias("component"))
+    return materialize(followed, "labels")

@@ -7,11 +7,13 @@ it. Where no key is hot, the plan is the ordinary window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from latchwork.plans.hot_keys import HotKeys
+from latchwork.plans.scratch import materialize
 
 SLICE = "_slice"
 
@@ -76,11 +78,18 @@ def _nearest(value: Column, include_current: bool, reverse: bool) -> Fold:
     )
 
 
+class Scan(Protocol):
+    """One pass along a timeline."""
+
+    def __call__(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add one column per fold."""
+
+
 class Timeline:
     """The order of rows within keys. ``order`` names non-null integer columns.
 
     Building a timeline samples ``rows`` once to find the hot keys. It can then scan any frame
-    with the same key and order columns, and successive scans share one shuffle.
+    with the same key and order columns.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -88,6 +97,25 @@ class Timeline:
         self.order = list(order)
         self._hot = HotKeys(rows, keys, order)
 
+    def chain(self, rows: DataFrame, steps: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+        """Apply ``steps``, in which scans build on each other, reading ``rows`` at most twice.
+
+        Ordinary keys go through all steps in one shuffle. Only the rows of hot keys are sliced,
+        and they are stored before each scan, because it reads them for summaries as well.
+        """
+
+        def whole(rows: DataFrame, **folds: Fold) -> DataFrame:
+            return self._window(rows, self.keys, folds)
+
+        def sliced(rows: DataFrame, **folds: Fold) -> DataFrame:
+            return self.scan(materialize(rows, "hot-rows"), **folds)
+
+        if not self._hot:
+            return steps(rows, whole)
+        is_hot = self._hot.is_hot()
+        hot = steps(rows.where(is_hot), sliced).drop(SLICE)
+        return steps(rows.where(~is_hot), whole).unionByName(hot)
+
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold. A helper column ``_slice`` may be added too."""
         if not self._hot:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from latchwork.functions.values import is_above, uuid_from
 from latchwork.operators.changelog import latest_by_key
-from latchwork.operators.timeline import Timeline, last_known, previous_known
+from latchwork.operators.timeline import Scan, Timeline, last_known, previous_known
 from latchwork.operators.validation import missing_fields
 from latchwork.rules import DELETED
 from latchwork.schemas import LOG_POSITION, STRING, USER_FIELDS, layout
@@ -71,7 +71,7 @@ def apply_commands(accounts: DataFrame, commands: DataFrame) -> DataFrame:
     )
     timeline = Timeline(requests, ["user_id"], ["_phase", "seq"])
     log = requests.unionByName(existing, allowMissingColumns=True)
-    applied = _with_user(timeline, _with_outcome(timeline, log))
+    applied = timeline.chain(log, lambda rows, scan: _with_user(_with_outcome(rows, scan), scan))
     return applied.where(F.col("_phase") == 1).select(
         *commands.columns, "sent_user_id", "outcome", "user"
     )
@@ -108,7 +108,7 @@ def user_counts(accounts: DataFrame, commands: DataFrame) -> DataFrame:
     return counts.withColumn("user_count", remaining)
 
 
-def _with_outcome(timeline: Timeline, log: DataFrame) -> DataFrame:
+def _with_outcome(log: DataFrame, scan: Scan) -> DataFrame:
     exists_after = F.when(F.col("_creates"), True).when(is_op(DELETE), False)
     exists = F.coalesce("_exists", F.lit(False))
     outcome = (
@@ -116,16 +116,16 @@ def _with_outcome(timeline: Timeline, log: DataFrame) -> DataFrame:
         .when(is_op(UPDATE) | is_op(DELETE), F.when(exists, OK).otherwise(NOT_FOUND))
         .otherwise(INVALID)
     )
-    return timeline.scan(log, _exists=previous_known(exists_after)).withColumn("outcome", outcome)
+    return scan(log, _exists=previous_known(exists_after)).withColumn("outcome", outcome)
 
 
-def _with_user(timeline: Timeline, log: DataFrame) -> DataFrame:
+def _with_user(log: DataFrame, scan: Scan) -> DataFrame:
     """Values travel in structs, so that a stored null is told apart from "not set here"."""
     created = is_op(CREATE) & (F.col("outcome") == OK)
     updated = is_op(UPDATE) & (F.col("outcome") == OK)
     sets_name = created | (updated & F.col("name").isNotNull())
     sets_salary = created | (updated & new_salary().isNotNull())
-    filled = timeline.scan(
+    filled = scan(
         log,
         _fixed=last_known(F.when(created, F.struct(*_UNCHANGEABLE))),
         _name=last_known(F.when(sets_name, F.struct("name"))),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from latchwork.functions.sketches import quantiles
 from latchwork.functions.values import is_above, names_where, number_or_null
 from latchwork.operators.changelog import current_table, latest_by_key
-from latchwork.operators.timeline import Timeline, next_known, previous_known, running_sum
+from latchwork.operators.timeline import Scan, Timeline, next_known, previous_known, running_sum
 from latchwork.rules import DELETED, SALARY_LIMIT
 from latchwork.schemas import LOG_POSITION, USER_FIELDS
 
@@ -39,15 +39,16 @@ def version_history(user_events: DataFrame) -> DataFrame:
         F.struct(*PROFILE).alias("profile"),
         (~is_deleted()).alias("is_live"),
     )
+    return Timeline(records, ["user_id"], ["instant", "seq"]).chain(records, _versions)
+
+
+def _versions(records: DataFrame, scan: Scan) -> DataFrame:
     instant, profile = F.col("instant"), F.col("profile")
-    timeline = Timeline(records, ["user_id"], ["instant", "seq"])
-    settled = timeline.scan(records, following=next_known(instant)).where(
-        ~instant.eqNullSafe(F.col("following"))
-    )
-    changes = timeline.scan(settled, before=previous_known(profile)).where(
-        ~profile.eqNullSafe(F.col("before"))
-    )
-    versions = timeline.scan(
+    followed = scan(records, following=next_known(instant))
+    settled = followed.where(~instant.eqNullSafe(F.col("following")))
+    compared = scan(settled, before=previous_known(profile))
+    changes = compared.where(~profile.eqNullSafe(F.col("before"))).drop("before")
+    versions = scan(
         changes, version=running_sum(F.col("is_live").cast("int")), until=next_known(instant)
     )
     return versions.where("is_live").select(

@@ -55,7 +55,7 @@ def test_held_out_verdicts_change_the_report_but_no_score(spark, sample, scores,
     }
     reported = json.loads((tmp_path / "quality.json").read_text())["auc"]
     held_out = [row for row in scores if row["split"] == "test"]
-    assert reported == pytest.approx(1 - auc(held_out, sample), abs=0.005)
+    assert reported == pytest.approx(1 - auc(held_out, sample), abs=1e-12)
 
 
 def test_without_verdicts_every_login_gets_even_odds(spark, awkward, tmp_path):

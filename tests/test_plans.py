@@ -1,8 +1,13 @@
 """Properties of the physical plans that matter only at scale."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from latchwork.catalog import all_queries
+from latchwork.operators.timeline import Timeline, running_sum
+from latchwork.sources.tables import Tables
 
 
 @pytest.fixture
@@ -42,6 +47,37 @@ def test_one_shuffle_is_enough(plan_of, name):
     assert plan_of(name).count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize(("name", "inputs"), [("user_history", 1), ("command_outcomes", 2)])
+@pytest.mark.usefixtures("as_if_large")
+def test_chained_scans_read_their_input_once_and_slice_hot_keys(plan_of, awkward, name, inputs):
+    plan = plan_of(name)
+    assert plan.count(awkward) == inputs
+    ordinary, hot = plan.rsplit(awkward, 1)
+    assert len(re.findall(r"- Filter .*NOT .?xxhash64", ordinary)) == inputs
+    windows = [line for line in hot.split("\n") if "- Window [" in line]
+    assert windows
+    assert all("_slice" in line for line in windows)
+    assert not any(word in plan for word in ("Cartesian", "NestedLoop", "Python"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_plan_of_chained_scans_does_not_grow_with_their_number(spark, awkward, capsys):
+    logins = Tables(spark, awkward).read("login_events").withColumn("level", F.lit(1))
+    timeline = Timeline(logins, ["user_id"], ["seq"])
+
+    def scans_and_shuffles(count: int) -> tuple[int, int]:
+        def steps(rows, scan):
+            for _ in range(count):
+                rows = scan(rows, level=running_sum(F.col("level")))
+            return rows
+
+        timeline.chain(logins, steps).explain()
+        plan = capsys.readouterr().out
+        return plan.count("FileScan"), plan.count("Exchange hashpartitioning")
+
+    assert scans_and_shuffles(4) == scans_and_shuffles(1)
+
+
 @pytest.mark.parametrize("name", ["decode_topic", "read_evolved", "payload_status_mismatch"])
 def test_messages_are_decoded_once_in_arrow_batches(plan_of, name):
     plan = plan_of(name)
@@ -51,7 +87,6 @@ def test_messages_are_decoded_once_in_arrow_batches(plan_of, name):
 @pytest.mark.parametrize(
     "name",
     [
-        "command_outcomes",
         "daily_risk_report",
         "fraud_activity_at_request",
         "grace_period_sweep",

@@ -1,53 +1,115 @@
 """Queries that keep running and emit their changes."""
 
 import re
+import uuid
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from latchwork.adhoc.select import current_tables
-from latchwork.adhoc.statements import DEFAULT_LIMIT, Statement
+from latchwork.adhoc.statements import (
+    DEFAULT_LIMIT,
+    KEYED_TABLES,
+    Statement,
+    has_streaming_aggregate,
+)
 from latchwork.enrichment import live
 from latchwork.enrichment.activity import is_high_risk
 from latchwork.errors import StatementError
+from latchwork.operators.changelog import current_table
 from latchwork.plans.scratch import cached
-from latchwork.schemas import USER_STREAM
+from latchwork.schemas import TABLES, USER_STREAM
 from latchwork.sources.batch_log import BatchLog
-from latchwork.sources.tables import Tables
+from latchwork.sources.tables import Tables, read_events
 from latchwork.streaming.job import StreamJob
+from latchwork.streaming.lateness import within_lateness
 
 # Spark cannot limit an updating stream, so the limit is taken off and applied to the output.
 _LIMIT = re.compile(r"\sLIMIT\s+(\d+|ALL)\Z", re.IGNORECASE)
 
 
 def start_push_query(
-    job: StreamJob, tables: Tables, text: str, default_limit: int = DEFAULT_LIMIT
+    job: StreamJob,
+    tables: Tables,
+    text: str,
+    default_limit: int = DEFAULT_LIMIT,
+    lateness: timedelta | None = None,
 ) -> BatchLog:
     """Run a query over the live streams from their earliest records, and store what it emits.
 
-    An aggregate emits a group again in each batch that changes it. The limit counts emitted rows
-    over the life of the job, which finishes on reaching it; ``LIMIT ALL`` never does.
+    An aggregate emits a group again in each batch that changes it; anything else, such as a join
+    of two streams, emits each row once. A row sees all table changes that arrived before it. The
+    limit counts emitted rows over the life of the job, which finishes on reaching it; ``LIMIT
+    ALL`` never does. No row is late unless there is a ``lateness``.
     """
     query, limit = _split_limit(Statement(job.spark, text), default_limit)
     statement = Statement(job.spark, query)
-    changes = statement.over({**_streams(job, tables, statement), **current_tables(tables)})
+    lookups = _LiveTables(job, tables, statement.names & KEYED_TABLES.keys())
+    streams = _streams(job, tables, statement.names - KEYED_TABLES.keys(), lateness)
+    if not streams:
+        raise StatementError("a continuous query must read a stream")
+    frames = {
+        name: within_lateness(job, name, lookups.current_for(name, rows), lateness)
+        for name, rows in streams.items()
+    }
+    changes = statement.over(frames | lookups.frames)
     log = job.log("changes", changes.schema)
+    if limit is not None and log.read().count() >= limit:
+        job.finish()
+    else:
+        mode = "update" if has_streaming_aggregate(changes) else "append"
+        job.each_batch("push", changes, _up_to(limit, job, log) if limit else log.append, mode)
+    return log
+
+
+class _LiveTables:
+    """The keyed tables of a statement. Spark lists a table's files once, unless told to refresh."""
+
+    def __init__(self, job: StreamJob, tables: Tables, names: set[str]):
+        self._job = job
+        self._views: list[str] = []
+        self.frames = {name: self._open(tables, *KEYED_TABLES[name]) for name in names}
+
+    def current_for(self, name: str, rows: DataFrame) -> DataFrame:
+        """Relay a stream through a stage that refreshes the tables before it passes a batch on."""
+        if not self._views:
+            return rows
+        relayed = self._job.store_stream(f"relayed/{name}", rows, self._refresh)
+        self._job.after_earlier_stages()
+        return relayed.stream()
+
+    def _open(self, tables: Tables, changelog: str, key: str) -> DataFrame:
+        spark, view = self._job.spark, f"{changelog}_{uuid.uuid4().hex}"
+        # Sub-folders that appear later must not be taken for a column that the plan lacks.
+        scan = {"file_format": tables.file_format, "options": {"recursiveFileLookup": "true"}}
+        changes = read_events(spark, tables.path(changelog), TABLES[changelog], **scan)
+        changes.createTempView(view)
+        self._job.resources.callback(spark.catalog.dropTempView, view)
+        self._views.append(view)
+        return current_table(changes, key)
+
+    def _refresh(self, batch: DataFrame) -> DataFrame:
+        for view in self._views:
+            self._job.spark.catalog.refreshTable(view)
+        return batch
+
+
+def _up_to(limit: int, job: StreamJob, log: BatchLog) -> Callable[[DataFrame, int], None]:
+    """A handler that stores batches until ``limit`` rows are stored, and then ends the job."""
+    room = None
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        room = limit - log.read(before=batch_id).count()
+        nonlocal room
+        if room is None:
+            room = limit - log.read(before=batch_id).count()
         with cached(batch):
             # Counting first also reads every row, which a stateful stream needs and a limit skips.
-            is_enough = batch.count() >= room
-            log.append(batch.limit(room) if is_enough else batch, batch_id)
-        if is_enough:
+            log.append(batch.limit(room) if batch.count() > room else batch, batch_id)
+        room -= log.read_batch(batch_id).count()
+        if room == 0:
             job.finish()
 
-    if limit is None:
-        job.each_batch("push", changes, log.append, mode="update")
-    elif log.read().count() < limit:
-        job.each_batch("push", changes, emit, mode="update")
-    else:
-        job.finish()
-    return log
+    return emit
 
 
 def _split_limit(statement: Statement, default_limit: int) -> tuple[str, int | None]:
@@ -59,21 +121,24 @@ def _split_limit(statement: Statement, default_limit: int) -> tuple[str, int | N
     return statement.text[: ending.start()], int(ending[1]) if ending[1].isdigit() else None
 
 
-def _streams(job: StreamJob, tables: Tables, statement: Statement) -> dict[str, DataFrame]:
-    """The input streams, and those derived streams that the statement needs.
+def _streams(
+    job: StreamJob, tables: Tables, names: set[str], lateness: timedelta | None
+) -> dict[str, DataFrame]:
+    """The streams of these names; only the derived streams among them are started.
 
     A derived stream is stored and read again, because Spark cannot update an aggregate that sits
     directly on a join of two streams.
     """
-    streams = {
-        "user_stream": tables.stream("user_events", USER_STREAM),
-        "login_stream": tables.stream("login_events"),
-    }
-    if statement.mentions("user_department_stream"):
+    streams = {}
+    if "user_stream" in names:
+        streams["user_stream"] = tables.stream("user_events", USER_STREAM)
+    if "login_stream" in names:
+        streams["login_stream"] = tables.stream("login_events")
+    if "user_department_stream" in names:
         streams["user_department_stream"] = live.start_departments(job, tables).stream()
-    if statement.mentions("user_activity_stream") or statement.mentions("filtered_user_activity"):
-        activity = live.start_activity(job, tables).stream()
+    if names & {"user_activity_stream", "filtered_user_activity"}:
+        activity = live.start_activity(job, tables, lateness).stream()
         streams["user_activity_stream"] = activity
         streams["filtered_user_activity"] = activity.where(is_high_risk())
     job.after_earlier_stages()
-    return streams
+    return {name: streams[name] for name in sorted(names)}

@@ -1,9 +1,13 @@
-"""Two questions that analysts often ask, put as SQL over a folder of tables."""
+"""Questions that analysts often ask, put as SQL over a folder of tables."""
+
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from latchwork.adhoc.push import start_push_query
 from latchwork.adhoc.select import select
+from latchwork.sources.deliveries import Replay
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
 
@@ -24,6 +28,25 @@ FIRST_BURSTS = """
     EMIT CHANGES LIMIT 10
 """
 
+# The two-hour cell in the join key spreads a busy account, and keeps its distant rows apart.
+LOGINS_WITH_DEPARTMENT = """
+    SELECT l.seq AS login_seq, u.seq AS user_seq,
+        greatest(l.event_time, u.event_time) AS event_time,
+        u.user_id, l.login_id, l.login_status,
+        u.department_id, d.department_name, d.department_budget
+    FROM login_stream l
+    JOIN (SELECT *, explode(array(-3600, 3600)) AS reach FROM user_stream) u
+        ON u.user_id = l.user_id
+        AND floor((unix_seconds(u.event_time) + reach) / 7200)
+            = floor(unix_seconds(l.event_time) / 7200)
+        AND u.event_time BETWEEN l.event_time - INTERVAL 1 HOUR AND l.event_time + INTERVAL 1 HOUR
+    LEFT JOIN department_table d ON d.department_id = u.department_id
+    EMIT CHANGES LIMIT ALL
+"""
+
+# Where the history is cut in two when it is replayed to that statement.
+SECOND_WAVE_FROM = datetime(2024, 3, 4, tzinfo=UTC)
+
 
 def run_select(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five countries with the most failed activity."""
@@ -35,3 +58,20 @@ def push_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     with StreamJob.in_scratch(spark, "push") as job:
         changes = start_push_query(job, Tables(spark, sf_dir), FIRST_BURSTS)
     return changes.read()
+
+
+def push_stream_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replay the history, in two waves, to a running join of logins, users and departments."""
+    waves = Replay(
+        Tables(spark, sf_dir),
+        department_events=F.col("event_time") >= SECOND_WAVE_FROM,
+        user_events=F.col("ingest_time") >= SECOND_WAVE_FROM,
+        login_events=F.col("ingest_time") >= SECOND_WAVE_FROM,
+    )
+    with StreamJob.in_scratch(spark, "push-join", every=timedelta(0)) as job:
+        changes = start_push_query(job, waves.tables, LOGINS_WITH_DEPARTMENT)
+        for wave in (0, 1):
+            waves.deliver(wave)
+            job.catch_up()
+        job.finish()
+    return changes.read()

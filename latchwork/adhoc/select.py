@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from latchwork.adhoc.statements import DEFAULT_LIMIT, Statement
+from latchwork.adhoc.statements import DEFAULT_LIMIT, KEYED_TABLES, Statement
 from latchwork.enrichment.activity import is_high_risk, user_activity
 from latchwork.enrichment.live import USER_COLUMNS
 from latchwork.enrichment.profiles import with_department
@@ -15,27 +15,21 @@ from latchwork.sources.tables import Tables
 def select(tables: Tables, text: str, default_limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Run a read-only query over the five streams and two tables, limited unless it says how."""
     statement = Statement(tables.spark, text)
-    users, logins = tables.read("user_events", USER_STREAM), tables.read("login_events")
-    departments = with_department(users.select(*USER_COLUMNS), tables.read("department_events"))
-    activity = user_activity(logins, users, tables.read("country_risk_events"))
-    result = statement.over(
-        {
-            "user_stream": users,
-            "login_stream": logins,
-            "user_department_stream": departments,
-            "user_activity_stream": activity,
-            "filtered_user_activity": activity.where(is_high_risk()),
-            **current_tables(tables),
-        }
-    )
+    result = statement.over({name: _history(tables, name) for name in statement.names})
     return result if statement.has_limit() else result.limit(default_limit)
 
 
-def current_tables(tables: Tables) -> dict[str, DataFrame]:
-    """The two keyed tables under the names that queries use for them."""
-    departments = current_table(tables.read("department_events"), "department_id")
-    risk = current_table(tables.read("country_risk_events"), "country")
-    return {
-        "department_table": broadcast_if_small(departments),
-        "country_risk_table": broadcast_if_small(risk),
-    }
+def _history(tables: Tables, name: str) -> DataFrame:
+    """What a stream or table holds so far."""
+    if name in KEYED_TABLES:
+        changelog, key = KEYED_TABLES[name]
+        return broadcast_if_small(current_table(tables.read(changelog), key))
+    if name == "login_stream":
+        return tables.read("login_events")
+    users = tables.read("user_events", USER_STREAM)
+    if name == "user_stream":
+        return users
+    if name == "user_department_stream":
+        return with_department(users.select(*USER_COLUMNS), tables.read("department_events"))
+    activity = user_activity(tables.read("login_events"), users, tables.read("country_risk_events"))
+    return activity if name == "user_activity_stream" else activity.where(is_high_risk())

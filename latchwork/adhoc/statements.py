@@ -1,8 +1,9 @@
 """Checking a caller's SQL, and running it against named frames."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,24 +11,56 @@ from latchwork.errors import StatementError
 
 DEFAULT_LIMIT = 5
 
+STREAM_NAMES = (
+    "user_stream",
+    "login_stream",
+    "user_department_stream",
+    "user_activity_stream",
+    "filtered_user_activity",
+)
+
+# Each table that statements can name, with its changelog and its key.
+KEYED_TABLES = {
+    "department_table": ("department_events", "department_id"),
+    "country_risk_table": ("country_risk_events", "country"),
+}
+
 # Whether a query keeps running is decided by how it is started, so these words only read well.
 _EMIT_CHANGES = re.compile(r"\s+EMIT\s+CHANGES(?=(\s+LIMIT\s+\w+)?\Z)", re.IGNORECASE)
 
+# Parts of Spark's syntax tree that run programs, make up relations or hide a name.
+_REFUSED_NODES = {
+    "ScriptTransformation": "a script",
+    "UnresolvedInlineTable": "VALUES",
+    "ResolvedInlineTable": "VALUES",
+    "LocalRelation": "VALUES",
+    "UnresolvedTableValuedFunction": "a table function",
+    "PlanWithUnresolvedIdentifier": "IDENTIFIER",
+    "ExpressionWithUnresolvedIdentifier": "IDENTIFIER",
+}
+_REFUSED_FUNCTIONS = ("reflect", "try_reflect", "java_method")
+
 
 class Statement:
-    """One query in Spark SQL. Anything else is refused here, because Spark runs commands at once.
+    """One read-only SELECT over the offered streams and tables; anything else is refused here.
 
-    The check uses Spark's own parser, so case, comments and quoted text cannot fool it. It guards
-    against mistakes and is no sandbox: a query can reach whatever the session can.
+    The check walks the tree that Spark's own parser makes, before any of it is resolved or run,
+    so neither case, comments, quoting nor nesting can fool it. ``names`` are those it reads.
     """
 
     def __init__(self, spark: SparkSession, text: str):
         self._spark = spark
+        self._is_a = spark._jvm.py4j.reflection.TypeUtil.isInstanceOf
         self.text = _EMIT_CHANGES.sub("\n", text.rstrip("; \t\r\n"))
+        self.names: set[str] = set()
+        self._selects = False
         try:
             self._plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(self.text)
         except ParseException as error:
             raise StatementError(f"only a single SELECT can be run: {error}") from error
+        self._check(self._plan, defined=())
+        if not self._selects:
+            raise StatementError("only a SELECT can be run")
 
     def has_limit(self) -> bool:
         """Whether the query ends in a limit of its own; that of a subquery does not count."""
@@ -36,15 +69,65 @@ class Statement:
             plan = plan.child()
         return plan.nodeName() in ("GlobalLimit", "LimitAll")
 
-    def mentions(self, name: str) -> bool:
-        """Whether ``name`` occurs in the text as a word."""
-        return re.search(rf"\b{re.escape(name)}\b", self.text, re.IGNORECASE) is not None
-
     def over(self, frames: Mapping[str, DataFrame]) -> DataFrame:
         """Resolve the query with ``frames`` under their names; the session's views stay as is."""
-        used = {name: rows for name, rows in frames.items() if self.mentions(name)}
-        if not used:
+        if not self.names:
             return self._spark.sql(self.text)
+        used = {name: frames[name] for name in sorted(self.names)}
         names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
         query = self.text.replace("{", "{{").replace("}", "}}")
         return self._spark.sql(f"WITH {names} ({query}\n)", **used)
+
+    def _check(self, node: JavaObject, defined: Collection[str]) -> None:
+        """Check a node and all in it; ``defined`` are the names of the WITH clauses in scope."""
+        if self._is_a("scala.collection.Iterable", node):
+            parts = _each(node.iterator())
+        elif not self._is_a("scala.Product", node):
+            return
+        elif (kind := node.productPrefix()) == "UnresolvedWith":
+            defined, parts = self._check_definitions(node, defined), [node.child()]
+        else:
+            self._check_kind(node, kind, defined)
+            parts = _each(node.productIterator())
+        for part in parts:
+            if isinstance(part, JavaObject):
+                self._check(part, defined)
+
+    def _check_definitions(self, clause: JavaObject, defined: Collection[str]) -> Collection[str]:
+        for definition in _each(clause.cteRelations().iterator()):
+            including = [*defined, self._normalized(definition._1())]
+            self._check(definition._2(), including if clause.allowRecursion() else defined)
+            defined = including
+        return defined
+
+    def _check_kind(self, node: JavaObject, kind: str, defined: Collection[str]) -> None:
+        self._selects |= kind in ("Project", "Aggregate")
+        if kind in _REFUSED_NODES:
+            raise StatementError(f"a statement cannot use {_REFUSED_NODES[kind]}")
+        if kind == "UnresolvedFunction":
+            name = node.nameParts().mkString(".").lower()
+            if name in _REFUSED_FUNCTIONS or "." in name:
+                raise StatementError(f"a statement cannot call {name}")
+        elif kind == "UnresolvedRelation":
+            parts = node.multipartIdentifier()
+            name = self._normalized(parts.mkString("."))
+            if parts.size() > 1 or name not in (*defined, *STREAM_NAMES, *KEYED_TABLES):
+                raise StatementError(f"{name} is none of the streams and tables")
+            if name not in defined:
+                self.names.add(name)
+
+    def _normalized(self, name: str) -> str:
+        return name if self._spark.conf.get("spark.sql.caseSensitive") == "true" else name.lower()
+
+
+def has_streaming_aggregate(result: DataFrame) -> bool:
+    """Whether a resolved query groups a stream, so that its rows can change later."""
+    plans = [result._jdf.queryExecution().analyzed()]
+    for plan in plans:
+        plans += _each(plan.children().iterator())
+    return any(plan.nodeName() == "Aggregate" and plan.isStreaming() for plan in plans)
+
+
+def _each(iterator: JavaObject) -> Iterator:
+    while iterator.hasNext():
+        yield iterator.next()

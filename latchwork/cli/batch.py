@@ -21,6 +21,7 @@ from latchwork.sources.tables import Tables, read_events
 from latchwork.synthetic import population
 from latchwork.synthetic.workload import write_workload
 from latchwork.topics import formats, publishing
+from latchwork.topics.backlog import hourly_backlog
 from latchwork.users import bulk, replica, service
 
 
@@ -93,17 +94,20 @@ def publish_changes(tables: Tables, output: str) -> None:
     service.publish_changes(tables.read("user_accounts"), tables.read("user_commands"), output)
 
 
-def publish_users(tables: Tables, output: str) -> None:
-    """Write user records as Avro messages."""
-    users = tables.read("user_events")
-    publishing.publish(
-        users, formats.USER_TOPIC, "user_id", formats.USER_SCHEMA_ID, formats.USER_RECORD, output
-    )
+def publish_topic(tables: Tables, log: str, partitions: int, output: str) -> None:
+    """Write logins, user records or a changelog as Avro messages, in a folder for its topic."""
+    target = formats.TABLE_FORMATS[log]
+    publishing.publish(tables.read(log), target, f"{output}/{target.topic}", partitions)
+
+
+def backlog(tables: Tables) -> DataFrame:
+    """Report how many messages each partition had waiting, hour by hour."""
+    return hourly_backlog(tables.read("topic_deliveries"))
 
 
 def migrate_topic(tables: Tables, topic: str, output: str) -> None:
     """Rewrite a topic under its newest registered schema."""
-    registry = Registry.load(tables.read("schema_versions"))
+    registry = Registry.load(tables.read("schema_versions"), [topic])
     newest = registry.newest(topic)
     messages = tables.read("topic_messages")
     publishing.migrate(messages, registry, topic, newest.schema_id, newest.record, output)
@@ -149,7 +153,8 @@ COMMANDS = (
     bulk_change,
     store_users,
     publish_changes,
-    publish_users,
+    publish_topic,
+    backlog,
     migrate_topic,
     dump_topics,
     train_model,

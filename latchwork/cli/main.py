@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latchwork.catalog import all_queries
 from latchwork.cli import batch, streams
 from latchwork.cli.options import OPTIONS
-from latchwork.errors import NotReadyError, SchemaError, StatementError
+from latchwork.errors import NotReadyError, OrderError, SchemaError, StatementError
 from latchwork.session import start_session
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         _run(start_session(f"latchwork {chosen.command}"), chosen)
-    except (NotReadyError, SchemaError, StatementError, FileExistsError) as error:
+    except (NotReadyError, OrderError, SchemaError, StatementError, FileExistsError) as error:
         print(f"latchwork: {error}", file=sys.stderr)
         return 1
     return 0

@@ -5,7 +5,10 @@ from argparse import ArgumentTypeError
 from datetime import timedelta
 
 from latchwork.catalog import all_queries
-from latchwork.rules import DEFAULT_BURST, DEFAULT_LATENESS, SALARY_LIMIT
+from latchwork.enrichment.risk_as_of import DEFAULT_PATIENCE
+from latchwork.rules import DEFAULT_BURST, SALARY_LIMIT
+from latchwork.topics.formats import TABLE_FORMATS
+from latchwork.topics.publishing import TOPIC_PARTITIONS
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -48,9 +51,16 @@ OPTIONS = {
     "every": {"type": duration, "help": "keep running at this pace; without it, catch up and end"},
     "lateness": {
         "type": duration_or_unlimited,
-        "default": DEFAULT_LATENESS,
-        "help": "how long to wait for late rows, or 'unlimited' (default: 24h)",
+        "help": "how long to wait for late rows, which are then set aside (default: unlimited)",
     },
+    "patience": {
+        "type": duration_or_unlimited,
+        "default": DEFAULT_PATIENCE,
+        "help": "how long a record waits for risk changes, or 'unlimited' (default: 1h)",
+    },
+    "flush": {"action": "store_true", "help": "after catching up, release all waiting records"},
+    "log": {"required": True, "choices": list(TABLE_FORMATS), "help": "the table to publish"},
+    "partitions": {"type": int, "default": TOPIC_PARTITIONS, "help": "default: %(default)s"},
     "window": {"type": duration, "default": DEFAULT_BURST.window, "help": "default: 10m"},
     "threshold": {
         "type": int,

@@ -4,7 +4,9 @@ from datetime import timedelta
 
 from latchwork.adhoc.push import start_push_query
 from latchwork.enrichment import live as enrichment
+from latchwork.enrichment.derived_topics import start_derived_topics
 from latchwork.enrichment.raw_topics import start_raw_enrichment
+from latchwork.enrichment.risk_as_of import start_risk_as_of
 from latchwork.fraud import live as fraud
 from latchwork.fraud.new_devices import start_new_device_alerts
 from latchwork.fraud.raw_detector import start_raw_detector
@@ -14,10 +16,10 @@ from latchwork.logins.daily_totals import start_daily_totals
 from latchwork.logins.sessions import start_sessions
 from latchwork.rules import BurstRule
 from latchwork.sources.kafka import write_kafka
-from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
 from latchwork.topics.ingest import start_ingest
+from latchwork.topics.rollout import start_decoding
 from latchwork.users.feeds import start_lifecycle, start_merged_users
 from latchwork.users.replica import start_replica
 from latchwork.users.service import start_user_table
@@ -27,8 +29,12 @@ Lateness = timedelta | None
 
 def stream_ingest(job: StreamJob, tables: Tables) -> None:
     """Decode the record topics into a folder of tables for the other commands."""
-    registry = Registry.load(tables.read("schema_versions"))
-    start_ingest(job, tables.stream("topic_messages"), registry)
+    start_ingest(job, tables)
+
+
+def stream_decode(job: StreamJob, tables: Tables) -> None:
+    """Decode logins and users, and recover messages once their schema is registered."""
+    start_decoding(job, tables)
 
 
 def stream_departments(job: StreamJob, tables: Tables) -> None:
@@ -54,16 +60,29 @@ def stream_enrichment(
     enrichment.start_enrichment(job, tables, lateness, salary_limit, shared_accounts)
 
 
+def stream_derived_topics(
+    job: StreamJob, tables: Tables, lateness: Lateness, shared_accounts: list[str]
+) -> None:
+    """Publish the department and activity streams as Avro topics."""
+    start_derived_topics(job, tables, lateness, shared_accounts)
+
+
 def stream_raw_enrichment(
-    job: StreamJob, tables: Tables, lateness: Lateness, salary_limit: float
+    job: StreamJob,
+    tables: Tables,
+    lateness: Lateness,
+    salary_limit: float,
+    shared_accounts: list[str],
 ) -> None:
     """Run the high-risk enrichment from encoded topics to an encoded topic."""
-    start_raw_enrichment(job, tables, lateness, salary_limit)
+    start_raw_enrichment(job, tables, lateness, salary_limit, shared_accounts)
 
 
-def stream_risk(job: StreamJob, tables: Tables) -> None:
+def stream_risk(job: StreamJob, tables: Tables, patience: timedelta | None, flush: bool) -> None:
     """Enrich user records with the country risk of their time."""
-    enrichment.start_risk_as_of(job, tables)
+    rating = start_risk_as_of(job, tables, patience)
+    if flush:
+        rating.flush()
 
 
 def stream_alerts(
@@ -92,7 +111,7 @@ def stream_raw_alerts(
 
 def stream_counts(job: StreamJob, tables: Tables, window: timedelta, lateness: Lateness) -> None:
     """Count failed logins per user and window, and report what comes too late."""
-    fraud.start_reported_counts(job, tables.stream("login_events"), window, lateness)
+    fraud.start_counts(job, tables.stream("login_events"), window, lateness)
 
 
 def stream_new_devices(job: StreamJob, tables: Tables) -> None:
@@ -156,16 +175,18 @@ def stream_attack_breadth(job: StreamJob, tables: Tables, lateness: Lateness) ->
     traffic.start_attack_breadth(job, tables.stream("login_events"), lateness)
 
 
-def stream_select(job: StreamJob, tables: Tables, statement: str) -> None:
+def stream_select(job: StreamJob, tables: Tables, statement: str, lateness: Lateness) -> None:
     """Run a SELECT continuously until it reaches its limit."""
-    start_push_query(job, tables, statement)
+    start_push_query(job, tables, statement, lateness=lateness)
 
 
 COMMANDS = (
     stream_ingest,
+    stream_decode,
     stream_departments,
     stream_activity,
     stream_enrichment,
+    stream_derived_topics,
     stream_raw_enrichment,
     stream_risk,
     stream_alerts,

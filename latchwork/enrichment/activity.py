@@ -4,7 +4,6 @@ A user is a stream of records here, not a table. A login pairs with every record
 whatever its status, and with none if the user has not changed lately.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from latchwork.enrichment.profiles import with_risk, with_risk_as_of
 from latchwork.functions.logins import has_user, is_failure
 from latchwork.functions.time import TICK, beginning_of_time, shifted
 from latchwork.functions.values import is_above
-from latchwork.operators.joins import Span, count_covering, interval_join
+from latchwork.operators.joins import LaneSteps, Span, count_covering, interval_join
 from latchwork.rules import CORPORATE_DEVICE, HIGH_RISK, PAIRING_RANGE, SALARY_LIMIT
 from latchwork.schemas import DOUBLE, LONG, STRING, TIMESTAMP, layout
 
@@ -44,7 +43,7 @@ def pair_logins(
     logins: DataFrame,
     users: DataFrame,
     within: timedelta = PAIRING_RANGE,
-    shared_accounts: Sequence[str] = (),
+    lanes: LaneSteps | None = None,
 ) -> DataFrame:
     """Pair logins with their user's records at most ``within`` away, on tables or streams.
 
@@ -58,7 +57,7 @@ def pair_logins(
         "login_at",
         "user_at",
         within,
-        hot_keys=shared_accounts,
+        lanes,
     )
     return pairs.withColumn("event_time", F.greatest("login_at", "user_at"))
 

@@ -11,12 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from latchwork.enrichment import activity, profiles
-from latchwork.plans.hot_keys import hottest_values
-from latchwork.rules import DEFAULT_LATENESS, SALARY_LIMIT
-from latchwork.schemas import LOG_POSITION, USER_STREAM
+from latchwork.rules import PAIRING_RANGE, SALARY_LIMIT
+from latchwork.schemas import USER_STREAM
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.tables import Tables
-from latchwork.streaming.job import StreamJob, with_lateness
+from latchwork.streaming.job import StreamJob
+from latchwork.streaming.lanes import plan_lanes
+from latchwork.streaming.lateness import within_lateness
 
 USER_COLUMNS = ("seq", "event_time", "department_id", "user_id", "name", "salary")
 
@@ -46,23 +47,24 @@ def start_departments(job: StreamJob, tables: Tables, users: DataFrame | None =
 def start_activity(
     job: StreamJob,
     tables: Tables,
-    lateness: timedelta | None = DEFAULT_LATENESS,
+    lateness: timedelta | None = None,
     shared_accounts: Sequence[str] = (),
 ) -> BatchLog:
     """Join the login and user streams within an hour, add country risk, and store the pairs.
 
-    The join holds each row for the hour plus ``lateness``. Users with too much traffic for one
-    task are spread over several. Who they are is settled at the first start: those who stand out
-    in the logins so far, and any ``shared_accounts``.
+    With a ``lateness``, the join holds each row for that long plus the hour, and rows that come
+    later are stored under ``late``. Users with too much traffic for one task are spread over
+    several. At every start, those who have stood out since the last one are added, and so are any
+    ``shared_accounts``.
     """
-    busy = job.decide_once(
-        "busy_accounts",
-        lambda: [*shared_accounts, *hottest_values(tables.read("login_events"), "user_id")],
-    )
+    history = [tables.read("login_events"), tables.read("user_events")]
+    lanes = plan_lanes(job, "user_id", PAIRING_RANGE, history[0], history, shared_accounts)
     logins = activity.login_side(tables.stream("login_events"))
     users = activity.user_side(tables.stream("user_events", USER_STREAM))
     pairs = activity.pair_logins(
-        with_lateness(logins, lateness), with_lateness(users, lateness), shared_accounts=busy
+        within_lateness(job, "logins", logins, lateness),
+        within_lateness(job, "users", users, lateness),
+        lanes=lanes,
     )
 
     def add_risk(batch: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def start_high_risk(
 def start_enrichment(
     job: StreamJob,
     tables: Tables,
-    lateness: timedelta | None = DEFAULT_LATENESS,
+    lateness: timedelta | None = None,
     salary_limit: float = SALARY_LIMIT,
     shared_accounts: Sequence[str] = (),
 ) -> EnrichmentStreams:
@@ -92,16 +94,3 @@ def start_enrichment(
     stored = start_activity(job, tables, lateness, shared_accounts)
     job.after_earlier_stages()
     return EnrichmentStreams(departments, stored, start_high_risk(job, stored, salary_limit))
-
-
-def start_risk_as_of(job: StreamJob, tables: Tables) -> BatchLog:
-    """Store user records with the risk that held at their time, while the risk keeps changing.
-
-    A risk change has to arrive no later than the records that it applies to.
-    """
-    users = tables.stream("user_events", USER_STREAM).select(*LOG_POSITION, "user_id", "country")
-
-    def add_risk(batch: DataFrame) -> DataFrame:
-        return profiles.with_risk_as_of(batch, tables.read("country_risk_events"))
-
-    return job.store_stream("user_risk_stream", users, add_risk)

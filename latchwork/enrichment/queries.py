@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latchwork.enrichment import activity, live, profiles, raw_topics
+from latchwork.enrichment.derived_topics import start_derived_topics
+from latchwork.enrichment.risk_as_of import start_risk_as_of
+from latchwork.operators.union import union_all
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
 
@@ -93,26 +96,35 @@ def user_department_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def user_activity_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored stream of logins paired with user records and country risk."""
     with StreamJob.in_scratch(spark, "activity") as job:
-        stream = live.start_activity(job, Tables(spark, sf_dir), lateness=None)
+        stream = live.start_activity(job, Tables(spark, sf_dir))
     return stream.read()
 
 
 def stream_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all three enrichment streams; returns the stored high-risk stream."""
     with StreamJob.in_scratch(spark, "enrichment") as job:
-        streams = live.start_enrichment(job, Tables(spark, sf_dir), lateness=None)
+        streams = live.start_enrichment(job, Tables(spark, sf_dir))
     return streams.high_risk.read()
 
 
 def stream_lookup_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored stream of user records with the country risk of their time."""
     with StreamJob.in_scratch(spark, "risk-as-of") as job:
-        stream = live.start_risk_as_of(job, Tables(spark, sf_dir))
-    return stream.read()
+        enrichment = start_risk_as_of(job, Tables(spark, sf_dir), patience=None)
+        enrichment.flush()
+    return enrichment.rated.read()
+
+
+def publish_derived_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the department and activity streams as Avro topics; returns their messages."""
+    with StreamJob.in_scratch(spark, "derived-topics") as job:
+        topics = start_derived_topics(job, Tables(spark, sf_dir))
+    messages = union_all(topic.read() for topic in topics)
+    return messages.withColumn("payload_hex", F.hex("payload")).drop("payload")
 
 
 def raw_topic_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the high-risk enrichment on the encoded topics; returns its output topic, decoded."""
     with StreamJob.in_scratch(spark, "raw-enrichment") as job:
-        enriched = raw_topics.start_raw_enrichment(job, Tables(spark, sf_dir), lateness=None)
+        enriched = raw_topics.start_raw_enrichment(job, Tables(spark, sf_dir))
     return enriched.read()

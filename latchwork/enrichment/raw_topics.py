@@ -1,26 +1,27 @@
 """The high-risk enrichment from encoded topics to an encoded topic."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.enrichment import activity
 from latchwork.functions.avro import RecordSchema, decode_record, header_schema_id
 from latchwork.functions.values import is_above
 from latchwork.operators.joins import lookup
-from latchwork.plans.scratch import cached
-from latchwork.rules import DEFAULT_LATENESS, SALARY_LIMIT
+from latchwork.plans.scratch import materialize
+from latchwork.rules import PAIRING_RANGE, SALARY_LIMIT
 from latchwork.schemas import BINARY, BOOLEAN, INT, LONG, RISK_FIELDS, STRING, TIMESTAMP, layout
 from latchwork.sources.keyed_table import KeyedTable
-from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
-from latchwork.streaming.job import StreamJob, with_lateness
-from latchwork.topics.decoding import QUARANTINED, decode
-from latchwork.topics.formats import LOGIN_TOPIC, RISK_TOPIC, USER_TOPIC
+from latchwork.streaming.job import StreamJob
+from latchwork.streaming.lanes import plan_lanes
+from latchwork.streaming.lateness import within_lateness
+from latchwork.topics.formats import LOGIN_TOPIC, RISK_TOPIC, USER_TOPIC, TopicFormat
 from latchwork.topics.messages import COORDINATES, in_topics
-from latchwork.topics.offsets import ConsumedOffsets
 from latchwork.topics.publishing import to_messages
+from latchwork.topics.reader import TopicReader
 
 INPUT_TOPICS = (LOGIN_TOPIC, USER_TOPIC, RISK_TOPIC)
 OUTPUT_TOPIC = "filtered-user-activity"
@@ -49,93 +50,76 @@ class RawEnrichment:
     def __init__(
         self,
         job: StreamJob,
-        lateness: timedelta | None = DEFAULT_LATENESS,
+        tables: Tables,
         salary_limit: float = SALARY_LIMIT,
         output_schema_id: int = OUTPUT_SCHEMA_ID,
     ):
         self._job = job
-        self._lateness = lateness
         self._salary_limit = salary_limit
-        self._schema_id = output_schema_id
-        self._offsets = ConsumedOffsets(job.spark, job.output)
+        self._format = TopicFormat(OUTPUT_TOPIC, "country", output_schema_id, ACTIVITY_RECORD)
+        self._reader = TopicReader(job, tables, INPUT_TOPICS, ACTIVITY_RECORD, INPUT_TOPICS)
         self._candidates = job.log("candidates", _CANDIDATE)
         self._risk = KeyedTable(job.spark, f"{job.output}/risk", _RISK, ["country"])
-        self.quarantine = job.log("quarantine", QUARANTINED)
+        self.quarantine = self._reader.quarantine
         self.topic = job.log(OUTPUT_TOPIC, _OUTPUT)
 
-    def start(self, messages: DataFrame, registry: Registry) -> None:
-        """Follow a stream of topic messages in which each partition arrives in offset order."""
-        self._job.each_batch("decoding", self._of_interest(messages, registry), self._sort_out)
-        self._job.after_earlier_stages()
-        records = with_lateness(self._candidates.stream(), self._lateness)
+    def start(self, lateness: timedelta | None = None, shared_accounts: Sequence[str] = ()) -> None:
+        """Follow the topics. What has arrived is decoded first, to show which accounts are busy."""
+        self._reader.start(self._sort_out)
+        self._job.await_first_batches()
+        held = self._candidates.read()
+        lanes = plan_lanes(self._job, "user_id", PAIRING_RANGE, held, [held], shared_accounts)
+        records = within_lateness(self._job, "candidates", self._candidates.stream(), lateness)
         pairs = activity.pair_logins(
             _side(records, LOGIN_TOPIC, "login", "login_id", "login_status", "device"),
             _side(records, USER_TOPIC, "user", "country", "salary"),
+            lanes=lanes,
         )
         self._job.each_batch("pairing", pairs, self._publish)
 
     def read(self) -> DataFrame:
         """The output topic, decoded as its consumers do it."""
         payload = F.col("payload")
-        writers = {self._schema_id: ACTIVITY_RECORD}
+        writers = {self._format.schema_id: ACTIVITY_RECORD}
         record = decode_record(payload, header_schema_id(payload), writers, ACTIVITY_RECORD)
         decoded = self.topic.read().withColumn("record", record)
         return decoded.select(*_ORIGIN, "event_time", "record.*")
 
-    def _of_interest(self, messages: DataFrame, registry: Registry) -> DataFrame:
-        """Damaged messages, risk changes, and the logins and users that can be high-risk."""
-        inputs = in_topics(messages, *INPUT_TOPICS)
-        records = decode(inputs, registry.for_topics(*INPUT_TOPICS), ACTIVITY_RECORD).select(
-            *COORDINATES,
-            "event_time",
-            "record_key",
-            F.when(_is_damaged(), F.col("payload")).alias("payload"),
-            "error",
-            "record.*",
+    def _sort_out(self, sound: DataFrame, batch_id: int) -> None:
+        """Apply the risk changes, and pass on the logins and users that can be high-risk."""
+        records = sound.select(*COORDINATES, "event_time", "record_key", "tombstone", "record.*")
+        changes = in_topics(records, RISK_TOPIC).withColumns(
+            {"country": F.col("record_key"), "is_deleted": F.col("tombstone")}
         )
+        keyed = changes.where(F.col("country").isNotNull())
+        self._risk.keep_latest(keyed, batch_id, ["topic_offset", "topic_partition"])
         topic = F.col("topic")
-        is_wanted = (
-            F.when(topic == LOGIN_TOPIC, activity.is_suspect_login())
-            .when(topic == USER_TOPIC, is_above("salary", self._salary_limit))
-            .otherwise(F.col("record_key").isNotNull())
+        is_candidate = F.when(topic == LOGIN_TOPIC, activity.is_suspect_login()).when(
+            topic == USER_TOPIC, is_above("salary", self._salary_limit)
         )
-        return records.where(_is_damaged() | is_wanted)
-
-    def _sort_out(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._offsets.unseen(batch, batch_id)) as fresh:
-            sound = fresh.where(~_is_damaged())
-            changes = in_topics(sound, RISK_TOPIC).withColumns(
-                {"country": F.col("record_key"), "is_deleted": F.col("error").isNotNull()}
-            )
-            self._risk.keep_latest(changes, batch_id, ["topic_offset", "topic_partition"])
-            self._candidates.append(in_topics(sound, LOGIN_TOPIC, USER_TOPIC), batch_id)
-            self.quarantine.append(fresh.where(_is_damaged()), batch_id)
-            self._offsets.advance(fresh, batch_id)
+        self._candidates.append(records.where(is_candidate), batch_id)
 
     def _publish(self, pairs: DataFrame, batch_id: int) -> None:
         risk = self._risk.read().where(~F.col("is_deleted")).select(*RISK_FIELDS)
+        # The join saves its state as its pairs are read, which an empty table must not cut short.
+        pairs = materialize(pairs, "pairs")
         risky = lookup(pairs, risk, ["country"]).where(activity.is_high_risk(self._salary_limit))
-        messages = to_messages(risky, OUTPUT_TOPIC, "country", self._schema_id, ACTIVITY_RECORD)
-        self.topic.append(messages, batch_id)
+        self.topic.append(to_messages(risky, self._format), batch_id)
 
 
 def start_raw_enrichment(
     job: StreamJob,
     tables: Tables,
-    lateness: timedelta | None = DEFAULT_LATENESS,
+    lateness: timedelta | None = None,
     salary_limit: float = SALARY_LIMIT,
+    shared_accounts: Sequence[str] = (),
 ) -> RawEnrichment:
-    """Start on a folder's messages, with the schemas that are registered now."""
-    enrichment = RawEnrichment(job, lateness, salary_limit)
-    enrichment.start(tables.stream("topic_messages"), Registry.load(tables.read("schema_versions")))
+    """Start on a folder's messages, which may arrive in any order and under new schemas."""
+    enrichment = RawEnrichment(job, tables, salary_limit)
+    enrichment.start(lateness, shared_accounts)
     return enrichment
 
 
-def _is_damaged() -> Column:
-    """A null payload is a delete, not damage."""
-    return F.col("error").isNotNull() & F.col("payload").isNotNull()
-
-
 def _side(records: DataFrame, topic: str, prefix: str, *columns: str) -> DataFrame:
     return in_topics(records, topic).select(
         F.col("topic_partition").alias(f"{prefix}_partition"),

@@ -1,5 +1,8 @@
 """Errors that callers are expected to handle."""
 
+# Why a job that needs each key's rows in order stops; it is given the ``seq`` that came too late.
+OUT_OF_ORDER = "seq %d arrived after a higher seq of the same key; deliver the input in seq order"
+
 
 class NotReadyError(RuntimeError):
     """A job's stored results were asked for before the job had stored any."""
@@ -9,5 +12,9 @@ class StatementError(ValueError):
     """A caller's SQL is not a single read-only query."""
 
 
+class OrderError(RuntimeError):
+    """A row arrived in a later batch than one that has to follow it."""
+
+
 class SchemaError(ValueError):
     """A record schema is unknown, or cannot be used for what was asked."""

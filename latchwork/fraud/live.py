@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from latchwork.errors import NotReadyError
 from latchwork.fraud import bursts
-from latchwork.functions.time import TICK, window_start
+from latchwork.functions.time import TICK, window_end, window_start
 from latchwork.plans.scratch import cached
-from latchwork.rules import DEFAULT_BURST, DEFAULT_LATENESS, BurstRule
-from latchwork.schemas import LONG, STRING, TIMESTAMP, layout
+from latchwork.rules import DEFAULT_BURST, BurstRule
+from latchwork.schemas import LOG_POSITION, LONG, STRING, TIMESTAMP, layout
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.files import Folder
 from latchwork.sources.keyed_table import KeyedTable
-from latchwork.streaming.job import StreamJob, with_lateness
-from latchwork.streaming.late_report import LateReport
+from latchwork.streaming.job import StreamJob
+from latchwork.streaming.lateness import late_rows, within_lateness
 from latchwork.streaming.running_count import RunningCount
 
 _WINDOW = {"user_id": STRING, "window_start": TIMESTAMP}
@@ -26,7 +26,8 @@ COUNT = layout(**_WINDOW, window_end=TIMESTAMP, failed_count=LONG)
 ALERT = layout(**_WINDOW, window_end=TIMESTAMP, failed_count=LONG, alert=STRING)
 ALERT_STEP = layout(seq=LONG, **_WINDOW, failed_count=LONG, alert=STRING)
 
-_ALERTS, _COUNTS = "alerts", "counts"
+_ALERTS, _COUNTS, _FAILURES = "alerts", "counts", "failures"
+_FAILURE = layout(**LOG_POSITION, user_id=STRING, login_status=STRING)
 
 
 def alert_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -43,10 +44,10 @@ def start_alerts(
     job: StreamJob,
     logins: DataFrame,
     rule: BurstRule = DEFAULT_BURST,
-    lateness: timedelta | None = DEFAULT_LATENESS,
+    lateness: timedelta | None = None,
 ) -> KeyedTable:
     """Store an alert whenever a batch leaves a user's window above the threshold."""
-    alerts = bursts.alerts(with_lateness(bursts.failures(logins), lateness), rule)
+    alerts = bursts.alerts(_timely_failures(job, logins, rule.window, lateness), rule)
     return job.store_table(_ALERTS, alerts, list(_WINDOW))
 
 
@@ -54,30 +55,28 @@ def start_counts(
     job: StreamJob,
     logins: DataFrame,
     window: timedelta = DEFAULT_BURST.window,
-    lateness: timedelta | None = DEFAULT_LATENESS,
+    lateness: timedelta | None = None,
 ) -> KeyedTable:
     """Store every user's failures per window, however few.
 
-    A window closes once a failure is seen that lies ``lateness`` past its end. The job then
-    forgets it and drops its late rows; the stored table keeps its last count.
+    With a ``lateness``, a window closes after the batch that has a failure so far past its end.
+    The job then forgets it, the stored table keeps its last count, and its further failures go to
+    ``late_failures``. ``fraud.raw_detector`` closes windows row by row instead.
     """
-    counts = bursts.failure_counts(with_lateness(bursts.failures(logins), lateness), window)
+    counts = bursts.failure_counts(_timely_failures(job, logins, window, lateness), window)
     return job.store_table(_COUNTS, counts, list(_WINDOW))
 
 
-def start_reported_counts(
-    job: StreamJob,
-    logins: DataFrame,
-    window: timedelta = DEFAULT_BURST.window,
-    lateness: timedelta | None = timedelta(0),
-) -> tuple[KeyedTable, LateReport]:
-    """Like ``start_counts``, by default with no grace at all, and with a report of what is dropped.
+def late_failures(job: StreamJob) -> BatchLog:
+    """Every failure that a job with a limit on lateness did not count, in the batch it came in."""
+    return late_rows(job, _FAILURES, _FAILURE)
 
-    Spark moves the watermark between batches, so a window closes a batch or two after the row
-    that ends it. ``fraud.raw_detector`` applies the rule row by row.
-    """
-    report = LateReport(job, _COUNTS)
-    return start_counts(job, logins, window, lateness), report
+
+def _timely_failures(
+    job: StreamJob, logins: DataFrame, window: timedelta, lateness: timedelta | None
+) -> DataFrame:
+    failures = bursts.failures(logins).select(_FAILURE.names)
+    return within_lateness(job, _FAILURES, failures, lateness, window_end("event_time", window))
 
 
 def open_windows(spark: SparkSession, progress: str) -> DataFrame:

@@ -30,7 +30,7 @@ def fraud_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the detector on the login stream; returns the last alert of each user and window."""
     logins = Tables(spark, sf_dir).stream("login_events")
     with StreamJob.in_scratch(spark, "alerts") as job:
-        alerts = live.start_alerts(job, logins, lateness=None)
+        alerts = live.start_alerts(job, logins)
     return alerts.read()
 
 
@@ -52,7 +52,7 @@ def fraud_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the login stream, then answer the logged requests for totals from the stored counts."""
     tables = Tables(spark, sf_dir)
     with StreamJob.in_scratch(spark, "counts") as job:
-        counts = live.start_counts(job, tables.stream("login_events"), lateness=None)
+        counts = live.start_counts(job, tables.stream("login_events"))
     return live.failure_totals(counts, _activity_requests(tables))
 
 
@@ -68,12 +68,12 @@ def stream_drop_late(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counts of a job without grace that gets the logins day by day, as they arrived."""
     logins = Tables(spark, sf_dir).read("login_events")
     days = Deliveries(
-        logins.select("event_time", "ingest_time", "user_id", "login_status"),
+        logins.select("seq", "event_time", "ingest_time", "user_id", "login_status"),
         F.unix_date(utc_date("ingest_time")),
     )
     with StreamJob.in_scratch(spark, "no-grace", every=timedelta(0)) as job:
         with default_settings(spark, _NO_EMPTY_BATCHES):
-            counts, _ = live.start_reported_counts(job, days.stream())
+            counts = live.start_counts(job, days.stream(), lateness=timedelta(0))
         for day in days.periods:
             days.deliver(day)
             job.catch_up()

@@ -56,17 +56,16 @@ class RawDetector:
         )
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self._count(self._on_time(batch, batch_id), batch_id)
+        with cached(self._offsets.unseen(batch, batch_id)) as unseen:
+            self._count(self._on_time(unseen), batch_id)
             changed = self.counts.changes.read_batch(batch_id)
             self.alerts.upsert(raise_alerts(changed, self.rule), batch_id)
-            self._offsets.advance(batch, batch_id)
+            self._offsets.advance(unseen, batch_id)
 
-    def _on_time(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's failures that are neither redelivered nor too late for their window."""
-        timed = Timeline(batch, ["topic_partition"], ["topic_offset"]).scan(
-            self._offsets.unseen(batch, batch_id),
-            clock=running_max(F.greatest("event_time", "stream_time")),
+    def _on_time(self, failures: DataFrame) -> DataFrame:
+        """The failures that are not too late for their window."""
+        timed = Timeline(failures, ["topic_partition"], ["topic_offset"]).scan(
+            failures, clock=running_max(F.greatest("event_time", "stream_time"))
         )
         return timed.where(F.col("clock") < window_end("event_time", self.rule.window))
 

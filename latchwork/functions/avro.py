@@ -11,19 +11,19 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 from latchwork.errors import SchemaError
 from latchwork.functions import avro_binary
-from latchwork.functions.avro_binary import WireType, read_records, write_records
-from latchwork.schemas import BINARY, DOUBLE, LONG, STRING
+from latchwork.functions.avro_binary import ARROW_TYPES, WireType, read_records, write_records
+from latchwork.schemas import BINARY
 
 # The codec travels inside the functions that use it, so executors need not have this package.
 cloudpickle.register_pickle_by_value(avro_binary)
 
 HEADER_BYTES = 5
-_SPARK_TYPES = {"string": STRING, "long": LONG, "double": DOUBLE}
-_ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "double": pa.float64()}
+_SPARK_TYPES = {kind: from_arrow_type(arrow_type) for kind, arrow_type in ARROW_TYPES.items()}
 
 
 @dataclass(frozen=True)
@@ -55,12 +55,23 @@ class Field:
             null_branch,
         )
 
+    def to_avro(self) -> dict:
+        """The entry that ``from_avro`` reads."""
+        kinds = {None: self.kind, 0: ["null", self.kind], 1: [self.kind, "null"]}
+        declared = {"name": self.name, "type": kinds[self.null_branch], "aliases": self.aliases}
+        return declared | ({"default": self.default} if self.has_default else {})
+
 
 @dataclass(frozen=True)
 class RecordSchema:
-    """The fields of a flat Avro record, in the order in which they are written."""
+    """The fields of a flat Avro record, in the order in which they are written.
+
+    A reader that ``follows_renames`` also accepts a field whose writer gives its former name as an
+    alias, and so needs no change when a producer renames something.
+    """
 
     fields: tuple[Field, ...]
+    follows_renames: bool = False
 
     @classmethod
     def from_json(cls, text: str) -> RecordSchema:
@@ -75,20 +86,18 @@ class RecordSchema:
 
     @classmethod
     def of(
-        cls,
-        columns: Mapping[str, DataType],
-        optional: bool = False,
-        aliases: Mapping[str, tuple[str, ...]] | None = None,
+        cls, columns: Mapping[str, DataType], optional: bool = False, follows_renames: bool = False
     ) -> RecordSchema:
         """The record with these Spark columns, all required or all optional."""
-        kinds = {spark_type: kind for kind, spark_type in _SPARK_TYPES.items()}
+        kinds = {spark_type: kind for kind, spark_type in _SPARK_TYPES.items() if kind != "null"}
         extra = {"has_default": True, "null_branch": 0} if optional else {}
-        return cls(
-            tuple(
-                Field(name, kinds[kind], (aliases or {}).get(name, ()), **extra)
-                for name, kind in columns.items()
-            )
-        )
+        fields = tuple(Field(name, kinds[kind], **extra) for name, kind in columns.items())
+        return cls(fields, follows_renames)
+
+    def to_json(self) -> str:
+        """The Avro schema document."""
+        fields = [field.to_avro() for field in self.fields]
+        return json.dumps({"type": "record", "name": "Record", "fields": fields})
 
     @property
     def names(self) -> list[str]:
@@ -102,18 +111,19 @@ class RecordSchema:
 
     @property
     def is_supported(self) -> bool:
-        """Whether every field is a string, long or double, optional or not."""
+        """Whether every field has a primitive type, optional or not."""
         return all(field.kind in _SPARK_TYPES for field in self.fields)
 
-    def match(self, wanted: Field) -> Field | None:
+    def match(self, wanted: Field, follow_renames: bool = False) -> Field | None:
         """The field that supplies ``wanted``: the one of its name, else of its first alias."""
-        by_name = {field.name: field for field in self.fields}
+        renamed = {name: field for field in self.fields for name in field.aliases if follow_renames}
+        by_name = renamed | {field.name: field for field in self.fields}
         names = (wanted.name, *wanted.aliases)
         return next((by_name[name] for name in names if name in by_name), None)
 
     def problem_reading(self, writer: RecordSchema) -> str | None:
         """Why this schema cannot read what ``writer`` wrote, or None if it can."""
-        matches = [(field, writer.match(field)) for field in self.fields]
+        matches = [(field, writer.match(field, self.follows_renames)) for field in self.fields]
         if any(written and written.kind != field.kind for field, written in matches):
             return "type_change"
         if any(not written and not field.has_default for field, written in matches):
@@ -149,11 +159,11 @@ def decode_record(
     """
     _require_supported(reader)
     plans = {
-        number: (_wire_types(writer), [_source_of(field, writer) for field in reader.fields])
+        number: (_wire_types(writer), [_source_of(f, writer, reader) for f in reader.fields])
         for number, writer in writers.items()
         if writer.is_supported
     }
-    fields = [pa.field(field.name, _ARROW_TYPES[field.kind]) for field in reader.fields]
+    fields = [pa.field(field.name, ARROW_TYPES[field.kind]) for field in reader.fields]
     result = StructType([StructField(f.name, _SPARK_TYPES[f.kind]) for f in reader.fields])
 
     @F.arrow_udf(result)
@@ -177,12 +187,12 @@ def decode_record(
     return decode_avro.asNondeterministic()(schema_id, F.substr(payload, F.lit(HEADER_BYTES + 1)))
 
 
-def _source_of(field: Field, writer: RecordSchema) -> int | pa.Scalar:
+def _source_of(field: Field, writer: RecordSchema, reader: RecordSchema) -> int | pa.Scalar:
     """The place of the written field that supplies ``field``, or the constant standing in."""
-    written = writer.match(field)
+    written = writer.match(field, reader.follows_renames)
     if written and written.kind == field.kind:
         return writer.fields.index(written)
-    return pa.scalar(None if written else field.default, _ARROW_TYPES[field.kind])
+    return pa.scalar(None if written else field.default, ARROW_TYPES[field.kind])
 
 
 def _wire_types(schema: RecordSchema) -> Sequence[WireType]:
@@ -192,4 +202,4 @@ def _wire_types(schema: RecordSchema) -> Sequence[WireType]:
 
 def _require_supported(schema: RecordSchema) -> None:
     if not schema.is_supported:
-        raise SchemaError(f"only string, long and double fields are supported: {schema.fields}")
+        raise SchemaError(f"only fields of primitive types are supported: {schema.fields}")

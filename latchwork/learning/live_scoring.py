@@ -9,7 +9,7 @@ from latchwork.learning import features
 from latchwork.learning.fraud_model import LOGIN_COLUMNS, FraudModel, ModelStore
 from latchwork.operators.changelog import earliest_by_key
 from latchwork.plans.scratch import cached
-from latchwork.schemas import DOUBLE, INT, LOGIN_EVENTS, LONG, TABLES, layout
+from latchwork.schemas import BOOLEAN, DOUBLE, INT, LOGIN_EVENTS, LONG, extended, layout
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.keyed_table import KeyedTable
 from latchwork.streaming.job import StreamJob
@@ -17,8 +17,9 @@ from latchwork.streaming.job import StreamJob
 # Version 0, used until verdicts arrive: the burst rule, as even odds at five to six failures.
 STARTER_MODEL = FraudModel(intercept=-3.75, weights={"user_recent": 2.0})
 
-SCORED = layout(
-    **{name: LOGIN_EVENTS[name].dataType for name in LOGIN_COLUMNS},
+_LOGIN = layout(**{name: LOGIN_EVENTS[name].dataType for name in LOGIN_COLUMNS})
+SCORED = extended(
+    _LOGIN,
     **{f"{role}_{tally}": LONG for role in features.PARTIES for tally in features.TALLIES},
     model_version=INT,
     score=DOUBLE,
@@ -30,13 +31,22 @@ class LiveScorer:
     """Two stages that meet only in storage, so that neither ever waits for the other.
 
     One scores each batch of logins with the newest stored model, and keeps the tallies that it
-    scored on. The other joins arriving verdicts to those tallies and stores a new model.
+    scored on. The other pairs those with verdicts in Spark's state store, whichever comes first,
+    adds each pair to the stored examples once, and trains a new model on the examples.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self.models = ModelStore(spark, f"{output}/models")
         self.scores = BatchLog(spark, f"{output}/scores", SCORED)
-        self._verdicts = BatchLog(spark, f"{output}/verdicts", TABLES["login_reviews"])
+        self._examples = BatchLog(spark, f"{output}/examples", extended(SCORED, is_fraud=BOOLEAN))
+        self._failures = KeyedTable(
+            spark,
+            f"{output}/party_failures",
+            extended(_LOGIN, party=LONG),
+            ["party", "seq"],
+            time="event_time",
+            bucket_by=["party"],
+        )
         totals = layout(party=LONG, **dict.fromkeys(_TOTALS, LONG))
         self._totals = KeyedTable(spark, f"{output}/party_totals", totals, ["party"])
 
@@ -45,7 +55,8 @@ class LiveScorer:
         self.models.save(STARTER_MODEL, version=0)
         job.each_batch("scoring", logins.select(*LOGIN_COLUMNS), self._score)
         job.after_earlier_stages()
-        job.each_batch("training", reviews.where(F.col("is_fraud").isNotNull()), self._retrain)
+        verdicts = reviews.select("login_id", "is_fraud").dropna()
+        job.each_batch("training", self.scores.stream().join(verdicts, "login_id"), self._retrain)
 
     def _score(self, batch: DataFrame, batch_id: int) -> None:
         version = self.models.newest_version()
@@ -55,26 +66,30 @@ class LiveScorer:
             self.scores.append(described.withColumns(scoring), batch_id)
             parties = _party_totals(batch).unionByName(known).groupBy("party")
             self._totals.upsert(parties.agg(*(F.sum(n).alias(n) for n in _TOTALS)), batch_id)
+        self._failures.upsert(features.by_party(batch.where(is_failure())), batch_id)
 
     def _tallies(self, batch: DataFrame, batch_id: int, known: DataFrame) -> DataFrame:
         """The batch's tallies, continued from earlier batches without reading all their logins.
 
-        Failures that are still recent are counted row by row, with the batch. Everything else
-        comes from the parties' ``known`` totals, less those failures.
+        Its parties' failures that are still recent are counted row by row, with the batch.
+        Everything else comes from their ``known`` totals, less those failures.
         """
-        is_recent = F.col("event_time") > shifted(earliest(batch, "event_time"), -features.RECENT)
-        recent = self.scores.read(before=batch_id).where(is_failure() & is_recent)
+        since = shifted(earliest(batch, "event_time"), -features.RECENT)
+        theirs = self._failures.rows_for(features.by_party(batch).select("party"), batch_id, since)
+        recent = theirs.drop("party").distinct()
         counted_again = _party_totals(recent).withColumn("failures", -F.col("failures"))
         return features.party_tallies(
             batch.unionByName(recent.select(batch.columns)), known.unionByName(counted_again)
         )
 
-    def _retrain(self, batch: DataFrame, batch_id: int) -> None:
-        self._verdicts.append(batch, batch_id)
-        judged = self.scores.read().join(self._verdicts.read(), "login_id")
-        model = FraudModel.train(earliest_by_key(judged, ["login_id"], ["seq"]))
+    def _retrain(self, judged: DataFrame, batch_id: int) -> None:
+        with cached(judged):
+            if not judged.count():
+                return
+            self._examples.append(judged, batch_id)
+        model = FraudModel.train(earliest_by_key(self._examples.read(), ["login_id"], ["seq"]))
         if model.weights:
-            self.models.save(model, version=batch_id + 1)
+            self.models.save(model, version=len(self._examples.batches()))
 
 
 def start_live_scoring(job: StreamJob, logins: DataFrame, reviews: DataFrame) -> LiveScorer:

@@ -73,7 +73,7 @@ def stream_hopping_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored failures and successes of each user in overlapping windows."""
     logins = Tables(spark, sf_dir).stream("login_events")
     with StreamJob.in_scratch(spark, "hopping-stats") as job:
-        stats = traffic.start_hopping_stats(job, logins, lateness=None)
+        stats = traffic.start_hopping_stats(job, logins)
     return stats.read()
 
 
@@ -81,7 +81,7 @@ def stream_attack_breadth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored estimates of how many accounts and addresses see failures at a time."""
     logins = Tables(spark, sf_dir).stream("login_events")
     with StreamJob.in_scratch(spark, "attack-breadth") as job:
-        breadth = traffic.start_attack_breadth(job, logins, lateness=None)
+        breadth = traffic.start_attack_breadth(job, logins)
     return breadth.read()
 
 

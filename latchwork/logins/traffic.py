@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from latchwork.functions.logins import is_failure, is_success
 from latchwork.functions.sketches import distinct_sketch
+from latchwork.functions.time import window_end
 from latchwork.operators.windows import aggregate_windows
-from latchwork.rules import DEFAULT_LATENESS
 from latchwork.sources.keyed_table import KeyedTable
-from latchwork.streaming.job import StreamJob, with_lateness
+from latchwork.streaming.job import StreamJob
+from latchwork.streaming.lateness import within_lateness
 
 HOP_SIZE = timedelta(minutes=30)
 HOP_ADVANCE = timedelta(minutes=5)
@@ -43,16 +44,22 @@ def attack_breadth(
 
 
 def start_hopping_stats(
-    job: StreamJob, logins: DataFrame, lateness: timedelta | None = DEFAULT_LATENESS
+    job: StreamJob, logins: DataFrame, lateness: timedelta | None = None
 ) -> KeyedTable:
     """Keep ``hopping_stats`` current; each batch stores the windows that it changed."""
-    stats = hopping_stats(with_lateness(logins, lateness))
+    stats = hopping_stats(_timely(job, "logins", logins, lateness))
     return job.store_table("hopping_stats", stats, ["user_id", "window_start"])
 
 
 def start_attack_breadth(
-    job: StreamJob, logins: DataFrame, lateness: timedelta | None = DEFAULT_LATENESS
+    job: StreamJob, logins: DataFrame, lateness: timedelta | None = None
 ) -> KeyedTable:
     """Keep ``attack_breadth`` current; each batch stores the windows that it changed."""
-    breadth = attack_breadth(with_lateness(logins, lateness))
+    breadth = attack_breadth(_timely(job, "failed_logins", logins.where(is_failure()), lateness))
     return job.store_table("attack_breadth", breadth, ["window_start"])
+
+
+def _timely(job: StreamJob, name: str, logins: DataFrame, lateness: timedelta | None) -> DataFrame:
+    """A login counts in all its windows or, once the first of them has closed, in none."""
+    rows = logins.select("seq", "event_time", "user_id", "login_status", "ip")
+    return within_lateness(job, name, rows, lateness, window_end("event_time", HOP_ADVANCE))

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latchwork.functions.time import TICK, shifted, window_start
-from latchwork.functions.values import all_present
+from latchwork.functions.values import all_present, constant
 from latchwork.operators.timeline import Timeline, last_known, running_sum
 from latchwork.plans.broadcast import broadcast_if_small, is_small
 from latchwork.plans.hot_keys import HotKeys
 from latchwork.plans.scratch import materialize
 
-# The number of tasks that share each key a caller names as hot in a range join.
-HOT_KEY_LANES = 32
+# How much longer the cells of ordinary keys are in a live range join, where copies are state.
+_QUIET_CELL_FACTOR = 12
 
 # Up to this many versions, testing each row against all versions of its key beats a sort.
 MAX_BROADCAST_VERSIONS = 1_000
@@ -43,6 +43,16 @@ def lookup(
     return joined.select(*rows.columns, *(n for n in joined.columns if n not in rows.columns))
 
 
+class LaneStep(NamedTuple):
+    """A key has this many ``lanes`` from the cell that begins at ``start`` epoch microseconds."""
+
+    start: int
+    lanes: int
+
+
+LaneSteps = Mapping[str, Sequence[LaneStep]]
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -50,7 +60,7 @@ def interval_join(
     left_time: str,
     right_time: str,
     within: timedelta,
-    hot_keys: Sequence[str] = (),
+    lanes: LaneSteps | None = None,
 ) -> DataFrame:
     """Pair rows with equal ``key`` whose times are at most ``within`` apart, either way.
 
@@ -59,23 +69,38 @@ def interval_join(
     compared with rows near it in time. Each row of ``right``, best the smaller side, goes to
     the two cells that it can reach.
 
-    A live batch lies in a single cell, and a stream's state cannot be split up afterwards. Keys
-    known to be hot can therefore be named, and are then spread over lanes within each cell too.
+    A live batch lies in a single cell, so a live join also gives its busy keys ``lanes``: a row
+    of ``left`` takes one lane of its cell, and a row of ``right`` all. The other keys then get
+    much longer cells, so that few of their rows are held twice.
     """
     size = max(2 * within, TICK)
-    reach = [window_start(shifted(right_time, step), size) for step in (-within, within)]
-    left = left.withColumn("_cell", window_start(left_time, size))
+    reach = [_cell(key, shifted(right_time, step), size, lanes) for step in (-within, within)]
+    row = F.hash(*left.columns)
+    left = left.withColumn("_cell", _cell(key, F.col(left_time), size, lanes))
     right = right.withColumn("_cell", F.explode(F.array_distinct(F.array(*reach))))
     helpers = ["_cell"]
-    if hot_keys:
-        lanes = F.when(F.col(key).isin(*hot_keys), HOT_KEY_LANES).otherwise(1)
-        left = left.withColumn("_lane", F.pmod(F.hash(*left.columns), lanes))
-        right = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    if lanes is not None:
+        left = left.withColumn("_lane", F.pmod(row, F.col("_cell.lanes")))
+        right = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_cell.lanes") - 1)))
         helpers.append("_lane")
     in_range = F.col(right_time).between(F.col(left_time) - within, F.col(left_time) + within)
     return left.join(right, [key, *helpers]).where(in_range).drop(*helpers)
 
 
+def _cell(key: str, time: Column, size: timedelta, lanes: LaneSteps | None) -> Column:
+    """The start of a time's cell; in a live join, together with the key's lanes there."""
+    if lanes is None:
+        return window_start(time, size)
+    busy = constant(list(lanes), "array<string>")
+    steps = constant(list(lanes.values()), "array<array<array<bigint>>>")
+    own = F.get(steps, F.array_position(busy, F.col(key)).cast("int") - 1)
+    begun = F.filter(own, lambda step: step[0] <= F.unix_micros(time))
+    count = F.coalesce(F.try_element_at(begun, F.lit(-1))[1], F.lit(1))
+    quiet = window_start(time, size * _QUIET_CELL_FACTOR)
+    start = F.when(count > 1, window_start(time, size)).otherwise(quiet)
+    return F.struct(start.alias("start"), count.alias("lanes"))
+
+
 def as_of_join(
     rows: DataFrame,
     changelog: DataFrame,

@@ -107,11 +107,15 @@ def skewed_lookup(
     return HotKeys(rows, keys).join(rows, lookup, how, spread_by)
 
 
-def hottest_values(rows: DataFrame, key: str, most: int = 64) -> list:
-    """Up to ``most`` of the non-null values of ``key`` that hold more than a slice of rows."""
+def busy_shares(rows: DataFrame, key: str, least_share: float) -> dict:
+    """The estimated share of each non-null ``key`` that has more than a slice and ``least_share``.
+
+    There can be no more of them than the inverse of that share.
+    """
     counts = _thin_sample(rows).where(F.col(key).isNotNull()).groupBy(key).count()
-    hot = counts.where(F.col("count") > SAMPLES_PER_SLICE).orderBy(F.desc("count"))
-    return [row[key] for row in hot.take(most)]
+    shares = counts.withColumn("share", F.col("count") / counts.select(F.sum("count")).scalar())
+    is_busy = (F.col("count") > SAMPLES_PER_SLICE) & (F.col("share") > least_share)
+    return dict(shares.where(is_busy).select(key, "share").collect())
 
 
 def _thin_sample(rows: DataFrame) -> DataFrame:

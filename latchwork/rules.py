@@ -20,9 +20,6 @@ PAIRING_RANGE = timedelta(hours=1)
 # The text of an alert, which is followed by the number of failures.
 ALERT_PREFIX = "FRAUD_ALERT - Failed Attempts: "
 
-# How long live jobs wait for a late record unless told otherwise.
-DEFAULT_LATENESS = timedelta(hours=24)
-
 
 @dataclass(frozen=True)
 class BurstRule:

@@ -81,6 +81,7 @@ TABLES = {
         request_id=LONG, request_time=TIMESTAMP, endpoint=STRING, user_id=STRING
     ),
     "topic_messages": TOPIC_MESSAGES,
+    "topic_deliveries": extended(TOPIC_MESSAGES, ingest_time=TIMESTAMP),
     "schema_versions": layout(
         schema_id=LONG, subject=STRING, schema_version=INT, schema_json=STRING
     ),

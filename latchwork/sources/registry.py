@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from latchwork.errors import SchemaError
 from latchwork.functions.avro import RecordSchema
+from latchwork.schemas import TABLES
 
-# Schemas shape the plan, so all of them are loaded. More than this is not a registry.
+# Schemas shape the plan, so a job loads those of its topics. No plan could hold more than this.
 MAX_SCHEMAS = 10_000
 SUBJECT_SUFFIX = "-value"
 
@@ -31,10 +34,12 @@ class Registry:
     versions: tuple[SchemaVersion, ...]
 
     @classmethod
-    def load(cls, schema_versions: DataFrame) -> Registry:
-        """Load the ``schema_versions`` table."""
-        columns = ["schema_id", "subject", "schema_version", "schema_json"]
-        rows = schema_versions.select(columns).take(MAX_SCHEMAS + 1)
+    def load(cls, schema_versions: DataFrame, topics: Collection[str] | None = None) -> Registry:
+        """Load the schemas of some ``topics``, or of all, from the ``schema_versions`` table."""
+        if topics is not None:
+            subjects = [topic + SUBJECT_SUFFIX for topic in topics]
+            schema_versions = schema_versions.where(F.col("subject").isin(subjects))
+        rows = schema_versions.select(TABLES["schema_versions"].names).take(MAX_SCHEMAS + 1)
         if len(rows) > MAX_SCHEMAS:
             raise SchemaError(f"more than {MAX_SCHEMAS} schemas are registered")
         return cls(
@@ -49,6 +54,15 @@ class Registry:
         subjects = {topic + SUBJECT_SUFFIX for topic in topics}
         return Registry(tuple(entry for entry in self.versions if entry.subject in subjects))
 
+    def with_ids(self, schema_ids: Collection[int]) -> Registry:
+        """Only the schemas with these ids."""
+        return Registry(tuple(entry for entry in self.versions if entry.schema_id in schema_ids))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The schemas as rows of ``schema_versions``."""
+        rows = [(v.schema_id, v.subject, v.version, v.record.to_json()) for v in self.versions]
+        return spark.createDataFrame(rows, TABLES["schema_versions"]).coalesce(1)
+
     def newest(self, topic: str) -> SchemaVersion:
         """The topic's schema with the highest version."""
         versions = self.for_topics(topic).versions

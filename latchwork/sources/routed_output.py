@@ -1,5 +1,7 @@
 """Good and rejected rows written side by side in a single pass."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,22 @@ def route(is_rejected: Column) -> Column:
     return F.when(is_rejected, QUARANTINE).otherwise(ACCEPTED).alias("route")
 
 
-def write_routed(rows: DataFrame, is_rejected: Column, path: str) -> tuple[DataFrame, DataFrame]:
+def write_routed(
+    rows: DataFrame,
+    is_rejected: Column,
+    path: str,
+    split_by: Sequence[str] = (),
+    order: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
     """Write rows to ``route=accepted`` or ``route=quarantine`` under the new folder ``path``.
 
     The input is computed once and both parts are committed together. Returns the accepted and
-    the quarantined rows as they were stored.
+    the quarantined rows as they were stored. ``split_by`` makes further sub-folders, and
+    ``order`` sorts each file.
     """
     routed = rows.select("*", route(is_rejected))
-    write_parquet(routed, path, ["route"])
+    folders = ["route", *split_by]
+    write_parquet(routed.sortWithinPartitions(*folders, *order), path, folders)
     stored = read_events(rows.sparkSession, path, routed.schema)
     return (
         stored.where(F.col("route") == ACCEPTED).select(rows.columns),

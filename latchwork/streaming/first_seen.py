@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latchwork.errors import OUT_OF_ORDER
+
 
 def first_occurrences(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Each key's lowest-``seq`` row, emitted once. The result must be written in update mode.
@@ -12,7 +14,8 @@ def first_occurrences(rows: DataFrame, keys: Sequence[Column | str]) -> DataFram
     ``dropDuplicates`` keeps whichever copy a batch happens to read first. This is an aggregate
     instead, so copies are combined before the shuffle and the lowest ``seq`` always wins. Update
     mode emits every key that a batch touches; of those, a key is new if all its rows carry the
-    same batch time. Batches must arrive in ``seq`` order, and keys are remembered for good.
+    same batch time. Keys are remembered for good, and a batch fails if it brings a lower ``seq``
+    than the one that was emitted.
     """
     firsts = (
         rows.withColumn("_batch_time", F.current_timestamp())
@@ -20,6 +23,9 @@ def first_occurrences(rows: DataFrame, keys: Sequence[Column | str]) -> DataFram
         .agg(
             F.min_by(F.struct(*rows.columns), "seq").alias("_first"),
             (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
+            (F.min_by("_batch_time", "seq") > F.min("_batch_time")).alias("_is_overtaken"),
         )
     )
-    return firsts.where("_is_new").select("_first.*")
+    complaint = F.raise_error(F.format_string(OUT_OF_ORDER, "_first.seq"))
+    is_due = F.when(F.col("_is_overtaken"), complaint).otherwise(F.col("_is_new"))
+    return firsts.where(is_due).select("_first.*")

@@ -7,6 +7,7 @@ import threading
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from latchwork.functions.time import duration_text
 from latchwork.plans.broadcast import estimated_bytes
-from latchwork.plans.scratch import scratch_folder
+from latchwork.plans.scratch import scratch_folder, short_lived_scratch
 from latchwork.session import default_settings, is_local
 from latchwork.sources.batch_log import BatchLog, read_through
 from latchwork.sources.files import Folder
@@ -71,15 +72,20 @@ class StreamJob:
         mode: str = "append",
     ) -> StreamingQuery:
         """Start a stage that calls ``handle`` with each batch, again if the batch was cut short."""
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch():
+                handle(batch, batch_id)
+
         checkpoint = self.checkpoint_of(stage)
-        writer = rows.writeStream.queryName(checkpoint).outputMode(mode).foreachBatch(handle)
+        writer = rows.writeStream.queryName(checkpoint).outputMode(mode).foreachBatch(run)
         with default_settings(self.spark, self._settings()):
             self.stages[stage] = self._paced(writer).start(checkpointLocation=checkpoint)
         return self.stages[stage]
 
-    def log(self, name: str, schema: StructType) -> BatchLog:
+    def log(self, name: str, schema: StructType, split_by: Sequence[str] = ()) -> BatchLog:
         """A stored stream in the job's output."""
-        return BatchLog(self.spark, f"{self.output}/{name}", schema)
+        return BatchLog(self.spark, f"{self.output}/{name}", schema, split_by)
 
     def store_stream(
         self, name: str, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda b: b
@@ -106,13 +112,23 @@ class StreamJob:
         self.each_batch(name, aggregate, table.upsert, mode="update")
         return table
 
-    def decide_once(self, name: str, decide: Callable[[], list]) -> list:
-        """A choice that shapes the job's state: made at the first start, and recalled after."""
+    def decide_once(self, name: str, decide: Callable[[], Any]) -> Any:
+        """A choice that a restart must not make differently: it is stored as JSON and recalled."""
         progress, file = Folder(self.spark, self.progress), f"{name}.json"
         if not (progress / file).exists():
             progress.write_text(file, json.dumps(decide()))
         return json.loads(progress.read_text(file))
 
+    def recall(self, name: str) -> Any:
+        """What ``decide_once`` stored under a name, or None."""
+        progress, file = Folder(self.spark, self.progress), f"{name}.json"
+        return json.loads(progress.read_text(file)) if (progress / file).exists() else None
+
+    def state_partitions(self) -> int:
+        """Into how many partitions a new stateful stage divides its keys."""
+        with default_settings(self.spark, self._settings()):
+            return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def checkpoint_of(self, stage: str) -> str:
         """The checkpoint folder of a stage, which is also the name of its query."""
         return f"{self.progress}/{stage}"
@@ -126,8 +142,16 @@ class StreamJob:
         if self.every is None:
             self.wait()
 
+    def await_first_batches(self) -> None:
+        """Block until every stage has dealt with what had arrived when it started."""
+        self.after_earlier_stages()
+        for query in self.stages.values():
+            while query.lastProgress is None and not query.awaitTermination(0.1):
+                pass
+
     def catch_up(self) -> None:
         """Block until the running stages have processed everything that has arrived."""
+        self.after_earlier_stages()
         for query in self.stages.values():
             query.processAllAvailable()
 
@@ -178,13 +202,3 @@ class StreamJob:
                 " folder, or choose a new output folder"
             )
         (progress / "_started").make()
-
-
-def with_lateness(
-    rows: DataFrame, lateness: timedelta | None, time: str = "event_time"
-) -> DataFrame:
-    """Let a stream drop rows, and forget state, that are more than ``lateness`` behind.
-
-    With ``None`` no row is ever late and state is kept for good.
-    """
-    return rows if lateness is None else rows.withWatermark(time, duration_text(lateness))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from latchwork.errors import OUT_OF_ORDER
 from latchwork.operators.timeline import Timeline, running_sum
 from latchwork.schemas import LONG, extended
 from latchwork.sources.keyed_table import KeyedTable
@@ -18,21 +19,37 @@ class RunningCount:
 
     def __init__(self, spark: SparkSession, path: str, keys: StructType, time: str | None = None):
         self._keys = keys.names
-        self._counts = KeyedTable(spark, path, extended(keys, number=LONG), self._keys, time)
+        stored = extended(keys, total=LONG, earlier=LONG, last_seq=LONG)
+        self._counts = KeyedTable(spark, path, stored, self._keys, time)
 
     def number(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Count a batch, and return it with each row's ``number`` in its key, from 1 by ``seq``.
 
-        Batches must arrive in ``seq`` order. A repeated batch gets the same numbers again.
+        A repeated batch gets the same numbers again. A batch that takes a key's ``seq`` backwards
+        fails before anything is stored.
         """
-        added = batch.groupBy(self._keys).agg(F.count("*").alias("number"))
-        self._counts.merge(added, batch_id, [F.sum("number").alias("number")])
-        earlier = self._counts.rows_for(added, before=batch_id).withColumns(
+        self._count(batch, batch_id)
+        earlier = self._counts.changes.read_batch(batch_id).where(F.col("earlier") > 0)
+        opening = earlier.select(*self._keys, F.col("earlier").alias("number")).withColumns(
             {"_arrived": F.lit(0), "seq": F.lit(0)}
         )
         arrived = batch.withColumns({"_arrived": F.lit(1), "number": F.lit(1)})
         numbered = Timeline(arrived, self._keys, ["_arrived", "seq"]).scan(
-            arrived.unionByName(earlier, allowMissingColumns=True),
+            arrived.unionByName(opening, allowMissingColumns=True),
             number=running_sum(F.col("number")),
         )
         return numbered.where(F.col("_arrived") == 1).select(*batch.columns, "number")
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the new totals, each with the one before it, so that one lookup is enough."""
+        stored = self._counts.rows_for(batch, before=batch_id)
+        both = batch.select(*self._keys, "seq").unionByName(stored, allowMissingColumns=True)
+        earlier = F.zeroifnull(F.max("total"))
+        complaint = F.raise_error(F.format_string(OUT_OF_ORDER, F.min("seq")))
+        last_seq = F.when(F.min("seq") <= F.max("last_seq"), complaint).otherwise(F.max("seq"))
+        counts = both.groupBy(self._keys).agg(
+            (earlier + F.count("seq")).alias("total"),
+            earlier.alias("earlier"),
+            last_seq.alias("last_seq"),
+        )
+        self._counts.upsert(counts, batch_id)

@@ -1,7 +1,24 @@
 """The service's topics, and the schemas that this library reads and writes them with."""
 
+from typing import NamedTuple
+
 from latchwork.functions.avro import Field, RecordSchema
-from latchwork.schemas import LOGIN_FIELDS, USER_FIELDS
+from latchwork.schemas import DEPARTMENT_FIELDS, LOGIN_FIELDS, RISK_FIELDS, USER_FIELDS
+from latchwork.sources.registry import SUBJECT_SUFFIX, SchemaVersion
+
+
+class TopicFormat(NamedTuple):
+    """How a topic is written: the field that is each message's ``key``, and the schema."""
+
+    topic: str
+    key: str
+    schema_id: int
+    record: RecordSchema
+
+    def registration(self) -> SchemaVersion:
+        """The schema as the first version of the topic's subject."""
+        return SchemaVersion(self.schema_id, self.topic + SUBJECT_SUFFIX, 1, self.record)
+
 
 LOGIN_TOPIC = "login-events"
 USER_TOPIC = "user-events"
@@ -12,10 +29,22 @@ ALERT_TOPIC = "fraud-alerts"
 # Topics that hold plain text rather than Avro.
 TEXT_TOPICS = (ALERT_TOPIC, "fraud_alerts")
 
-LOGIN_RECORD = RecordSchema.of(LOGIN_FIELDS)
+RISK_FORMAT = TopicFormat(RISK_TOPIC, "country", 1, RecordSchema.of(RISK_FIELDS))
+DEPARTMENT_FORMAT = TopicFormat(
+    DEPARTMENT_TOPIC, "department_id", 2, RecordSchema.of(DEPARTMENT_FIELDS)
+)
+LOGIN_FORMAT = TopicFormat(LOGIN_TOPIC, "user_id", 3, RecordSchema.of(LOGIN_FIELDS))
+USER_FORMAT = TopicFormat(USER_TOPIC, "user_id", 4, RecordSchema.of(USER_FIELDS))
 
-USER_SCHEMA_ID = 4
-USER_RECORD = RecordSchema.of(USER_FIELDS)
+# The topic of each table. Changelogs come first, so that whoever writes the tables in this order
+# lets a job that follows the logs find the changes that arrived with them.
+TABLE_FORMATS = {
+    "department_events": DEPARTMENT_FORMAT,
+    "country_risk_events": RISK_FORMAT,
+    "user_events": USER_FORMAT,
+    "login_events": LOGIN_FORMAT,
+}
+CHANGELOG_TOPICS = (DEPARTMENT_TOPIC, RISK_TOPIC)
 
 NEWEST_LOGIN_SCHEMA_ID = 6
 NEWEST_LOGIN_RECORD = RecordSchema(

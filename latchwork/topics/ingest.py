@@ -2,36 +2,27 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchwork.functions.avro import RecordSchema
+from latchwork.operators.joins import lookup
+from latchwork.operators.timeline import Timeline, running_max, running_sum
 from latchwork.operators.union import union_tagged
 from latchwork.plans.scratch import cached
 from latchwork.schemas import DEPARTMENT_FIELDS, LOGIN_FIELDS, RISK_FIELDS, TABLES, USER_FIELDS
 from latchwork.sources.batch_log import BatchLog
-from latchwork.sources.registry import Registry
+from latchwork.sources.keyed_table import KeyedTable
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
-from latchwork.topics.decoding import QUARANTINED, decode
-from latchwork.topics.formats import DEPARTMENT_TOPIC, LOGIN_TOPIC, RISK_TOPIC, USER_TOPIC
-from latchwork.topics.messages import in_topics
-from latchwork.topics.offsets import ConsumedOffsets
-
-# The table that each topic feeds, and for the changelogs, the column that the message key fills.
-# Changelogs come first, so that a job following the logs finds the changes that arrived with them.
-TARGETS = {
-    DEPARTMENT_TOPIC: ("department_events", "department_id"),
-    RISK_TOPIC: ("country_risk_events", "country"),
-    USER_TOPIC: ("user_events", None),
-    LOGIN_TOPIC: ("login_events", None),
-}
-
-# ``seq`` is the offset times this plus the partition: unique, and in order within every key.
-MAX_PARTITIONS = 4_096
+from latchwork.topics.formats import CHANGELOG_TOPICS, TABLE_FORMATS
+from latchwork.topics.messages import PARTITION, in_topics
+from latchwork.topics.reader import TopicReader
+
+TOPICS = [target.topic for target in TABLE_FORMATS.values()]
 
 _ANY_RECORD = RecordSchema.of(
-    LOGIN_FIELDS | USER_FIELDS | DEPARTMENT_FIELDS | RISK_FIELDS, aliases={"name": ("full_name",)}
+    LOGIN_FIELDS | USER_FIELDS | DEPARTMENT_FIELDS | RISK_FIELDS, follows_renames=True
 )
 
 
@@ -39,11 +30,11 @@ class Ingested(NamedTuple):
     """The typed logs, as a folder of tables, and the messages that could not be read."""
 
     tables: Tables
-    quarantine: BatchLog
+    quarantine: KeyedTable
 
     def summary(self) -> DataFrame:
         """Per topic and ``outcome``, the number of messages and the time that they span."""
-        logs = {topic: self.tables.read(name) for topic, (name, _) in TARGETS.items()}
+        logs = {target.topic: self.tables.read(name) for name, target in TABLE_FORMATS.items()}
         loaded = union_tagged("topic", **{t: log.select("event_time") for t, log in logs.items()})
         refused = self.quarantine.read().select("topic", "event_time", "error")
         return (
@@ -58,55 +49,49 @@ class Ingested(NamedTuple):
         )
 
 
-def start_ingest(job: StreamJob, messages: DataFrame, registry: Registry) -> Ingested:
+def start_ingest(job: StreamJob, source: Tables) -> Ingested:
     """Decode the four record topics into ``job.output``, which other jobs can follow as tables.
 
-    Each partition must arrive in offset order. Redeliveries are dropped, and a field that a
-    message's schema lacks, or has with another type, is null.
+    Messages may arrive in any order, and redeliveries are dropped. A field that a message's schema
+    lacks, or has with another type, is null. ``seq`` counts a topic's rows as they arrive: batch
+    by batch, and within a batch by time, as far as that keeps each partition in offset order.
     """
-    spark = job.spark
-    tables = Tables(spark, job.output)
-    logs = {name: BatchLog(spark, tables.path(name), TABLES[name]) for name, _ in TARGETS.values()}
-    quarantine = job.log("quarantine", QUARANTINED)
-    offsets = ConsumedOffsets(spark, job.output)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(_decode(offsets.unseen(batch, batch_id), registry)) as decoded:
-            for topic, (name, key) in TARGETS.items():
-                rows = _as_rows(in_topics(decoded, topic), key)
+    typed = Tables(job.spark, job.output)
+    logs = {name: BatchLog(job.spark, typed.path(name), TABLES[name]) for name in TABLE_FORMATS}
+    reader = TopicReader(job, source, TOPICS, _ANY_RECORD, CHANGELOG_TOPICS)
+
+    def load(sound: DataFrame, batch_id: int) -> None:
+        with cached(_as_rows(sound, reader.offsets.positions.read(before=batch_id))) as rows:
+            for name, target in TABLE_FORMATS.items():
+                own = in_topics(rows, target.topic)
+                if target.topic not in CHANGELOG_TOPICS:
+                    logs[name].append(own, batch_id)
                 # Changelogs are read whole for every lookup, so they get no empty batches.
-                if not (key and rows.isEmpty()):
-                    logs[name].append(rows, batch_id)
-            quarantine.append(decoded.where(F.col("error").isNotNull()), batch_id)
-            offsets.advance(decoded, batch_id)
+                elif not own.isEmpty():
+                    logs[name].append(own.withColumn(target.key, F.col("record_key")), batch_id)
 
     for log in logs.values():
         log.folder.make()
-    job.each_batch("ingest", in_topics(messages, *TARGETS), load)
-    return Ingested(tables, quarantine)
-
-
-def _decode(messages: DataFrame, registry: Registry) -> DataFrame:
-    """Decode and number all topics at once. A changelog's null payload is a delete, no error."""
-    changelogs = [topic for topic, (_, key) in TARGETS.items() if key]
-    is_delete = F.col("topic").isin(changelogs) & F.col("payload").isNull()
-    error = F.when(_seq().isNull(), "bad_position").when(~is_delete, F.col("error"))
-    return (
-        decode(messages, registry.for_topics(*TARGETS), _ANY_RECORD)
-        .withColumns({"seq": _seq(), "tombstone": is_delete, "error": error})
-        .withColumn("payload", F.when(F.col("error").isNotNull(), F.col("payload")))
-    )
-
-
-def _as_rows(decoded: DataFrame, key: str | None) -> DataFrame:
-    arrival = F.current_timestamp().alias("ingest_time")
-    sound = decoded.where(F.col("error").isNull())
-    rows = sound.select("seq", "event_time", arrival, "record_key", "tombstone", "record.*")
-    return rows.withColumn(key, F.col("record_key")) if key else rows
+    reader.start(load)
+    return Ingested(typed, reader.quarantine)
 
 
-def _seq() -> Column:
-    """Null where the partition or the offset is too large for this numbering."""
-    partition = F.col("topic_partition")
-    number = F.try_add(F.try_multiply("topic_offset", F.lit(MAX_PARTITIONS)), partition)
-    return F.when(partition.between(0, MAX_PARTITIONS - 1), number)
+def _as_rows(sound: DataFrame, positions: DataFrame) -> DataFrame:
+    """Number a batch, going on from how many messages each topic has had so far."""
+    timed = Timeline(sound, PARTITION, ["topic_offset"]).scan(
+        sound, clock=running_max(F.unix_micros("event_time"))
+    )
+    timed = timed.select(*sound.columns, "clock")
+    ranked = Timeline(timed, ["topic"], ["clock", "topic_partition", "topic_offset"]).scan(
+        timed, place=running_sum(F.lit(1))
+    )
+    earlier = positions.groupBy("topic").agg(F.sum("messages").alias("earlier"))
+    return lookup(ranked, earlier, ["topic"], "left").select(
+        "topic",
+        (F.zeroifnull("earlier") + F.col("place")).alias("seq"),
+        "event_time",
+        F.current_timestamp().alias("ingest_time"),
+        "record_key",
+        "tombstone",
+        "record.*",
+    )

@@ -8,39 +8,46 @@ from latchwork.operators.validation import missing_fields
 from latchwork.sources.registry import Registry
 from latchwork.sources.routed_output import write_routed
 from latchwork.topics.decoding import as_json, decode_evolved
-from latchwork.topics.formats import TEXT_TOPICS
+from latchwork.topics.formats import TEXT_TOPICS, TopicFormat
 from latchwork.topics.messages import COORDINATES, in_topics, once_each
 
+TOPIC_PARTITIONS = 6
 
-def to_messages(
-    records: DataFrame, topic: str, key: str, schema_id: int, schema: RecordSchema
-) -> DataFrame:
+
+def to_messages(records: DataFrame, target: TopicFormat) -> DataFrame:
     """Add ``topic``, ``record_key`` and the framed ``payload`` to a table or stream of records."""
     return records.withColumns(
         {
-            "topic": F.lit(topic),
-            "record_key": F.col(key),
-            "payload": encode_record(schema_id, schema),
+            "topic": F.lit(target.topic),
+            "record_key": F.col(target.key),
+            "payload": encode_record(target.schema_id, target.record),
         }
     )
 
 
 def publish(
-    records: DataFrame, topic: str, key: str, schema_id: int, schema: RecordSchema, path: str
+    log: DataFrame, target: TopicFormat, path: str, partitions: int = TOPIC_PARTITIONS
 ) -> tuple[DataFrame, DataFrame]:
-    """Write records as messages to a new topic folder; returns the messages and the quarantine.
+    """Write a log as messages to a new topic folder; returns the messages and the quarantine.
 
-    A record that lacks a required field is kept whole in ``record``, with ``missing_fields``.
+    A key's messages share a ``topic_partition``, whose files, by name, are in ``seq`` order. A
+    busy partition is written by many tasks. A ``tombstone`` needs only its key and gets a null
+    payload. A row that lacks a required field is kept whole in ``record``, with ``missing_fields``.
     """
+    fields = target.record.names
+    is_delete = F.col("tombstone") if "tombstone" in log.columns else F.lit(False)
+    lacking = F.when(is_delete, missing_fields([target.key]))
     is_rejected = F.col("missing_fields") != ""
+    placed = log.withColumn("topic_partition", F.pmod(F.hash(target.key), F.lit(partitions)))
     messages = (
-        to_messages(records, topic, key, schema_id, schema)
-        .withColumn("missing_fields", missing_fields(schema.required))
-        .withColumn("record", F.when(is_rejected, F.struct(*schema.names)))
-        .drop(*schema.names)
+        to_messages(placed.repartitionByRange("topic_partition", "seq"), target)
+        .withColumn("payload", F.when(~is_delete, F.col("payload")))
+        .withColumn("missing_fields", lacking.otherwise(missing_fields(target.record.required)))
+        .withColumn("record", F.when(is_rejected, F.struct(*fields)))
+        .drop(*fields)
     )
-    accepted, rejected = write_routed(messages, is_rejected, path)
-    return accepted.drop("missing_fields", "record"), rejected.drop("payload")
+    accepted, rejected = write_routed(messages, is_rejected, path, ["topic_partition"], ["seq"])
+    return accepted.drop("missing_fields", "record", "tombstone"), rejected.drop("payload")
 
 
 def migrate(

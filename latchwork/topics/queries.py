@@ -1,16 +1,25 @@
 """The topic jobs, each run over a folder of tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latchwork.operators.union import union_all
 from latchwork.plans.scratch import scratch_folder
+from latchwork.sources.deliveries import Replay
 from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
 from latchwork.topics import compatibility, decoding, formats, ingest, messages, publishing
+from latchwork.topics.backlog import hourly_backlog
+from latchwork.topics.rollout import start_decoding
 
 _PLACE = ("topic_partition", "topic_offset")
 
+# When the producers of the replayed upgrade register their new schemas.
+UPGRADE_AT = datetime(2024, 3, 4, tzinfo=UTC)
+
 
 def read_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The plain-text alert topic as keys and texts, without any schema."""
@@ -37,10 +46,15 @@ def topic_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     return messages.partition_health(Tables(spark, sf_dir).read("topic_messages"))
 
 
+def consumer_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hour by hour, the messages of each partition that were produced but not yet received."""
+    return hourly_backlog(Tables(spark, sf_dir).read("topic_deliveries"))
+
+
 def decode_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The login topic as a typed table, in which damaged messages stay with their reason."""
     logins, registry = _topic(spark, sf_dir, formats.LOGIN_TOPIC)
-    decoded = decoding.decode(logins, registry, formats.LOGIN_RECORD)
+    decoded = decoding.decode(logins, registry, formats.LOGIN_FORMAT.record)
     return decoded.select(*_PLACE, "event_time", "record_key", "schema_id", "record.*", "error")
 
 
@@ -53,7 +67,7 @@ def read_evolved(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def payload_status_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Login messages that the raw detector mistakes for failures, and why it does."""
-    return decoding.false_failures(*_messages_and_registry(spark, sf_dir))
+    return decoding.false_failures(*_messages_and_registry(spark, sf_dir, formats.LOGIN_TOPIC))
 
 
 def schema_upgrade_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,21 +83,20 @@ def topic_to_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the complete user records as Avro messages keyed by user; returns the topic."""
-    published, _ = publishing.publish(
-        Tables(spark, sf_dir).read("user_events").drop("ingest_time"),
-        formats.USER_TOPIC,
-        "user_id",
-        formats.USER_SCHEMA_ID,
-        formats.USER_RECORD,
-        f"{scratch_folder(spark, 'publish')}/{formats.USER_TOPIC}",
-    )
-    return published.select("seq", "event_time", "topic", "record_key", _payload_hex())
+    return _publish(Tables(spark, sf_dir), "user_events")
+
+
+def publish_source_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish logins and both changelogs, with deletes as null payloads; returns the topics."""
+    names = ("login_events", "department_events", "country_risk_events")
+    published = union_all(_publish(Tables(spark, sf_dir), name) for name in names)
+    return published.select("topic", "seq", "event_time", "record_key", "payload_hex")
 
 
 def migrate_topic_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rewrite the login topic under its newest schema; returns the new topic."""
     migrated, _ = publishing.migrate(
-        *_messages_and_registry(spark, sf_dir),
+        *_messages_and_registry(spark, sf_dir, formats.LOGIN_TOPIC),
         formats.LOGIN_TOPIC,
         formats.NEWEST_LOGIN_SCHEMA_ID,
         formats.NEWEST_LOGIN_RECORD,
@@ -94,21 +107,51 @@ def migrate_topic_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decode the record topics into typed logs; returns what became of each topic's messages."""
-    tables = Tables(spark, sf_dir)
-    registry = Registry.load(tables.read("schema_versions"))
     with StreamJob.in_scratch(spark, "ingest") as job:
-        ingested = ingest.start_ingest(job, tables.stream("topic_messages"), registry)
+        ingested = ingest.start_ingest(job, Tables(spark, sf_dir))
     return ingested.summary()
 
 
-def _messages_and_registry(spark: SparkSession, folder: str) -> tuple[DataFrame, Registry]:
+def stream_schema_rollout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replay an upgrade of the producers through one running decoder; returns every message.
+
+    Only each subject's first schema is registered while the messages before ``UPGRADE_AT`` pass.
+    """
+    first_version = F.min("schema_version").over(Window.partitionBy("subject"))
+    waves = Replay(
+        Tables(spark, sf_dir),
+        schema_versions=F.col("schema_version") > first_version,
+        topic_messages=F.col("event_time") >= UPGRADE_AT,
+    )
+    waves.deliver(0)
+    with StreamJob.in_scratch(spark, "rollout", every=timedelta(0)) as job:
+        decoded = start_decoding(job, waves.tables)
+        job.catch_up()
+        waves.deliver(1)
+        job.catch_up()
+        job.finish()
+    return decoded.outcomes()
+
+
+def _publish(tables: Tables, name: str) -> DataFrame:
+    target = formats.TABLE_FORMATS[name]
+    path = f"{scratch_folder(tables.spark, 'publish')}/{target.topic}"
+    published, _ = publishing.publish(tables.read(name).drop("ingest_time"), target, path)
+    return published.select("seq", "event_time", "topic", "record_key", _payload_hex())
+
+
+def _messages_and_registry(
+    spark: SparkSession, folder: str, *topics: str
+) -> tuple[DataFrame, Registry]:
+    """All messages, and the schemas of the named topics or else of all."""
     tables = Tables(spark, folder)
-    return tables.read("topic_messages"), Registry.load(tables.read("schema_versions"))
+    registry = Registry.load(tables.read("schema_versions"), topics or None)
+    return tables.read("topic_messages"), registry
 
 
 def _topic(spark: SparkSession, folder: str, topic: str) -> tuple[DataFrame, Registry]:
-    topics, registry = _messages_and_registry(spark, folder)
-    return messages.once_each(messages.in_topics(topics, topic)), registry.for_topics(topic)
+    topics, registry = _messages_and_registry(spark, folder, topic)
+    return messages.once_each(messages.in_topics(topics, topic)), registry
 
 
 def _payload_hex() -> Column:

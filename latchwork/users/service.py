@@ -7,6 +7,7 @@ topic do when they are written one after the other.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latchwork.errors import OUT_OF_ORDER, OrderError
 from latchwork.operators.validation import split_incomplete
 from latchwork.plans.scratch import cached
 from latchwork.schemas import (
@@ -20,8 +21,9 @@ from latchwork.schemas import (
 )
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.keyed_table import KeyedTable
+from latchwork.streaming.high_water import HighWater
 from latchwork.streaming.job import StreamJob
-from latchwork.topics.formats import USER_RECORD, USER_SCHEMA_ID, USER_TOPIC
+from latchwork.topics.formats import USER_FORMAT, USER_TOPIC
 from latchwork.topics.publishing import to_messages
 from latchwork.users.commands import (
     CHANGE_EVENT,
@@ -61,23 +63,43 @@ class UserStore:
             self.rejected.append(refused.withColumn("user_id", F.col("sent_user_id")), batch_id)
         events = self.events.read_batch(batch_id)
         if publish:
-            complete, incomplete = split_incomplete(events, USER_RECORD.required)
-            messages = to_messages(complete, USER_TOPIC, "user_id", USER_SCHEMA_ID, USER_RECORD)
-            self.topic.append(messages, batch_id)
+            complete, incomplete = split_incomplete(events, USER_FORMAT.record.required)
+            self.topic.append(to_messages(complete, USER_FORMAT), batch_id)
             self.unpublished.append(incomplete, batch_id)
         self.table.upsert(table_changes(events), batch_id)
 
+    def require_order(self, commands: DataFrame, batch_id: int, lowest_seq: int) -> None:
+        """Raise an ``OrderError`` if an earlier batch had a later command for one of the users."""
+        events, rejected = (log.read(before=batch_id) for log in (self.events, self.rejected))
+        handled = events.select("user_id", "seq").unionByName(rejected.select("user_id", "seq"))
+        since = handled.where(F.col("seq") >= lowest_seq).groupBy("user_id")
+        paired = commands.join(since.agg(F.max("seq").alias("handled_seq")), "user_id")
+        if overtaken := paired.where(F.col("seq") <= F.col("handled_seq")).first():
+            raise OrderError(OUT_OF_ORDER % overtaken.seq)
+
 
 def start_user_table(
     job: StreamJob, accounts: DataFrame, commands: DataFrame, publish: bool = False
 ) -> UserStore:
     """Keep the user table current from a stream of commands that arrive in ``seq`` order.
 
-    ``accounts`` is the starting table, and is read only when the job first starts.
+    ``accounts`` is the starting table, and is read only when the job first starts. The job stops
+    rather than apply a user's commands out of order.
     """
     store = UserStore(job.spark, job.output)
     store.table.seed(accounts)
-    job.each_batch("commands", commands, lambda batch, n: store.apply(batch, n, publish))
+    applied = HighWater(job, "applied_seq")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        lowest, highest = batch.select(F.min("seq"), F.max("seq")).first()
+        furthest = applied.before(batch_id)
+        # A batch that lies wholly beyond the earlier ones needs no look at single users.
+        if None not in (lowest, furthest) and lowest <= furthest:
+            store.require_order(batch, batch_id, lowest)
+        applied.advance(batch_id, highest)
+        store.apply(batch, batch_id, publish)
+
+    job.each_batch("commands", commands, apply)
     return store
 
 
@@ -85,12 +107,15 @@ def publish_changes(accounts: DataFrame, commands: DataFrame, path: str) -> User
     """Apply a command log and publish its change events.
 
     Commands that an earlier run into ``path`` completed are passed over, so the log can be run
-    again, or run once it has grown, and nothing is published twice.
+    again, or run once it has grown, and nothing is published twice. A new command that belongs
+    before one of those raises an ``OrderError``.
     """
     store = UserStore(commands.sparkSession, path)
     store.table.seed(accounts)
     run = store.table.changes.next_batch()
     for handled in (store.events, store.rejected):
         commands = commands.join(handled.read(before=run), "seq", "left_anti")
+    if run and (lowest := commands.select(F.min("seq")).first()[0]) is not None:
+        store.require_order(commands, run, lowest)
     store.apply(commands, run, publish=True)
     return store

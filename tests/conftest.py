@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from latchwork.plans.broadcast import BROADCAST_BYTES_SETTING
 from latchwork.plans.hot_keys import SLICE_ROWS_SETTING
 from latchwork.session import SESSION_SETTINGS
+from latchwork.sources.keyed_table import BUCKET_BYTES_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -71,6 +72,7 @@ def as_if_large(configure: Callable) -> None:
         {
             SLICE_ROWS_SETTING: "16",
             BROADCAST_BYTES_SETTING: "-1",
+            BUCKET_BYTES_SETTING: "2000",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.session.timeZone": "America/St_Johns",
         }

@@ -68,6 +68,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "schema_versions": [_schema(version, number) for version, number in enumerate(_SCHEMAS)],
         "console_lines": [make.line(number) for number in range(1_500)],
         "login_reviews": [make.review(login_id) for login_id in judged],
+        "topic_deliveries": [make.delivery(message) for message in messages + messages[::9]],
     }
 
 
@@ -181,6 +182,13 @@ class _Maker:
             "payload": payload,
         }
 
+    def delivery(self, message: dict) -> dict:
+        """Produced on or next to a full hour, and received before, at once or after a stall."""
+        hour = message["event_time"].replace(minute=0, second=0)
+        produced = hour + timedelta(minutes=[0, 0, 20, 59][message["topic_offset"] % 4])
+        delay = timedelta(minutes=self.pick([0, -70, 1, 40, 60, 61, 300]))
+        return message | {"event_time": produced, "ingest_time": produced + delay}
+
     def values(self, schema_id: int) -> list:
         known = self.user(_USERS) | self.login() | {"risk_level": self.pick(["HIGH"] * 3 + ["LOW"])}
         kinds = {"string": str, "long": int, "double": float}

@@ -12,7 +12,7 @@ from latchwork.errors import StatementError
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
 from tests.support.compare import assert_matches_sql, rows_of, run_sql, table_rows
-from tests.support.tables import at, login, write_tables
+from tests.support.tables import at, logged, login, profile, risk, write_tables
 
 STATEMENTS = {
     "user_department_inner": """
@@ -27,6 +27,12 @@ STATEMENTS = {
             count_if(login_status = 'SUCCESS') AS success_count
         FROM login_stream WHERE user_id IS NOT NULL
         GROUP BY user_id, window(event_time, '30 minutes', '5 minutes')""",
+    "interval_join": """
+        SELECT l.seq AS login_seq, u.seq AS user_seq, l.user_id, login_id, status AS user_status,
+            greatest(l.event_time, u.event_time) AS event_time,
+            unix_millis(l.event_time) - unix_millis(u.event_time) AS gap_ms
+        FROM login_stream l JOIN user_stream u ON u.user_id = l.user_id AND u.event_time
+            BETWEEN l.event_time - INTERVAL 1 HOUR AND l.event_time + INTERVAL 1 HOUR""",
     "user_department_stream": "SELECT * FROM user_department_stream",
     "filtered_user_activity": "SELECT * FROM filtered_user_activity",
 }
@@ -81,6 +87,8 @@ def test_a_statement_keeps_its_order_and_braces_and_leaves_views_alone(spark, aw
         "WITH l AS (SELECT 1) INSERT INTO logins SELECT * FROM l",
         "FROM login_stream INSERT INTO logins SELECT *",
         "",
+        "VALUES (1)",
+        "TABLE login_stream",
     ],
 )
 def test_anything_but_a_query_is_refused_before_it_runs(spark, awkward, statement):
@@ -89,6 +97,60 @@ def test_anything_but_a_query_is_refused_before_it_runs(spark, awkward, statemen
     assert spark.conf.get("latchwork.touched", None) is None
 
 
+@pytest.mark.parametrize(
+    "inner",
+    [
+        "SELECT TRANSFORM(seq) USING 'cat' FROM login_stream",
+        "SELECT Reflect('java.lang.System', 'nanoTime')",
+        "SELECT try_reflect('java.lang.System', 'nanoTime')",
+        "SELECT rank() OVER w FROM user_stream WINDOW w AS (ORDER BY java_method('a', 'b'))",
+        "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'nanoTime')",
+        "SELECT 1 FROM parquet.`/some/folder`",
+        "SELECT 1 FROM IDENTIFIER('other' || '_table')",
+        "SELECT 1 FROM other_table",
+        "SELECT 1 FROM default.login_stream",
+        "SELECT 1 FROM range(3)",
+        "SELECT 1 FROM VALUES (1)",
+        "WITH other_table AS (SELECT * FROM other_table) SELECT 1 FROM other_table",
+        "SELECT 1 FROM (WITH other_table AS (SELECT 1) SELECT 2 FROM other_table), other_table",
+    ],
+)
+def test_a_statement_reaches_nothing_but_the_offered_names(spark, awkward, inner):
+    tables, job = Tables(spark, awkward), StreamJob.in_scratch(spark, "test")
+    wrappings = ["{}", "SELECT 1 FROM user_stream WHERE EXISTS ({})", "WITH w AS ({}) SELECT 1"]
+    for statement in (wrapping.format(inner) for wrapping in wrappings):
+        with pytest.raises(StatementError, match="cannot|none of"):
+            select(tables, statement)
+        with pytest.raises(StatementError, match="cannot|none of"):
+            start_push_query(job, tables, statement)
+    assert not job.stages
+
+
+@pytest.mark.usefixtures("few_partitions")
+def test_a_running_query_sees_changed_added_and_deleted_keys(spark, tmp_path):
+    def users(name: str) -> list[dict]:
+        return [logged(at("01:00"), **profile(name, country=code)) for code in ("RU", "CN", "BR")]
+
+    statement = """SELECT user_id, country, risk_level -- needs no user_activity_stream
+        FROM user_stream JOIN country_risk_table USING (country) LIMIT ALL"""
+    tables = Tables(spark, write_tables(tmp_path, user_events=[], country_risk_events=[]))
+    waves = {"a": {"RU": "LOW", "BR": "LOW"}, "b": {"RU": "HIGH", "CN": "HIGH", "BR": None}}
+    with StreamJob.in_scratch(spark, "test", every=timedelta(0)) as job:
+        changes = start_push_query(job, tables, statement)
+        for name, levels in waves.items():
+            ratings = [risk(code, level, at("00:00")) for code, level in levels.items()]
+            write_tables(tmp_path, country_risk_events=ratings, user_events=users(name))
+            job.catch_up()
+        job.finish()
+    assert "user_activity_stream" not in job.stages
+    assert sorted(changes.read().collect()) == [
+        ("a", "BR", "LOW"),
+        ("a", "RU", "LOW"),
+        ("b", "CN", "HIGH"),
+        ("b", "RU", "HIGH"),
+    ]
+
+
 @pytest.mark.usefixtures("few_partitions")
 def test_a_running_query_emits_changes_and_ends_at_its_limit(spark, tmp_path):
     source = tmp_path / "tables"

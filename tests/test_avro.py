@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from latchwork.errors import SchemaError
 from latchwork.functions.avro import RecordSchema, decode_record, encode_record, header_schema_id
-from latchwork.functions.avro_binary import WireType, read_records, write_records
+from latchwork.functions.avro_binary import ARROW_TYPES, WireType, read_records, write_records
 from latchwork.schemas import DOUBLE, LONG, STRING
 from tests.support.avro import body, read_body
 from tests.support.compare import rows_of
@@ -67,6 +67,22 @@ def test_limits_of_a_long(data, wanted):
     assert decode([data], [WireType("long")]) == [wanted]
 
 
+@pytest.mark.parametrize(
+    ("kind", "value", "sound", "damaged"),
+    [
+        ("boolean", True, b"\x01", b"\x02"),
+        ("int", -(2**31), b"\xff\xff\xff\xff\x0f", b"\x80\x80\x80\x80\x10"),
+        ("float", 1.5, b"\x00\x00\xc0\x3f", b"\x00\x00\xc0"),
+        ("bytes", b"\xff", b"\x02\xff", b"\x04\xff"),
+        ("null", None, b"", b"\x00"),
+    ],
+)
+def test_the_other_primitive_types(kind, value, sound, damaged):
+    types = [WireType(kind)]
+    assert write_records([pa.array([value], ARROW_TYPES[kind])], types).to_pylist() == [sound]
+    assert decode([sound, damaged], types) == [[value], None]
+
+
 def test_optional_fields_take_null_in_either_branch():
     types = [WireType("string", null_branch=0), WireType("double", null_branch=1)]
     bodies = write_records([pa.array(["a", None]), pa.array([None, 0.0])], types).to_pylist()
@@ -111,7 +127,7 @@ def test_nulls_nan_and_negative_zero_survive_the_trip_through_spark(spark):
 def test_schemas_that_cannot_be_used_are_refused():
     nested = {"fields": [{"name": "tags", "type": {"type": "array", "items": "string"}}]}
     for document in (nested, "string"):
-        with pytest.raises(SchemaError, match="only string, long and double"):
+        with pytest.raises(SchemaError, match="only fields of primitive types"):
             encode_record(1, RecordSchema.from_json(json.dumps(document)))
     with pytest.raises(SchemaError, match="not an Avro schema"):
         RecordSchema.from_json('{"fields": [{"name": "untyped"}]}')

@@ -37,7 +37,8 @@ def test_counts_can_be_asked_for_once_a_job_has_stored_them(awkward, tmp_path, c
     question = ["failure-totals", "--counts", output, "--user-ids", "shared", "nobody"]
     assert main(question) == 1
     assert "no failed-login counts are stored yet" in capsys.readouterr().err
-    run("stream-counts", "--tables", awkward, "--output", output, "--progress", progress)
+    places = ("--output", output, "--progress", progress)
+    run("stream-counts", "--tables", awkward, *places, "--lateness", "24h")
     run(*question)
     assert "nobody" in capsys.readouterr().out
     run("open-windows", "--progress", progress)
@@ -74,7 +75,7 @@ def test_storing_the_users_twice_leaves_each_once(spark, awkward, tmp_path):
         "validate-users",
         "bulk-change --op patch",
         "publish-changes",
-        "publish-users",
+        "publish-topic --log department_events",
         "migrate-topic --topic user-events",
         "dump-topics",
         "train-model",

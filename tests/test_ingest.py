@@ -1,18 +1,22 @@
 """From encoded topics to typed logs, and on into the other jobs."""
 
+import json
 from collections import defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from latchwork.enrichment.live import start_departments
-from latchwork.sources.registry import Registry
+from latchwork.sources.files import Folder
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
-from latchwork.topics.ingest import TARGETS, start_ingest
+from latchwork.topics.formats import CHANGELOG_TOPICS
+from latchwork.topics.ingest import TOPICS, start_ingest
 from latchwork.topics.queries import ingest_topics
+from latchwork.topics.rollout import start_decoding
 from tests.support.avro import decoded_messages, framed
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, table_rows
 from tests.support.tables import at, profile, write_tables
 
 
@@ -21,10 +25,21 @@ def message(topic: str, offset: int, key: str, payload: bytes | None) -> dict:
     return {**place, "event_time": at("12:00"), "record_key": key, "payload": payload}
 
 
+@pytest.fixture
+def topics(spark, sample, tmp_path, few_partitions) -> Tables:
+    """A folder with the usual schemas and no messages yet."""
+    schemas = table_rows(sample, "schema_versions")
+    return Tables(spark, write_tables(tmp_path, topic_messages=[], schema_versions=schemas))
+
+
+def login_payload(schema_id: int, name: str) -> bytes:
+    return framed(schema_id, [name, "a", "FAILED", "TABLET", "10.0.0.1", 0])
+
+
 def test_every_message_is_loaded_or_quarantined_once(spark, folder):
     times = defaultdict(list)
-    for row, _, error, _ in decoded_messages(folder, *TARGETS):
-        is_delete = error == "null_payload" and TARGETS[row["topic"]][1]
+    for row, _, error, _ in decoded_messages(folder, *TOPICS):
+        is_delete = error == "null_payload" and row["topic"] in CHANGELOG_TOPICS
         times[row["topic"], "loaded" if is_delete or not error else error].append(row["event_time"])
     wanted = [
         {"topic": t, "outcome": o, "messages": len(v), "first_time": min(v), "last_time": max(v)}
@@ -33,10 +48,70 @@ def test_every_message_is_loaded_or_quarantined_once(spark, folder):
     assert_same_rows(ingest_topics(spark, folder), wanted)
 
 
-@pytest.mark.usefixtures("few_partitions")
-def test_another_job_follows_the_typed_logs_as_they_grow(spark, sample, tmp_path):
-    registry = Registry.load(Tables(spark, sample).read("schema_versions"))
-    topics = Tables(spark, write_tables(tmp_path, topic_messages=[]))
+def test_any_position_loads_once_and_seq_follows_the_arrival(spark, topics, tmp_path):
+    def login(name: str, partition: int, offset: int) -> dict:
+        row = message("login-events", offset, "a", login_payload(3, name))
+        return row | {"topic_partition": partition}
+
+    first = [login("a", 0, 20), login("b", 0, 2**63 - 1) | {"event_time": at("01:00")}]
+    second = [login("c", 0, 10), login("d", 5_000, 1), *first]
+    for delivery in (first, second, second):
+        write_tables(tmp_path, topic_messages=delivery[::-1])
+        with StreamJob(spark, tmp_path / "output", tmp_path / "progress") as job:
+            logins = start_ingest(job, topics).tables
+    loaded = logins.read("login_events").select("seq", "login_id")
+    assert sorted(loaded.collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def register_with_a_flag(sample: str, folder) -> None:
+    (schema,) = (row for row in table_rows(sample, "schema_versions") if row["schema_id"] == 3)
+    document = json.loads(schema["schema_json"])
+    document["fields"].append({"name": "remembered", "type": "boolean", "default": False})
+    upgrade = {"schema_id": 77, "schema_version": 9, "schema_json": json.dumps(document)}
+    write_tables(folder, schema_versions=[schema | upgrade])
+
+
+def test_registering_a_schema_is_enough_to_recover_its_messages(spark, sample, topics, tmp_path):
+    early = message("login-events", 1, "a", login_payload(77, "early") + b"\x01")
+    write_tables(tmp_path, topic_messages=[early])
+    with StreamJob.in_scratch(spark, "ingest", every=timedelta(0)) as job:
+        typed, quarantine = start_ingest(job, topics)
+        job.catch_up()
+        assert quarantine.read().select("error").collect() == [("unknown_schema",)]
+        register_with_a_flag(sample, tmp_path)
+        job.catch_up()
+        assert quarantine.read().isEmpty()
+        later = message("login-events", 2, "a", login_payload(77, "later") + b"\x00")
+        write_tables(tmp_path, topic_messages=[early, later])
+        job.catch_up()
+        job.finish()
+    first, second = sorted(typed.read("login_events").select("seq", "login_id").collect())
+    assert (first.login_id, second.login_id) == ("early", "later")
+    assert first.seq < second.seq
+
+
+def test_a_schema_that_comes_during_a_crash_loses_nothing(
+    spark, sample, topics, tmp_path, monkeypatch
+):
+    def run():
+        with StreamJob(spark, tmp_path / "output", tmp_path / "progress") as job:
+            return start_decoding(job, topics)
+
+    def publish_unless_quarantine(staged, target, publish=Folder.publish_as):
+        if "/output/quarantine/" in target.path:
+            raise OSError("the machine is gone")
+        publish(staged, target)
+
+    waiting = message("login-events", 1, "a", login_payload(77, "early") + b"\x01")
+    write_tables(tmp_path, topic_messages=[waiting])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "publish_as", publish_unless_quarantine)
+        run()
+    register_with_a_flag(sample, tmp_path)
+    assert run().outcomes().select("outcome", "login_id").collect() == [("recovered", "early")]
+
+
+def test_another_job_follows_the_typed_logs_as_they_grow(spark, topics, tmp_path):
     old_shape = framed(4, list(profile("a", name="Old").values()))
     new_shape = framed(300, [*profile("a", name="New").values(), "fr", 1.0])
     first = [
@@ -51,7 +126,7 @@ def test_another_job_follows_the_typed_logs_as_they_grow(spark, sample, tmp_path
         StreamJob.in_scratch(spark, "ingest", every=timedelta(0)) as ingest,
         StreamJob.in_scratch(spark, "enrich", every=timedelta(0)) as enrich,
     ):
-        typed = start_ingest(ingest, topics.stream("topic_messages"), registry).tables
+        typed = start_ingest(ingest, topics).tables
         enriched = start_departments(enrich, typed)
         for delivery in (first, first + second):
             write_tables(tmp_path, topic_messages=delivery)

@@ -4,19 +4,23 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from latchwork.enrichment import live as enrichment
 from latchwork.enrichment.raw_topics import start_raw_enrichment
+from latchwork.enrichment.risk_as_of import start_risk_as_of
 from latchwork.errors import NotReadyError
 from latchwork.fraud import live as fraud
+from latchwork.fraud.new_devices import start_new_device_alerts
 from latchwork.fraud.queries import stream_drop_late
 from latchwork.fraud.raw_detector import start_raw_detector
-from latchwork.logins.daily_totals import start_daily_totals
-from latchwork.logins.feeds import start_failure_feed
+from latchwork.logins.daily_totals import DailyTotals, start_daily_totals
+from latchwork.logins.feeds import start_failure_feed, start_unique_feed
 from latchwork.logins.sessions import start_sessions
 from latchwork.plans.hot_keys import SLICE_ROWS_SETTING
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import STATE_SETTINGS, StreamJob
+from latchwork.users.service import start_user_table
 from tests.support.avro import framed
 from tests.support.compare import rows_of, table_rows
 from tests.support.tables import at, frame, logged, login, profile, risk, write_tables
@@ -66,16 +70,57 @@ def test_an_alert_is_raised_before_its_window_ends_and_then_updated(site, runnin
 
 
 def test_without_grace_a_closed_window_stays_closed_and_the_loss_is_reported(spark, site, running):
-    counts, report = fraud.start_reported_counts(running, site.logins())
-    for clock in ("00:01", "00:25", "00:26", "00:02"):
-        site.feed(running, login_events=[login("a", at(clock))])
+    counts = fraud.start_counts(running, site.logins(), lateness=timedelta(0))
+    for clock, arriving in (("00:01", 1), ("00:25", 1), ("00:26", 1), ("00:02", 7)):
+        site.feed(running, login_events=[login("a", at(clock)) for _ in range(arriving)])
     held = rows_of(fraud.open_windows(spark, running.progress))
     running.stop()
     stored = {row["window_start"]: row["failed_count"] for row in rows_of(counts.read())}
     assert stored == {at("00:00"): 1, at("00:20"): 2}
     assert [(row["window_start"], row["failed_count"]) for row in held] == [(at("00:20"), 2)]
-    losses = rows_of(report.read().where("dropped > 0").select("watermark", "dropped"))
-    assert losses == [{"watermark": at("00:26"), "dropped": 1}]
+    late = fraud.late_failures(running).read()
+    losses = rows_of(late.select("user_id", "event_time", "watermark"))
+    assert losses == [{"user_id": "a", "event_time": at("00:02"), "watermark": at("00:26")}] * 7
+    with pytest.raises(ValueError, match="limited and unlimited"):
+        fraud.start_counts(site.job(), site.logins())
+
+
+def test_no_row_is_late_unless_a_limit_is_set(site, running):
+    counts = fraud.start_counts(running, site.logins())
+    for day in (20, 21, 22, 1):
+        site.feed(running, login_events=[login("a", at("00:00", day))])
+    assert counts.read().count() == 4
+
+
+@pytest.mark.parametrize(
+    "start", [fraud.start_alert_steps, start_new_device_alerts, start_unique_feed]
+)
+def test_a_job_that_needs_order_stops_when_a_keys_seq_goes_back(site, running, start):
+    def attempts(user: str, device: str) -> list[dict]:
+        shared = {"device": device, "login_id": user}
+        return [login(user, at("00:00"), status, **shared) for status in ("FAILED", "SUCCESS")]
+
+    other, earlier, later = attempts("b", "TABLET"), attempts("a", "PHONE"), attempts("a", "TABLET")
+    start(running, site.logins())
+    site.feed(running, login_events=later)
+    site.feed(running, login_events=other)
+    with pytest.raises(StreamingQueryException, match="after a higher seq of the same key"):
+        site.feed(running, login_events=earlier)
+
+
+def test_commands_are_never_applied_out_of_order(spark, site, running):
+    other, create, delete = (
+        logged(at("00:00"), op=op, **profile(user))
+        for user, op in (("b", "CREATE"), ("a", "CREATE"), ("a", "DELETE"))
+    )
+    site.add(user_commands=[delete])
+    commands = site.tables.stream("user_commands")
+    store = start_user_table(running, frame(spark, "user_accounts", []), commands)
+    running.catch_up()
+    site.feed(running, user_commands=[other])
+    with pytest.raises(StreamingQueryException, match=f"seq {create['seq']} arrived after"):
+        site.feed(running, user_commands=[create])
+    assert [row.user_id for row in store.table.read().collect()] == ["b"]
 
 
 def test_daily_batches_keep_what_is_on_time_and_drop_what_is_clearly_late(spark, sample):
@@ -161,33 +206,53 @@ def test_running_enrichment_sees_table_changes_and_lets_go_of_old_rows(spark, si
         assert {row.value.user_id for row in state.collect()} == {kept}
 
 
-def test_the_join_spreads_a_busy_account_and_keeps_to_that_choice(spark, site, configure):
+def lanes_in_use(spark, checkpoint: str) -> Counter:
+    state = spark.read.format("statestore").option("joinSide", "left").load(checkpoint)
+    places = state.select("value.user_id", "value._lane").distinct().collect()
+    return Counter(user_id for user_id, _ in places)
+
+
+def test_an_account_that_turns_busy_is_spread_without_losing_pairs(spark, site, configure):
     configure({SLICE_ROWS_SETTING: "8"})
-    deliveries = [
-        {"login_events": [login(user, at("12:00")) for user in "a" * 40 + "b"]},
-        {
-            "login_events": [login("b", at("12:00")) for _ in range(40)],
-            "user_events": [logged(at("12:00"), **profile("a"))],
-        },
-    ]
+
+    def logins(users: str, clock: str) -> list[dict]:
+        return [login(user, at(clock)) for user in users]
+
     site.add(country_risk_events=[risk("RU", "HIGH", at("00:00"))])
-    site.add(user_events=[logged(at("12:00"), **profile("b"))])
-    for delivery in deliveries:
-        site.add(**delivery)
+    for arriving, (user, clock) in [
+        (logins("a" * 40 + "b", "12:00"), ("b", "12:00")),
+        (logins("b" * 40, "12:30"), ("a", "12:00")),
+        (logins("b" * 40, "14:00") + logins("b", "13:00"), ("b", "13:30")),
+    ]:
+        site.add(login_events=arriving, user_events=[logged(at(clock), **profile(user))])
         with site.job() as job:
             activity = enrichment.start_activity(job, site.tables)
-    assert dict(activity.read().groupBy("user_id").count().collect()) == {"a": 40, "b": 41}
-    reader = spark.read.format("statestore").option("joinSide", "left")
-    state = reader.load(job.checkpoint_of("user_activity_stream"))
-    places = state.select("value.user_id", "partition_id").distinct().collect()
-    assert Counter(user_id for user_id, _ in places) == {"a": 2, "b": 1}
+    assert dict(activity.read().groupBy("user_id").count().collect()) == {"a": 40, "b": 42 + 81}
+    assert lanes_in_use(spark, job.checkpoint_of("user_activity_stream")) == {"a": 4, "b": 4}
 
 
-def test_join_state_survives_a_batch_that_finds_the_risk_table_empty(spark, site, sample):
-    def message(topic, key, schema_id, values):
-        row = logged(at("12:00"), topic=topic, record_key=key, payload=framed(schema_id, values))
-        return row | {"topic_partition": 0, "topic_offset": row["seq"]}
+def message(topic: str, key: str, schema_id: int, values: list) -> dict:
+    row = logged(at("12:00"), topic=topic, record_key=key, payload=framed(schema_id, values))
+    return row | {"topic_partition": 0, "topic_offset": row["seq"]}
+
 
+def test_the_raw_join_spreads_its_busy_account_and_takes_offsets_in_any_order(
+    spark, site, running, sample, configure
+):
+    configure({SLICE_ROWS_SETTING: "8"})
+    attempt = ["l1", "a", "FAILED", "TABLET", "10.0.0.1", 0]
+    failures = [message("login-events", "a", 3, attempt) for _ in range(80)]
+    user = message("user-events", "a", 4, list(profile("a").values()))
+    rating = message("country-risk-events", "RU", 1, ["RU", "HIGH"])
+    site.add(schema_versions=table_rows(sample, "schema_versions"))
+    site.add(topic_messages=[user, rating, *failures[1::2]])
+    enriched = start_raw_enrichment(running, site.tables)
+    site.feed(running, topic_messages=failures)
+    assert enriched.read().count() == 80
+    assert lanes_in_use(spark, running.checkpoint_of("pairing")) == {"a": 4}
+
+
+def test_join_state_survives_a_batch_that_finds_the_risk_table_empty(spark, site, sample):
     site.add(schema_versions=table_rows(sample, "schema_versions"))
     user = message("user-events", "a", 4, list(profile("a").values()))
     rating = message("country-risk-events", "RU", 1, ["RU", "HIGH"])
@@ -209,7 +274,7 @@ def test_state_is_saved_even_if_a_batch_turns_out_to_need_no_rows(site):
 
 
 def test_risk_changes_apply_from_their_time_and_rewrite_nothing(site, running):
-    stream = enrichment.start_risk_as_of(running, site.tables)
+    stream = start_risk_as_of(running, site.tables).rated
     for hour, level in (("01", "LOW"), ("02", "HIGH"), ("03", None)):
         site.add(country_risk_events=[risk("RU", level, at(f"{hour}:00"))])
         site.feed(running, user_events=[logged(at(f"{hour}:00"), **profile(hour))])
@@ -217,6 +282,18 @@ def test_risk_changes_apply_from_their_time_and_rewrite_nothing(site, running):
     assert sorted(rated.collect()) == [("01", "LOW"), ("02", "HIGH")]
 
 
+def test_a_record_waits_for_a_risk_change_that_trails_it(site, running):
+    site.add(country_risk_events=[risk("RU", "LOW", at("01:00"))])
+    rating = start_risk_as_of(running, site.tables)
+    site.feed(running, user_events=[logged(at("03:00"), **profile("a"))])
+    site.feed(running, country_risk_events=[risk("RU", "HIGH", at("02:00"))])
+    assert rating.rated.read().isEmpty()
+    site.feed(running, user_events=[logged(at("04:00"), **profile("b"))])
+    assert rating.rated.read().select("user_id", "risk_level").collect() == [("a", "HIGH")]
+    rating.flush()
+    assert rating.rated.read().count() == 2
+
+
 def test_a_late_row_joins_two_sessions(site, running):
     sessions = start_sessions(running, site.logins())
     clocks = ["00:00", "01:00", "01:30:00.001"]
@@ -229,13 +306,18 @@ def test_a_late_row_joins_two_sessions(site, running):
     ]
 
 
-def test_daily_totals_rewrite_only_the_days_that_a_batch_touches(site, running):
-    site.add(login_events=[login("a", at("12:00", day)) for day in (1, 2)])
+def test_daily_totals_write_only_what_a_batch_changes_until_a_day_is_merged(spark, site, running):
+    site.add(login_events=[login(user, at("12:00", day)) for day in (1, 2) for user in "ab"])
     totals = start_daily_totals(running, site.logins())
     running.catch_up()
     site.feed(running, login_events=[login("a", at("13:00", 1))])
-    assert totals.versions() == {"2024-01-01": 1, "2024-01-02": 0}
-    assert [row.logins for row in totals.read().orderBy("event_date").collect()] == [2, 1]
+    late = totals.additions.read({"2024-01-01": [1]})
+    assert (late.count(), totals.additions.versions_of("2024-01-02")) == (1, [0])
+
+    for _ in range(2):
+        DailyTotals(spark, running.output, merge_after=3).add(late, batch_id=2)
+    assert totals.merged.days() == ["2024-01-01"]
+    assert [row.logins for row in sorted(totals.read().collect())] == [3, 1, 1, 1]
 
 
 def test_a_restart_without_new_input_writes_nothing_and_changes_no_setting(spark, site):

@@ -1,5 +1,7 @@
 """Streaming jobs give the same result across batch boundaries, stops and crashes."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 from latchwork.catalog import all_queries, sql_definition
 from latchwork.enrichment import live as enrichment
 from latchwork.enrichment import raw_topics
+from latchwork.enrichment.derived_topics import start_derived_topics
+from latchwork.enrichment.risk_as_of import start_risk_as_of
 from latchwork.fraud import live as fraud
 from latchwork.fraud.new_devices import start_new_device_alerts
 from latchwork.fraud.raw_detector import start_raw_detector
@@ -14,8 +18,12 @@ from latchwork.logins import feeds, traffic
 from latchwork.logins.daily_totals import start_daily_totals
 from latchwork.logins.sessions import start_sessions
 from latchwork.sources.files import Folder
+from latchwork.sources.keyed_table import BUCKET_BYTES_SETTING
+from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
+from latchwork.topics.decoding import decode
+from latchwork.topics.rollout import start_decoding
 from latchwork.users.feeds import start_lifecycle, start_merged_users
 from latchwork.users.replica import start_replica
 from latchwork.users.service import start_user_table
@@ -35,19 +43,21 @@ def arrives_gradually(table: str, row: dict) -> bool:
 
 
 @pytest.fixture
-def interrupted(spark, tmp_path, monkeypatch):
+def interrupted(spark, tmp_path, monkeypatch, configure):
     """Run a job over the awkward tables in thirds, crashing it in the middle of the second.
 
     The crash comes just after the batch has published its first output, so that on the restart
-    some of the batch's work is already done and some is not.
+    some of the batch's work is already done and some is not. Stored tables get several buckets.
     """
+    configure({BUCKET_BYTES_SETTING: "2000"})
     source = tmp_path / "tables"
     tables = Tables(spark, str(source))
     publish = Folder.publish_as
 
     def publish_and_crash(staged, target):
         publish(staged, target)
-        raise OSError("the machine is gone")
+        if target.path.startswith(str(tmp_path / "output")):
+            raise OSError("the machine is gone")
 
     def deliver(third):
         for name, rows in awkward_tables().items():
@@ -110,6 +120,19 @@ def test_counts_and_the_answers_from_them(spark, awkward, interrupted, assert_is
     assert_is(fraud.failure_totals(counts, requests), "fraud_activity")
 
 
+def test_every_failure_is_counted_or_reported_as_late(spark, awkward, interrupted):
+    def start(job, tables):
+        logins = tables.stream("login_events")
+        return fraud.start_counts(job, logins, lateness=timedelta(0)), fraud.late_failures(job)
+
+    counts, late = interrupted(start)
+    (counted,), dropped = counts.read().agg(F.sum("failed_count")).first(), late.read().count()
+    logins = Tables(spark, awkward).read("login_events")
+    failures = logins.where("login_status = 'FAILED' AND user_id IS NOT NULL")
+    assert dropped > 0
+    assert counted + dropped == failures.count()
+
+
 def test_attack_breadth(awkward, interrupted):
     breadth = interrupted(
         lambda job, tables: traffic.start_attack_breadth(job, tables.stream("login_events"), None)
@@ -137,6 +160,33 @@ def test_enrichment(interrupted, assert_is):
     assert_is(streams.high_risk.read(), "stream_enrichment")
 
 
+def test_derived_topics_decode_by_their_stored_schemas(spark, tmp_path, interrupted, assert_is):
+    topics = interrupted(start_derived_topics)
+    registry = Registry.load(Tables(spark, str(tmp_path / "output")).read("schema_versions"))
+    origins = {
+        "user_department_stream": ["user_seq AS seq"],
+        "user_activity_stream": ["login_seq", "user_seq"],
+    }
+    for topic, (name, origin) in zip(topics, origins.items(), strict=True):
+        decoded = decode(topic.read(), registry, registry.newest(name).record)
+        assert_is(decoded.selectExpr(*origin, "event_time", "record.*"), name)
+
+
+def test_risk_as_of(interrupted, assert_is):
+    rating = interrupted(start_risk_as_of)
+    rating.flush()
+    assert_is(rating.rated.read(), "stream_lookup_as_of")
+    assert rating.held.read().isEmpty()
+
+
+def test_decoding(awkward, interrupted):
+    wanted = [
+        {"topic_offset": row["topic_offset"], "outcome": "quarantined" if error else "decoded"}
+        for row, _, error, _ in decoded_messages(awkward, "login-events", "user-events")
+    ]
+    assert_same_rows(interrupted(start_decoding).outcomes().select(*wanted[0]), wanted)
+
+
 def test_raw_enrichment(awkward, interrupted):
     outputs = interrupted(lambda job, tables: raw_topics.start_raw_enrichment(job, tables, None))
     assert_same_rows(outputs.read(), expected.raw_activity(awkward))

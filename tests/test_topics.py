@@ -5,11 +5,12 @@ import math
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from latchwork.enrichment.queries import raw_topic_enrichment
 from latchwork.errors import SchemaError
-from latchwork.schemas import USER_FIELDS
+from latchwork.schemas import LOGIN_FIELDS, USER_FIELDS
 from latchwork.sources.registry import Registry
 from latchwork.sources.tables import Tables
 from latchwork.topics import formats, messages, publishing, queries
@@ -151,12 +152,55 @@ def test_complete_user_records_are_published_keyed_by_user(spark, folder):
     assert_same_rows(queries.publish_topic(spark, folder), wanted)
 
 
+def test_logins_and_changelogs_are_published_with_deletes_as_null_payloads(spark, folder):
+    wanted = []
+    for table in ("login_events", "department_events", "country_risk_events"):
+        topic, key, schema_id, record = formats.TABLE_FORMATS[table]
+        for row in table_rows(folder, table):
+            message = {"topic": topic, **some(row, "seq", "event_time"), "record_key": row[key]}
+            values = [row[name] for name in record.names]
+            if row.get("tombstone") and row[key] is not None:
+                wanted.append(message | {"payload_hex": None})
+            elif not row.get("tombstone") and None not in values:
+                wanted.append(message | {"payload_hex": framed(schema_id, values).hex().upper()})
+    assert_same_rows(queries.publish_source_topics(spark, folder), wanted)
+
+
+def test_a_key_stays_in_one_partition_whose_files_are_in_order(spark, awkward, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    logins = Tables(spark, awkward).read("login_events")
+    sent, _ = publishing.publish(logins, formats.LOGIN_FORMAT, str(tmp_path / "t"), partitions=2)
+    places = sent.select("record_key", "topic_partition").distinct().collect()
+    assert len(places) == len(dict(places))
+    files = sorted(tmp_path.glob("t/route=accepted/topic_partition=0/*.parquet"))
+    order = [seq for file in files for seq in pq.ParquetFile(file).read()["seq"].to_pylist()]
+    assert len(files) > 1
+    assert order == sorted(order)
+
+
+def test_an_upgrade_recovers_the_messages_that_came_before_their_schema(spark, folder):
+    versions = sorted(table_rows(folder, "schema_versions"), key=lambda row: -row["schema_version"])
+    first_ids = {row["subject"]: row["schema_id"] for row in versions}.values()
+    kinds = {"login_time": int, "salary": float, "created_timestamp": int}
+    wanted = []
+    decoded = decoded_messages(folder, "login-events", "user-events")
+    for message, schema_id, error, record in decoded:
+        is_early = message["event_time"] < queries.UPGRADE_AT and schema_id not in first_ids
+        outcome = "quarantined" if error else "recovered" if is_early else "decoded"
+        written = {name.removeprefix("full_"): value for name, value in (record or {}).items()}
+        fields = {
+            name: written[name] if type(written.get(name)) is kinds.get(name, str) else None
+            for name in LOGIN_FIELDS | USER_FIELDS
+        }
+        header = {"outcome": outcome, "schema_id": None if error else schema_id}
+        wanted.append(some(message, "topic", *PLACE) | header | fields)
+    assert_same_rows(queries.stream_schema_rollout(spark, folder), wanted)
+
+
 def test_an_incomplete_record_is_quarantined_whole(spark, tmp_path):
     incomplete = profile("a", name=None, salary=None)
     users = frame(spark, "user_events", [logged(at("00:00"), **incomplete)])
-    sent, rejected = publishing.publish(
-        users, "users", "user_id", 4, formats.USER_RECORD, str(tmp_path / "topic")
-    )
+    sent, rejected = publishing.publish(users, formats.USER_FORMAT, str(tmp_path / "topic"))
     assert sent.isEmpty()
     assert rows_of(rejected.select("missing_fields", "record")) == [
         {"missing_fields": "name,salary", "record": incomplete}

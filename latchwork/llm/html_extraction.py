@@ -111,5 +111,7 @@ def _extract(batches: Batches) -> Iterator[pa.RecordBatch]:
         texts = []
         for html, wrapper in _rows([batch], "html", "wrapper"):
             page = describe(parse(html), keep_blocks=True)
-            texts.append(main_text(generalize(Term.from_plain(load(wrapper)), page) if wrapper else page))
+            if wrapper:
+                page = generalize(Term.from_plain(load(wrapper)), page)
+            texts.append(main_text(page))
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})

@@ -113,9 +113,9 @@ class Packing:
         """Join the fragments of each window, of which there are at most ``length``."""
         fragment = F.struct(F.col("boundaries")[0]["offset"].alias("offset"), "ids", "boundaries")
         parts = F.sort_array(F.collect_list(fragment))
+        ids = F.aggregate(parts["ids"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
         joined = fragments.groupBy("sequence_id").agg(
-            F.aggregate(parts["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.flatten(parts["boundaries"]).alias("boundaries"),
+            ids.alias("ids"), F.flatten(parts["boundaries"]).alias("boundaries")
         )
         padding = F.lit(np.array(self.pad_id, ID_TYPE).tobytes())
         padded = F.rpad("ids", self.length * ID_TYPE.itemsize, padding)

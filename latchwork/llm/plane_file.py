@@ -108,7 +108,7 @@ class PlaneWriter:
 
 
 class PlaneReader:
-    """Random access to a file. Document ``n`` has the ids from ``limits[n]`` to ``limits[n + 1]``."""
+    """Random access to a file. Document ``n`` lies from ``limits[n]`` to ``limits[n + 1]``."""
 
     def __init__(self, stream: BinaryIO):
         self._stream = stream
@@ -130,7 +130,8 @@ class PlaneReader:
             raise IndexError(f"ids {start} to {end} of {self.limits[-1]}")
         size = self.layout.chunk_ids
         chunks = [self._chunk(number) for number in range(start // size, -(-end // size))]
-        return np.concatenate([np.empty(0, self.layout.dtype), *chunks])[start % size :][: end - start]
+        ids = np.concatenate([np.empty(0, self.layout.dtype), *chunks])
+        return ids[start % size :][: end - start]
 
     def _chunk(self, number: int) -> np.ndarray:
         layout = self.layout

@@ -146,7 +146,8 @@ def peak_entropy(candidate: Column, group: CharacterClass) -> Column:
 
     def lowest_total(symbols: Column) -> Column:
         def slide(window: Column, place: Column) -> Column:
-            counts, entering, leaving = window["counts"], symbols[place], F.get(symbols, place - width)
+            counts = window["counts"]
+            entering, leaving = symbols[place], F.get(symbols, place - width)
             lost = F.coalesce(growth[counts[leaving] - 1], F.lit(0))
             total = window["total"] + growth[counts[entering]] - lost
             moved = F.transform(
@@ -205,7 +206,9 @@ def _replace(text: Column, spans: Column, replacement: str) -> Column:
     opens = F.concat(F.array(F.lit(0)), _running(spans["end"], F.greatest))
     closes = F.concat(spans["start"], F.array(F.length(text)))
     between = F.zip_with(
-        opens, closes, lambda start, end: F.struct(start.alias("start"), (end - start).alias("size"))
+        opens,
+        closes,
+        lambda start, end: F.struct(start.alias("start"), (end - start).alias("size")),
     )
     gaps = F.filter(
         between, lambda gap, place: (gap["size"] > 0) | (place == 0) | (place == F.size(spans))

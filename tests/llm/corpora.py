@@ -14,8 +14,9 @@ from tests.support.tables import frame
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for their results or along the way, and one that needs quoting.
-CLASHING = """row count score spans cleaned fingerprint words hash weight total document recipe digest
-    keep_id kept component bucket rank shard slot part start ids host wrapper label a.b""".split()
+CLASHING = """row count score spans cleaned fingerprint words hash weight total document recipe
+    digest keep_id kept component bucket rank shard slot part start ids host wrapper label
+    a.b""".split()
 
 _SYLLABLES = "th er on an re he in ed nd ha at en es of or nt ea ti to it é ß".split()
 
@@ -35,7 +36,7 @@ def odd_documents() -> list[Document]:
         (3, " \t\n\x0b\x0c\r"),
         (4, "One"),
         (5, "two Words"),
-        (6, "ÉCOLE İ é \U0001f600\x00 ﻿ x\x1cy <|endoftext|> it's  19\n\n20"),
+        (6, "ÉCOLE İ\u00a0e\u0301 \U0001f600\x00 \ufeff\u2028x\x1cy <|endoftext|> it's  19\n\n20"),
         (7, prose(7)),
         (7, prose(7)),
         (8, prose(7)),
@@ -51,7 +52,8 @@ def odd_documents() -> list[Document]:
 def documents(spark: SparkSession, rows: Sequence[Document], partitions: int = 3) -> DataFrame:
     """The rows as a table that also has all the clashing columns, some of them null."""
     extras = {name: F.when(F.col("doc_id") % 2 == 0, name) for name in CLASHING}
-    return frame(spark, "doc_id long, text string", rows).repartition(partitions).withColumns(extras)
+    table = frame(spark, "doc_id long, text string", rows)
+    return table.repartition(partitions).withColumns(extras)
 
 
 def by_id(rows: Sequence[Document]) -> dict[int, str]:

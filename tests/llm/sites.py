@@ -15,7 +15,8 @@ LAYOUTS = {
         {teaser}</div></div><form><p>Sign up for the newsletter<input></form>""",
     "opaque": """<div class="kq">{menu}</div><div class="zt"><p>{fixed}</p></div><div class="wv">
         <div class="px"><h1>{title}</h1>{body}<div class="sh">Share this story</div></div>
-        <div class="rm">{comments}</div><div class="lb">{teaser}</div></div><div class="ff">{small}</div>""",
+        <div class="rm">{comments}</div><div class="lb">{teaser}</div></div>
+        <div class="ff">{small}</div>""",
     "nested": """<div class="kq">{menu}</div><div class="px"><h1>{title}</h1>{body}
         <div class="rl">{menu}</div><div class="rm">{comments}</div></div><div>{fixed}</div>""",
     "bare": """<div>{menu}</div><div><p>{fixed}</p></div><div><div><h1>{title}</h1>{body}</div>
@@ -50,7 +51,8 @@ def make_page(layout: str, number: int) -> tuple[str, str]:
         return escape(lines[-1]).replace(" ", draw.choice([" ", "\n  "]))
 
     def block(markup: str) -> str:
-        return markup.format(*(article_text(80 if "<p>" in markup else 8) for _ in range(markup.count("{}"))))
+        most = 80 if "<p>" in markup else 8
+        return markup.format(*(article_text(most) for _ in range(markup.count("{}"))))
 
     links = "".join(f'<li><a href="/{n}">{sentence(3)}</a>' for n in range(draw.randint(2, 7)))
     comment = '<div class="it"><span>{}</span><p>{}</p></div>'
@@ -59,7 +61,9 @@ def make_page(layout: str, number: int) -> tuple[str, str]:
         "body": "".join(map(block, [_BLOCKS[0], *draw.choices(_BLOCKS, k=draw.choice([0, 4, 9]))])),
         "menu": f"<ul>{links}</ul>",
         "notice": draw.choice(["", '<div class="cookie-banner"><p>We use cookies.</p></div>']),
-        "comments": "".join(comment.format(sentence(3), sentence(60)) for _ in range(draw.randint(0, 6))),
+        "comments": "".join(
+            comment.format(sentence(3), sentence(60)) for _ in range(draw.randint(0, 6))
+        ),
         "teaser": f"<h3>More</h3><p>{sentence(20)}</p><ul>{links}</ul>",
         "small": sentence(15),
         "fixed": prose(0, 60),

@@ -35,7 +35,7 @@ def plain_groups(texts: dict[int, str]) -> list[dict]:
 
 def corpus() -> list:
     long = prose(1, 5_000)
-    similar = [long, long.replace(" ", "\n\n"), f"{long}.", long.upper(), "a b", "a b", "ab"]
+    similar = [long, long.replace(" ", "\n\n"), f"{long}.", long.upper(), "a b", "a\u00a0b", "ab"]
     return [*odd_documents(), *enumerate([*similar, *map(str, range(400)), *[prose(2)] * 200], 100)]
 
 

@@ -27,7 +27,8 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
         return " ".join(prose(seed, 400).split()[:kept] + prose(-seed - 999, 400 - kept).split())
 
     rows = [(seed, kept, edited(seed, kept)) for seed in range(20) for kept in (400, 380, 200, 0)]
-    prints = fingerprint_documents(frame(spark, "seed int, kept int, text string", rows), ["seed", "kept"])
+    table = frame(spark, "seed int, kept int, text string", rows)
+    prints = fingerprint_documents(table, keys=["seed", "kept"])
     whole = prints.where("kept = 400").select("seed", F.col("fingerprint").alias("original"))
     mean = F.avg(likeness(F.col("fingerprint"), F.col("original")))
     found = dict(prints.join(whole, "seed").groupBy("kept").agg(mean).collect())
@@ -41,7 +42,7 @@ def test_the_tables_find_every_fingerprint_in_the_radius(spark, radius, bucket_l
     wanted = {
         value: close
         for value in values
-        if (close := [other for other in values if 0 < corpora.bit_distance(value, other) <= radius])
+        if (close := [v for v in values if 0 < corpora.bit_distance(value, v) <= radius])
     }
     assert dict(neighbours(table, radius, bucket_limit=bucket_limit).collect()) == wanted
 

@@ -19,8 +19,9 @@ from tests.llm.sites import LAYOUTS, make_page
 from tests.support.compare import assert_same_rows, table_rows
 from tests.support.tables import frame
 
-_TAGS = "<div> <div> </div> </div> <p> </p> <li> <td> <nav> <article> <h1> <br> <!-- < a b &#".split()
-TAG_SOUP = st.lists(st.sampled_from([*_TAGS, "<div class=a>", "<div id=b>"]), max_size=40).map("".join)
+_TAGS = "<div> <div> </div> </div> <p> </p> <li> <td> <nav> <article> <h1> <br> <!-- < a b &#"
+_TOKENS = st.sampled_from([*_TAGS.split(), "<div class=a>", "<div id=b>"])
+TAG_SOUP = st.lists(_TOKENS, max_size=40).map("".join)
 
 
 def wrapper_of(*pages: str) -> Term:
@@ -78,7 +79,8 @@ def test_a_recurring_stretch_becomes_one_repeated_group():
     record = "<div class=name>n</div><div class=price>p</div>"
     (group,) = wrapper_of(record * 2, record * 9, record).children
     assert group.repeated
-    assert [(term.label, term.matches) for term in group.children] == [("div name", 12), ("div price", 12)]
+    members = [(term.label, term.matches) for term in group.children]
+    assert members == [("div name", 12), ("div price", 12)]
 
 
 @given(st.lists(TAG_SOUP, min_size=2, max_size=5))
@@ -96,7 +98,8 @@ def test_a_wrapper_matches_all_its_pages_and_places_all_their_text(pages):
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
     pages, articles = zip(*(make_page(layout, number) for number in range(30)), strict=True)
-    assert [extract(page, *pages[:at], *pages[at + 1 :]) for at, page in enumerate(pages)] == [*articles]
+    for at, page in enumerate(pages):
+        assert extract(page, *pages[:at], *pages[at + 1 :]) == articles[at]
 
 
 @pytest.mark.parametrize("layout", ["semantic", "named"])
@@ -134,13 +137,16 @@ def test_a_wrapper_that_had_to_forget_parts_loses_no_text():
 
 @pytest.mark.usefixtures("as_if_large")
 def test_hosts_are_learned_apart_and_every_row_gets_a_text(spark):
+    def url(layout: str, number: int) -> str:
+        return f"https://{layout.upper() if number % 2 else layout}.example:80/{number}"
+
     made = [
-        (number, f"https://{layout.upper() if number % 2 else layout}.example:80/{number}", *make_page(layout, number))
+        (number, url(layout, number), *make_page(layout, number))
         for layout in LAYOUTS
         for number in range(100 if layout == "opaque" else 30)
     ]
-    long = "<article>" + "<p>line</p>" * 30_000
-    odd = [(None, None, None, ""), (1, "no host", "", ""), (2, None, long, "\n".join(["line"] * 30_000))]
+    long = (2, None, "<article>" + "<p>line</p>" * 30_000, "\n".join(["line"] * 30_000))
+    odd = [(None, None, None, ""), (1, "no host", "", ""), long]
     rows = [*made, made[0], *odd]
     table = pages_table(spark, [row[:3] for row in rows])
     wrappers = infer_wrappers(table)

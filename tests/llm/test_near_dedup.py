@@ -24,8 +24,8 @@ def plain_components(prints: dict[int, int], radius: int = 3) -> list[dict]:
                     frontier.append(other)
     sizes = Counter(component.values())
     return [
-        {"doc_id": n, "fingerprint": prints[n], "component_id": first, "component_size": sizes[first]}
-        for n, first in component.items()
+        {"doc_id": n, "fingerprint": prints[n], "component_id": root, "component_size": sizes[root]}
+        for n, root in component.items()
     ]
 
 
@@ -48,7 +48,8 @@ def test_no_link_is_lost_even_with_a_third_of_the_rows_in_one_group(spark, setti
 
 def test_odd_rows_and_near_copies(spark):
     long = prose(20, 3_000)
-    rows = [*corpora.odd_documents(), (20, long), (21, f"{long} end"), (22, long.replace(" ", "\n"))]
+    copies = [(20, long), (21, f"{long} end"), (22, long.replace(" ", "\n"))]
+    rows = [*corpora.odd_documents(), *copies]
     table = documents(spark, rows)
     wanted = plain_components(plain_prints(corpora.by_id(rows)))
     assert_same_rows(NearDuplicates().components(table), wanted)

@@ -17,14 +17,16 @@ LEAK = (302, f"{prose(302)} password: hunter2hunter2")
 
 
 def write_corpus(spark, folder, rows) -> str:
-    docs = documents(spark, rows)
-    docs.selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
-    labels = docs.where("doc_id BETWEEN 110 AND 230").selectExpr("doc_id", "int(doc_id < 200) quality")
-    labels.write.parquet(f"{folder}/labels.parquet")
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 200) AS quality")
+    labels.where("doc_id BETWEEN 110 AND 230").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
-def test_each_stage_removes_what_it_should_and_a_rerun_resumes(spark, tmp_path, ids_of, monkeypatch):
+def test_each_stage_removes_what_it_should_and_a_rerun_resumes(
+    spark, tmp_path, ids_of, monkeypatch
+):
     tables = write_corpus(spark, tmp_path, [*CLEAN, *SPAM, *COPIES, LEAK])
     output = str(tmp_path / "output")
     sequences = rows_of(corpus_pipeline.run(spark, tables, output))
@@ -57,7 +59,12 @@ def test_each_stage_removes_what_it_should_and_a_rerun_resumes(spark, tmp_path,
 
 @pytest.mark.parametrize(
     ("name", "rows_left"),
-    [("quality_classifier", 15), ("exact_dedup", 10), ("simhash_near_dedup", 10), ("secret_scan", 15)],
+    [
+        ("quality_classifier", 15),
+        ("exact_dedup", 10),
+        ("simhash_near_dedup", 10),
+        ("secret_scan", 15),
+    ],
 )
 def test_a_stage_on_odd_unlabelled_rows(spark, tmp_path, name, rows_left):
     tables = write_corpus(spark, tmp_path, odd_documents())

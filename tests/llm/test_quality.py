@@ -42,11 +42,13 @@ def test_every_odd_row_gets_the_score_of_its_text(spark, classifier):
     rows = odd_documents()
     wanted = [{"doc_id": n, "score": classifier.model.probabilities(t or "")[1]} for n, t in rows]
     found = rows_of(classifier.score(documents(spark, rows)))
-    assert sorted(row["score"] for row in found) == pytest.approx(sorted(r["score"] for r in wanted))
+    assert_same_rows(*(sorted(side, key=lambda row: row["score"]) for side in (found, wanted)))
     assert all(0 <= row["score"] <= 1 for row in found)
 
 
-def test_the_model_depends_on_neither_partitioning_nor_repeats_nor_bad_labels(spark, labels, classifier):
+def test_the_model_depends_on_neither_partitioning_nor_repeats_nor_bad_labels(
+    spark, labels, classifier
+):
     usable = labels.where("doc_id < 180").distinct()
     again = QualityClassifier.fit(documents(spark, CORPUS * 2, partitions=5), usable)
     assert np.array_equal(again.model.embeddings, classifier.model.embeddings)

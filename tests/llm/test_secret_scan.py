@@ -54,7 +54,7 @@ def plain_spans(text: str, classes=CLASSES) -> list[dict]:
 
 
 def jumbled_texts() -> list[str]:
-    parts = ["token", "API_KEY", "paſſword", "ToKen", "=", ": ", '"', " ", "\n", "abc", "😀é", "﻿"]
+    parts = ["token", "API_KEY", "paſſword", "ToKen", "=", ": ", '"', " ", "\n", "abc", "😀é", "\ufeff"]
     parts += ["AKIA", "AKIA" + "Q7" * 8, "a" * 23, HEX_KEY, HEX_KEY.upper(), RANDOM_KEY]
     draw = random.Random(2)
     return ["".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(400)]
@@ -111,10 +111,10 @@ def test_redaction_replaces_each_stretch_and_keeps_everything_else(spark):
     table = documents(spark, [*odd_documents(), *enumerate(jumbled_texts(), 100)])
     table = table.withColumn("n_chars", F.lit(-1).cast("long"))
     result = SecretScanner(allowed=()).redact(table, length_column="n_chars")
-    wanted = [
-        row if (text := redacted(row["text"])) == row["text"] else row | {"text": text, "n_chars": len(text)}
-        for row in rows_of(table)
-    ]
+    wanted = rows_of(table)
+    for row in wanted:
+        if (text := redacted(row["text"])) != row["text"]:
+            row.update(text=text, n_chars=len(text))
     assert result.dtypes == table.dtypes
     assert_same_rows(result, wanted)
 

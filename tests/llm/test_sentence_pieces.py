@@ -89,7 +89,8 @@ def test_odd_rows_make_the_round_trip(spark, model, library):
 def test_ids_that_no_text_gave_still_decode(spark, model, codec):
     word = codec.encode(["the"])[0].tolist()
     lists = [None, [], [1, *word, 2], [None], [10**6], [200]]
-    decoded = decode_documents(frame(spark, "doc_id long, ids array<int>", [*enumerate(lists)]), model)
+    table = frame(spark, "doc_id long, ids array<int>", list(enumerate(lists)))
+    decoded = decode_documents(table, model)
     assert [row.text for row in sorted(decoded.collect())] == ["", "", "the", " ⁇ ", " ⁇ ", "�"]
     assert codec.decode(np.array([], np.int32)) == ""
 

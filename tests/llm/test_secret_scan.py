@@ -54,8 +54,9 @@ def plain_spans(text: str, classes=CLASSES) -> list[dict]:
 
 
 def jumbled_texts() -> list[str]:
-    parts = ["token", "API_KEY", "paſſword", "ToKen", "=", ": ", '"', " ", "\n", "abc", "😀é", "\ufeff"]
-    parts += ["AKIA", "AKIA" + "Q7" * 8, "a" * 23, HEX_KEY, HEX_KEY.upper(), RANDOM_KEY]
+    parts = ["token", "API_KEY", "paſſword", "ToKen", "=", ": ", '"', " ", "\n", "abc"]
+    parts += ["😀é", "\ufeff", "AKIA", "AKIA" + "Q7" * 8, "a" * 23]
+    parts += [HEX_KEY, HEX_KEY.upper(), RANDOM_KEY]
     draw = random.Random(2)
     return ["".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(400)]
 

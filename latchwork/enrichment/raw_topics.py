@@ -13,7 +13,6 @@ from latchwork.operators.joins import lookup
 from latchwork.plans.scratch import materialize
 from latchwork.rules import PAIRING_RANGE, SALARY_LIMIT
 from latchwork.schemas import BINARY, BOOLEAN, INT, LONG, RISK_FIELDS, STRING, TIMESTAMP, layout
-from latchwork.sources.keyed_table import KeyedTable
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
 from latchwork.streaming.lanes import plan_lanes
@@ -59,7 +58,7 @@ class RawEnrichment:
         self._format = TopicFormat(OUTPUT_TOPIC, "country", output_schema_id, ACTIVITY_RECORD)
         self._reader = TopicReader(job, tables, INPUT_TOPICS, ACTIVITY_RECORD, INPUT_TOPICS)
         self._candidates = job.log("candidates", _CANDIDATE)
-        self._risk = KeyedTable(job.spark, f"{job.output}/risk", _RISK, ["country"])
+        self._risk = job.table("risk", _RISK, ["country"])
         self.quarantine = self._reader.quarantine
         self.topic = job.log(OUTPUT_TOPIC, _OUTPUT)
 

@@ -9,7 +9,6 @@ from latchwork.enrichment.profiles import with_risk_as_of
 from latchwork.functions.time import TICK
 from latchwork.plans.scratch import cached
 from latchwork.schemas import LOG_POSITION, LONG, STRING, TABLES, extended, layout
-from latchwork.sources.keyed_table import KeyedTable
 from latchwork.sources.tables import Tables
 from latchwork.streaming.high_water import HighWater
 from latchwork.streaming.job import StreamJob
@@ -33,7 +32,7 @@ class RiskAsOf:
     def __init__(self, job: StreamJob, tables: Tables, patience: timedelta | None):
         self._job, self._tables, self._patience = job, tables, patience
         self.rated = job.log(_STAGE, extended(_RECORD, risk_seq=LONG, risk_level=STRING))
-        self.held = KeyedTable(job.spark, f"{job.output}/held", _RECORD, ["seq"], "event_time")
+        self.held = job.table("held", _RECORD, ["seq"], time="event_time")
         self._changes = job.log("risk_changes", TABLES["country_risk_events"])
         self._flushes = job.log(_FLUSHES, layout(origin=STRING))
         self._settled = HighWater(job, "settled_until")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from latchwork.functions.logins import is_failure, is_success
 from latchwork.functions.sketches import distinct_sketch
-from latchwork.functions.time import window_end
-from latchwork.operators.windows import aggregate_windows
+from latchwork.functions.time import shifted, window_end
+from latchwork.operators.windows import aggregate_windows, in_windows, pane_size
 from latchwork.sources.keyed_table import KeyedTable
 from latchwork.streaming.job import StreamJob
 from latchwork.streaming.lateness import within_lateness
@@ -16,31 +16,22 @@ from latchwork.streaming.lateness import within_lateness
 HOP_SIZE = timedelta(minutes=30)
 HOP_ADVANCE = timedelta(minutes=5)
 
+_WINDOW = ("window_start", "window_end")
+
 
 def hopping_stats(
     logins: DataFrame, size: timedelta = HOP_SIZE, advance: timedelta = HOP_ADVANCE
 ) -> DataFrame:
     """Each user's failures and successes per window. Other statuses add to neither."""
-    counts = [
-        F.count_if(is_failure()).alias("fail_count"),
-        F.count_if(is_success()).alias("success_count"),
-    ]
-    return aggregate_windows(logins, ["user_id"], counts, size, advance)
-
-
-def attack_breadth(
-    logins: DataFrame, size: timedelta = HOP_SIZE, advance: timedelta = HOP_ADVANCE
-) -> DataFrame:
-    """Per window, all failures and estimates of how many users and addresses they involve.
-
-    A window's state is two sketches of a few kilobytes, however wide the attack is.
-    """
-    figures = [
-        F.count("*").alias("failed_count"),
-        F.hll_sketch_estimate(distinct_sketch("user_id")).alias("users"),
-        F.hll_sketch_estimate(distinct_sketch("ip")).alias("addresses"),
-    ]
-    return aggregate_windows(logins.where(is_failure()), [], figures, size, advance)
+    tests = {"fail_count": is_failure(), "success_count": is_success()}
+    counts = [F.count_if(test).alias(name) for name, test in tests.items()]
+    # A stream that emits updates can be aggregated only once.
+    if logins.isStreaming:
+        return aggregate_windows(logins, ["user_id"], counts, size, advance)
+    panes = aggregate_windows(logins, ["user_id"], counts, pane_size(size, advance))
+    # Even the busiest user has few panes, so their windows can be formed in one place.
+    windows = in_windows(panes.repartition("user_id"), size, advance)
+    return windows.groupBy("user_id", *_WINDOW).agg(*(F.sum(name).alias(name) for name in tests))
 
 
 def start_hopping_stats(
@@ -54,9 +45,33 @@ def start_hopping_stats(
 def start_attack_breadth(
     job: StreamJob, logins: DataFrame, lateness: timedelta | None = None
 ) -> KeyedTable:
-    """Keep ``attack_breadth`` current; each batch stores the windows that it changed."""
-    breadth = attack_breadth(_timely(job, "failed_logins", logins.where(is_failure()), lateness))
-    return job.store_table("attack_breadth", breadth, ["window_start"])
+    """Keep, per window, all failures and estimates of how many users and addresses they involve.
+
+    The state is two sketches of a few kilobytes for every five minutes, however wide an attack is.
+    Each batch stores those that it changed, and unites them anew for the windows that hold them.
+    """
+    failures = _timely(job, "failed_logins", logins.where(is_failure()), lateness)
+    sketches = {"users": distinct_sketch("user_id"), "addresses": distinct_sketch("ip")}
+    figures = {"failed_count": F.count("*"), **sketches}
+    changes = aggregate_windows(failures, [], [f.alias(n) for n, f in figures.items()], HOP_ADVANCE)
+
+    def breadth_of(panes: DataFrame) -> DataFrame:
+        estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches]
+        windows = in_windows(panes, HOP_SIZE, HOP_ADVANCE).groupBy(*_WINDOW)
+        return windows.agg(F.sum("failed_count").alias("failed_count"), *estimates)
+
+    panes = job.table("attack_panes", changes.schema, ["window_start"], time="window_start")
+    breadth = job.table("attack_breadth", breadth_of(changes).schema, ["window_start"])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        panes.upsert(batch, batch_id)
+        touched = in_windows(panes.changes.read_batch(batch_id), HOP_SIZE, HOP_ADVANCE)
+        last_panes = touched.select(shifted("window_end", -HOP_ADVANCE).alias("window_start"))
+        needed = panes.rows_for(in_windows(last_panes, HOP_SIZE, HOP_ADVANCE), batch_id + 1)
+        breadth.upsert(breadth_of(needed).join(touched, "window_start", "left_semi"), batch_id)
+
+    job.each_batch("attack_breadth", changes, store, mode="update")
+    return breadth
 
 
 def _timely(job: StreamJob, name: str, logins: DataFrame, lateness: timedelta | None) -> DataFrame:

@@ -1,12 +1,13 @@
 """Aggregates over epoch-aligned time windows, for tables and streams alike."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latchwork.functions.time import duration_text
+from latchwork.functions.time import TICK, duration_text, shifted, window_end, window_start
 from latchwork.functions.values import all_present
 
 
@@ -32,6 +33,25 @@ def aggregate_windows(
     )
 
 
+def pane_size(size: timedelta, advance: timedelta) -> timedelta:
+    """The longest tumbling window of which every overlapping window holds a whole number."""
+    return math.gcd(size // TICK, advance // TICK) * TICK
+
+
+def in_windows(panes: DataFrame, size: timedelta, advance: timedelta) -> DataFrame:
+    """Copy each aggregated pane to every window that holds it, with that window's start and end.
+
+    A row is thus aggregated once and not once per window. The partitioning stays as it is.
+    """
+    first = window_end(shifted("window_start", -size), advance)
+    last = window_start("window_start", advance)
+    starts = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(advance // TICK))
+    start = F.timestamp_micros("window_start")
+    return panes.withColumn("window_start", F.explode(starts)).withColumns(
+        {"window_start": start, "window_end": shifted(start, size)}
+    )
+
+
 def tumbling_count(rows: DataFrame, key: str, size: timedelta, name: str) -> DataFrame:
     """Count rows per non-null ``key`` and window into the column ``name``."""
     return aggregate_windows(rows, [key], [F.count("*").alias(name)], size)

@@ -87,6 +87,12 @@ class StreamJob:
         """A stored stream in the job's output."""
         return BatchLog(self.spark, f"{self.output}/{name}", schema, split_by)
 
+    def table(
+        self, name: str, schema: StructType, keys: Sequence[str], time: str | None = None
+    ) -> KeyedTable:
+        """A keyed table in the job's output."""
+        return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys, time)
+
     def store_stream(
         self, name: str, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda b: b
     ) -> BatchLog:
@@ -108,7 +114,7 @@ class StreamJob:
 
     def store_table(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> KeyedTable:
         """Start a stage that keeps a streaming aggregate as a table; batches write what changed."""
-        table = KeyedTable(self.spark, f"{self.output}/{name}", aggregate.schema, keys)
+        table = self.table(name, aggregate.schema, keys)
         self.each_batch(name, aggregate, table.upsert, mode="update")
         return table
 

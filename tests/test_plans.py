@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from latchwork.catalog import all_queries
 from latchwork.operators.timeline import Timeline, running_sum
 from latchwork.sources.tables import Tables
+from latchwork.users.commands import apply_commands
+from latchwork.users.records import version_history
 
 
 @pytest.fixture
@@ -47,10 +49,17 @@ def test_one_shuffle_is_enough(plan_of, name):
     assert plan_of(name).count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize(("name", "inputs"), [("user_history", 1), ("command_outcomes", 2)])
+@pytest.mark.parametrize(
+    ("operator", "tables"),
+    [(version_history, ["user_events"]), (apply_commands, ["user_accounts", "user_commands"])],
+)
 @pytest.mark.usefixtures("as_if_large")
-def test_chained_scans_read_their_input_once_and_slice_hot_keys(plan_of, awkward, name, inputs):
-    plan = plan_of(name)
+def test_chained_scans_read_their_input_once_and_slice_hot_keys(
+    spark, awkward, capsys, configure, operator, tables
+):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    operator(*map(Tables(spark, awkward).read, tables)).explain()
+    plan, inputs = capsys.readouterr().out, len(tables)
     assert plan.count(awkward) == inputs
     ordinary, hot = plan.rsplit(awkward, 1)
     assert len(re.findall(r"- Filter .*NOT .?xxhash64", ordinary)) == inputs

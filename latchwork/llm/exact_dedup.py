@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latchwork.llm.chunking import Chunker
-from latchwork.llm.corpus import ids_and_texts, one_row_per_id, with_keeper, without_ids
+from latchwork.llm.corpus import (
+    WHITE_SPACE,
+    ids_and_texts,
+    one_row_per_id,
+    with_keeper,
+    without_ids,
+)
 from latchwork.llm.workers import Batches, map_batches, portions
 from latchwork.plans.hot_keys import skewed_lookup
 from latchwork.plans.scratch import materialize
 
-WHITE_SPACE = b" \t\n\x0b\x0c\r"
-
 
 def exact_duplicates(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.

@@ -4,9 +4,9 @@ The ``sentencepiece`` library supplies the vocabulary and the normalization. Tex
 streaming search in ``viterbi``, and the ids equal the library's own.
 """
 
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from latchwork.llm.corpus import ids_and_texts
-from latchwork.llm.tokens import WordCache
+from latchwork.llm.tokens import narrowest_type
 from latchwork.llm.viterbi import StreamingViterbi, merge_transition, unigram_transition
+from latchwork.llm.word_cache import WordCache
 from latchwork.llm.workers import Batches, map_batches, portions
 
 # How SentencePiece spells a space, and how it shows an unknown piece.
 SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 
-_MARK = SPACE_MARK.encode()
 _CUT = b"\xff"  # Never part of UTF-8.
 
 
@@ -60,7 +60,7 @@ class PieceCodec:
         self._unknown_id = processor.unk_id()
         self._adds_space = processor.normalize("a").startswith(SPACE_MARK)
         self._byte_ids: dict[int, int] = {}
-        self._packed_ids: dict[str, bytes] = {}
+        self._piece_ids: dict[str, list[int]] = {}
         self._surfaces = np.full(processor.vocab_size(), b"", dtype=object)
         self._surfaces[self._unknown_id] = _UNKNOWN_TEXT.encode()
         scores = {}
@@ -72,17 +72,18 @@ class PieceCodec:
                 self._surfaces[number] = bytes([value])
             elif not (processor.is_control(number) or processor.is_unknown(number)):
                 scores[piece] = processor.get_score(number)
-                self._packed_ids[piece] = array("i", [number]).tobytes()
+                self._piece_ids[piece] = [number]
                 self._surfaces[number] = piece.replace(SPACE_MARK, " ").encode()
         transition = unigram_transition if _is_unigram(processor) else merge_transition
         self._search = StreamingViterbi(scores, transition(scores))
-        self._pieces_span_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in scores)
-        self._cache = WordCache(lambda words: map(self._encode_word, words))
+        self._is_seam = _seams(scores)
+        self._cache = WordCache(self._encode_word, _CUT, narrowest_type(processor.vocab_size() - 1))
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        words = [self._words(self._model.normalize(text).encode()) for text in texts]
-        return [np.frombuffer(packed, np.int32) for packed in self._cache.encode(words)]
+        normalized = (self._model.normalize(text).encode() for text in texts)
+        ids, counts = self._cache.encode(list(map(self._cut_into_words, normalized)))
+        return np.split(ids.astype(np.int32), counts.cumsum()[:-1])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell."""
@@ -94,22 +95,30 @@ class PieceCodec:
             return text[1:]
         return text
 
-    def _words(self, text: bytes) -> list[bytes]:
-        """Cut before each run of space marks. No piece reaches across, so all paths meet there."""
-        if self._pieces_span_words:
-            return [text]
-        return text.replace(_MARK, _CUT + _MARK).replace(_MARK + _CUT, _MARK).split(_CUT)
+    def _cut_into_words(self, text: bytes) -> bytes:
+        """Cut wherever no piece can reach across. All paths meet there, whatever came before."""
+        data = np.frombuffer(text, np.uint8)
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        return np.insert(data, np.flatnonzero(self._is_seam.take(pairs)) + 1, _CUT[0]).tobytes()
 
-    def _encode_word(self, word: bytes) -> bytes:
-        known = self._packed_ids
-        pieces = self._search.segment(word.decode())
-        return b"".join([known.get(piece) or self._fall_back(piece) for piece in pieces])
+    def _encode_word(self, word: bytes) -> list[int]:
+        known, pieces = self._piece_ids, self._search.segment(word.decode())
+        return [number for piece in pieces for number in known.get(piece) or self._fall_back(piece)]
 
-    def _fall_back(self, character: str) -> bytes:
+    def _fall_back(self, character: str) -> list[int]:
         """A character that is no piece becomes its bytes, or else the unknown piece."""
         if not self._byte_ids:
-            return array("i", [self._unknown_id]).tobytes()
-        return array("i", [self._byte_ids[value] for value in character.encode()]).tobytes()
+            return [self._unknown_id]
+        return [self._byte_ids[value] for value in character.encode()]
+
+
+def _seams(pieces: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether the second begins a character and no piece has them in a row."""
+    is_seam = np.ones((256, 256), bool)
+    is_seam[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        is_seam[pair] = False
+    return is_seam
 
 
 def _is_unigram(processor: SentencePieceProcessor) -> bool:

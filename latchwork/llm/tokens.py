@@ -1,10 +1,9 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+import re
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,14 +11,23 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from latchwork.llm.corpus import WHITE_SPACE
+from latchwork.llm.word_cache import WordCache
+
 # Ids leave the operators as binary values in this form, ready for ``numpy.frombuffer``.
 ID_TYPE = np.dtype("<u4")
 
-CACHE_BYTES = 160 * 1024 * 1024
-_ENTRY_OVERHEAD_BYTES = 112
+# Most words are letters of Latin-1, perhaps followed by punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = "!#$%&*,.:;?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+_FIRST_MARK = re.compile(f"[{_MARKS}](?<=[a-z].)".encode())
 
-# Shows whether a tokenizer makes anything of white space or of a word's neighbours.
-_PROBE = "It's  the\tNew York of 19 20 ,\n\n. ( été e \u0301)\x0b\x0c\r a "
+# Shows whether a tokenizer makes anything of case, of white space or of what follows a letter.
+_PROBE = " ".join(
+    ["It's  the\tNew York of 19 20 ,\n\n. ( e \u0301)\x0b\x0c\r", _LETTERS, f"a{_MARKS}"]
+    + [f"Été{mark}" for mark in _MARKS]
+)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -27,30 +35,9 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordCache:
-    """Remembers the encoding of words, since a corpus repeats most of them many times.
-
-    It starts afresh when it has outgrown ``capacity`` bytes, and so follows a changing corpus.
-    """
-
-    def __init__(
-        self, encode_words: Callable[[list[bytes]], Iterable[bytes]], capacity: int = CACHE_BYTES
-    ):
-        self._encode_words = encode_words
-        self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
-
-    def encode(self, texts: Sequence[Sequence[bytes]]) -> list[bytes]:
-        """For each list of words, their encodings end to end."""
-        if self._size > self._capacity:
-            self._known, self._size = {}, 0
-        known = self._known
-        unseen = list(set(filterfalse(known.__contains__, chain.from_iterable(texts))))
-        encodings = list(self._encode_words(unseen))
-        known.update(zip(unseen, encodings, strict=True))
-        self._size += sum(map(len, unseen + encodings)) + _ENTRY_OVERHEAD_BYTES * len(unseen)
-        return [b"".join(map(known.__getitem__, words)) for words in texts]
+def narrowest_type(greatest_id: int) -> np.dtype:
+    """The type in which ids are held and stored."""
+    return np.dtype("<u2") if greatest_id < 1 << 16 else ID_TYPE
 
 
 class Vocabulary:
@@ -64,44 +51,83 @@ class Vocabulary:
         self._definition = spark.sparkContext.broadcast(definition)
         self._end_id = end_id
         greatest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self.dtype = np.dtype("<u2") if greatest < 1 << 16 else ID_TYPE
+        self.dtype = narrowest_type(greatest)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, each with its end id, and how many each text has."""
-        encoder = _load_encoder(self._definition.value, self.dtype.char)
-        end = np.array(self._end_id, self.dtype).tobytes()
-        encoded = encoder.encode(texts.cast(pa.large_binary()).to_pylist())
-        counts = np.fromiter(map(len, encoded), np.int64) // self.dtype.itemsize + 1
-        return np.frombuffer(end.join([*encoded, b""]), self.dtype), counts
+        encoder = _load_encoder(self._definition.value, self.dtype)
+        ids, counts = encoder.encode(texts.cast(pa.large_binary()).to_pylist())
+        return np.insert(ids, counts.cumsum(), self._end_id), counts + 1
 
 
 class _Encoder:
-    """A tokenizer, behind a cache of words if it treats every word on its own."""
+    """A tokenizer, behind a cache of words if that is found to change none of its ids."""
 
-    def __init__(self, definition: str, typecode: str):
-        self._typecode = typecode
+    def __init__(self, definition: str, dtype: np.dtype):
+        self._dtype = dtype
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._tokenize([_PROBE.encode(), *_PROBE.encode().split()])
-        self._cache = WordCache(self._tokenize) if whole == b"".join(words) else None
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if self._cache is None:
-            return self._tokenize(texts)
-        return self._cache.encode([text.split() for text in texts])
-
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [array(self._typecode, encoding.ids).tobytes() for encoding in encodings]
+        self._model = self._tokenizer.model
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        self._tokenize_marks = lru_cache(maxsize=1_024)(self._tokenize)
+        self._cache = WordCache(self._tokenize_word, WHITE_SPACE, dtype)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = [token.encode().lower() for token in added]
+        probe = _PROBE.encode()
+        agrees = self._encode_by_word([probe])[0].tolist() == self._tokenize(probe)
+        self._by_word = agrees and all(map(_survives_as_a_word, added))
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if self._by_word:
+            return self._encode_by_word(texts)
+        encoded = list(map(self._tokenize, texts))
+        counts = np.fromiter(map(len, encoded), np.int64)
+        return np.fromiter(chain.from_iterable(encoded), self._dtype), counts
+
+    def _encode_by_word(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return self._cache.encode(list(map(self._simplified, texts)))
+
+    def _simplified(self, text: bytes) -> bytes:
+        """In lower case and with punctuation set apart, a text has far fewer distinct words.
+
+        Special tokens are told by their exact spelling, so a text that may have one is left alone.
+        """
+        lowered = text.lower()
+        if any(token in lowered for token in self._special):
+            return text
+        return _FIRST_MARK.sub(rb" \g<0>", lowered)
+
+    def _tokenize_word(self, word: bytes) -> list[int]:
+        """Preparing a word takes longer than the model does, so plain ones are spelled by table."""
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            return self._tokenize(word)
+        letters, marks = plain.groups()
+        ids = [token.id for token in self._model.tokenize(letters.translate(self._spelling))]
+        return ids + self._tokenize_marks(marks.encode()) if marks else ids
+
+    def _tokenize(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+    def _prepared(self, letter: str) -> str:
+        """A letter as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer is not None else letter
+        parts = splitter.pre_tokenize_str(text) if splitter is not None else [(text, None)]
+        return "".join(part for part, _ in parts)
+
+
+def _survives_as_a_word(token: str) -> bool:
+    """Whether a special token reaches the library intact when a text is encoded word by word."""
+    return token.split() == [token] and bool(token.strip(_LETTERS + _MARKS))
 
 
 @lru_cache(maxsize=1)
-def _load_encoder(definition: str, typecode: str) -> _Encoder:
+def _load_encoder(definition: str, dtype: np.dtype) -> _Encoder:
     """One encoder per Python worker, kept from task to task. A task owns a single core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(definition, typecode)
+    return _Encoder(definition, dtype)
 
 
 def id_runs(ids: np.ndarray, limits: np.ndarray) -> pa.Array:

@@ -2,15 +2,19 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from latchwork.llm.tokens import Vocabulary, WordCache, vocabulary_path
+from latchwork.llm.tokens import Vocabulary, vocabulary_path
+from latchwork.llm.word_cache import WordCache
 
+TEXTS = st.text("aAéßΣ's \t\n\x1c\x85\xa0\u0301.,$1") | st.text(st.characters(max_codepoint=255))
 
-@given(st.lists(st.text("aΣ's \t\n\x1c\x85 ́.1") | st.text(), min_size=1, max_size=4))
-@settings(deadline=None)
+
+@given(st.lists(TEXTS | st.text(), min_size=1, max_size=4))
+@example(["<|ENDOFTEXT|> Word.", "A<|endoftext|>b, It'S$$$ É."])
+@settings(deadline=None, max_examples=1_000)
 def test_any_text_gets_the_ids_that_the_library_gives(vocabulary, ids_of, texts):
     ids, counts = vocabulary.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == [*map(ids_of, texts)]
@@ -22,15 +26,24 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     assert ids.tolist() == [*Tokenizer.from_file(path).encode(text).ids, 70_000]
 
 
-def test_the_cache_encodes_a_word_once_until_it_is_full():
-    asked = []
+WORDS = st.lists(st.sampled_from([b"\0", b"a", b"\xff" * 11]), max_size=14).map(b"".join)
+
 
-    def encode_words(words: list[bytes]) -> list[bytes]:
-        asked.extend(words)
-        return [word.upper() for word in words]
+@given(st.lists(st.lists(WORDS).map(b" ".join)))
+def test_neither_shared_slots_nor_long_words_change_a_result(texts):
+    def encode_word(word: bytes) -> list[int]:
+        return [*word.replace(b"\xff" * 11, b"\x01"), len(word)]
 
-    cache = WordCache(encode_words, capacity=300)
-    assert cache.encode([[b"a", b"b", b"a"], []]) == [b"ABA", b""]
-    assert cache.encode([[b"a", b"c"]]) == [b"AC"]
-    assert cache.encode([[b"a"]]) == [b"A"]
-    assert sorted(asked) == [b"a", b"a", b"b", b"c"]
+    cache = WordCache(encode_word, b" ", np.dtype("<u2"), slot_bits=3)
+    wanted = [[n for word in text.split() for n in encode_word(word)] for text in texts]
+    for _ in range(2):
+        ids, counts = cache.encode(texts)
+        assert (ids.tolist(), counts.tolist()) == (sum(wanted, []), list(map(len, wanted)))
+
+
+def test_a_known_word_is_not_encoded_again():
+    asked = []
+    cache = WordCache(lambda word: asked.append(word) or [1], b" ", np.dtype("<u4"), slot_bits=16)
+    for text in (b"a b a", b"b c"):
+        cache.encode([text])
+    assert sorted(asked) == [b"a", b"b", b"c"]

@@ -1,14 +1,14 @@
 """Streaming Viterbi search for the best way to cut a text into vocabulary pieces."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from typing import NamedTuple
 
-# What a path gains by taking a piece after another one. The first piece follows "".
+# What a path gains, never above 0, by taking a piece after another. The first piece follows "".
 Transition = Callable[[str, str], float]
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_STEPS = 1 << 19
 
 
 def unigram_transition(scores: Mapping[str, float]) -> Transition:
@@ -25,7 +25,6 @@ def merge_transition(scores: Mapping[str, float]) -> Transition:
     Encodings", 2025). Forbidding all other transitions leaves that encoding as the only path.
     """
 
-    @lru_cache(maxsize=_REMEMBERED_PAIRS)
     def transition(previous: str, piece: str) -> float:
         expected = [previous, piece] if previous else [piece]
         return 0.0 if _merged(previous + piece, scores) == expected else -math.inf
@@ -46,63 +45,105 @@ def _merged(text: str, scores: Mapping[str, float]) -> list[str]:
     return parts
 
 
+class _Window(NamedTuple):
+    """What the last few characters allow, given the longest of their ends that begins a piece."""
+
+    # For each piece that ends here, longest first: itself, its length and its gain after another.
+    endings: list[tuple[str, int, Mapping[str, float]]]
+    # How far back each piece that may yet be finished begins.
+    open_since: list[int]
+    after: Mapping[str, "_Window"]
+
+
+class _Memo(dict):
+    """A mapping that computes each value when it is first asked for."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: Hashable) -> object:
+        self[key] = value = self._compute(key)
+        return value
+
+
 class StreamingViterbi:
-    """Cuts a stream of characters into pieces, and yields each as soon as it is certain.
+    """Cuts a stream of characters into pieces, and yields them while it is still being read.
 
-    The window holds the boundaries at which an unfinished piece begins, so it is never longer
-    than the longest piece. Whatever follows, the best path runs through one of them. Once their
-    backpointers meet in one boundary, the path up to it is final; it is yielded and forgotten.
+    The window reaches back as far as the longest piece. Whatever follows, the best path runs
+    through one of the boundaries in it at which an unfinished piece begins. Whenever their
+    backpointers meet in one boundary, the path up to there is final; it is yielded and forgotten.
     """
 
     def __init__(self, pieces: Iterable[str], transition: Transition):
         self._pieces = frozenset(pieces)
         self._stems = {piece[:size] for piece in self._pieces for size in range(1, len(piece))}
+        self._longest = max(map(len, self._pieces), default=1)
         self._transition = transition
+        self._forget()
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path; a character that is no piece stands for itself."""
-        pieces, stems, transition = self._pieces, self._stems, self._transition
-        # Per boundary: its position, its best path's score and last piece, and the text since.
-        window = [(0, 0.0, "", "")]
-        arrival: dict[int, str] = {}
-        committed = position = 0
-        for position, character in enumerate(characters, 1):
-            best_score, best_piece, survivors = -math.inf, character, []
-            for start, score, previous, stem in window:
-                piece = stem + character
-                if not stem or piece in pieces:
-                    total = score + transition(previous, piece)
-                    if total > best_score:
-                        best_score, best_piece = total, piece
-                if piece in stems:
-                    survivors.append((start, score, previous, piece))
-            survivors.append((position, best_score, best_piece, ""))
-            arrival[position] = best_piece
-            path_ended = len(survivors) <= len(window)
-            window = survivors
-            if path_ended and window[0][0] > committed:
-                meeting = _meeting_point({entry[0] for entry in window}, arrival)
-                if meeting > committed:
-                    yield from _commit(arrival, committed, meeting)
-                    committed = meeting
-        yield from _commit(arrival, committed, position)
-
-
-def _meeting_point(boundaries: set[int], arrival: Mapping[int, str]) -> int:
-    """The last boundary that the best paths to all ``boundaries`` have in common."""
+        if self._steps > _REMEMBERED_STEPS:
+            self._forget()
+        window, impossible = self._windows[""], -math.inf
+        # From the last committed boundary on, the score and last piece of each one's best path.
+        scores, arrivals = [0.0], [""]
+        for character in characters:
+            window = window.after[character]
+            best_score, best_piece = impossible, character
+            for piece, size, gains in window.endings:
+                score = scores[-size] + gains[arrivals[-size]]
+                if score > best_score:
+                    best_score, best_piece = score, piece
+                    if score == 0:
+                        break
+            scores.append(best_score)
+            arrivals.append(best_piece)
+            if len(arrivals) > self._longest and (end := _meeting_point(window, arrivals)):
+                yield from _best_path(arrivals, end)
+                del scores[:end], arrivals[:end]
+        yield from _best_path(arrivals, len(arrivals) - 1)
+
+    def _forget(self) -> None:
+        """Windows and gains are worked out once, until there are too many of them."""
+        self._windows = _Memo(self._window_at)
+        self._gains = _Memo(lambda piece: _Memo(lambda previous: self._gain(previous, piece)))
+        self._steps = 0
+
+    def _gain(self, previous: str, piece: str) -> float:
+        self._steps += 1
+        return self._transition(previous, piece)
+
+    def _window_at(self, tail: str) -> _Window:
+        ends = [tail[start:] for start in range(len(tail))]
+        whole = [end for end in ends if end in self._pieces or len(end) == 1]
+        return _Window(
+            [(piece, len(piece), self._gains[piece]) for piece in whole],
+            [0, *(len(end) for end in ends if end in self._stems)],
+            _Memo(lambda character: self._window_after(tail + character)),
+        )
+
+    def _window_after(self, tail: str) -> _Window:
+        self._steps += 1
+        while len(tail) > 1 and tail not in self._pieces and tail not in self._stems:
+            tail = tail[1:]
+        return self._windows[tail]
+
+
+def _meeting_point(window: _Window, arrivals: list[str]) -> int:
+    """The last boundary that the best paths to all surviving boundaries have in common."""
+    boundaries = {len(arrivals) - 1 - distance for distance in window.open_since}
     while len(boundaries) > 1:
         latest = max(boundaries)
         boundaries.remove(latest)
-        boundaries.add(latest - len(arrival[latest]))
+        boundaries.add(latest - len(arrivals[latest]))
     return boundaries.pop()
 
 
-def _commit(arrival: dict[int, str], start: int, end: int) -> list[str]:
-    """The best path from ``start`` to ``end``; all backpointers in between are released."""
-    path, wanted = [], end
-    for position in range(end, start, -1):
-        piece = arrival.pop(position)
-        if position == wanted:
-            path.append(piece)
-            wanted -= len(piece)
+def _best_path(arrivals: list[str], end: int) -> list[str]:
+    path = []
+    while end > 0:
+        path.append(arrivals[end])
+        end -= len(arrivals[end])
     return path[::-1]

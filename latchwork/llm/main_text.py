@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import takewhile
 
-from latchwork.llm.html_tree import ROOT, TEXT, Node
+from latchwork.llm.html_tree import HEADINGS, ROOT, TEXT, Node
 from latchwork.llm.wrappers import GROUPS, PROSE, Term, all_terms
 
 # Tags, and words in a class, id or role, that mark what surrounds an article.
@@ -57,7 +57,8 @@ class _Page:
         """The article's blocks in page order."""
         scores = dict(self._candidates(self._root, 1.0))
         region = self._widen(max(scores, key=scores.get))
-        blocks = list(self._content(region, region))
+        parts = [region, *self._companions(region)]
+        blocks = [block for part in parts for block in self._content(part, region)]
         if blocks:
             blocks += self._headline(region, min(block.place for block in blocks))
         return sorted(blocks, key=lambda block: block.place)
@@ -140,6 +141,22 @@ class _Page:
         twins = sum(other.label == term.label for other in self._parent[term].children)
         return self._is_listed(term) or (twins > 1 and term.label not in ("div", "td"))
 
+    def _companions(self, region: Term) -> Iterator[Term]:
+        """The title and the lead of an article whose body has a box of its own."""
+        around = self._container(region)
+        if around is self._root or region in self._headed or region.tag == "article":
+            return
+        for part in self._parts(around):
+            if part is region or _is_fixed(part) or 10 * part.linked > part.characters:
+                continue
+            if part.label == PROSE:
+                belongs = not all(map(_is_fixed, _headings(part)))
+            else:
+                is_prose = all(map(_has_paragraphs, part.children))
+                belongs = is_prose and around in self._headed and not self._has_fixed_caption(part)
+            if belongs:
+                yield part
+
     def _content(self, term: Term, region: Term) -> Iterator[Node]:
         yield from term.blocks
         for part in self._parts(term):
@@ -147,22 +164,32 @@ class _Page:
                 yield from self._content(part, region)
 
     def _is_clutter(self, term: Term, region: Term) -> bool:
-        """Sentences of the template, boxes of links, and lists of records after the text."""
+        """Sentences of the template, boxes of links, and what a site adds to its articles."""
         if self._has_many_articles and _is_fixed(term):
-            return 2 * term.matches >= region.matches and 4 * term.characters < region.characters
+            return 2 * term.matches >= region.matches and 2 * term.characters < region.characters
         if term.tag not in ("div", "section", "ul", "ol") or term in self._headed:
             return False
-        return 2 * term.linked > term.characters or self._is_appendix(term)
-
-    def _is_appendix(self, term: Term) -> bool:
-        """Readers' comments: repeated boxes that follow the paragraphs of the article proper."""
-        boxes = (part for part in self._parts(term) if part.tag in ("div", "article"))
-        if term.tag not in ("div", "section") or not any(map(self._is_section, boxes)):
+        return 2 * term.linked > term.characters or self._is_insert(term)
+
+    def _is_insert(self, term: Term) -> bool:
+        """Comments, adverts and the like: a box of another make after the article's paragraphs.
+
+        It has a list of records, a caption that never changes, or nothing but bare text.
+        """
+        parts = list(self._parts(term))
+        has_records = any(self._is_section(box) for box in parts if box.tag in ("div", "article"))
+        is_bare = all(_is_bare_text(part) for part in parts) and term.label != term.tag
+        is_foreign = has_records or is_bare or self._has_fixed_caption(term)
+        if term.tag in ("ul", "ol") or not is_foreign:
             return False
-        before = list(takewhile(lambda part: part is not term, self._parts(self._container(term))))
+        before = takewhile(lambda part: part is not term, self._parts(self._container(term)))
         paragraphs = sum(self._weight[part] for part in before if _has_paragraphs(part))
         return self._weight[term] < 4 * paragraphs
 
+    def _has_fixed_caption(self, term: Term) -> bool:
+        captions = (heading for part in term.children[:1] for heading in _headings(part))
+        return self._has_many_articles and any(map(_is_fixed, captions))
+
     def _headline(self, region: Term, first_place: int) -> list[Node]:
         """The nearest top-level heading before the text, if it stands in a box of its own."""
         around = region if region in self._headed else self._container(region)
@@ -182,6 +209,14 @@ def _is_fixed(term: Term) -> bool:
     return term.digest is not None and term.matches >= _FIXED_EVIDENCE
 
 
+def _headings(term: Term) -> list[Term]:
+    return [member for member in term.children if member.tag in HEADINGS]
+
+
+def _is_bare_text(term: Term) -> bool:
+    return term.label == PROSE and all(member.label == TEXT for member in term.children)
+
+
 def _has_paragraphs(term: Term) -> bool:
     return term.label == PROSE and any(member.tag == "p" for member in term.children)
 

@@ -19,6 +19,9 @@ LAYOUTS = {
         <div class="ff">{small}</div>""",
     "nested": """<div class="kq">{menu}</div><div class="px"><h1>{title}</h1>{body}
         <div class="rl">{menu}</div><div class="rm">{comments}</div></div><div>{fixed}</div>""",
+    "boxed": """<div class="kq">{menu}</div><div class="px"><h2>{title}</h2><div class="bd">{body}
+        <div class="zq">{small}</div><div class="rm"><h3>Leserbriefe</h3><p>{small}</p></div></div>
+        </div><div>{fixed}</div>""",
     "bare": """<div>{menu}</div><div><p>{fixed}</p></div><div><div><h1>{title}</h1>{body}</div>
         <div>{comments}</div></div><div>{teaser}</div><div><p>{small}</p></div>""",
     "table": """<table><tr><td colspan=3>{fixed}<tr><td>{menu}<td><h1>{title}</h1>{body}

@@ -31,10 +31,10 @@ class IdRanges:
         wanted = min(max(math.ceil(size.text_bytes / range_bytes), cores), MAX_RANGES)
         share = min(wanted * _SAMPLES_PER_RANGE / max(size.rows, 1), 1.0)
         drawn = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) < int(share * _DRAWS)
-        sample = docs.select("doc_id").dropna().where(drawn).distinct().toArrow()
-        ids = np.sort(sample["doc_id"].to_numpy())
+        sample = docs.select("doc_id").dropna().where(drawn).distinct().collect()
+        ids = sorted(doc_id for (doc_id,) in sample)
         step = max(math.ceil(len(ids) / wanted), 1)
-        self.starts: list[int] = ids[step::step].tolist()
+        self.starts: list[int] = ids[step::step]
 
     def __len__(self) -> int:
         return len(self.starts) + 1

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import Context
 from functools import partial
 from pathlib import Path
 from weakref import WeakSet
@@ -34,7 +35,8 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for file in source.rglob("*.py"):
             archive.write(file, file.relative_to(source.parent))
-    folder = Folder(spark, scratch_folder(spark, "code"))
+    # Executors that start later fetch the archive too, so it must outlast any short-lived scratch.
+    folder = Folder(spark, Context().run(scratch_folder, spark, "code"))
     folder.write_bytes("latchwork.zip", content.getvalue())
     context.addPyFile((folder / "latchwork.zip").uri)
     _equipped.add(context)

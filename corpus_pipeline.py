@@ -58,12 +58,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and cut the ids into sequences of 2048, with their documents' boundaries.
+    """Tokenize every row and cut the ids into sequences of 2048, with their documents and limits.
 
     Null and empty texts are just the end id, and long texts span several sequences. Null and
     repeated ids are packed like any other. Only ``doc_id`` and ``text`` are read.
     """
-    return Packing(word_vocabulary(spark)).pack(docs)
+    sequences = Packing(word_vocabulary(spark)).pack(docs)
+    return sequences.withColumn("doc_ids", sequences["boundaries.doc_id"])
 
 
 STAGES = [

@@ -35,7 +35,7 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is a secret if some ``window`` has ``bits`` of entropy or more."""
+    """A run of the ASCII ``alphabet`` is a secret if a ``window`` has ``bits`` of entropy."""
 
     kind: str
     alphabet: str
@@ -73,7 +73,7 @@ REPLACEMENT = "[REDACTED]"
 
 # Entropy terms are integers in this unit, so that adding and removing them leaves no drift.
 _UNIT = 1 << 32
-_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
+_WINDOWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,7 @@ class SecretScanner:
     def _find_random(self, text: Column, group: CharacterClass) -> Column:
         def is_secret(match: Column) -> Column:
             allowed = reduce(or_, map(match["value"].rlike, self.allowed), F.lit(False))
-            return ~allowed & (peak_entropy(match["value"], group) >= group.bits)
+            return ~allowed & _looks_random(match["value"], group)
 
         runs = f"[{re.escape(group.alphabet)}]{{{group.window},}}"
         return F.filter(_matches(text, runs), is_secret)
@@ -168,6 +168,20 @@ def peak_entropy(candidate: Column, group: CharacterClass) -> Column:
     return (terms[width] - _let(numbered, lowest_total)) / (width * _UNIT)
 
 
+def _looks_random(run: Column, group: CharacterClass) -> Column:
+    """A long run is read in overlapping stretches, and only as far as its first random window."""
+
+    def any_stretch(letters: Column) -> Column:
+        def is_random(start: Column) -> Column:
+            stretch = F.substring(letters, start + 1, _WINDOWS_AT_ONCE + group.window - 1)
+            return peak_entropy(stretch.cast("string"), group) >= group.bits
+
+        last = F.length(letters) - group.window
+        return F.exists(F.sequence(F.lit(0), last, F.lit(_WINDOWS_AT_ONCE)), is_random)
+
+    return _let(run.cast("binary"), any_stretch)
+
+
 def _find_shape(text: Column, shape: Shape) -> Column:
     matches = _matches(text, shape.pattern, shape.group)
     return F.filter(matches, lambda match: F.length(match["value"]) >= shape.shortest)
@@ -218,7 +232,7 @@ def _replace(text: Column, spans: Column, replacement: str) -> Column:
         def cut(gap: Column) -> Column:
             points = F.substring(wide, 4 * gap["start"] + 1, 4 * gap["size"])
             # The decoder swallows one leading mark, which must not be the text's own.
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), points), "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), points), "UTF-32")
 
         return F.transform(gaps, cut)
 

@@ -63,7 +63,8 @@ def jumbled_texts() -> list[str]:
 
 def test_spans_equal_a_plain_scan(spark):
     crowded = f"token=token: abcdefg é secret='{HEX_KEY}' " * 1_000
-    rows = [*odd_documents(), *enumerate([*jumbled_texts(), crowded], 100)]
+    buried = ["z" * before + RANDOM_KEY[:24] + "z" * 600 for before in range(480, 520)]
+    rows = [*odd_documents(), *enumerate([*jumbled_texts(), crowded, *buried], 100)]
     assert_same_rows(
         SecretScanner(allowed=()).scan(documents(spark, rows)),
         [{"doc_id": doc_id, "spans": plain_spans(text or "")} for doc_id, text in rows],

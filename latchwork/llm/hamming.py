@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from latchwork.functions.values import constant
 from latchwork.llm.simhash import BITS
 from latchwork.operators.union import union_all
-from latchwork.plans.hot_keys import skewed_lookup
+from latchwork.plans.hot_keys import HotKeys, skewed_lookup
 from latchwork.plans.scratch import materialize
 
 BUCKET_LIMIT = 1_024
@@ -72,7 +72,7 @@ def close_matches(
             met.append(_with_members(entries, visiting))
             break
         calm = skewed_lookup(entries, crowded, _BUCKET, "left_anti", spread_by="fingerprint")
-        met.append(_with_members(calm, visiting))
+        met.append(_with_members(calm, visiting, beside_crowds=True))
         entries = skewed_lookup(entries, crowded, _BUCKET, "left_semi", spread_by="fingerprint")
         probes = {mask: plan([bit for bit in range(BITS) if not mask >> bit & 1]) for mask in masks}
         entries = _extend_keys(materialize(entries.distinct(), "crowded-entries"), probes)
@@ -94,14 +94,18 @@ def _extend_keys(entries: DataFrame, probes: Mapping[int, Sequence[Probe]]) -> D
     )
 
 
-def _with_members(entries: DataFrame, visiting: bool) -> DataFrame:
+def _with_members(entries: DataFrame, visiting: bool, beside_crowds: bool = False) -> DataFrame:
     """Each entry's ``fingerprint`` with the ``members`` of the bucket that it looks into."""
     residents = entries.where(F.col("key") == F.col("fingerprint").bitwiseAND(F.col("mask")))
     buckets = residents.groupBy(_BUCKET).agg(F.collect_set("fingerprint").alias("members"))
-    if visiting:
-        return entries.join(buckets, _BUCKET).select("fingerprint", "members")
-    shared = buckets.where(F.size("members") > 1)
-    return shared.select(F.explode("members").alias("fingerprint"), "members")
+    if not visiting:
+        met = buckets.where(F.size("members") > 1).withColumn("fingerprint", F.explode("members"))
+    elif beside_crowds:
+        # All members of a crowded bucket look into the same few buckets next to it.
+        met = HotKeys(entries, _BUCKET).join(entries, buckets, "inner", spread_by="fingerprint")
+    else:
+        met = entries.join(buckets, _BUCKET)
+    return met.select("fingerprint", "members")
 
 
 def _as_long(positions: Sequence[int]) -> int:

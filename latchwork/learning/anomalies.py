@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from latchwork.functions.logins import has_user, is_success
 from latchwork.functions.time import utc_hour
 from latchwork.operators.joins import lookup
-from latchwork.plans.hot_keys import HotKeys, skewed_lookup
+from latchwork.plans.hot_keys import HotKeys
 from latchwork.plans.scratch import materialize
 from latchwork.users.records import latest_records
 
@@ -75,11 +75,12 @@ def _learn_habits(attempts: DataFrame, user_events: DataFrame) -> DataFrame:
         .select("user_id", "user_total", F.coalesce("country", F.lit("")).alias("country")),
         "users",
     )
-    located = materialize(skewed_lookup(uses, users, ["user_id"], "inner", "value"), "located")
+    located = materialize(lookup(uses, users, ["user_id"], spread_by="value"), "located")
     peer_keys = ["country", "habit", "value"]
-    peers = located.groupBy(peer_keys).agg(F.sum("uses").alias("peer_uses"))
+    peers = materialize(located.groupBy(peer_keys).agg(F.sum("uses").alias("peer_uses")), "peers")
     countries = users.groupBy("country").agg(F.sum("user_total").alias("peer_total"))
     peer_share = (F.col("peer_uses") + 0.5) / (F.col("peer_total") + 1)
-    shares = lookup(peers, countries, ["country"]).withColumn("peer_share", peer_share)
-    habits = skewed_lookup(located, materialize(shares, "shares"), peer_keys, "inner", "user_id")
+    totalled = lookup(peers, countries, ["country"], spread_by="value")
+    shares = materialize(totalled.select(*peer_keys, peer_share.alias("peer_share")), "shares")
+    habits = lookup(located, shares, peer_keys, spread_by="user_id")
     return habits.select("user_id", "habit", "value", "uses", "user_total", "peer_share")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from latchwork.functions.time import earliest
 from latchwork.operators.changelog import latest_by_key
 from latchwork.plans.broadcast import estimated_bytes
+from latchwork.plans.scratch import materialize
 from latchwork.schemas import BOOLEAN, INT, extended
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.tables import BATCH, no_rows
@@ -82,8 +83,12 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its starting rows; a table in use is left as it is."""
-        if not self.is_ready():
-            self._write_snapshot(rows, _SEED, estimated_bytes(rows))
+        if self.is_ready():
+            return
+        # Spark takes a source whose size it does not know, such as a database, to be enormous.
+        if estimated_bytes(rows) > MAX_BUCKETS * self._bucket_bytes():
+            rows = materialize(rows, "seed")
+        self._write_snapshot(rows, _SEED, estimated_bytes(rows))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before batch ``before``."""
@@ -120,7 +125,7 @@ class KeyedTable:
         snapshot, changed, buckets = self._layers(batch_id)
         self.changes.append(self._laid_out(rows, buckets), batch_id)
         self._written = batch_id, _Layers(snapshot, [*changed, batch_id], buckets)
-        if snapshot is None or (len(changed) + 1) % self.snapshot_every == 0:
+        if (snapshot is None and changed) or (len(changed) + 1) % self.snapshot_every == 0:
             self._snapshot_if_due(batch_id)
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Sequence[Column]) -> None:
@@ -160,7 +165,8 @@ class KeyedTable:
         return rows.sortWithinPartitions(BUCKET, self.time) if self.time else rows
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)).cast("int").alias(BUCKET)
+        columns = [F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int").alias(BUCKET)
 
     def _buckets_of(self, keys: DataFrame, buckets: int) -> list[int] | None:
         if buckets == 1:

@@ -46,6 +46,10 @@ def test_every_message_is_loaded_or_quarantined_once(spark, folder):
         for (t, o), v in times.items()
     ]
     assert_same_rows(ingest_topics(spark, folder), wanted)
+    file_by_file = Tables(spark, folder, stream_options={"maxFilesPerTrigger": "1"})
+    with StreamJob.in_scratch(spark, "ingest") as job:
+        ingested = start_ingest(job, file_by_file)
+    assert_same_rows(ingested.summary(), wanted)
 
 
 def test_any_position_loads_once_and_seq_follows_the_arrival(spark, topics, tmp_path):

@@ -85,6 +85,17 @@ def test_without_grace_a_closed_window_stays_closed_and_the_loss_is_reported(spa
         fraud.start_counts(site.job(), site.logins())
 
 
+def test_counted_and_reported_failures_add_up_on_realistic_tables(spark, site, sample):
+    logins = sorted(table_rows(sample, "login_events"), key=lambda row: row["seq"])
+    for portion in (logins[: len(logins) // 2], logins[len(logins) // 2 :]):
+        site.add(login_events=portion)
+        with site.job() as job:
+            counts = fraud.start_counts(job, site.logins(), lateness=timedelta(0))
+    failures = sum(row["login_status"] == "FAILED" and row["user_id"] is not None for row in logins)
+    counted = sum(row.failed_count for row in counts.read().collect())
+    assert 0 < fraud.late_failures(job).read().count() == failures - counted
+
+
 def test_no_row_is_late_unless_a_limit_is_set(site, running):
     counts = fraud.start_counts(running, site.logins())
     for day in (20, 21, 22, 1):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from latchwork.llm.corpus import ids_and_texts, whole_text
 from latchwork.llm.subwords import Example, SubwordModel, Training, feature_shares
-from latchwork.llm.workers import Batches, map_batches, portions, ship_package
+from latchwork.llm.workers import Batches, map_batches, portions, prepare_workers
 from latchwork.plans.scratch import materialize
 
 THRESHOLD = 0.7
@@ -65,7 +65,7 @@ class QualityClassifier:
     def _score(self, spark: SparkSession) -> Column:
         if self.model is None:
             return F.lit(1.0)
-        ship_package(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self.model)
 
         @F.arrow_udf("double")

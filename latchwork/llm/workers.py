@@ -21,10 +21,21 @@ Batches = Iterable[pa.RecordBatch]
 
 PORTION_BYTES = 512 * 1024
 
+# Spark's default suits narrow rows. A batch of texts is held several times over outside the heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
+
 _equipped: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the executors this library, and small Arrow batches unless the session has a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send the library to the executors, once per application, so they need not have it."""
     context = spark.sparkContext
     source = Path(latchwork.__file__).parent
@@ -46,7 +57,7 @@ def map_batches(
     rows: DataFrame, function: Callable[..., Batches], schema: StructType | str, **settings: object
 ) -> DataFrame:
     """Call ``function(batches, **settings)`` on the Arrow batches of each partition."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(partial(function, **settings), schema)
 
 

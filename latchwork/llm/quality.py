@@ -1,16 +1,15 @@
 """Learning from labelled documents which texts are worth training on, and scoring a corpus."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from latchwork.functions.values import constant
 from latchwork.llm.corpus import ids_and_texts, whole_text
 from latchwork.llm.subwords import Example, SubwordModel, Training, feature_shares
-from latchwork.llm.workers import Batches, map_batches, portions, prepare_workers
+from latchwork.llm.workers import prepare_workers
 from latchwork.plans.scratch import materialize
 
 THRESHOLD = 0.7
@@ -18,13 +17,10 @@ THRESHOLD = 0.7
 
 @dataclass(frozen=True)
 class SampleLimit:
-    """Bounds on the labelled sample that a model is fitted on.
-
-    ``features`` is the sum of the documents' distinct features, which take 8 bytes each.
-    """
+    """Bounds on the labelled sample that a model is fitted on; its texts are taken whole."""
 
     documents: int = 5_000
-    features: int = 12_000_000
+    text_bytes: int = 24 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -47,7 +43,10 @@ class QualityClassifier:
         Labels that are null, contradict each other or name no document are ignored, and repeated
         rows count once. If no example is left, the classifier accepts everything.
         """
-        examples = _sample_examples(ids_and_texts(docs), labels, limit, training)
+        examples = [
+            Example(*feature_shares(row.text, training.bucket_bits), row.label)
+            for row in _labelled_sample(ids_and_texts(docs), labels, limit, training.seed)
+        ]
         return cls(SubwordModel.fit(examples, 2, training) if examples else None)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -76,9 +75,9 @@ class QualityClassifier:
         return quality_score(whole_text())
 
 
-def _sample_examples(
-    docs: DataFrame, labels: DataFrame, limit: SampleLimit, training: Training
-) -> list[Example]:
+def _labelled_sample(
+    docs: DataFrame, labels: DataFrame, limit: SampleLimit, seed: int
+) -> list[Row]:
     label = F.col("quality").cast("int")
     agreed = (
         labels.where(label.isin(0, 1))
@@ -88,39 +87,16 @@ def _sample_examples(
     )
     drawn = (
         agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
-        .select("doc_id", "label", F.xxhash64("doc_id", F.lit(training.seed)).alias("draw"))
+        .select("doc_id", "label", F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
         .orderBy("draw")
         .limit(limit.documents)
     )
     texts = docs.join(F.broadcast(drawn), "doc_id").groupBy("draw", "label")
-    texts = texts.agg(F.max("text").alias("text"))
-    schema = "draw long, label int, buckets array<int>, shares array<float>"
-    features = map_batches(texts, _extract_features, schema, bucket_bits=training.bucket_bits)
-    rows = _first_within(materialize(features, "examples"), limit.features)
-    examples = [
-        Example(buckets.values.to_numpy(), shares.values.to_numpy(), label.as_py())
-        for buckets, shares, label in zip(rows["buckets"], rows["shares"], rows["label"])
-    ]
-    return [examples[place] for place in np.argsort(rows["draw"].to_numpy())]
-
-
-def _first_within(features: DataFrame, most_features: int) -> pa.Table:
-    """Collect the rows with the lowest draws, as many as have ``most_features`` together."""
-    sizes = features.select("draw", F.size("buckets").alias("size")).toArrow().sort_by("draw")
-    fitting = int(np.searchsorted(sizes["size"].to_numpy().cumsum(), most_features, side="right"))
-    if fitting < sizes.num_rows:
-        features = features.where(F.col("draw") < sizes["draw"][fitting].as_py())
-    return features.toArrow()
-
-
-def _extract_features(batches: Batches, bucket_bits: int) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches):
-        found = [feature_shares(text, bucket_bits) for text in batch["text"].to_pylist()]
-        yield pa.record_batch(
-            {
-                "draw": batch["draw"],
-                "label": batch["label"],
-                "buckets": pa.array([buckets for buckets, _ in found]),
-                "shares": pa.array([shares for _, shares in found]),
-            }
-        )
+    texts = materialize(texts.agg(F.max("text").alias("text")), "examples")
+    room, fitting = limit.text_bytes, []
+    for draw, size in sorted(texts.select("draw", F.octet_length("text")).collect()):
+        if size <= room:
+            fitting.append(draw)
+            room -= size
+    is_taken = F.array_contains(constant(fitting, "array<bigint>"), F.col("draw"))
+    return sorted(texts.where(is_taken).collect())

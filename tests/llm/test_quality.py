@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from latchwork.llm import subwords
+from latchwork.llm import quality, subwords
 from latchwork.llm.quality import QualityClassifier, SampleLimit
 from latchwork.llm.queries import quality_scores
 from latchwork.llm.subwords import Example, SubwordModel, Training, feature_shares
@@ -54,13 +54,19 @@ def test_the_model_depends_on_neither_partitioning_nor_repeats_nor_bad_labels(
     assert np.array_equal(again.model.embeddings, classifier.model.embeddings)
 
 
-@pytest.mark.parametrize("limit", [SampleLimit(documents=10), SampleLimit(features=5_000)])
+@pytest.mark.parametrize("limit", [SampleLimit(documents=10), SampleLimit(text_bytes=5_000)])
 def test_the_sample_stays_within_its_limit(spark, labels, monkeypatch, limit):
     seen = []
-    monkeypatch.setattr(SubwordModel, "fit", lambda examples, *_: seen.extend(examples))
+
+    def recorded(text: str, bucket_bits: int) -> tuple:
+        seen.append(text)
+        return feature_shares(text, bucket_bits)
+
+    monkeypatch.setattr(quality, "feature_shares", recorded)
     QualityClassifier.fit(documents(spark, CORPUS), labels, limit)
     assert 0 < len(seen) <= limit.documents
-    assert sum(len(example.buckets) for example in seen) <= limit.features
+    assert sum(len(text.encode()) for text in seen) <= limit.text_bytes
+    assert set(seen) <= {text for _, text in CORPUS}
 
 
 def test_without_examples_everything_is_accepted(spark, labels):

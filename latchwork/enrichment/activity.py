@@ -58,6 +58,7 @@ def pair_logins(
         "user_at",
         within,
         lanes,
+        spread_by="login_seq",
     )
     return pairs.withColumn("event_time", F.greatest("login_at", "user_at"))
 

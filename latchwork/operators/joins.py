@@ -61,13 +61,15 @@ def interval_join(
     right_time: str,
     within: timedelta,
     lanes: LaneSteps | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Pair rows with equal ``key`` whose times are at most ``within`` apart, either way.
 
     Works on tables and on streams. Time is cut into cells twice as long as the range, and the
     cell is part of the join key. A busy key is thus spread over its cells, and a row is only
     compared with rows near it in time. Each row of ``right``, best the smaller side, goes to
-    the two cells that it can reach.
+    the two cells that it can reach. In a large table, a cell that a burst overfills is salted by
+    the column ``spread_by`` of ``left``, or else by its time.
 
     A live batch lies in a single cell, so a live join also gives its busy keys ``lanes``: a row
     of ``left`` takes one lane of its cell, and a row of ``right`` all. The other keys then get
@@ -76,6 +78,7 @@ def interval_join(
     size = max(2 * within, TICK)
     reach = [_cell(key, shifted(right_time, step), size, lanes) for step in (-within, within)]
     row = F.hash(*left.columns)
+    may_hold_bursts = not (left.isStreaming or right.isStreaming or is_small(left))
     left = left.withColumn("_cell", _cell(key, F.col(left_time), size, lanes))
     right = right.withColumn("_cell", F.explode(F.array_distinct(F.array(*reach))))
     helpers = ["_cell"]
@@ -83,8 +86,12 @@ def interval_join(
         left = left.withColumn("_lane", F.pmod(row, F.col("_cell.lanes")))
         right = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_cell.lanes") - 1)))
         helpers.append("_lane")
+    if may_hold_bursts:
+        pairs = HotKeys(left, [key, *helpers]).join(left, right, "inner", spread_by or left_time)
+    else:
+        pairs = left.join(right, [key, *helpers])
     in_range = F.col(right_time).between(F.col(left_time) - within, F.col(left_time) + within)
-    return left.join(right, [key, *helpers]).where(in_range).drop(*helpers)
+    return pairs.where(in_range).drop(*helpers)
 
 
 def _cell(key: str, time: Column, size: timedelta, lanes: LaneSteps | None) -> Column:

@@ -1,15 +1,17 @@
 """Hot keys are split evenly, and splitting them changes no result."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from latchwork.enrichment.activity import pair_logins
 from latchwork.operators import timeline
 from latchwork.plans import hot_keys
 from latchwork.plans.hot_keys import SLICE_ROWS_SETTING, HotKeys
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import frame
+from tests.support.tables import at, frame
 
 
 @pytest.fixture
@@ -98,3 +100,17 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     hot = HotKeys(rows, ["key"])
     assert hot
     assert_same_rows(hot.join(rows, table, how, "id"), rows_of(rows.join(table, "key", how)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_burst_at_one_instant_is_paired_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    columns = "seq long, event_time timestamp, user_id string"
+    burst = [(seq, at("10:00"), "shared") for seq in range(2_000)]
+    logins = frame(spark, columns, [*burst, (-1, at("10:00"), "calm"), (-2, at("10:00"), None)])
+    times = enumerate(["09:00", "11:00", "11:00:00.001"])
+    records = [(seq, at(time), user) for seq, time in times for user in ("shared", "calm", None)]
+    pairs = pair_logins(logins, frame(spark, columns, records))
+    found = pairs.select("login_seq", "user_seq", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(n, m) for n in range(-1, 2_000) for m in (0, 1)]
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latchwork.errors import NotReadyError
+from latchwork.plans.scratch import materialize
 from latchwork.sources.batch_log import BatchLog
 from latchwork.sources.dated_table import write_manifest
 from latchwork.sources.tables import BATCH
@@ -65,9 +66,14 @@ class DatabaseTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def replace(self, rows: DataFrame) -> None:
-        """Empty the table and fill it again, keeping its keys, indexes and grants."""
+        """Empty the table and fill it again, keeping its keys, indexes and grants.
+
+        The rows go to shared storage first. So they may be computed from the table itself, and an
+        error in computing them leaves it untouched. The refill is no single transaction.
+        """
         options = self._options(truncate="true", batchsize="10000")
-        rows.write.format("jdbc").options(**options).mode("overwrite").save()
+        staged = materialize(rows, "table-rows")
+        staged.write.format("jdbc").options(**options).mode("overwrite").save()
 
     def load(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Read the table in parallel ranges."""

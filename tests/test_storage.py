@@ -7,6 +7,7 @@ from unittest.mock import MagicMock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from latchwork.errors import NotReadyError
@@ -131,11 +132,28 @@ def test_a_folder_table_can_be_replaced_by_rows_computed_from_it(spark, tmp_path
     assert table.load(spark, PAIR).collect() == [("b", 2)]
 
 
-def test_a_database_table_is_truncated_and_read_in_ranges():
+@pytest.fixture
+def database_writer(monkeypatch) -> MagicMock:
+    """Stands in for the writer of the JDBC format; other formats are really written."""
+    writer, choose = MagicMock(), DataFrameWriter.format
+    monkeypatch.setattr(
+        DataFrameWriter, "format", lambda own, name: writer if name == "jdbc" else choose(own, name)
+    )
+    return writer
+
+
+def test_a_database_table_is_left_alone_if_its_new_rows_fail(spark, database_writer):
+    table = DatabaseTable("jdbc:example://host/db", "users", split_by="value")
+    with pytest.raises(PySparkException):
+        table.replace(spark.range(3).where(F.assert_true(F.col("id") < 2).isNull()))
+    assert not database_writer.mock_calls
+
+
+def test_a_database_table_is_truncated_and_read_in_ranges(spark, database_writer):
     table = DatabaseTable("jdbc:example://host/db", "users", split_by="value", connections=4)
-    rows, session = MagicMock(), MagicMock()
-    table.replace(rows)
-    written = rows.write.format.return_value.options.call_args.kwargs
+    session = MagicMock()
+    table.replace(pairs(spark, a=1))
+    written = database_writer.options.call_args.kwargs
     assert written.items() >= {"dbtable": "users", "truncate": "true", "numPartitions": "4"}.items()
 
     options = session.read.format.return_value.options

@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latchwork.llm.corpus import read_table
+from latchwork.llm.corpus import files_version, read_table
 from latchwork.llm.exact_dedup import drop_exact_duplicates
 from latchwork.llm.near_dedup import NearDuplicates
 from latchwork.llm.packing import Packing
@@ -21,6 +21,8 @@ from latchwork.plans.scratch import scratch_folder
 from latchwork.session import start_session
 from latchwork.sources.files import Folder
 
+_INPUT_NOTE = "_input"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from the folder's ``labels`` rejects.
@@ -80,9 +82,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the folder's ``documents``; no documents give no sequences.
 
     Each stage's result is kept under its name in ``output``, or else in a scratch folder. A result
-    appears in one rename, so a run that was cut short resumes after the last finished stage.
+    appears in one rename, so a run that was cut short resumes after the last finished stage. An
+    ``output`` that was begun with other input files is refused.
     """
     results = Folder(spark, output or scratch_folder(spark, "corpus"))
+    if output:
+        _claim(results, [read_table(spark, sf_dir, name) for name in ("documents", "labels")])
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not (results / name).exists():
@@ -93,6 +98,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _claim(results: Folder, inputs: list[DataFrame]) -> None:
+    """Tie a folder of results to its input, so that a resumed run cannot mix two corpora."""
+    versions = " ".join(map(files_version, inputs))
+    results.write_text(_INPUT_NOTE, versions)
+    if results.read_text(_INPUT_NOTE) != versions:
+        raise FileExistsError(f"{results.path} holds results of other input; choose a new folder")
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")

@@ -29,6 +29,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def files_version(table: DataFrame) -> str:
+    """A digest of the paths, sizes and times of a stored table's files; no column is read."""
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    files = table.select(F.xxhash64(*facts).alias("file")).distinct()
+    return str(files.agg(F.bit_xor("file")).first()[0] or 0)
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column in which null is the empty string."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

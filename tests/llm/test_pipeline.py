@@ -57,6 +57,17 @@ def test_each_stage_removes_what_it_should_and_a_rerun_resumes(
     assert corpus_pipeline.run(spark, tables, output).count() == len(sequences)
 
 
+@pytest.mark.parametrize("table", ["documents", "labels"])
+def test_a_run_is_not_resumed_after_its_input_changed(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("secret_scan", STAGES["secret_scan"])])
+    tables, output = write_corpus(spark, tmp_path, CLEAN[:20]), str(tmp_path / "output")
+    corpus_pipeline.run(spark, tables, output)
+    path = f"{tables}/{table}.parquet"
+    spark.read.parquet(path).limit(1).write.mode("append").parquet(path)
+    with pytest.raises(FileExistsError, match="other input"):
+        corpus_pipeline.run(spark, tables, output)
+
+
 @pytest.mark.parametrize(
     ("name", "rows_left"),
     [

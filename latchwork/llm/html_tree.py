@@ -6,9 +6,10 @@ in little but their texts and the lengths of their lists. Any input is accepted.
 
 import re
 from dataclasses import dataclass, field
-from functools import lru_cache
 from html import unescape
 
+from latchwork.llm.html_names import HIDDEN, element_label, names_furniture
+
 TEXT = "#text"
 ROOT = "#page"
 
@@ -23,8 +24,11 @@ _BLOCKS = HEADINGS | frozenset(
     table td th tr ul""".split()
 )
 _BREAKS = frozenset({"br", "hr", "body"})
-_NOT_READ = """audio button canvas iframe noscript object script select style svg template textarea
-    title video""".split()
+_VOID = frozenset("area base col embed img input link meta source track wbr".split())
+_OUTLINE = frozenset("html head colgroup tbody tfoot thead".split())
+_RUNNING_TEXT = HEADINGS | frozenset("caption dd dt figcaption li p pre".split())
+_RAW_TEXT = frozenset("iframe noscript script style textarea title".split())
+_NOT_READ = _RAW_TEXT | frozenset("audio button canvas object select svg template video".split())
 
 # A start tag ends an open element of the first set, unless one of the second was opened since.
 _ENDED_BY_START = {
@@ -42,11 +46,8 @@ _MARKUP = re.compile(
         |(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z))""",
     re.DOTALL | re.VERBOSE,
 )
-_END_TAGS = {tag: re.compile(rf"</{tag}(?:\s[^<>]*+)?>|\Z", re.IGNORECASE) for tag in _NOT_READ}
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile(r"(?<![a-zA-Z0-9])[a-zA-Z]*+[0-9]++[a-zA-Z][a-zA-Z0-9]*+")
+_END_TAGS = {tag: re.compile(rf"</{tag}(?:\s[^<>]*+)?>", re.IGNORECASE) for tag in _NOT_READ}
+_NAMING_ATTRIBUTE = re.compile(r"\s(?:class|hidden|id|role|style)\b", re.IGNORECASE)
 
 
 @dataclass(slots=True)
@@ -54,7 +55,8 @@ class Node:
     """A block element, or a block of ``text`` of which ``linked`` characters lie in links.
 
     ``label`` is the tag followed by the words of the class, id and role, all joined by spaces.
-    ``place`` numbers the blocks of text in page order.
+    ``place`` numbers the blocks of text in page order. While an element is being read, ``nested``
+    counts the inline elements of its own tag that are open inside it.
     """
 
     tag: str
@@ -63,11 +65,12 @@ class Node:
     text: str = ""
     linked: int = 0
     place: int = 0
+    nested: int = 0
 
 
 def parse(html: str) -> Node:
     """The tree of a page, with character references decoded and white space collapsed."""
-    builder, position = _TreeBuilder(), 0
+    builder, position, never_closed = _TreeBuilder(), 0, set()
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             builder.add_text(html[position : markup.start()])
@@ -80,8 +83,15 @@ def parse(html: str) -> Node:
             builder.end(tag)
         elif tag not in _END_TAGS:
             builder.start(tag, attributes)
-        elif not attributes.endswith("/"):
-            position = _END_TAGS[tag].search(html, position).end()
+        elif not attributes.endswith("/") and tag not in never_closed:
+            if end := _END_TAGS[tag].search(html, position):
+                position = end.end()
+            elif tag in _RAW_TEXT:
+                position = len(html)
+            else:
+                never_closed.add(tag)
+        if tag in never_closed and not closing:
+            builder.hide(tag)
     builder.add_text(html[position:])
     builder.end_block()
     return builder.root
@@ -95,17 +105,22 @@ class _TreeBuilder:
         self._fragments: list[str] = []
         self._in_link = False
         self._linked = self._blocks = 0
+        self._hiding: list[str] = []
+
+    def hide(self, tag: str) -> None:
+        """Skip text until this inline element ends, or a block begins or ends."""
+        self._hiding.append(tag)
 
     def add_text(self, raw: str) -> None:
+        if self._hiding or not (self._fragments or raw.strip()):
+            return
         text = _decode_references(raw)
         self._fragments.append(text)
         if self._in_link:
             self._linked += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag == "a":
-            self._in_link = "href" in attributes.lower()
-        elif tag in _BREAKS:
+        if tag in _BREAKS:
             self.end_block()
         elif tag in _BLOCKS:
             self.end_block()
@@ -113,23 +128,27 @@ class _TreeBuilder:
                 self._open.pop()
             if tag in _ENDED_BY_START:
                 self._close(*_ENDED_BY_START[tag])
-            if len(self._open) > MAX_DEPTH:
-                self._too_deep += tag == "div"
-                return
-            node = Node(tag, _label(tag, attributes) if attributes else tag)
-            self._open[-1].children.append(node)
-            self._open.append(node)
+            self._descend(tag, element_label(tag, attributes) if attributes else tag)
+        elif not (tag in _VOID or tag in _OUTLINE or attributes.endswith(('"/', " /"))):
+            self._start_inline(tag, attributes)
 
     def end(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        elif tag in _BLOCKS:
+        if tag in _BLOCKS or (not self._hiding and self._is_box(tag)):
             self.end_block()
             self._in_link = False
+            self._hiding.clear()
             if tag == "div" and self._too_deep:
                 self._too_deep -= 1
             else:
                 self._close({tag}, set())
+        elif tag in self._hiding[-1:]:
+            self._hiding.pop()
+        elif tag == self._open[-1].tag:
+            self._open[-1].nested -= 1
+        elif tag == "br":
+            self.end_block()
+        if tag == "a":
+            self._in_link = False
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._fragments).split()):
@@ -138,6 +157,42 @@ class _TreeBuilder:
             self._blocks += 1
         self._fragments, self._linked = [], 0
 
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        """Custom elements and furniture are boxes; within a sentence, only what is both."""
+        is_custom = "-" in tag
+        is_named = is_custom or _NAMING_ATTRIBUTE.search(attributes)
+        label = element_label(tag, attributes) if is_named else tag
+        signs = is_custom + names_furniture(label)
+        if tag in self._hiding[-1:]:
+            self.hide(tag)
+        elif signs == 2 or (signs and not self._in_sentence()):
+            self.end_block()
+            self._descend(tag, label)
+        elif signs and HIDDEN in label.split():
+            self.hide(tag)
+        elif tag == self._open[-1].tag:
+            self._open[-1].nested += 1
+        if tag == "a":
+            self._in_link = "href" in attributes.lower()
+
+    def _in_sentence(self) -> bool:
+        return bool(self._fragments or self._hiding) or self._open[-1].tag in _RUNNING_TEXT
+
+    def _is_box(self, tag: str) -> bool:
+        """Whether an end tag is that of an inline element which was opened as a box."""
+        if tag == self._open[-1].tag:
+            return not self._open[-1].nested
+        return "-" in tag and any(node.tag == tag for node in self._open)
+
+    def _descend(self, tag: str, label: str) -> None:
+        self._hiding.clear()
+        if len(self._open) > MAX_DEPTH:
+            self._too_deep += tag == "div"
+            return
+        node = Node(tag, label)
+        self._open[-1].children.append(node)
+        self._open.append(node)
+
     def _close(self, tags: set[str], barriers: set[str]) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag in barriers:
@@ -154,14 +209,3 @@ def _decode_references(raw: str) -> str:
     except ValueError:
         # Python refuses to convert thousands of digits, which name no character anyway.
         return unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", raw))
-
-
-@lru_cache(maxsize=4_096)
-def _label(tag: str, attributes: str) -> str:
-    """Digits and generated names are dropped, since they tend to differ from page to page."""
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = [word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", names))]
-    if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
-        words.append("hidden")
-    return " ".join([tag, *words])

@@ -5,23 +5,14 @@ no list of links. Because the statistics are those of the whole site, a very sho
 found next to a long advert or comment, and sentences of the template are left out of it.
 """
 
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import takewhile
 
+from latchwork.llm.html_names import names_furniture, names_layout
 from latchwork.llm.html_tree import HEADINGS, ROOT, TEXT, Node
 from latchwork.llm.wrappers import GROUPS, PROSE, Term, all_terms
 
-# Tags, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog discussion footer header hidden
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply responses share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
-)
-
 _FIXED_TEXT_WEIGHT = 0.05
 _LIST_ITEM_WEIGHT = 0.3
 _MARKED_BONUS = 20.0
@@ -43,13 +34,12 @@ class _Page:
         self._root = wrapper
         self._parent: dict[Term, Term] = {}
         self._weight: dict[Term, float] = {}
+        self._own_weight: dict[Term, float] = {}
         self._in_page: set[Term] = set()
         self._headed: set[Term] = set()
         terms = all_terms(wrapper)
-        prose = (term for term in terms if term.label == PROSE)
-        longest = max(prose, key=lambda term: term.characters - term.linked, default=wrapper)
         # A site may have one page, or only copies of one. Then fixed text is no sign of a template.
-        self._has_many_articles = wrapper.digest is None and longest.digest is None
+        self._has_many_articles = wrapper.digest is None and _longest_text_varies(terms)
         for term in reversed(terms):
             self._sum_up(term)
 
@@ -71,6 +61,9 @@ class _Page:
             self._weight[term] = unlinked
         else:
             self._weight[term] = sum(map(self._weight.get, term.children))
+        own = (child for child in term.children if not names_furniture(child.label))
+        own_weight = sum(map(self._own_weight.get, own))
+        self._own_weight[term] = self._weight[term] if term.label == TEXT else own_weight
         if term.blocks or not self._in_page.isdisjoint(term.children):
             self._in_page.add(term)
         is_headline = term.tag == "h1" and not (self._has_many_articles and _is_fixed(term))
@@ -79,12 +72,19 @@ class _Page:
         self._parent.update(dict.fromkeys(term.children, term))
 
     def _is_furniture(self, term: Term) -> bool:
-        """A name is not believed of the element that holds the headline and most of the text."""
-        if not _is_named_furniture(term.label):
+        """A name is not believed of the element that holds the headline and most of the text.
+
+        Nor is it of a box of the layout, outside of which the site has next to nothing to read.
+        """
+        if not names_furniture(term.label):
             return False
-        has_most_weight = 2 * self._weight[term] > self._weight[self._root]
-        has_most_text = has_most_weight or 2 * term.characters > self._root.characters
-        return not (term in self._headed and has_most_text)
+        if term in self._headed:
+            has_most_weight = 2 * self._weight[term] > self._weight[self._root]
+            if has_most_weight or 2 * term.characters > self._root.characters:
+                return False
+        has_all_text = self._own_weight[term] > 4 * self._own_weight[self._root]
+        varies = term.matches >= _FIXED_EVIDENCE and term.digest is None
+        return not (has_all_text and varies and names_layout(term.label))
 
     def _parts(self, term: Term) -> Iterator[Term]:
         """The groups of running text and the elements directly inside an element."""
@@ -174,30 +174,52 @@ class _Page:
     def _is_insert(self, term: Term) -> bool:
         """Comments, adverts and the like: a box of another make after the article's paragraphs.
 
-        It has a list of records, a caption that never changes, or nothing but bare text.
+        It has a list of records, a caption that never changes, or nothing but bare text. After a
+        body with a box of its own, which could be a mere lead, the list must sometimes be empty.
         """
-        parts = list(self._parts(term))
+        parts, around = list(self._parts(term)), self._container(term)
         has_records = any(self._is_section(box) for box in parts if box.tag in ("div", "article"))
-        is_bare = all(_is_bare_text(part) for part in parts) and term.label != term.tag
-        is_foreign = has_records or is_bare or self._has_fixed_caption(term)
-        if term.tag in ("ul", "ol") or not is_foreign:
+        has_caption = self._has_fixed_caption(term)
+        if term.tag in ("ul", "ol") or not (has_records or has_caption or self._is_bare(term)):
             return False
-        before = takewhile(lambda part: part is not term, self._parts(self._container(term)))
-        paragraphs = sum(self._weight[part] for part in before if _has_paragraphs(part))
-        return self._weight[term] < 4 * paragraphs
+        paragraph_labels = self._paragraph_labels(around)
+        if term.label in paragraph_labels:
+            return False
+        before = list(takewhile(lambda part: part is not term, self._parts(around)))
+        if has_records and (has_caption or (parts == term.children[:1] and parts[0].optional)):
+            before += [part for box in before if box.label != PROSE for part in self._parts(box)]
+        text = (part for part in before if _has_paragraphs(part) or part.label in paragraph_labels)
+        return self._weight[term] < 4 * sum(map(self._weight.get, text))
+
+    def _is_bare(self, box: Term) -> bool:
+        return box.label != box.tag and all(map(_is_bare_text, self._parts(box)))
+
+    def _paragraph_labels(self, around: Term) -> set[str]:
+        """The names of bare boxes that hold over a third of the running text in an element."""
+        weights = Counter()
+        for part in self._parts(around):
+            if part.label == PROSE or self._is_bare(part):
+                weights[part.label] += self._weight[part]
+        third = weights.total() / 3
+        return {label for label, weight in weights.items() if weight > third} - {PROSE}
 
     def _has_fixed_caption(self, term: Term) -> bool:
         captions = (heading for part in term.children[:1] for heading in _headings(part))
         return self._has_many_articles and any(map(_is_fixed, captions))
 
     def _headline(self, region: Term, first_place: int) -> list[Node]:
-        """The nearest top-level heading before the text, if it stands in a box of its own."""
+        """The nearest top-level heading before the text, or else that of the article's header."""
         around = region if region in self._headed else self._container(region)
         headings = [term for term in all_terms(around) if term.tag == "h1" and term in self._headed]
+        if around is self._root:
+            headings = [h1 for h1 in headings if not names_furniture(self._container(h1).label)]
+        headers = (box for box in region.children if "header" in box.label.split())
+        titles = (term for box in headers for term in all_terms(box) if term.tag in HEADINGS)
+        if not headings and region is not self._root:
+            headings = [title for title in titles if not _is_fixed(title)][:1]
         found = [
             block
             for heading in headings
-            if around is not self._root or not _is_named_furniture(self._container(heading).label)
             for term in all_terms(heading)
             for block in term.blocks
             if block.place < first_place
@@ -205,6 +227,17 @@ class _Page:
         return sorted(found, key=lambda block: block.place)[-1:]
 
 
+def _longest_text_varies(terms: list[Term]) -> bool:
+    """Running text that varies counts as one across all boxes of the same name."""
+    lengths = Counter()
+    for box in terms:
+        for part in box.children:
+            if part.label == PROSE:
+                lengths[box.label, part.digest] += part.characters - part.linked
+    _, digest = max(lengths, key=lengths.get, default=(ROOT, None))
+    return digest is None
+
+
 def _is_fixed(term: Term) -> bool:
     return term.digest is not None and term.matches >= _FIXED_EVIDENCE
 
@@ -219,9 +252,3 @@ def _is_bare_text(term: Term) -> bool:
 
 def _has_paragraphs(term: Term) -> bool:
     return term.label == PROSE and any(member.tag == "p" for member in term.children)
-
-
-@lru_cache(maxsize=4_096)
-def _is_named_furniture(label: str) -> bool:
-    tag, *words = label.split()
-    return tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)

@@ -28,6 +28,24 @@ LAYOUTS = {
         <td>{teaser}<tr><td colspan=3>{small}</table>""",
     "headless": """<div class="kq">{menu}</div><div class="zt"><p>{fixed}</p></div><div class="px">
         {body}</div><div class="rm">{comments}</div><div class="ff">{small}</div>""",
+    "traits": """<nav>{menu}</nav><div><article class="post has-comments category-social">
+        <h1>{title}</h1>{body}</article><div id=comments>{comments}{comments}{comments}{comments}
+        </div></div><footer>{small}</footer>""",
+    "formed": """<form id=page><div class=top>{menu}</div><div class=main><h2>{title}</h2>{body}
+        </div><div class=comments>{comments}</div><div class=bottom>{fixed}</div></form>""",
+    "columns": """<div id=top>{menu}</div><div class="content-sidebar-wrap"><div class=story>{body}
+        </div><div class=sidebar>{teaser}</div></div><div class=comments>{comments}</div>""",
+    "custom": """<site-nav>{menu}</site-nav><main><cookie-notice>{small}</cookie-notice>
+        <h1>{title}</h1>{body}<inline-ad>{small}</inline-ad><user-comments>{comments}
+        </user-comments></main>""",
+    "inline": """<nav>{menu}</nav><article><h1>{title}</h1><span class="ad"><span>Ad</span>{small}
+        </span>{body}<p><span hidden>{small}</span></p><ins class="ad">{small}</ins></article>""",
+    "subheaded": """<header><h1>Site</h1>{menu}</header><article><header><h2>{title}</h2></header>
+        <div class=entry>{body}</div><div class=rm>{comments}</div></article>""",
+    "captioned": """<nav>{menu}</nav><article><h1>{title}</h1><div class=bd>{body}</div>
+        <div class=rm><h3>Readers say</h3>{comments}</div></article>""",
+    "compound": """<div id=topnav>{menu}</div><article><h1>{title}</h1><div class=adbox><p>{small}
+        </div>{body}<ol class=commentlist><li><p>{small}</p></ol></article>""",
 }
 
 _BLOCKS = [

@@ -14,7 +14,7 @@ from latchwork.llm.html_tree import TEXT, Node, parse
 from latchwork.llm.main_text import main_text
 from latchwork.llm.queries import page_texts
 from latchwork.llm.wrappers import GROUPS, Term, all_terms, describe, forget_rare, generalize
-from tests.llm.corpora import CLASHING
+from tests.llm.corpora import CLASHING, prose
 from tests.llm.sites import LAYOUTS, make_page
 from tests.support.compare import assert_same_rows, table_rows
 from tests.support.tables import frame
@@ -102,6 +102,21 @@ def test_the_article_is_found_in_any_layout(layout):
         assert extract(page, *pages[:at], *pages[at + 1 :]) == articles[at]
 
 
+@pytest.mark.parametrize("layout", ["semantic", "opaque", "boxed", "headless"])
+def test_paragraphs_may_be_written_as_boxes(layout):
+    pages, articles = zip(*(make_page(layout, number) for number in range(30)), strict=True)
+    pages = [re.sub("<p>([^<]*)</p>", r"<div class=pp>\1</div>", page) for page in pages]
+    assert [extract(page, *pages) for page in pages[:10]] == list(articles[:10])
+
+
+def test_sections_under_fixed_headings_are_all_kept():
+    layout = """<article><h1>{}</h1><section class=aim><h2>Aim</h2><p>{}</p></section>
+        <section class=method><h2>Method</h2><p>{}</p></section></article>"""
+    texts = [[prose(3 * number + part, 30) for part in range(3)] for number in range(8)]
+    found = extract(*(layout.format(*parts) for parts in texts)).split("\n")
+    assert [line for line in found if line in texts[0]] == texts[0]
+
+
 @pytest.mark.parametrize("layout", ["semantic", "named"])
 @pytest.mark.parametrize("copies", [0, 6])
 def test_a_site_with_one_article_still_gives_it(layout, copies):
@@ -121,8 +136,12 @@ def test_a_site_with_one_article_still_gives_it(layout, copies):
         ("<div>" * 5_000 + "deep", "deep"),
         ("<" * 50_000, "<" * 50_000),
         ("&#" + "9" * 5_000 + ";", "�"),
+        ("<p>a <i hidden>no <i>no</i> no</i>b<img hidden> <a class=related>c</a>", "a b c"),
+        ("<div><button>never closed</div><p>kept</br>too", "kept\ntoo"),
+        ('<div><i class="icon-menu"/><p>in <local-time>May</local-time> only', "in May only"),
+        ("<select>" * 50_000 + "<p>end", "end"),
     ],
-    ids=range(8),
+    ids=range(12),
 )
 def test_unusual_markup(page, text):
     assert extract(page) == text

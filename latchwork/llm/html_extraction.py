@@ -8,7 +8,9 @@ thus costs no task more than any other host does.
 import json
 import math
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,14 +20,14 @@ from latchwork.llm.corpus import whole_text
 from latchwork.llm.html_tree import parse
 from latchwork.llm.main_text import main_text
 from latchwork.llm.workers import Batches, map_batches, portions
-from latchwork.llm.wrappers import Term, describe, forget_rare, generalize
+from latchwork.llm.wrappers import Term, all_terms, describe, generalize
 from latchwork.plans.hot_keys import skewed_lookup
 from latchwork.plans.scratch import materialize
 
-# The parts of a page that a wrapper has had to forget are judged by that page alone.
-MAX_WRAPPER_TERMS = 1_000
-
+# A task that holds more than this hands its wrappers on to be merged, and begins new ones.
 _HOSTS_IN_MEMORY = 256
+_TERMS_IN_MEMORY = 256_000
+
 _MERGE_FAN_IN = 256
 _WRAPPERS = "host string, wrapper string"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
@@ -34,7 +36,8 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host`` in the ``url`` of ``pages``, with its ``wrapper`` as JSON.
 
-    The table can be stored and used for later crawls of the same sites.
+    A wrapper has every term of every template of its host, however rare. The table can be stored
+    and used for later crawls of the same sites.
     """
     hosted = _with_host(pages).where(F.col("host") != "").select("host", "html")
     wrappers = map_batches(hosted, _infer, _WRAPPERS)
@@ -82,36 +85,46 @@ def _infer(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _merge(batches: Batches) -> Iterator[pa.RecordBatch]:
-    partial = _rows(batches, "host", "wrapper")
-    return _generalize_by_host((host, Term.from_plain(json.loads(text))) for host, text in partial)
+    """One wrapper for each host, from partial ones that are sorted by host."""
+    hosts = groupby(_rows(batches, "host", "wrapper"), key=itemgetter(0))
+    return _generalize_by_host(
+        (host, reduce(generalize, (_load(text) for _, text in partial))) for host, partial in hosts
+    )
 
 
 def _generalize_by_host(terms: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
-    """Fold the terms of each host into one, or into a few if they come mixed with many others."""
+    """Fold the terms of each host into one, or into a few if memory fills up on the way."""
     wrappers: dict[str, Term] = {}
+    held = 0
     for host, term in terms:
-        if host in wrappers:
-            term = generalize(wrappers[host], term)
-        elif len(wrappers) == _HOSTS_IN_MEMORY:
+        # Most terms merge with earlier ones, so their sum only says when to count again.
+        if is_full := held > _TERMS_IN_MEMORY:
+            held = sum(len(all_terms(wrapper)) for wrapper in wrappers.values())
+            is_full = 2 * held > _TERMS_IN_MEMORY
+        if is_full or (host not in wrappers and len(wrappers) == _HOSTS_IN_MEMORY):
             yield _as_batch(wrappers)
-            wrappers = {}
-        wrappers[host] = forget_rare(term, MAX_WRAPPER_TERMS)
+            wrappers, held = {}, 0
+        held += len(all_terms(term))
+        wrappers[host] = generalize(wrappers[host], term) if host in wrappers else term
     if wrappers:
         yield _as_batch(wrappers)
 
 
+def _load(wrapper: str) -> Term:
+    return Term.from_plain(json.loads(wrapper))
+
+
 def _as_batch(wrappers: dict[str, Term]) -> pa.RecordBatch:
     texts = [json.dumps(term.to_plain(), separators=(",", ":")) for term in wrappers.values()]
     return pa.record_batch({"host": list(wrappers), "wrapper": texts})
 
 
 def _extract(batches: Batches) -> Iterator[pa.RecordBatch]:
-    load = lru_cache(maxsize=_HOSTS_IN_MEMORY)(json.loads)
     for batch in portions(batches):
         texts = []
         for html, wrapper in _rows([batch], "html", "wrapper"):
             page = describe(parse(html), keep_blocks=True)
             if wrapper:
-                page = generalize(Term.from_plain(load(wrapper)), page)
+                page = generalize(_load(wrapper), page)
             texts.append(main_text(page))
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})

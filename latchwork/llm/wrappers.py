@@ -124,16 +124,6 @@ def all_terms(term: Term) -> list[Term]:
     return found
 
 
-def forget_rare(wrapper: Term, most_terms: int) -> Term:
-    """Bound a wrapper's size by dropping the terms that matched least often, deepest first."""
-    terms = all_terms(wrapper)
-    if len(terms) > most_terms:
-        kept = set(sorted(terms, key=lambda term: -term.matches)[:most_terms])
-        for term in terms:
-            term.children = [child for child in term.children if child in kept]
-    return wrapper
-
-
 def _add_member(group: Term, term: Term) -> Term:
     group.characters += term.characters
     group.linked += term.linked

@@ -1,19 +1,22 @@
 """Wrappers match the pages that they came from, and single out the article."""
 
 import html
+import json
 import re
 from functools import reduce
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from latchwork.llm import html_extraction
 from latchwork.llm.html_extraction import extract_main_text, infer_wrappers
 from latchwork.llm.html_tree import TEXT, Node, parse
 from latchwork.llm.main_text import main_text
 from latchwork.llm.queries import page_texts
-from latchwork.llm.wrappers import GROUPS, Term, all_terms, describe, forget_rare, generalize
+from latchwork.llm.wrappers import GROUPS, Term, all_terms, describe, generalize
 from tests.llm.corpora import CLASHING, prose
 from tests.llm.sites import LAYOUTS, make_page
 from tests.support.compare import assert_same_rows, table_rows
@@ -60,6 +63,26 @@ def pages_table(spark, rows):
     return table.withColumns({name: F.lit(name) for name in [*CLASHING, "text"]})
 
 
+def name_of(number: int) -> str:
+    """A class name of its own for each number; digits would be dropped from it."""
+    return "".join(chr(ord("k") + int(digit)) for digit in str(number))
+
+
+def crowded_site() -> list[tuple[str, str]]:
+    """Made-up pages with their articles: four large templates, and then a small one."""
+    made = []
+    for number in range(20):
+        names = (name_of(number // 5 * 100 + box) for box in range(100))
+        boxes = "".join(f"<div class={name}>{name}</div>" for name in names)
+        text = prose(number + 1, 200)
+        made.append((f"<nav>{boxes}</nav><article><p>{text}</article>", text))
+    for number in range(20, 32):
+        text = prose(number + 1, 30)
+        page = f"<div class=zt><p>{prose(0, 90)}</div><div class=px><p>{text}<h4>Thanks</h4></div>"
+        made.append((page, text))
+    return made
+
+
 def test_mismatches_become_slots_options_and_repetitions():
     wrapper = wrapper_of(
         "<nav>Home</nav><section>one</section><footer>x</footer>",
@@ -147,13 +170,43 @@ def test_unusual_markup(page, text):
     assert extract(page) == text
 
 
-def test_a_wrapper_that_had_to_forget_parts_loses_no_text():
+def test_a_wrapper_that_lacks_parts_of_a_page_loses_no_text():
     page, article = make_page("semantic", 1)
-    wrapper = forget_rare(wrapper_of(*(make_page("semantic", n)[0] for n in range(9))), 6)
+    wrapper = wrapper_of(*(make_page("semantic", n)[0] for n in range(9)))
+    for term in wrapper.children:
+        term.children = []
     assert len(all_terms(wrapper)) <= 6
     assert main_text(generalize(wrapper, describe(parse(page), keep_blocks=True))) == article
 
 
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_every_template_of_a_crowded_host_is_learned(spark, tasks):
+    pages, articles = zip(*crowded_site(), strict=True)
+    rows = [(at, f"https://crowded.example/{at}", page) for at, page in enumerate(pages)]
+    table = pages_table(spark, rows).repartition(tasks).sortWithinPartitions("page_id")
+    wrappers = infer_wrappers(table)
+    texts = [row.text for row in sorted(extract_main_text(table, wrappers).collect())]
+    assert sum(map(str.__eq__, texts, articles)) == len(pages)
+    own = (describe(parse(page), keep_blocks=True) for page in pages)
+    assert texts == [main_text(generalize(wrapper_of(*pages), page)) for page in own]
+    learned = Term.from_plain(json.loads(wrappers.first().wrapper))
+    assert len(all_terms(learned)) >= len(all_terms(wrapper_of(*pages))) > 1_200
+
+
+def test_a_full_task_hands_its_wrappers_on_with_all_their_counts(monkeypatch):
+    def counts(wrapper: Term) -> list[tuple[str, int, int]]:
+        return sorted((term.label, term.matches, term.characters) for term in all_terms(wrapper))
+
+    monkeypatch.setattr(html_extraction, "_TERMS_IN_MEMORY", 1_000)
+    pages = [page for page, _ in crowded_site()]
+    batch = pa.record_batch({"host": ["crowded.example"] * len(pages), "html": pages})
+    parts = list(html_extraction._infer([batch]))
+    (merged,) = html_extraction._merge(parts)
+    (text,) = merged["wrapper"].to_pylist()
+    assert len(parts) > 1
+    assert counts(Term.from_plain(json.loads(text))) == counts(wrapper_of(*pages))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_hosts_are_learned_apart_and_every_row_gets_a_text(spark):
     def url(layout: str, number: int) -> str:

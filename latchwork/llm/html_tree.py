@@ -1,10 +1,12 @@
 """Reading HTML into a balanced stream of block tags and texts, held as a tree.
 
 Inline markup, comments, scripts and styles are left out, so that pages from one template differ
-in little but their texts and the lengths of their lists. Any input is accepted.
+in little but their texts and the lengths of their lists. Any input is accepted, and elements
+may be nested to any depth, so whatever walks the tree must not recurse.
 """
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -13,9 +15,6 @@ from latchwork.llm.html_names import HIDDEN, element_label, names_furniture
 TEXT = "#text"
 ROOT = "#page"
 
-# Elements that are nested deeper keep their text but add no level, which bounds all recursion.
-MAX_DEPTH = 64
-
 # Kinds of elements, from the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
@@ -101,7 +100,7 @@ class _TreeBuilder:
     def __init__(self) -> None:
         self.root = Node(ROOT, ROOT)
         self._open = [self.root]
-        self._too_deep = 0
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._fragments: list[str] = []
         self._in_link = False
         self._linked = self._blocks = 0
@@ -125,7 +124,7 @@ class _TreeBuilder:
         elif tag in _BLOCKS:
             self.end_block()
             if self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS:
-                self._open.pop()
+                self._ascend()
             if tag in _ENDED_BY_START:
                 self._close(*_ENDED_BY_START[tag])
             self._descend(tag, element_label(tag, attributes) if attributes else tag)
@@ -137,10 +136,7 @@ class _TreeBuilder:
             self.end_block()
             self._in_link = False
             self._hiding.clear()
-            if tag == "div" and self._too_deep:
-                self._too_deep -= 1
-            else:
-                self._close({tag}, set())
+            self._close({tag}, set())
         elif tag in self._hiding[-1:]:
             self._hiding.pop()
         elif tag == self._open[-1].tag:
@@ -182,25 +178,31 @@ class _TreeBuilder:
         """Whether an end tag is that of an inline element which was opened as a box."""
         if tag == self._open[-1].tag:
             return not self._open[-1].nested
-        return "-" in tag and any(node.tag == tag for node in self._open)
+        return "-" in tag and bool(self._depths[tag])
 
     def _descend(self, tag: str, label: str) -> None:
         self._hiding.clear()
-        if len(self._open) > MAX_DEPTH:
-            self._too_deep += tag == "div"
-            return
         node = Node(tag, label)
         self._open[-1].children.append(node)
+        self._depths[tag].append(len(self._open))
         self._open.append(node)
 
+    def _ascend(self) -> None:
+        self._depths[self._open.pop().tag].pop()
+
     def _close(self, tags: set[str], barriers: set[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in barriers:
-                return
-            if self._open[depth].tag in tags:
-                del self._open[depth:]
-                self._too_deep = 0
-                return
+        depth = self._innermost(tags)
+        if depth > self._innermost(barriers):
+            while len(self._open) > depth:
+                self._ascend()
+
+    def _innermost(self, tags: set[str]) -> int:
+        """The depth of the deepest open element with one of the tags, or 0."""
+        deepest = 0
+        for tag in tags:
+            if depths := self._depths[tag]:
+                deepest = max(deepest, depths[-1])
+        return deepest
 
 
 def _decode_references(raw: str) -> str:

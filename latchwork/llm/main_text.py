@@ -45,7 +45,7 @@ class _Page:
 
     def article(self) -> list[Node]:
         """The article's blocks in page order."""
-        scores = dict(self._candidates(self._root, 1.0))
+        scores = dict(self._candidates())
         region = self._widen(max(scores, key=scores.get))
         parts = [region, *self._companions(region)]
         blocks = [block for part in parts for block in self._content(part, region)]
@@ -97,22 +97,29 @@ class _Page:
     def _is_listed(self, term: Term) -> bool:
         return term.repeated or self._parent[term].label in GROUPS
 
-    def _candidates(self, term: Term, bonus: float) -> Iterator[tuple[Term, float]]:
-        """The page's elements outside the furniture, each with its mean amount of running text."""
-        if term.tag in ("article", "main") and not self._is_listed(term):
-            bonus = _MARKED_BONUS
-        amount = 0.0
-        for part in self._parts(term):
-            if part.label == PROSE:
-                amount += sum(self._weight[member] for member in self._parts(part))
-                continue
-            if self._is_listed(part):
-                amount += _LIST_ITEM_WEIGHT * self._weight[part]
-            if part in self._in_page:
-                yield from self._candidates(part, bonus)
-        if self._follows_headline(term):
-            bonus *= _HEADLINE_BONUS
-        yield term, bonus * amount / term.matches
+    def _candidates(self) -> Iterator[tuple[Term, float]]:
+        """The page's elements outside the furniture, each with its mean amount of running text.
+
+        They come in the order in which they end, so that the inner or earlier one wins a tie.
+        """
+        found, waiting = [], [(self._root, 1.0)]
+        while waiting:
+            term, bonus = waiting.pop()
+            if term.tag in ("article", "main") and not self._is_listed(term):
+                bonus = _MARKED_BONUS
+            amount = 0.0
+            for part in self._parts(term):
+                if part.label == PROSE:
+                    amount += sum(self._weight[member] for member in self._parts(part))
+                    continue
+                if self._is_listed(part):
+                    amount += _LIST_ITEM_WEIGHT * self._weight[part]
+                if part in self._in_page:
+                    waiting.append((part, bonus))
+            if self._follows_headline(term):
+                bonus *= _HEADLINE_BONUS
+            found.append((term, bonus * amount / term.matches))
+        return reversed(found)
 
     def _follows_headline(self, term: Term) -> bool:
         """Whether the element holds the headline, or closely follows a box that does."""
@@ -158,10 +165,11 @@ class _Page:
                 yield part
 
     def _content(self, term: Term, region: Term) -> Iterator[Node]:
-        yield from term.blocks
-        for part in self._parts(term):
-            if part in self._in_page and not self._is_clutter(part, region):
-                yield from self._content(part, region)
+        kept = [term]
+        for box in kept:
+            yield from box.blocks
+            parts = (part for part in self._parts(box) if part in self._in_page)
+            kept += [part for part in parts if not self._is_clutter(part, region)]
 
     def _is_clutter(self, term: Term, region: Term) -> bool:
         """Sentences of the template, boxes of links, and what a site adds to its articles."""

@@ -7,8 +7,10 @@ surplus becomes optional. The result is again an expression, so wrappers that we
 different pages in different tasks are combined in the same way.
 """
 
+from collections.abc import Generator
 from dataclasses import dataclass, field
-from functools import reduce
+from itertools import islice
+from typing import TypeVar
 
 import xxhash
 
@@ -54,110 +56,151 @@ class Term:
         return self.label.partition(" ")[0]
 
     def __str__(self) -> str:
-        inner = "".join(map(str, self.children))
-        if self.label == TEXT:
-            inner = "#slot" if self.digest is None else "#fixed"
-        elif self.label not in GROUPS:
-            inner = f"<{self.label}>{inner}</{self.tag}>"
-        mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({inner}){mark}" if mark else inner
+        texts: dict[Term, str] = {}
+        for term in reversed(all_terms(self)):
+            inner = "".join(map(texts.pop, term.children))
+            if term.label == TEXT:
+                inner = "#slot" if term.digest is None else "#fixed"
+            elif term.label not in GROUPS:
+                inner = f"<{term.label}>{inner}</{term.tag}>"
+            mark = ("", "?", "+", "*")[term.optional + 2 * term.repeated]
+            texts[term] = f"({inner}){mark}" if mark else inner
+        return texts[self]
 
     def to_plain(self) -> list:
-        """Nested lists for JSON, without the blocks."""
-        statistics = [self.matches, self.characters, self.linked, self.digest]
-        children = [child.to_plain() for child in self.children]
-        return [self.label, children, self.optional, self.repeated, *statistics]
+        """One list for each term, level by level and without the blocks, for JSON."""
+        return [
+            [term.label, len(term.children), term.optional, term.repeated]
+            + [term.matches, term.characters, term.linked, term.digest]
+            for term in all_terms(self)
+        ]
 
     @classmethod
     def from_plain(cls, plain: list) -> "Term":
         """A new term from what ``to_plain`` returned."""
-        label, children, *rest = plain
-        return cls(label, [cls.from_plain(child) for child in children], *rest)
+        terms = [cls(label, [], *rest) for label, _, *rest in plain]
+        unplaced = islice(terms, 1, None)
+        for term, row in zip(terms, plain):
+            term.children += islice(unplaced, row[1])
+        return terms[0]
 
 
-def describe(node: Node, keep_blocks: bool = False) -> Term:
+# Work that yields each pair of terms which must be merged before it goes on. ``_finish`` keeps the
+# stack of such work itself, because pages can be nested deeper than Python may recurse.
+_Result = TypeVar("_Result")
+_Merging = Generator[tuple[Term, Term], None, _Result]
+
+
+def describe(page: Node, keep_blocks: bool = False) -> Term:
     """The wrapper of a single page, in which only the evident lists are folded."""
-    if node.tag == TEXT:
-        digest = xxhash.xxh3_64_intdigest(node.text.encode())
-        blocks = [node] if keep_blocks else []
-        size = len(node.text)
-        return Term(TEXT, characters=size, linked=node.linked, digest=digest, blocks=blocks)
+    nodes = [page]
+    for parent in nodes:
+        nodes += parent.children
+    terms: dict[int, Term] = {}
+    for node in reversed(nodes):
+        if node.tag == TEXT:
+            digest = xxhash.xxh3_64_intdigest(node.text.encode())
+            blocks = [node] if keep_blocks else []
+            size = len(node.text)
+            term = Term(TEXT, characters=size, linked=node.linked, digest=digest, blocks=blocks)
+        else:
+            term = Term(node.label, digest=0)
+            _finish(_fill(term, [terms.pop(id(child)) for child in node.children]))
+        terms[id(node)] = term
+    return terms[id(page)]
+
+
+def generalize(wrapper: Term, other: Term) -> Term:
+    """Change ``wrapper`` so that it also matches all that ``other`` does, which is used up."""
+    _finish(_merge(wrapper, other))
+    return wrapper
+
+
+def all_terms(term: Term) -> list[Term]:
+    """A term and all that it contains, parents before their children."""
+    found = [term]
+    for parent in found:
+        found += parent.children
+    return found
+
+
+def _finish(work: _Merging[None]) -> None:
+    stack = [work]
+    while stack:
+        if pair := next(stack[-1], None):
+            stack.append(_merge(*pair))
+        else:
+            stack.pop()
+
+
+def _fill(element: Term, children: list[Term]) -> _Merging[None]:
     terms: list[Term] = []
-    characters = linked = digest = 0
-    for child in node.children:
-        term = describe(child, keep_blocks)
-        digest = hash((digest, term.digest))
-        characters += term.characters
-        linked += term.linked
-        if child.tag not in _PROSE_TAGS:
+    for term in children:
+        element.digest = hash((element.digest, term.digest))
+        element.characters += term.characters
+        element.linked += term.linked
+        if term.tag not in _PROSE_TAGS:
             terms.append(term)
             continue
         if not terms or terms[-1].label != PROSE:
             terms.append(Term(PROSE, repeated=True, digest=0))
         terms[-1].digest = hash((terms[-1].digest, term.digest))
-        _add_member(terms[-1], term)
-    return Term(node.label, _fold_lists(terms), characters=characters, linked=linked, digest=digest)
+        yield from _add_member(terms[-1], term)
+    element.children = yield from _fold_lists(terms)
 
 
-def generalize(wrapper: Term, other: Term) -> Term:
-    """Change ``wrapper`` so that it also matches all that ``other`` does, which is used up."""
+def _merge(wrapper: Term, other: Term) -> _Merging[None]:
     wrapper.optional |= other.optional
     wrapper.repeated |= other.repeated
     wrapper.matches += other.matches
     if wrapper.digest != other.digest:
         wrapper.digest = None
     if wrapper.label in GROUPS:
-        return reduce(_add_member, other.children, wrapper)
+        for member in other.children:
+            yield from _add_member(wrapper, member)
+        return
     wrapper.characters += other.characters
     wrapper.linked += other.linked
     wrapper.blocks += other.blocks
     if wrapper.label != TEXT:
-        wrapper.children = _align(wrapper.children, other.children)
-    return wrapper
-
-
-def all_terms(term: Term) -> list[Term]:
-    """A term and all that it contains, parents before their children."""
-    found = [term]
-    for parent in found:
-        found += parent.children
-    return found
+        wrapper.children = yield from _align(wrapper.children, other.children)
 
 
-def _add_member(group: Term, term: Term) -> Term:
+def _add_member(group: Term, term: Term) -> _Merging[None]:
     group.characters += term.characters
     group.linked += term.linked
     for member in group.children:
         if member.label == term.label:
-            generalize(member, term)
-            return group
+            yield member, term
+            return
     term.optional = True
     group.children.append(term)
-    return group
 
 
-def _align(left: list[Term], right: list[Term]) -> list[Term]:
+def _align(left: list[Term], right: list[Term]) -> _Merging[list[Term]]:
     """One sequence that matches both; whatever finds no partner becomes optional or a repeat."""
     labels = [term.label for term in left]
     if labels == [term.label for term in right] and len(set(labels)) == len(labels):
-        return list(map(generalize, left, right))
+        yield from zip(left, right)
+        return left
     merged: list[Term] = []
     left_done = right_done = 0
     for at_left, at_right in [*_partners(left, right), (len(left), len(right))]:
         for surplus in left[left_done:at_left] + right[right_done:at_right]:
             surplus.optional = True
-            _append(merged, surplus)
+            yield from _append(merged, surplus)
         if at_left < len(left):
-            _append(merged, generalize(left[at_left], right[at_right]))
+            yield left[at_left], right[at_right]
+            yield from _append(merged, left[at_left])
         left_done, right_done = at_left + 1, at_right + 1
-    return _fold_lists(merged)
+    return (yield from _fold_lists(merged))
 
 
-def _append(sequence: list[Term], term: Term) -> None:
+def _append(sequence: list[Term], term: Term) -> _Merging[None]:
     """Add a term, unless it is one more round of the repetition before it."""
     last = sequence[-1] if sequence else None
     if last and last.label == RECORD and any(_alike(member, term) for member in last.children):
-        _add_member(last, term)
+        yield from _add_member(last, term)
     else:
         sequence.append(term)
 
@@ -225,7 +268,7 @@ def _alike(left: Term, right: Term) -> bool:
     return left.label == right.label
 
 
-def _fold_lists(terms: list[Term]) -> list[Term]:
+def _fold_lists(terms: list[Term]) -> _Merging[list[Term]]:
     """Turn alike stretches that follow each other into one repeated term."""
     if len(terms) < 2:
         return terms
@@ -234,10 +277,14 @@ def _fold_lists(terms: list[Term]) -> list[Term]:
         period, end = _repetition_at(terms, start)
         rounds = terms[start:end]
         if period > 1:
-            folded.append(reduce(_add_member, rounds, Term(RECORD, repeated=True)))
+            folded.append(Term(RECORD, repeated=True))
+            for term in rounds:
+                yield from _add_member(folded[-1], term)
         else:
             optional = all(term.optional for term in rounds)
-            folded.append(reduce(generalize, rounds))
+            folded.append(rounds[0])
+            for term in rounds[1:]:
+                yield folded[-1], term
             folded[-1].optional = optional
             folded[-1].repeated |= len(rounds) > 1
         start = end

@@ -170,6 +170,17 @@ def test_unusual_markup(page, text):
     assert extract(page) == text
 
 
+@pytest.mark.parametrize("depth", [70, 3_000])
+@pytest.mark.parametrize("layout", ["semantic", "named", "headless"])
+def test_furniture_is_left_out_at_any_depth(layout, depth):
+    pages, articles = zip(*(make_page(layout, number) for number in range(10)), strict=True)
+    pages = ["<div>" * depth + page for page in pages]
+    stored = json.dumps(wrapper_of(*pages).to_plain())
+    for page, article in zip(pages, articles, strict=True):
+        wrapper = Term.from_plain(json.loads(stored))
+        assert main_text(generalize(wrapper, describe(parse(page), keep_blocks=True))) == article
+
+
 def test_a_wrapper_that_lacks_parts_of_a_page_loses_no_text():
     page, article = make_page("semantic", 1)
     wrapper = wrapper_of(*(make_page("semantic", n)[0] for n in range(9)))

@@ -7,12 +7,15 @@ surplus becomes optional. The result is again an expression, so wrappers that we
 different pages in different tasks are combined in the same way.
 """
 
-from collections.abc import Generator
+import math
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
-from itertools import islice
-from typing import TypeVar
+from itertools import islice, pairwise
+from typing import NamedTuple, TypeVar
 
+import numpy as np
 import xxhash
+from numpy.typing import ArrayLike
 
 from latchwork.llm.html_tree import HEADINGS, TEXT, Node
 
@@ -26,10 +29,9 @@ _PROSE_TAGS = HEADINGS | {TEXT, *"p ul ol li dl dt dd blockquote pre figure".spl
 
 # One page is enough to show a list, if it has this many alike stretches in a row.
 _LIST_EVIDENCE = 4
-_LONGEST_PERIOD = 3
 
-# Two sequences are aligned optimally up to this many pairs of terms, and greedily beyond.
-_MAX_ALIGNMENT_CELLS = 10_000
+# These labels say too little for two elements to count as alike by them alone.
+_BARE = frozenset("div td tr table".split())
 
 
 @dataclass(slots=True, eq=False)
@@ -85,6 +87,15 @@ class Term:
         return terms[0]
 
 
+class _Traits(NamedTuple):
+    """What terms are compared by: label, labels of parts, amount of text and share of links."""
+
+    label: str
+    parts: frozenset[str]
+    size: float
+    links: float
+
+
 # Work that yields each pair of terms which must be merged before it goes on. ``_finish`` keeps the
 # stack of such work itself, because pages can be nested deeper than Python may recurse.
 _Result = TypeVar("_Result")
@@ -199,7 +210,8 @@ def _align(left: list[Term], right: list[Term]) -> _Merging[list[Term]]:
 def _append(sequence: list[Term], term: Term) -> _Merging[None]:
     """Add a term, unless it is one more round of the repetition before it."""
     last = sequence[-1] if sequence else None
-    if last and last.label == RECORD and any(_alike(member, term) for member in last.children):
+    members = last.children if last and last.label == RECORD else []
+    if any(_alike(_traits(one), _traits(term)) for one in members if one.label == term.label):
         yield from _add_member(last, term)
     else:
         sequence.append(term)
@@ -207,74 +219,97 @@ def _append(sequence: list[Term], term: Term) -> _Merging[None]:
 
 def _partners(left: list[Term], right: list[Term]) -> list[tuple[int, int]]:
     """Ascending pairs of places with equal labels, chosen so that the most alike terms meet."""
-    if len(left) * len(right) > _MAX_ALIGNMENT_CELLS:
-        return _first_partners(left, right)
-    best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for row in reversed(range(len(left))):
-        for column in reversed(range(len(right))):
-            gain = _likeness(left[row], right[column])
-            paired = best[row + 1][column + 1] + gain if gain else 0.0
-            best[row][column] = max(paired, best[row + 1][column], best[row][column + 1])
-    pairs, row, column = [], 0, 0
-    while best[row][column]:
-        if best[row][column] == best[row + 1][column]:
-            row += 1
-        elif best[row][column] == best[row][column + 1]:
+    common = {term.label for term in left} & {term.label for term in right}
+    rows = [place for place, term in enumerate(left) if term.label in common]
+    columns = [place for place, term in enumerate(right) if term.label in common]
+    labels = [left[place].label for place in rows]
+    if len(labels) == len(common) and labels == [right[place].label for place in columns]:
+        return list(zip(rows, columns))
+    totals = _best_totals(
+        [_traits(left[place]) for place in rows], [_traits(right[place]) for place in columns]
+    )
+    pairs, column = [], 0
+    for row, (best, without_row) in zip(rows, pairwise(totals)):
+        while best[column] != without_row[column]:
             column += 1
-        else:
-            pairs.append((row, column))
-            row, column = row + 1, column + 1
-    return pairs
-
-
-def _first_partners(left: list[Term], right: list[Term]) -> list[tuple[int, int]]:
-    """Pair each term on the right with the next one of its label on the left, in linear time."""
-    waiting: dict[str, list[int]] = {}
-    for place in reversed(range(len(left))):
-        waiting.setdefault(left[place].label, []).append(place)
-    pairs: list[tuple[int, int]] = []
-    for place, term in enumerate(right):
-        places = waiting.get(term.label, [])
-        while places and pairs and places[-1] < pairs[-1][0]:
-            places.pop()
-        if places:
-            pairs.append((places.pop(), place))
+            if best[column - 1] != best[column]:
+                pairs.append((row, columns[column - 1]))
+                break
     return pairs
 
 
-def _likeness(left: Term, right: Term) -> float:
-    """0 for different labels, else from 1 to 4 by parts, amount of text and share of links."""
-    if left.label != right.label:
-        return 0.0
-    left_parts, right_parts = _parts(left), _parts(right)
-    shared = (len(left_parts & right_parts) + 1) / (len(left_parts | right_parts) + 1)
-    sizes = [term.characters / term.matches + 50 for term in (left, right)]
-    links = [term.linked / (term.characters + 1) for term in (left, right)]
-    return 2 + shared + min(sizes) / max(sizes) - abs(links[0] - links[1])
+def _best_totals(left: list[_Traits], right: list[_Traits]) -> Iterator[np.ndarray]:
+    """For each tail of ``left``, longest first, its best total likeness to each tail of ``right``.
 
-
-def _parts(term: Term) -> set[str]:
-    return {
+    Each row follows from the next. Only evenly spaced rows are kept, and those between them are
+    computed again in their turn, so about twice the square root of their number is held at once.
+    """
+    makes: dict[str, dict[frozenset[str], int]] = {}
+    for place, other in enumerate(right):
+        makes.setdefault(other.label, {}).setdefault(other.parts, place)
+    first_of_make = np.array([makes[other.label][other.parts] for other in right])
+    sizes = np.array([other.size for other in right])
+    links = np.array([other.links for other in right])
+
+    def above(below: np.ndarray, term: _Traits) -> np.ndarray:
+        shared = np.full(len(right), -np.inf)
+        for parts, place in makes[term.label].items():
+            shared[place] = (len(term.parts & parts) + 1) / (len(term.parts | parts) + 1)
+        best = below.copy()
+        paired = below[1:] + _likeness(term, shared[first_of_make], sizes, links)
+        best[:-1] = np.maximum(below[:-1], paired)
+        return np.maximum.accumulate(best[::-1])[::-1]
+
+    def stretch(start: int, below: np.ndarray) -> list[np.ndarray]:
+        rows = [below]
+        for term in reversed(left[start : start + spacing]):
+            rows.append(above(rows[-1], term))
+        return rows[:0:-1]
+
+    spacing = math.isqrt(len(left)) + 1
+    starts = range(0, len(left), spacing)
+    kept = [np.zeros(len(right) + 1)]
+    for start in reversed(starts[1:]):
+        kept.append(stretch(start, kept[-1])[0])
+    for start in starts:
+        yield from stretch(start, kept.pop())
+    yield np.zeros(len(right) + 1)
+
+
+def _traits(term: Term) -> _Traits:
+    parts = frozenset(
         part.label
         for child in term.children
         for part in (child.children if child.label in GROUPS else [child])
-    }
+    )
+    size = term.characters / term.matches + 50
+    return _Traits(term.label, parts, size, term.linked / (term.characters + 1))
+
+
+def _likeness(term: _Traits, shared: ArrayLike, size: ArrayLike, links: ArrayLike) -> ArrayLike:
+    """From 1 to 4, to one or many terms of the same label that have a share of its parts."""
+    ratio = np.minimum(term.size, size) / np.maximum(term.size, size)
+    return 2 + shared + ratio - abs(term.links - links)
 
 
-def _alike(left: Term, right: Term) -> bool:
-    """Whether two terms can be rounds of one repetition. A bare div or cell says too little."""
-    if left.label in ("div", "td", "tr", "table"):
-        return _parts(left) == _parts(right) and _likeness(left, right) > 3.2
-    return left.label == right.label
+def _alike(left: _Traits, right: _Traits) -> bool:
+    """Whether two terms can be rounds of one repetition."""
+    if _kind(left) != _kind(right):
+        return False
+    return left.label not in _BARE or _likeness(left, 1.0, right.size, right.links) > 3.2
+
+
+def _kind(term: _Traits) -> tuple:
+    """What alike terms have in common."""
+    return term.label, term.parts if term.label in _BARE else None
 
 
 def _fold_lists(terms: list[Term]) -> _Merging[list[Term]]:
     """Turn alike stretches that follow each other into one repeated term."""
-    if len(terms) < 2:
+    if len(terms) < 2 or len({term.label for term in terms}) == len(terms):
         return terms
-    folded, start = [], 0
-    while start < len(terms):
-        period, end = _repetition_at(terms, start)
+    folded = []
+    for start, period, end in _repetitions(terms):
         rounds = terms[start:end]
         if period > 1:
             folded.append(Term(RECORD, repeated=True))
@@ -287,21 +322,41 @@ def _fold_lists(terms: list[Term]) -> _Merging[list[Term]]:
                 yield folded[-1], term
             folded[-1].optional = optional
             folded[-1].repeated |= len(rounds) > 1
-        start = end
     return folded
 
 
-def _repetition_at(terms: list[Term], start: int) -> tuple[int, int]:
-    """The period and the end of the list that begins at ``start``; else just that one term.
+def _repetitions(terms: list[Term]) -> Iterator[tuple[int, int, int]]:
+    """The start, shortest period and end of each list in turn, and of each term outside a list.
 
     Two rounds make a list only if pages differ in having one of them.
     """
-    for period in range(1, min(_LONGEST_PERIOD, (len(terms) - start) // 2) + 1):
-        end = start + period
-        while end < len(terms) and _alike(terms[end - period], terms[end]):
-            end += 1
-        rounds = (end - start) // period
-        varies = any(term.optional for term in terms[start:end])
-        if rounds >= _LIST_EVIDENCE or (rounds > 1 and varies):
-            return period, end
-    return 1, start + 1
+    count = len(terms)
+    traits = list(map(_traits, terms))
+    next_of_kind, next_optional, nearest = [count] * count, [count] * (count + 1), {}
+    for place in reversed(range(count)):
+        kind = _kind(traits[place])
+        next_of_kind[place], nearest[kind] = nearest.get(kind, count), place
+        next_optional[place] = place if terms[place].optional else next_optional[place + 1]
+    kinds = [nearest[_kind(term)] for term in traits]
+
+    def list_at(start: int) -> tuple[int, int]:
+        second = next_of_kind[start]
+        while True:
+            period = second - start
+            varying_end = max(second + period, next_optional[start] + 1)
+            least_end = min(start + _LIST_EVIDENCE * period, varying_end)
+            if least_end > count:
+                return 1, start + 1
+            if kinds[least_end - 1] == kinds[least_end - 1 - period]:
+                end = second
+                while end < count and _alike(traits[end - period], traits[end]):
+                    end += 1
+                if end >= least_end:
+                    return period, end
+            second = next_of_kind[second]
+
+    start = 0
+    while start < count:
+        period, end = list_at(start)
+        yield start, period, end
+        start = end

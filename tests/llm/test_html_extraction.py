@@ -106,6 +106,25 @@ def test_a_recurring_stretch_becomes_one_repeated_group():
     assert members == [("div name", 12), ("div price", 12)]
 
 
+@pytest.mark.parametrize("period", [4, 7, 60])
+def test_records_of_any_length_are_folded(period):
+    record = "".join(f"<div class={name_of(part)}>x</div>" for part in range(period))
+    (group,) = wrapper_of(record * 5, record * 2).children
+    assert group.repeated
+    assert [term.matches for term in group.children] == [7] * period
+
+
+@pytest.mark.parametrize("width", [5, 150, 1_000])
+def test_the_most_alike_boxes_meet_at_any_width(width):
+    boxes = "".join(f"<div class={name_of(box)}>x</div>" for box in range(width))
+    links = "<div><ul><li><a href=/>Home</a></ul></div>"
+    texts = [prose(number, 60) for number in range(6)]
+    pages = [f"{boxes}{links * (at % 2)}<div><p>{text}</div>" for at, text in enumerate(texts)]
+    article = wrapper_of(*pages).children[-1]
+    assert (article.matches, article.linked) == (6, 0)
+    assert [extract(page, *pages) for page in pages] == texts
+
+
 @given(st.lists(TAG_SOUP, min_size=2, max_size=5))
 @settings(deadline=None, max_examples=300)
 def test_a_wrapper_matches_all_its_pages_and_places_all_their_text(pages):

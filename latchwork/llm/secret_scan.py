@@ -35,12 +35,16 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of the ASCII ``alphabet`` is a secret if a ``window`` has ``bits`` of entropy."""
+    """A run of the ASCII ``alphabet`` is a secret if a ``window`` has ``bits`` of entropy.
+
+    Runs of more than ``longest`` characters are left to a class with a wider window.
+    """
 
     kind: str
     alphabet: str
     window: int
     bits: float
+    longest: int | None = None
 
 
 SHAPES = (
@@ -54,10 +58,17 @@ SHAPES = (
     Shape("hex", r"[0-9a-f]{24,}"),
 )
 
-# Random windows of these sizes have 3.4 and 4.2 bits a character on average.
+_BASE64 = string.ascii_letters + string.digits + "+/_-"
+
 CLASSES = (
+    # Random windows of these sizes have 3.4 and 4.2 bits a character on average.
     CharacterClass("entropy_hex", string.hexdigits, window=20, bits=3.0),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_base64", _BASE64, window=24, bits=4.0),
+    # These levels are about the first percentile of random windows of each alphabet.
+    CharacterClass("entropy_base64", _BASE64, window=20, bits=3.7, longest=23),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, window=20, bits=3.4),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, window=20, bits=3.4),
+    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", window=20, bits=3.3),
 )
 
 # Harmless strings that can look random.
@@ -66,6 +77,7 @@ ALLOWED = (
     r"^[0-9]+$",  # long numbers
     r"(?i)example|placeholder|abcdefgh|0123456789",  # stand-ins and alphabets
     r"^(?:[A-Z]?+[a-z]{2,}+)++$",  # long words and names in camel case
+    r"^(?!.{24})[/_-]*+(?:[A-Z]?+[a-z]{2,}+[/_-]*+)++$",  # short ones with separators
     r"^[/_-]*+(?:(?:[A-Z]?+[a-z]++|[A-Z]++|[0-9]++)[0-9]{0,2}+(?:[/_+-]++|$))++$",  # paths, slugs
 )
 
@@ -125,7 +137,8 @@ class SecretScanner:
     def _find_random(self, text: Column, group: CharacterClass) -> Column:
         def is_secret(match: Column) -> Column:
             allowed = reduce(or_, map(match["value"].rlike, self.allowed), F.lit(False))
-            return ~allowed & _looks_random(match["value"], group)
+            fits = F.length(match["value"]) <= group.longest if group.longest else F.lit(True)
+            return fits & ~allowed & _looks_random(match["value"], group)
 
         runs = f"[{re.escape(group.alphabet)}]{{{group.window},}}"
         return F.filter(_matches(text, runs), is_secret)

@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -21,6 +22,15 @@ from tests.support.tables import frame
 RANDOM_KEY = "q8Zr2LmX7vTn4KpW9sYb3HdJ6fGc1NxA"
 HEX_KEY = "9f14a7029c8514dfe98aba92898d3231"
 
+ALPHABETS = {
+    "lower": string.ascii_lowercase + string.digits,
+    "upper": string.ascii_uppercase + string.digits,
+    "base32": string.ascii_uppercase + "234567",
+    "lower_base32": string.ascii_lowercase + "234567",
+    "mixed": string.ascii_letters + string.digits,
+    "base64": string.ascii_letters + string.digits + "+/",
+}
+
 PATTERNS = {
     "assign": (
         r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -47,7 +57,8 @@ def plain_spans(text: str, classes=CLASSES) -> list[dict]:
         (group.kind, match)
         for group in classes
         for match in re.finditer(f"([{re.escape(group.alphabet)}]+)", text)
-        if len(match[1]) >= group.window and highest_entropy(match[1], group.window) >= group.bits
+        if group.window <= len(match[1]) <= (group.longest or math.inf)
+        and highest_entropy(match[1], group.window) >= group.bits
     ]
     spans = [{"kind": kind, "start": m.start(1), "end": m.end(1)} for kind, m in found]
     return sorted(spans, key=lambda span: span["start"])
@@ -102,6 +113,25 @@ def test_the_allow_list_suppresses_only_entropy_findings(spark):
     assert kinds(SecretScanner()) == [[], [], [], [], [], ["assign"], ["hex", "entropy_base64"]]
 
 
+def test_short_and_single_case_keys_are_redacted(spark):
+    draw = random.Random(4)
+    rows = [
+        (name, length, f"use {''.join(draw.choices(alphabet, k=length))} here")
+        for name, alphabet in ALPHABETS.items()
+        for length in ([20, 23] if name in ("mixed", "base64") else [20, 23, 24, 32])
+        for _ in range(1_000)
+    ]
+    cleaned = SecretScanner().redact(frame(spark, "name string, length int, text string", rows))
+    found = Counter(row[:2] for row in cleaned.collect() if row.text == "use [REDACTED] here")
+    assert {row[:2] for row in rows if found[row[:2]] < 950} == set()
+
+
+def test_words_and_names_of_a_key_s_length_are_kept(spark):
+    text = """uncharacteristically Wirtschaftspruefungsgesellschaft ELECTROENCEPHALOGRAPHY
+        _ExceptionPrintContext visit_MatchSingleton MAX_BUCKETS_PER_WINDOW quick-brown-fox-jumps"""
+    assert SecretScanner().scan(documents(spark, [(1, text)])).first().spans == []
+
+
 def test_redaction_replaces_each_stretch_and_keeps_everything_else(spark):
     def redacted(text: str | None) -> str | None:
         hidden = {at for s in plain_spans(text or "") for at in range(s["start"], s["end"])}

@@ -95,16 +95,21 @@ def _extend_keys(entries: DataFrame, probes: Mapping[int, Sequence[Probe]]) -> D
 
 
 def _with_members(entries: DataFrame, visiting: bool, beside_crowds: bool = False) -> DataFrame:
-    """Each entry's ``fingerprint`` with the ``members`` of the bucket that it looks into."""
+    """Each entry's ``fingerprint`` with the ``members`` of the bucket that it looks into.
+
+    Both sides are always shuffled. Spark sizes them by the file of fingerprints, without counting
+    the entries that each one turns into, and would gather them in one process to broadcast them.
+    """
     residents = entries.where(F.col("key") == F.col("fingerprint").bitwiseAND(F.col("mask")))
     buckets = residents.groupBy(_BUCKET).agg(F.collect_set("fingerprint").alias("members"))
     if not visiting:
         met = buckets.where(F.size("members") > 1).withColumn("fingerprint", F.explode("members"))
     elif beside_crowds:
         # All members of a crowded bucket look into the same few buckets next to it.
-        met = HotKeys(entries, _BUCKET).join(entries, buckets, "inner", spread_by="fingerprint")
+        busy = HotKeys(entries, _BUCKET)
+        met = busy.join(entries, buckets.hint("merge"), "inner", spread_by="fingerprint")
     else:
-        met = entries.join(buckets, _BUCKET)
+        met = entries.join(buckets.hint("merge"), _BUCKET)
     return met.select("fingerprint", "members")
 
 

@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support.compare import rows_of
+from tests.support.plans import joins_of_stored_steps
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -92,3 +93,11 @@ def test_the_last_stage_on_odd_rows(spark, ids_of):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).count() == 0
+
+
+def test_near_copies_are_dropped_without_broadcasting_the_index(spark):
+    with joins_of_stored_steps() as joins:
+        kept = STAGES["simhash_near_dedup"](spark, documents(spark, [*CLEAN, COPIES[1]]), "")
+    by_bucket = [join for join in joins if "mask#" in join]
+    assert by_bucket and not any("Broadcast" in join for join in by_bucket)
+    assert sorted(row.doc_id for row in kept.collect()) == [doc_id for doc_id, _ in CLEAN]

@@ -76,7 +76,9 @@ def close_matches(
         entries = skewed_lookup(entries, crowded, _BUCKET, "left_semi", spread_by="fingerprint")
         probes = {mask: plan([bit for bit in range(BITS) if not mask >> bit & 1]) for mask in masks}
         entries = _extend_keys(materialize(entries.distinct(), "crowded-entries"), probes)
-    matches = F.filter("members", lambda other: distance(fingerprint, other).between(1, radius))
+    # ``between`` repeats ``other``, which a new session can then confuse with ``fingerprint``.
+    close = list(range(1, radius + 1))
+    matches = F.filter("members", lambda other: distance(fingerprint, other).isin(close))
     return union_all(met).select(fingerprint, matches.alias("matches")).where(F.size("matches") > 0)
 
 

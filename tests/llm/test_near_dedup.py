@@ -6,9 +6,11 @@ import pytest
 
 from latchwork.llm.near_dedup import NearDuplicates
 from latchwork.llm.queries import near_duplicate_groups
+from latchwork.plans.hot_keys import SLICE_ROWS_SETTING
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 from tests.support.compare import assert_same_rows, rows_of, table_rows
+from tests.support.plans import joins_of_stored_steps
 from tests.support.tables import frame
 
 
@@ -46,6 +48,18 @@ def test_no_link_is_lost_even_with_a_third_of_the_rows_in_one_group(spark, setti
     assert_same_rows(settings.label(table), plain_components(prints, settings.max_distance))
 
 
+def test_buckets_are_not_broadcast_beside_or_within_crowded_ones(spark, configure):
+    configure({SLICE_ROWS_SETTING: "16"})
+    prints = dict(enumerate(corpora.clustered_fingerprints()))
+    table = frame(spark, "doc_id long, fingerprint long", list(prints.items()))
+    with joins_of_stored_steps() as joins:
+        labels = NearDuplicates(bucket_limit=8).label(table)
+    by_bucket = [join for join in joins if "mask#" in join and "Inner" in join]
+    assert {"_salt" in join for join in by_bucket} == {True, False}
+    assert not any("Broadcast" in join for join in by_bucket)
+    assert_same_rows(labels, plain_components(prints))
+
+
 def test_odd_rows_and_near_copies(spark):
     long = prose(20, 3_000)
     copies = [(20, long), (21, f"{long} end"), (22, long.replace(" ", "\n"))]

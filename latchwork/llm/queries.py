@@ -50,7 +50,10 @@ def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, all spans of secrets, with counts and a digest of those of known shapes."""
+    """Per document, all spans of secrets, with counts and a digest of those of known shapes.
+
+    The span of an assignment runs from its keyword to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -60,7 +63,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     kinds = [shape.kind for shape in SHAPES]
-    scanned = SecretScanner().scan(read_table(spark, folder, "documents"))
+    scanned = SecretScanner(whole_matches=True).scan(read_table(spark, folder, "documents"))
     return scanned.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),

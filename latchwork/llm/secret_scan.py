@@ -90,11 +90,16 @@ _WINDOWS_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """The rules of a scan. ``allowed`` patterns suppress entropy findings, never known shapes."""
+    """The rules of a scan. ``allowed`` patterns suppress entropy findings, never known shapes.
+
+    The span of a shape is its secret. With ``whole_matches`` it is all that the pattern matched,
+    such as an assignment from its keyword on.
+    """
 
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CLASSES
     allowed: Sequence[str] = ALLOWED
+    whole_matches: bool = False
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id`` and ``spans``, as the method ``spans`` gives them.
@@ -126,7 +131,7 @@ class SecretScanner:
 
         Spans of one kind never overlap. They are sorted by start, then in the order of the rules.
         """
-        found = [(shape.kind, _find_shape(text, shape)) for shape in self.shapes]
+        found = [(shape.kind, self._find_shape(text, shape)) for shape in self.shapes]
         found += [(group.kind, self._find_random(text, group)) for group in self.classes]
         ranked = [_labelled(matches, rank, kind) for rank, (kind, matches) in enumerate(found)]
         return F.transform(
@@ -134,6 +139,10 @@ class SecretScanner:
             lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
         )
 
+    def _find_shape(self, text: Column, shape: Shape) -> Column:
+        matches = _matches(text, shape.pattern, shape.group, self.whole_matches)
+        return F.filter(matches, lambda match: F.length(match["value"]) >= shape.shortest)
+
     def _find_random(self, text: Column, group: CharacterClass) -> Column:
         def is_secret(match: Column) -> Column:
             allowed = reduce(or_, map(match["value"].rlike, self.allowed), F.lit(False))
@@ -195,22 +204,16 @@ def _looks_random(run: Column, group: CharacterClass) -> Column:
     return _let(run.cast("binary"), any_stretch)
 
 
-def _find_shape(text: Column, shape: Shape) -> Column:
-    matches = _matches(text, shape.pattern, shape.group)
-    return F.filter(matches, lambda match: F.length(match["value"]) >= shape.shortest)
-
-
-def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The ``value`` and ``end`` of each match. Ends add up from the matches and their gaps."""
+def _matches(text: Column, pattern: str, group: int = 0, span_whole: bool = False) -> Column:
+    """Each match's ``value``, ``spanned`` text and ``end``. Ends add up from matches and gaps."""
 
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         whole = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
         steps = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
-        ends = F.when(F.size(values) > 0, _running(steps, add)).otherwise(F.array())
-        return F.zip_with(
-            values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end"))
-        )
+        spanned, ends = whole if span_whole else values, _running(steps, add)
+        found = F.arrays_zip(values.alias("value"), spanned.alias("spanned"), ends.alias("end"))
+        return F.when(F.size(values) > 0, found).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), group), located)
 
@@ -220,7 +223,7 @@ def _labelled(matches: Column, rank: int, kind: str) -> Column:
     return F.transform(
         matches,
         lambda match: F.struct(
-            (match["end"] - F.length(match["value"])).alias("start"),
+            (match["end"] - F.length(match["spanned"])).alias("start"),
             F.lit(rank).alias("rank"),
             F.lit(kind).alias("kind"),
             match["end"].alias("end"),

@@ -46,7 +46,7 @@ def highest_entropy(run: str, width: int) -> float:
     return max(-sum(n / width * math.log2(n / width) for n in counts) for counts in windows)
 
 
-def plain_spans(text: str, classes=CLASSES) -> list[dict]:
+def plain_spans(text: str, classes=CLASSES, span_group: int = 1) -> list[dict]:
     found = [
         (kind, match)
         for kind, (pattern, shortest) in PATTERNS.items()
@@ -60,7 +60,7 @@ def plain_spans(text: str, classes=CLASSES) -> list[dict]:
         if group.window <= len(match[1]) <= (group.longest or math.inf)
         and highest_entropy(match[1], group.window) >= group.bits
     ]
-    spans = [{"kind": kind, "start": m.start(1), "end": m.end(1)} for kind, m in found]
+    spans = [{"kind": kind, "start": m.start(span_group), "end": m.end(1)} for kind, m in found]
     return sorted(spans, key=lambda span: span["start"])
 
 
@@ -151,6 +151,16 @@ def test_redaction_replaces_each_stretch_and_keeps_everything_else(spark):
     assert_same_rows(result, wanted)
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark, tmp_path):
+    table = documents(spark, [(1, f"😀 Secret' = '{'a' * 24}' token=short API_KEY:abcdef")])
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:37,hex:13:37,assign:51:65"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert secret_spans(spark, str(tmp_path)).collect() == [(1, 2, 0, 1, digest, spans)]
+    cleaned = SecretScanner().redact(table).first().text
+    assert cleaned == "😀 Secret' = '[REDACTED]' token=short API_KEY:[REDACTED]"
+
+
 def test_no_documents_give_no_rows(spark):
     assert SecretScanner().scan(documents(spark, [])).count() == 0
     assert SecretScanner().redact(documents(spark, [])).count() == 0
@@ -165,9 +175,10 @@ def test_the_sample_corpus_is_scanned_without_python_or_a_shuffle(spark, sample,
     assert not re.search("Python|Exchange", capsys.readouterr().out)
     found = {row["doc_id"]: row for row in rows_of(result)}
     for document in table_rows(sample, "documents"):
-        row, known = found[document["doc_id"]], plain_spans(document["text"], classes=())
+        row = found[document["doc_id"]]
+        known = plain_spans(document["text"], classes=(), span_group=0)
         counts = Counter(span["kind"] for span in known)
         assert [row[f"n_{kind}"] for kind in PATTERNS] == [counts[kind] for kind in PATTERNS]
         assert row["base_sha256"] == hashlib.sha256(listed(known).encode()).hexdigest()
-        assert row["spans"] == listed(plain_spans(document["text"]))
+        assert row["spans"] == listed(plain_spans(document["text"], span_group=0))
     assert any("entropy" in row["spans"] for row in found.values())

@@ -30,13 +30,29 @@ def by_party(logins: DataFrame) -> DataFrame:
     return rows.where(F.col("party").isNotNull())
 
 
-def party_tallies(logins: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+def party_outcomes(logins: DataFrame) -> DataFrame:
+    """The rows of ``by_party``, with no more of each login than its tallies need."""
+    return by_party(logins).select(
+        "party",
+        "seq",
+        "event_time",
+        "role",
+        F.when(is_success(), 1).otherwise(0).alias("successes"),
+        F.when(is_failure(), 1).otherwise(0).alias("failures"),
+    )
+
+
+def party_tallies(
+    logins: DataFrame, opening: DataFrame | None = None, recalled: DataFrame | None = None
+) -> DataFrame:
     """For each login and party, the party's earlier successes and its failures so far.
 
-    Logins are tallied in order of time, then ``seq``. ``opening`` gives the ``successes`` and
-    ``failures`` that a ``party`` had before all of them.
+    Logins are tallied in order of time, then ``seq``, together with the ``party_outcomes`` in
+    ``recalled``. ``opening`` gives the ``successes`` and ``failures`` that a ``party`` had before
+    all of them.
     """
-    steps = _steps(logins)
+    outcomes = party_outcomes(logins)
+    steps = _steps(outcomes if recalled is None else outcomes.unionByName(recalled))
     timeline = Timeline(steps, ["party"], ["at", "sign", "seq"])
     if opening is not None:
         first = {"at": F.unix_micros(beginning_of_time()), "sign": F.lit(0), "seq": F.lit(0)}
@@ -59,7 +75,9 @@ def with_tallies(logins: DataFrame, tallies: DataFrame) -> DataFrame:
         for place, role in enumerate(PARTIES)
         for tally in TALLIES
     }
-    wide = tallies.groupBy("seq").agg(*(column.alias(name) for name, column in columns.items()))
+    # A login's parties lie in different tasks, so grouping before the shuffle only widens rows.
+    by_login = tallies.repartition("seq").groupBy("seq")
+    wide = by_login.agg(*(column.alias(name) for name, column in columns.items()))
     return logins.join(wide, "seq", "left").fillna(0, list(columns))
 
 
@@ -84,20 +102,10 @@ def feature_columns() -> dict[str, Column]:
     return features
 
 
-def _steps(logins: DataFrame) -> DataFrame:
+def _steps(outcomes: DataFrame) -> DataFrame:
     """Each party's logins with ``sign`` 1, and its failures again with -1 when they grow old."""
-    signs = F.when(is_failure(), F.lit([1, -1])).otherwise(F.lit([1]))
+    signs = F.when(F.col("failures") > 0, F.lit([1, -1])).otherwise(F.lit([1]))
     delay = F.when(F.col("sign") == 1, 0).otherwise(RECENT // TICK)
-    return (
-        by_party(logins)
-        .withColumn("sign", F.explode(signs))
-        .select(
-            "party",
-            (F.unix_micros("event_time") + delay).alias("at"),
-            "sign",
-            "seq",
-            "role",
-            F.when(is_success(), 1).otherwise(0).alias("successes"),
-            F.when(is_failure(), 1).otherwise(0).alias("failures"),
-        )
-    )
+    at = (F.unix_micros("event_time") + delay).alias("at")
+    steps = outcomes.withColumn("sign", F.explode(signs))
+    return steps.select("party", at, "sign", "seq", "role", "successes", "failures")

@@ -98,6 +98,28 @@ def test_live_features_equal_those_over_history_when_logins_arrive_in_order(spar
     assert_same_rows(scorer.scores.read().select(history.columns), rows_of(history))
 
 
+@pytest.mark.usefixtures("few_partitions", "as_if_large")
+def test_verdicts_meet_their_logins_once_in_any_order_without_join_state(spark, tmp_path):
+    def verdict(name: str, is_fraud: bool | None = True) -> dict:
+        return {"login_id": name, "reviewed_at": at("12:00"), "is_fraud": is_fraud}
+
+    names = ["together", "later", "undecided", None, "earlier", "later"]
+    logins = [login("a", at(f"09:0{n}")) | {"login_id": name} for n, name in enumerate(names)]
+    portions = [
+        (logins[:4], [verdict("together"), verdict("earlier"), verdict("undecided", None)]),
+        (logins[4:], [verdict("later"), verdict("unknown")]),
+    ]
+    for arrived, verdicts in portions:
+        folder = write_tables(tmp_path / "tables", login_events=arrived, login_reviews=verdicts)
+        with StreamJob(spark, tmp_path / "output", tmp_path / "progress") as job:
+            streams = map(Tables(spark, folder).stream, ("login_events", "login_reviews"))
+            start_live_scoring(job, *streams)
+    examples = spark.read.parquet(f"{job.output}/examples").select("batch", "seq")
+    wanted = [(0, 0), (1, 1), (1, 4), (1, 5)]
+    assert sorted(examples.collect()) == [(batch, logins[n]["seq"]) for batch, n in wanted]
+    assert job.stages["training"].lastProgress.stateOperators == []
+
+
 def test_segments_are_tight_settled_and_repeatable(spark, sample, configure):
     result = queries.user_behavior_clusters(spark, sample)
     sql = """

push_stream_join: look tables up per batch, without copying the streams

Symptom: A running statement that used a table wrote every row of its streams to disk and read it back, only so that the table could be refreshed in between.
Evidence: On 1,260,863 input rows it read 4,239,702 rows in 24 stages, 16 of them scans. The two copies ended at different times, so the join ran four batches for two deliveries.
Fix: An unlimited statement that ends in left joins to tables now joins its streams directly, and refreshes and looks up the tables as each batch is stored. Other statements, and jobs begun with the copies, run as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1484 -> 1293 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.77 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9894 -> 5278 s, shuffle 7.83 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 20.10 -> 11.53 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1588 -> 1115 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.66 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from latchwork.adhoc.lookups import ends_in_lookups, split_lookups
 from latchwork.adhoc.statements import (
     DEFAULT_LIMIT,
     KEYED_TABLES,
@@ -20,6 +21,7 @@ from latchwork.operators.changelog import current_table
 from latchwork.plans.scratch import cached
 from latchwork.schemas import TABLES, USER_STREAM
 from latchwork.sources.batch_log import BatchLog
+from latchwork.sources.files import Folder
 from latchwork.sources.tables import Tables, read_events
 from latchwork.streaming.job import StreamJob
 from latchwork.streaming.lateness import within_lateness
@@ -41,6 +43,9 @@ def start_push_query(
     of two streams, emits each row once. A row sees all table changes that arrived before it. The
     limit counts emitted rows over the life of the job, which finishes on reaching it; ``LIMIT
     ALL`` never does. No row is late unless there is a ``lateness``.
+
+    An unlimited query that ends in left joins to its tables looks them up as each batch is stored.
+    Any other use of a table costs a stored copy of the streams, to refresh it in time.
     """
     query, limit = _split_limit(Statement(job.spark, text), default_limit)
     statement = Statement(job.spark, query)
@@ -48,11 +53,14 @@ def start_push_query(
     streams = _streams(job, tables, statement.names - KEYED_TABLES.keys(), lateness)
     if not streams:
         raise StatementError("a continuous query must read a stream")
-    frames = {
-        name: within_lateness(job, name, lookups.current_for(name, rows), lateness)
-        for name, rows in streams.items()
-    }
+    looks_up_last = _looks_up_last(job, statement.over(streams | lookups.frames), limit)
+    if not looks_up_last:
+        streams = {name: lookups.current_for(name, rows) for name, rows in streams.items()}
+    frames = {name: within_lateness(job, name, rows, lateness) for name, rows in streams.items()}
     changes = statement.over(frames | lookups.frames)
+    if looks_up_last:
+        rows, look_up = split_lookups(changes)
+        return job.store_stream("changes", rows, lambda batch: look_up(lookups.refresh(batch)))
     log = job.log("changes", changes.schema)
     if limit is not None and log.read().count() >= limit:
         job.finish()
@@ -74,10 +82,16 @@ class _LiveTables:
         """Relay a stream through a stage that refreshes the tables before it passes a batch on."""
         if not self._views:
             return rows
-        relayed = self._job.store_stream(f"relayed/{name}", rows, self._refresh)
+        relayed = self._job.store_stream(f"relayed/{name}", rows, self.refresh)
         self._job.after_earlier_stages()
         return relayed.stream()
 
+    def refresh(self, batch: DataFrame) -> DataFrame:
+        """Take in the table changes that have arrived, and return ``batch`` as it is."""
+        for view in self._views:
+            self._job.spark.catalog.refreshTable(view)
+        return batch
+
     def _open(self, tables: Tables, changelog: str, key: str) -> DataFrame:
         spark, view = self._job.spark, f"{changelog}_{uuid.uuid4().hex}"
         # Sub-folders that appear later must not be taken for a column that the plan lacks.
@@ -88,10 +102,16 @@ class _LiveTables:
         self._views.append(view)
         return current_table(changes, key)
 
-    def _refresh(self, batch: DataFrame) -> DataFrame:
-        for view in self._views:
-            self._job.spark.catalog.refreshTable(view)
-        return batch
+
+def _looks_up_last(job: StreamJob, query: DataFrame, limit: int | None) -> bool:
+    """Whether to look tables up as batches are stored. A job keeps the way in which it began."""
+    begun = Folder(job.spark, job.progress).names()
+    if "relayed" in begun or "push" in begun:
+        return False
+    is_possible = limit is None and ends_in_lookups(query)
+    if "changes" in begun and not is_possible:
+        raise StatementError("this job can resume only with an unlimited query ending in lookups")
+    return is_possible
 
 
 def _up_to(limit: int, job: StreamJob, log: BatchLog) -> Callable[[DataFrame, int], None]:

@@ -5,13 +5,13 @@ from datetime import timedelta
 import pytest
 
 from latchwork.adhoc.push import start_push_query
-from latchwork.adhoc.queries import push_query
+from latchwork.adhoc.queries import LOGINS_WITH_DEPARTMENT, push_query
 from latchwork.adhoc.select import select
 from latchwork.catalog import all_queries, sql_definition
 from latchwork.errors import StatementError
 from latchwork.sources.tables import Tables
 from latchwork.streaming.job import StreamJob
-from tests.support.compare import assert_matches_sql, rows_of, run_sql, table_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql, table_rows
 from tests.support.tables import at, logged, login, profile, risk, write_tables
 
 STATEMENTS = {
@@ -151,6 +151,101 @@ def test_a_running_query_sees_changed_added_and_deleted_keys(spark, tmp_path):
     ]
 
 
+@pytest.mark.usefixtures("few_partitions")
+def test_a_join_that_ends_in_a_lookup_stores_no_copy_of_its_streams(spark, tmp_path):
+    def department(key: str | None, name: str | None) -> dict:
+        return logged(at("00:00"), department_id=key, department_name=name, tombstone=not name)
+
+    members = {"a": "ENG", "b": "OPS", "c": "NEW", "d": None, None: "ENG"}
+    users = [logged(at("01:00"), **profile(u, department_id=key)) for u, key in members.items()]
+    folder = write_tables(tmp_path, user_events=users, login_events=[], department_events=[])
+    waves = {
+        "0": {},
+        "1": {"ENG": "Old", "OPS": "Ops", None: "Nobody"},
+        "2": {"ENG": "Renamed", "OPS": None, "NEW": "New"},
+    }
+    with StreamJob(spark, tmp_path / "output", tmp_path / "progress", timedelta(0)) as job:
+        changes = start_push_query(job, Tables(spark, folder), LOGINS_WITH_DEPARTMENT)
+        for wave, names in waves.items():
+            logins = [login(user, at("01:30"), login_id=wave) for user in members]
+            departments = [department(*change) for change in names.items()]
+            write_tables(tmp_path, department_events=departments, login_events=logins + logins[:1])
+            job.catch_up()
+        job.finish()
+    emitted = changes.read().orderBy("login_id", "user_id").collect()
+    assert [row.user_id for row in emitted] == list("aabcd" * 3)
+    assert [row.department_name for row in emitted] == [
+        *(None, None, None, None, None),
+        *("Old", "Old", "Ops", None, None),
+        *("Renamed", "Renamed", None, "New", None),
+    ]
+    assert [stored.name for stored in (tmp_path / "output").iterdir()] == ["changes"]
+
+
+@pytest.mark.parametrize(
+    ("ending", "is_relayed"),
+    [
+        ("user_stream LEFT JOIN country_risk_table USING (country)", False),
+        (
+            """user_stream u LEFT JOIN department_table d USING (department_id)
+            LEFT JOIN country_risk_table r ON r.country = u.country AND d.department_budget > 0""",
+            False,
+        ),
+        ("user_stream JOIN country_risk_table USING (country)", True),
+        ("user_stream LEFT JOIN country_risk_table USING (country) WHERE salary > 0", True),
+        (
+            """(SELECT * FROM user_stream WHERE salary < (SELECT max(department_budget)
+            FROM department_table)) LEFT JOIN country_risk_table USING (country)""",
+            True,
+        ),
+    ],
+)
+@pytest.mark.usefixtures("as_if_large", "few_partitions")
+def test_only_final_left_joins_do_without_a_relay(spark, awkward, ending, is_relayed):
+    tables, statement = Tables(spark, awkward), f"SELECT seq, risk_level FROM {ending} LIMIT ALL"
+    with StreamJob.in_scratch(spark, "test") as job:
+        changes = start_push_query(job, tables, statement)
+    assert_same_rows(changes.read(), rows_of(select(tables, statement)))
+    assert ("relayed/user_stream" in job.stages) == is_relayed
+
+
+@pytest.mark.parametrize("lateness", [None, timedelta(hours=1)])
+@pytest.mark.parametrize(("first_limit", "stage"), [("ALL", "changes"), ("9", "push")])
+@pytest.mark.usefixtures("few_partitions")
+def test_a_query_with_lookups_resumes_as_it_began(spark, tmp_path, first_limit, stage, lateness):
+    def run(limit: str) -> list:
+        statement = f"""SELECT login_id, risk_level FROM login_stream JOIN user_stream
+            USING (user_id) LEFT JOIN country_risk_table USING (country) LIMIT {limit}"""
+        with StreamJob(spark, tmp_path / "output", tmp_path / "progress") as job:
+            changes = start_push_query(job, tables, statement, lateness=lateness)
+        return sorted(changes.read().collect())
+
+    user = logged(at("01:00"), **profile("a"))
+    tables = Tables(spark, write_tables(tmp_path, user_events=[user]))
+    for name, level, limit in [("first", "LOW", first_limit), ("second", "HIGH", "ALL")]:
+        write_tables(tmp_path, country_risk_events=[risk("RU", level, at("00:00"))])
+        write_tables(tmp_path, login_events=[login("a", at("01:00"), login_id=name)])
+        emitted = run(limit)
+    assert emitted == [("first", "LOW"), ("second", "HIGH")]
+    state = spark.read.format("statestore").load(f"{tmp_path}/progress/{stage}", joinSide="right")
+    assert "email" not in state.select("value.*").columns
+    if first_limit == "ALL":
+        with pytest.raises(StatementError, match="resume only"):
+            run("9")
+
+
+@pytest.mark.usefixtures("few_partitions")
+def test_random_values_after_a_lookup_differ_from_batch_to_batch(spark, tmp_path):
+    users = [logged(at("01:00"), **profile(name)) for name in "ab"]
+    folder = write_tables(tmp_path, files=2, user_events=users, country_risk_events=[])
+    file_by_file = Tables(spark, folder, stream_options={"maxFilesPerTrigger": "1"})
+    statement = """SELECT uuid() AS id, risk_level
+        FROM user_stream LEFT JOIN country_risk_table USING (country) LIMIT ALL"""
+    with StreamJob.in_scratch(spark, "test") as job:
+        changes = start_push_query(job, file_by_file, statement)
+    assert changes.read().distinct().count() == 2
+
+
 @pytest.mark.usefixtures("few_partitions")
 def test_a_running_query_emits_changes_and_ends_at_its_limit(spark, tmp_path):
     source = tmp_path / "tables"

hopping_login_stats: count overlapping windows in one shuffle

Symptom: Five-minute counts were shuffled twice, by user and pane and then by user alone, and every output window went through a hash aggregate.
Evidence: On 1,016,127 logins the second shuffle moved 685,008 of the first one's 688,133 rows again (29 + 28 MB). Over 211 partitions, the busiest task read 3,205 rows and the median task 314.
Fix: Twelve consecutive windows of a user are summed as one row and unfolded afterwards. Counts still combine before the shuffle, and a busy user is spread over time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 140 -> 116 s, shuffle 0.61 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 805 -> 185 MB; at 6 GB of input CPU 606 -> 290 s, shuffle 3.80 -> 1.99 GB, spill 3.03 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 1845 -> 336 MB; with hot keys, at 1 GB of input CPU 131 -> 108 s, shuffle 0.53 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 604 -> 151 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from latchwork.functions.logins import is_failure, is_success
 from latchwork.functions.sketches import distinct_sketch
 from latchwork.functions.time import shifted, window_end
-from latchwork.operators.windows import aggregate_windows, in_windows, pane_size
+from latchwork.operators.windows import aggregate_windows, hopping_counts, in_windows
 from latchwork.sources.keyed_table import KeyedTable
 from latchwork.streaming.job import StreamJob
 from latchwork.streaming.lateness import within_lateness
@@ -24,14 +24,11 @@ def hopping_stats(
 ) -> DataFrame:
     """Each user's failures and successes per window. Other statuses add to neither."""
     tests = {"fail_count": is_failure(), "success_count": is_success()}
-    counts = [F.count_if(test).alias(name) for name, test in tests.items()]
-    # A stream that emits updates can be aggregated only once.
+    # A stream is to emit only the windows that changed, so each of them is a group of its own.
     if logins.isStreaming:
+        counts = [F.count_if(test).alias(name) for name, test in tests.items()]
         return aggregate_windows(logins, ["user_id"], counts, size, advance)
-    panes = aggregate_windows(logins, ["user_id"], counts, pane_size(size, advance))
-    # Even the busiest user has few panes, so their windows can be formed in one place.
-    windows = in_windows(panes.repartition("user_id"), size, advance)
-    return windows.groupBy("user_id", *_WINDOW).agg(*(F.sum(name).alias(name) for name in tests))
+    return hopping_counts(logins, "user_id", tests, size, advance)
 
 
 def start_hopping_stats(

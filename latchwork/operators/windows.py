@@ -1,7 +1,7 @@
 """Aggregates over epoch-aligned time windows, for tables and streams alike."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from latchwork.functions.time import TICK, duration_text, shifted, window_end, window_start
 from latchwork.functions.values import all_present
 
+# Longer runs repeat fewer rows, but take more memory and outgrow Spark's generated code.
+_WINDOWS_PER_RUN = 12
+
 
 def aggregate_windows(
     rows: DataFrame,
@@ -52,6 +55,39 @@ def in_windows(panes: DataFrame, size: timedelta, advance: timedelta) -> DataFra
     )
 
 
+def hopping_counts(
+    rows: DataFrame, key: str, tests: Mapping[str, Column], size: timedelta, advance: timedelta
+) -> DataFrame:
+    """Count a table's rows that pass each named test, per non-null ``key`` and hopping window.
+
+    A run of consecutive windows is aggregated as one row, with a sum for each window and test.
+    Runs overlap just enough to hold all rows of their windows. So one shuffle is enough, counts
+    combine before it, and a busy key is spread over its runs.
+    """
+    pane, run = pane_size(size, advance), _WINDOWS_PER_RUN * advance
+    row_pane = _steps_between("window.start", "event_time", pane)
+    first_panes = range(0, run // pane, advance // pane)
+    is_inside = [row_pane.between(first, first + size // pane - 1) for first in first_panes]
+    ones = rows.withColumns({name: F.when(test, 1).otherwise(0) for name, test in tests.items()})
+    # The sums of a window without rows are null, and those of one whose rows all fail are 0.
+    sums = [
+        F.array(*(F.sum(F.when(inside, F.col(name))) for inside in is_inside)).alias(name)
+        for name in tests
+    ]
+    runs = aggregate_windows(ones, [key], sums, run + size - advance, run)
+
+    last_start = shifted("window_start", run - advance)
+    starts = in_windows(runs.withColumn("window_start", last_start), run, advance)
+    place = _steps_between(window_start("window_start", run), "window_start", advance)
+    counts = {name: F.col(name)[place] for name in tests}
+    windows = starts.withColumns({"window_end": shifted("window_start", size), **counts})
+    return windows.where(all_present(list(tests)))
+
+
 def tumbling_count(rows: DataFrame, key: str, size: timedelta, name: str) -> DataFrame:
     """Count rows per non-null ``key`` and window into the column ``name``."""
     return aggregate_windows(rows, [key], [F.count("*").alias(name)], size)
+
+
+def _steps_between(start: Column | str, time: Column | str, step: timedelta) -> Column:
+    return F.floor((F.unix_micros(time) - F.unix_micros(start)) / (step // TICK))

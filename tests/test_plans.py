@@ -49,6 +49,12 @@ def test_one_shuffle_is_enough(plan_of, name):
     assert plan_of(name).count("Exchange hashpartitioning") == 1
 
 
+def test_hopping_counts_combine_before_one_shuffle_that_spreads_a_busy_user(plan_of):
+    plan = plan_of("hopping_login_stats")
+    assert plan.count("Exchange") == 1
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+, window#.*\n.*partial_sum", plan)
+
+
 @pytest.mark.parametrize(
     ("operator", "tables"),
     [(version_history, ["user_events"]), (apply_commands, ["user_accounts", "user_commands"])],

@@ -4,13 +4,14 @@ import math
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from latchwork.enrichment import activity, profiles
 from latchwork.fraud import bursts, tuning
 from latchwork.logins.traffic import hopping_stats
 from latchwork.operators.changelog import current_table
 from latchwork.rules import BurstRule
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, frame, logged, login, profile, risk
 
 
@@ -45,6 +46,28 @@ def test_a_login_lies_in_six_hopping_windows(spark):
     assert stats.select("fail_count", "success_count").distinct().collect() == [(1, 0)]
 
 
+@pytest.mark.parametrize(("size", "advance"), [(30, 5), (25, 10), (7, 7), (200, 3)])
+@pytest.mark.usefixtures("as_if_large")
+def test_hopping_counts_equal_sparks_own_windows_on_odd_rows(spark, size, advance):
+    edges = [at("00:00") + timedelta(minutes=n) for n in (0, 25, 30, 55, 60, 600, -30_000_000)]
+    times = [None, *edges, *(edge - timedelta(microseconds=1) for edge in edges)]
+    kinds = [("a", "FAILED"), ("a", "SUCCESS"), ("b", "failed"), ("", None), (None, "FAILED")]
+    rows = [login(user, time, status) for user, status in kinds for time in times]
+    logins = frame(spark, "login_events", rows + rows[:4])
+    window = F.window("event_time", f"{size} minutes", f"{advance} minutes")
+    wanted = (
+        logins.where("user_id IS NOT NULL")
+        .groupBy("user_id", window.start.alias("window_start"), window.end.alias("window_end"))
+        .agg(
+            F.expr("count_if(login_status = 'FAILED') AS fail_count"),
+            F.expr("count_if(login_status = 'SUCCESS') AS success_count"),
+        )
+    )
+    hop = timedelta(minutes=size), timedelta(minutes=advance)
+    assert_same_rows(hopping_stats(logins, *hop), rows_of(wanted))
+    assert hopping_stats(frame(spark, "login_events", []), *hop).isEmpty()
+
+
 def test_pairing_includes_exactly_one_hour_either_way(spark):
     clocks = ["10:59:59.999", "11:00", "13:00", "13:00:00.001"]
     pairs = activity.user_activity(

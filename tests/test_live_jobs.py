@@ -275,6 +275,44 @@ def test_join_state_survives_a_batch_that_finds_the_risk_table_empty(spark, site
     assert [row.login_id for row in enriched.read().collect()] == ["l1"]
 
 
+def odd_messages() -> list[dict]:
+    """Made-up traffic with one high-risk pair, records of no user, damage and redelivery."""
+    attempts = [["l1", user, "FAILED", "TABLET", "10.0.0.1", 0] for user in ("a", "")]
+    return 2 * [
+        message("country-risk-events", "RU", 1, ["RU", "HIGH"]),
+        message("user-events", "a", 4, list(profile("a").values())),
+        *(message("login-events", None, 3, attempt) for attempt in attempts),
+        message("login-events", "a", 3, ["cut short"]),
+        message("login-events", "a", 3, []) | {"payload": None},
+    ]
+
+
+def test_each_side_of_the_raw_join_reads_only_its_own_topic(site, running, sample):
+    site.add(schema_versions=table_rows(sample, "schema_versions"), topic_messages=[])
+    enriched = start_raw_enrichment(running, site.tables)
+    running.catch_up()
+    assert enriched.read().isEmpty()
+    site.feed(running, topic_messages=odd_messages())
+    assert enriched.read().select("user_id", "login_id").collect() == [("a", "l1")]
+    assert enriched.quarantine.read().select("error").collect() == [("bad_body",)]
+    running.stop()
+    assert sum(batch.numInputRows for batch in running.stages["pairing"].recentProgress) == 3
+
+
+def test_a_raw_job_begun_without_folders_per_topic_resumes(site, sample, monkeypatch):
+    def recall_no_folders(job, name, decide, decide_once=StreamJob.decide_once):
+        return [] if name == "candidate_folders" else decide_once(job, name, decide)
+
+    site.add(schema_versions=table_rows(sample, "schema_versions"), topic_messages=odd_messages())
+    with monkeypatch.context() as patch, site.job() as job:
+        patch.setattr(StreamJob, "decide_once", recall_no_folders)
+        start_raw_enrichment(job, site.tables)
+    site.add(topic_messages=odd_messages())
+    with site.job() as job:
+        enriched = start_raw_enrichment(job, site.tables)
+    assert enriched.read().count() == enriched.read().distinct().count() == 4
+
+
 def test_state_is_saved_even_if_a_batch_turns_out_to_need_no_rows(site):
     for arriving, enrich in (("a", lambda rows: rows.limit(0)), ("ab", lambda rows: rows)):
         site.add(login_events=[login(user, at("00:00")) for user in arriving])

@@ -6,6 +6,7 @@ of a job measures the traffic since the last one and adds such steps, and no pai
 """
 
 import math
+import time
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -32,11 +33,13 @@ def plan_lanes(
     traffic: DataFrame,
     inputs: Sequence[DataFrame],
     named: Sequence[str] = (),
+    newest: int | None = None,
 ) -> LaneSteps:
     """The lanes for a job's join, which is about to start, with all earlier steps kept.
 
     Keys get lanes by their share of ``traffic``, and the ``named`` ones a lane for every partition.
     ``inputs`` hold all rows that the join may have taken in. Each has ``key`` and ``event_time``.
+    A job that knows its input's ``newest`` time, in epoch microseconds, saves a pass by giving it.
     """
     count = len(Folder(job.spark, f"{job.progress}/{_PLANS}").names())
     plan = job.recall(f"{_PLANS}/{count - 1}") or {"measured_until": _ALWAYS, "steps": {}}
@@ -54,8 +57,9 @@ def plan_lanes(
         steps.setdefault(value, []).append(LaneStep(untouched.get(value, _ALWAYS), lanes))
 
     # A sender's clock that runs far ahead must not hide the traffic that is yet to come.
-    past = recent.where(F.col("event_time") <= F.current_timestamp())
-    (newest,) = past.select(F.max(F.unix_micros("event_time"))).first()
+    if newest is None or newest > time.time_ns() // 1_000:
+        past = recent.where(F.col("event_time") <= F.current_timestamp())
+        (newest,) = past.select(F.max(F.unix_micros("event_time"))).first()
     renewed = {"measured_until": newest or plan["measured_until"], "steps": steps}
     job.decide_once(f"{_PLANS}/{count}", lambda: renewed)
     return steps

@@ -299,6 +299,17 @@ def test_each_side_of_the_raw_join_reads_only_its_own_topic(site, running, sampl
     assert sum(batch.numInputRows for batch in running.stages["pairing"].recentProgress) == 3
 
 
+def test_the_raw_job_goes_by_its_topics_newest_time_unless_that_is_in_the_future(site, sample):
+    success = ["l2", "a", "SUCCESS", "TABLET", "10.0.0.1", 0]
+    site.add(schema_versions=table_rows(sample, "schema_versions"), topic_messages=odd_messages())
+    for start, time in enumerate([at("13:00"), at("13:00").replace(year=2200)]):
+        site.add(topic_messages=[message("login-events", "a", 3, success) | {"event_time": time}])
+        with site.job() as job:
+            enriched = start_raw_enrichment(job, site.tables)
+        assert job.recall(f"lanes/{start}")["measured_until"] == at("13:00").timestamp() * 1e6
+    assert enriched.read().count() == 1
+
+
 def test_a_raw_job_begun_without_folders_per_topic_resumes(site, sample, monkeypatch):
     def recall_no_folders(job, name, decide, decide_once=StreamJob.decide_once):
         return [] if name == "candidate_folders" else decide_once(job, name, decide)
